@@ -14,6 +14,7 @@ Readers therefore never see half an output, even on object stores, and replacing
 nothing. A location takes one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ from creditloom.sources import folders
 _MARKERS = "_commits"
 _SOURCE_SEPARATOR = "-from-"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -88,6 +91,7 @@ class Store:
             raise RuntimeError(f"Another job wrote to {self.location} in the meantime.")
         marker = _SOURCE_SEPARATOR.join(filter(None, [commit.name, commit.source]))
         folders.touch(self.spark, folders.join(self.location, _MARKERS, marker))
+        _log.info("Committed %s", folders.join(self.location, commit.name))
 
     def replace(self, **tables: DataFrame) -> Commit:
         """Make these tables the store's current content."""

@@ -39,8 +39,8 @@ def publish_loans(spark: SparkSession, source: str, sink: str) -> Published:
         )
     )
     published = Published(*loans.agg(F.count_if(is_complete), F.count_if(~is_complete)).first())
-    if published.skipped:
-        _log.warning("%d incomplete loans were not published.", published.skipped)
+    level = logging.WARNING if published.skipped else logging.INFO
+    _log.log(level, "Published %d loans and skipped %d incomplete ones.", *published)
     return published
 
 
