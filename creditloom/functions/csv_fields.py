@@ -4,11 +4,11 @@ Spark's CSV reader forgives stray quotes, ``+5``, ``NaN`` and padded numbers. A
 about such lines, so these expressions accept the plain forms only.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import finite
-
 # Possessive quantifiers keep matching linear, and the stack flat, on fields of any length.
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _WELL_QUOTED = rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
@@ -34,5 +34,6 @@ def typed_value(field: Column, kind: str) -> Column:
     if kind == "int":
         return F.when(field.rlike(_INT), field.try_cast("int"))
     if kind == "double":
-        return F.when(field.rlike(_DOUBLE), finite(field.try_cast("double")))
+        number = field.try_cast("double")
+        return F.when(field.rlike(_DOUBLE) & (F.abs(number) < math.inf), number)
     return F.when(field != "", field)

@@ -1,6 +1,5 @@
 """Arithmetic that gives null for missing or undefined values instead of failing the job."""
 
-import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -14,20 +13,29 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def is_finite(value: Column | str) -> Column:
-    """False for null, NaN and the infinities; never null itself."""
-    number = as_column(value)
-    return number.isNotNull() & (F.abs(number.cast("double")) < math.inf)
+def _is_finite_sql(column: str) -> str:
+    # Spark sorts NaN above infinity, so one comparison rules out both.
+    return f"(`{column}` IS NOT NULL AND abs(double(`{column}`)) < double('inf'))"
 
 
-def finite(value: Column | str) -> Column:
-    """The number in its own type, or null if it is missing."""
-    return F.when(is_finite(value), as_column(value))
+def finite_sql(column: str) -> str:
+    """``finite`` as SQL text."""
+    return f"if({_is_finite_sql(column)}, `{column}`, NULL)"
 
 
-def all_finite(values: Iterable[Column | str]) -> Column:
-    """True if none of the numbers is missing."""
-    return reduce(operator.and_, map(is_finite, values))
+def finite(column: str) -> Column:
+    """The number in its own type, or null if it is missing: null, NaN or infinite."""
+    return F.expr(finite_sql(column))
+
+
+def is_finite(column: str) -> Column:
+    """Whether the number isn't missing; never null itself."""
+    return F.expr(_is_finite_sql(column))
+
+
+def all_finite(columns: Iterable[str]) -> Column:
+    """Whether none of the numbers is missing."""
+    return F.expr(" AND ".join(map(_is_finite_sql, columns)))
 
 
 def add_up(terms: Iterable[Column | str]) -> Column:

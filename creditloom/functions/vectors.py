@@ -4,12 +4,13 @@ A vector is an array column or a list of number columns. Lists suit short vector
 because Spark compiles their arithmetic. Arrays of different lengths give null.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import add_up, is_finite
+from creditloom.functions.numbers import add_up
 
 Vector = Column | Sequence[Column]
 
@@ -24,7 +25,8 @@ def one_hot(index: Column | str, slots: int) -> Column:
 
 def is_usable(vector: Column) -> Column:
     """True for an array that has elements, all of them finite."""
-    return vector.isNotNull() & (F.size(vector) > 0) & F.forall(vector, is_finite)
+    all_finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
+    return vector.isNotNull() & (F.size(vector) > 0) & all_finite
 
 
 def _sum_of(term: Callable[[Column, Column], Column], left: Vector, right: Vector) -> Column:

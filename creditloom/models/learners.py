@@ -18,32 +18,40 @@ from creditloom.models.preparation import FEATURES
 from creditloom.schema import LABEL
 
 _COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "predictionCol": "_prediction"}
-_CLASSIFIER_COLUMNS = {**_COLUMNS, "probabilityCol": "_probability", "rawPredictionCol": "_margin"}
+
+# Fits of up to 20 passes just recompute what a lost executor held; longer ones checkpoint it.
+_TREE_SETTINGS = {"seed": SEED, "checkpointInterval": 20, **_COLUMNS}
+
+# Beyond this depth, remembering each row's node costs less than sending the forest to every task.
+_SHALLOW_DEPTH = 5
 
 
 def logistic_regression(max_iter: int = 100, penalty: float = 0.0) -> LogisticRegression:
     """Minimizes mean log loss plus ``penalty / 2`` times the sum of squared coefficients."""
-    return LogisticRegression(
-        maxIter=max_iter, regParam=penalty, family="binomial", **_CLASSIFIER_COLUMNS
-    )
+    learner = LogisticRegression(maxIter=max_iter, regParam=penalty, family="binomial", **_COLUMNS)
+    return learner.setProbabilityCol("_probability").setRawPredictionCol("_margin")
 
 
 def decision_tree(max_depth: int = 10) -> Estimator:
     """One tree, whose probability is the default share among the training rows of a leaf."""
-    return DecisionTreeRegressor(maxDepth=max_depth, seed=SEED, **_COLUMNS)
+    return DecisionTreeRegressor(maxDepth=max_depth, **_TREE_SETTINGS)
 
 
 def random_forest(trees: int = 50, max_depth: int = 5) -> Estimator:
     """Bagged trees, whose probability is the mean of their leaves' default shares."""
     return RandomForestRegressor(
-        numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=SEED, **_COLUMNS
+        numTrees=trees,
+        maxDepth=max_depth,
+        featureSubsetStrategy="sqrt",
+        cacheNodeIds=max_depth > _SHALLOW_DEPTH,
+        **_TREE_SETTINGS,
     )
 
 
 def boosted_trees(rounds: int = 10, max_depth: int = 5) -> Estimator:
     """Gradient-boosted trees for log loss."""
-    booster = GBTClassifier(maxIter=rounds, maxDepth=max_depth, seed=SEED, **_COLUMNS)
-    return booster.setProbabilityCol("_probability").setRawPredictionCol("_margin")
+    learner = GBTClassifier(maxIter=rounds, maxDepth=max_depth, **_TREE_SETTINGS)
+    return learner.setProbabilityCol("_probability").setRawPredictionCol("_margin")
 
 
 def ensemble_members() -> dict[str, Estimator]:

@@ -74,6 +74,8 @@ class Preparation:
     def fit(cls, train: DataFrame, features: FeatureSet) -> "Preparation":
         """Learn means, deviations and vocabularies from the training rows."""
         standardizer = Standardizer.fit(train, features.numerics)
+        if not standardizer.fitted_rows:
+            raise ValueError("There are no labelled rows to train on.")
         return cls.from_fitted(standardizer, _slots(train, features))
 
     @classmethod

@@ -3,21 +3,23 @@
 Scoring with them is plain column arithmetic: the coefficients become constants of the plan.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import add_up, all_finite
-from creditloom.operators.reshape import record
+from creditloom.functions.numbers import all_finite
+from creditloom.operators.reshape import computed_once
 from creditloom.schema import NUMERICS
 
 # Versions come from retraining, not from the data. A table with more is not a model registry.
 MAX_VERSIONS = 10_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Scorecard:
     """One version: an intercept, and a coefficient, mean and deviation for each numeric."""
 
@@ -28,35 +30,44 @@ class Scorecard:
     means: list[float]
     stddevs: list[float]
 
-    def as_column(self) -> Column:
-        """The version as a constant struct."""
-        fields = asdict(self)
-        for name in ("model_id", "saved_at_micros"):
-            fields[name] = F.lit(fields[name]).cast("bigint")
-        return record(**fields)
+    @classmethod
+    def from_row(cls, row: Row) -> "Scorecard":
+        """A saved version. A numeric whose deviation is 0 has no effect."""
+        coefficients = [c if stddev else 0.0 for c, stddev in zip(row.coefficients, row.stddevs)]
+        stddevs = [stddev or 1.0 for stddev in row.stddevs]
+        return cls(row.model_id, row.saved_at, row.intercept, coefficients, row.means, stddevs)
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``p_default``, which is null if a numeric is missing."""
-        return df.withColumn("p_default", _probability(self.as_column()))
+        return _scored(df.withColumn("_card", _as_constant([self])[0])).drop("model_id")
 
 
-def _probability(card: Column) -> Column:
-    terms = []
-    for place, name in enumerate(NUMERICS):
-        weighted = card["coefficients"][place] * (F.col(name) - card["means"][place])
-        stddev = card["stddevs"][place]
-        terms.append(F.when(stddev == 0, 0.0).otherwise(weighted / stddev))
-    log_odds = card["intercept"] + add_up(terms)
-    return F.when(all_finite(NUMERICS), 1.0 / (1.0 + F.exp(-log_odds)))
+def _as_constant(cards: Iterable[Scorecard]) -> Column:
+    return F.from_json(
+        F.lit(json.dumps([asdict(card) for card in cards])),
+        "array<struct<model_id bigint, intercept double, "
+        "coefficients array<double>, means array<double>, stddevs array<double>>>",
+    )
+
+
+def _scored(df: DataFrame) -> DataFrame:
+    """Replace the version in the column ``_card`` with its ``model_id`` and ``p_default``."""
+    terms = (
+        f"_card.coefficients[{i}] * ({name} - _card.means[{i}]) / _card.stddevs[{i}]"
+        for i, name in enumerate(NUMERICS)
+    )
+    probability = F.expr(f"1 / (1 + exp(-(_card.intercept + ({' + '.join(terms)}))))")
+    if_complete = F.when(all_finite(NUMERICS), probability)
+    return df.select("*", "_card.model_id", if_complete.alias("p_default")).drop("_card")
 
 
 def all_scorecards(saved_models: DataFrame) -> list[Scorecard]:
     """Every version, newest first."""
-    versions = saved_models.withColumn("saved_at_micros", F.unix_micros("saved_at"))
-    rows = versions.drop("saved_at").orderBy(F.desc("model_id")).take(MAX_VERSIONS + 1)
+    versions = saved_models.withColumn("saved_at", F.unix_micros("saved_at"))
+    rows = versions.orderBy(F.desc("model_id")).take(MAX_VERSIONS + 1)
     if not 0 < len(rows) <= MAX_VERSIONS:
         raise ValueError(f"Expected between 1 and {MAX_VERSIONS} saved models.")
-    return [Scorecard(**row.asDict()) for row in rows]
+    return [Scorecard.from_row(row) for row in rows]
 
 
 def newest_scorecard(saved_models: DataFrame) -> Scorecard:
@@ -64,16 +75,9 @@ def newest_scorecard(saved_models: DataFrame) -> Scorecard:
     return all_scorecards(saved_models.orderBy(F.desc("model_id")).limit(1))[0]
 
 
-def _scored_by(df: DataFrame, card: Column) -> DataFrame:
-    chosen = F.col("_card")
-    return df.withColumn("_card", card).select(
-        *df.columns, chosen["model_id"].alias("model_id"), _probability(chosen).alias("p_default")
-    )
-
-
 def score_with_each(df: DataFrame, cards: Sequence[Scorecard]) -> DataFrame:
     """One row per input row and version, with ``model_id`` and ``p_default``."""
-    return _scored_by(df, F.explode(F.array(*(card.as_column() for card in cards))))
+    return _scored(df.withColumn("_card", F.explode(_as_constant(cards))))
 
 
 def score_as_of(df: DataFrame, cards: Sequence[Scorecard], time: str) -> DataFrame:
@@ -81,7 +85,9 @@ def score_as_of(df: DataFrame, cards: Sequence[Scorecard], time: str) -> DataFra
 
     Both are null for rows from before the first version.
     """
-    newest_first = sorted(cards, key=lambda card: card.model_id, reverse=True)
-    versions = F.array(*(card.as_column() for card in newest_first))
-    saved_by_then = F.filter(versions, lambda card: card["saved_at_micros"] <= F.unix_micros(time))
-    return _scored_by(df, F.get(saved_by_then, 0))
+    in_time_order = sorted(cards, key=lambda card: card.saved_at_micros)
+    saves = F.lit([card.saved_at_micros for card in in_time_order])
+    last_save = F.size(F.filter(saves, lambda saved: saved <= F.unix_micros(time))) - 1
+    newest_after_each_save = _as_constant(accumulate(in_time_order, max))
+    placed = computed_once(df, {"_save": last_save})
+    return _scored(placed.withColumn("_card", F.get(newest_after_each_save, "_save")).drop("_save"))

@@ -2,7 +2,8 @@
 SELECT
     *,
     (p_default > 0.5)::INTEGER AS prediction,
-    CASE WHEN p_default > 0.5 THEN 'did not repay' WHEN p_default <= 0.5 THEN 'repaid' END AS verdict
+    CASE WHEN p_default > 0.5 THEN 'did not repay'
+         WHEN p_default <= 0.5 THEN 'repaid' END AS verdict
 FROM (
     SELECT
         * EXCLUDE (card), card.model_id, card.saved_at,

@@ -1,7 +1,8 @@
 """Fitting several learners on the same prepared rows, and scoring with all of them in one scan."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 from math import ceil
 from typing import TypeVar
@@ -17,7 +18,7 @@ from creditloom.models.serving import TrainedModel
 from creditloom.operators.ensemble import one_row_per_model, probability_column
 from creditloom.operators.metrics import evaluate
 from creditloom.schema import LABEL
-from creditloom.workspace import cached
+from creditloom.workspace import cached, materialize
 
 # How many fits one step runs at a time. Fits are chains of short jobs, so a single one leaves
 # executors idle; each running fit caches its own copy of the training rows.
@@ -64,22 +65,30 @@ class FittedModels:
 
     def evaluate(self, held_out: DataFrame) -> DataFrame:
         """All quality measures of every ``model_name`` on labelled rows."""
-        return evaluate(one_row_per_model(self.score(held_out), list(self.models)), ["model_name"])
+        return evaluate_scored(self.score(held_out), list(self.models))
 
 
-def training_rows(train: DataFrame, key: str, preparation: Preparation) -> DataFrame:
-    """``key``, label and feature vector, in evenly sized tasks.
+def evaluate_scored(scored: DataFrame, models: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """All quality measures per ``model_name``, from labelled rows with ``<model>_prob`` columns.
+
+    The scores are stored first, or Spark would ship the models to the tasks of every later stage.
+    """
+    scores = materialize(scored.select(LABEL, *by, *map(probability_column, models)), "scores")
+    stacked = one_row_per_model(scores, models, keep=by)
+    return evaluate(stacked, ["model_name", *by], predicted=F.col("prediction"))
+
+
+def _arranged_rows(train: DataFrame, key: str, preparation: Preparation) -> DataFrame:
+    """Labels and feature vectors in evenly sized tasks.
 
     Bagging draws by position, so the rows are put into an order that depends only on their keys.
     The same rows then give the same model, however they were stored and whichever task is retried.
     """
     rows = preparation.standardizer.fitted_rows
-    if not rows:
-        raise ValueError("There are no labelled rows to train on.")
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(ceil(rows / _MIN_ROWS_PER_TASK), cores), ceil(rows / _MAX_ROWS_PER_TASK))
     arranged = train.repartition(tasks, F.col(key)).sortWithinPartitions(key)
-    return preparation.transform(arranged).select(key, LABEL, FEATURES)
+    return preparation.transform(arranged).select(LABEL, FEATURES)
 
 
 def fit_models(
@@ -90,6 +99,11 @@ def fit_models(
 ) -> FittedModels:
     """Fit the preparation and then every learner, all on the labelled rows ``train`` alone."""
     preparation = Preparation.fit(train, features)
-    with cached(training_rows(train, key, preparation)) as rows:
+    if any(learner.hasParam("seed") for learner in learners.values()):
+        prepared = cached(_arranged_rows(train, key, preparation))
+    else:
+        # Linear models draw nothing and cache their own compact copy, so they read rows in place.
+        prepared = nullcontext(preparation.transform(train).select(LABEL, FEATURES))
+    with prepared as rows:
         models = in_parallel(train.sparkSession, lambda it: it.fit(rows), learners.values())
     return FittedModels(preparation, dict(zip(learners, models)))

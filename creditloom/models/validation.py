@@ -52,8 +52,8 @@ def cross_validate(
 
     def hold_out(fold_no: int) -> Holdout:
         in_fold = F.col("fold_no") == fold_no
-        own_learners = {name: learner.copy() for name, learner in learners.items()}
-        return try_on_holdout(rows.where(~in_fold), rows.where(in_fold), features, own_learners, key)
+        copies = {name: learner.copy() for name, learner in learners.items()}
+        return try_on_holdout(rows.where(~in_fold), rows.where(in_fold), features, copies, key)
 
     return in_parallel(labelled.sparkSession, hold_out, range(folds))
 

@@ -25,7 +25,8 @@ WITH texts AS (
     SELECT
         *,
         CASE WHEN json_type(found[1]) = 'VARCHAR' THEN found[1] ->> '$' END AS loan_id,
-        [CASE WHEN regexp_matches(v::VARCHAR, '^[-0-9]') AND isfinite(TRY_CAST(v::VARCHAR AS DOUBLE))
+        [CASE WHEN regexp_matches(v::VARCHAR, '^[-0-9]')
+                   AND isfinite(TRY_CAST(v::VARCHAR AS DOUBLE))
               THEN TRY_CAST(v::VARCHAR AS DOUBLE) END
          FOR v IN found[2:]] AS numbers
     FROM picked

@@ -1,8 +1,12 @@
-"""Comparing vectors by several measures at once."""
+"""Comparing vectors by cosine similarity and by L2, L1 and L3 distance at once."""
+
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.numbers import is_finite
 from creditloom.functions.vectors import (
     Vector,
     cosine_similarity,
@@ -14,14 +18,36 @@ from creditloom.functions.vectors import (
 MEASURES = ("cosine", "euclidean", "manhattan", "minkowski")
 
 
+def _in_order(measured: DataFrame) -> DataFrame:
+    """A distance of higher order never exceeds one of lower order, not even by a rounding error."""
+    return measured.withColumn("euclidean", F.least("euclidean", "manhattan")).withColumn(
+        "minkowski", F.least("minkowski", "euclidean")
+    )
+
+
 def with_distances(df: DataFrame, left: Vector, right: Vector) -> DataFrame:
-    """Add the cosine similarity and the L2, L1 and L3 distances between two vectors.
+    """Add the four measures between two vectors of each row."""
+    functions = (cosine_similarity, euclidean_distance, manhattan_distance, minkowski_distance)
+    measures = {name: measure(left, right) for name, measure in zip(MEASURES, functions)}
+    return _in_order(df.withColumns(measures))
+
+
+def distances_to_anchor(df: DataFrame, key: str, vector: str, anchor: Sequence[float]) -> DataFrame:
+    """The unique ``key`` and the four measures between an array column and one fixed vector.
 
-    A distance of higher order never exceeds one of lower order, not even by a rounding error.
+    They are null for arrays of another length or with a missing element. For long arrays, adding up
+    exploded elements in compiled code is several times faster than array functions, and it reduces
+    each array to one small row before the shuffle.
     """
-    return (
-        df.withColumn("cosine", cosine_similarity(left, right))
-        .withColumn("manhattan", manhattan_distance(left, right))
-        .withColumn("euclidean", F.least(euclidean_distance(left, right), "manhattan"))
-        .withColumn("minkowski", F.least(minkowski_distance(left, right), "euclidean"))
+    x, y = F.col("_x").cast("double"), F.get(F.lit(list(anchor)).cast("array<double>"), "_place")
+    gap = F.abs(x - y)
+    elements = df.select(key, F.posexplode_outer(vector).alias("_place", "_x"))
+    measured = elements.groupBy(key).agg(
+        (F.every(is_finite("_x")) & (F.count("*") == len(anchor))).alias("_is_comparable"),
+        F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x)) * math.hypot(*anchor)).alias("cosine"),
+        F.sqrt(F.sum(gap * gap)).alias("euclidean"),
+        F.sum(gap).alias("manhattan"),
+        F.cbrt(F.sum(gap * gap * gap)).alias("minkowski"),
     )
+    if_comparable = (F.when(F.col("_is_comparable"), F.col(name)).alias(name) for name in MEASURES)
+    return _in_order(measured).select(key, *if_comparable)

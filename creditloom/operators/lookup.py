@@ -16,15 +16,21 @@ MAX_HOT_KEYS = 200_000
 
 
 def lookup(
-    rows: DataFrame, table: SizedTable, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: SizedTable,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    allowance: int = 1,
 ) -> DataFrame:
     """Add to ``rows`` the columns of ``table``, which has one row per key.
 
-    A small table is broadcast. Otherwise the rows of each hot key are spread over as many salts as
-    they need, by a hash of the column ``spread_by``, and only the hot keys of the table are
-    repeated to match. ``how`` is ``inner`` or ``left``.
+    A table within ``allowance`` times the session's broadcast limit is broadcast. Otherwise the
+    rows of each hot key are spread over as many salts as they need, by a hash of the column
+    ``spread_by``, and only the hot keys of the table are repeated to match. ``how`` is ``inner``
+    or ``left``.
     """
-    if table.fits_broadcast:
+    if table.fits_broadcast(allowance):
         return rows.join(F.broadcast(table.frame), list(on), how)
 
     hot_keys = F.broadcast(_hot_keys(rows, on))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import finite, is_finite
 from creditloom.operators.ordering import SLICE, ordered_slices
-from creditloom.operators.reshape import one_row_each, record, with_every_key
+from creditloom.operators.reshape import one_row_each, record, summary_rows, with_every_key
 from creditloom.operators.sizing import sized
 from creditloom.sources.tables import small_table
 from creditloom.workspace import materialize
@@ -18,20 +18,20 @@ RANK_ERROR = 0.01
 _SERIES = ["column_name", "group_name"]
 
 
-def approx_median(column: Column | str, rank_error: float = RANK_ERROR) -> Column:
+def approx_median(column: str, rank_error: float = RANK_ERROR) -> Column:
     """An aggregate: a finite value whose rank is within ``rank_error`` of the middle."""
     return F.percentile_approx(finite(column), 0.5, math.ceil(1 / rank_error)).cast("double")
 
 
 def approx_median_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``value_count`` and an approximate ``median_value`` per column, from fixed-size sketches."""
-    summaries = [
+    lines = [
         record(
             column_name=name, value_count=F.count(finite(name)), median_value=approx_median(name)
-        ).alias(name)
+        )
         for name in columns
     ]
-    return df.agg(*summaries).select(one_row_each(map(F.col, columns)))
+    return summary_rows(df, lines)
 
 
 def exact_median_table(
@@ -54,7 +54,7 @@ def exact_median_values(df: DataFrame, columns: Sequence[str]) -> dict[str, floa
 
 def _medians(df: DataFrame, columns: Sequence[str], groups: Mapping[str, Column]) -> DataFrame:
     tallies = sized(_tally(df, columns, groups), "tallies")
-    candidates = tallies.frame if tallies.fits_one_task else _narrow_down(tallies.frame)
+    candidates = tallies.frame if tallies.fits_one_task() else _narrow_down(tallies.frame)
     return _middle(candidates).select(*_SERIES, "value_count", F.col("value").alias("median_value"))
 
 

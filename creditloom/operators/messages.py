@@ -20,6 +20,14 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# The layout that publishers use: exactly the ten fields in order, and an id in plain ASCII.
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_USUAL_LAYOUT = (
+    r'\A\{"LoanID": ?+"[ !#-\[\]-~]*+"'
+    + "".join(f', ?+"{WIRE_NAMES[name]}": ?+{_NUMBER}' for name in NUMERICS)
+    + r"\}\z"
+)
+
 
 def can_be_encoded() -> Column:
     """Whether a loan has everything that a message needs."""
@@ -62,6 +70,40 @@ def _sole_object(parsed: Column) -> Column:
     return F.when(is_sealed, F.when(is_valid, fields))
 
 
+def _cut_usual_layout(pieces: Column) -> Column:
+    """The id and the spelling of each number, from text in the usual layout split at its quotes."""
+    numbers = (F.get(pieces, 6 + 2 * place) for place in range(len(NUMERICS)))
+    return F.array(F.get(pieces, 3), *(F.btrim(number, F.lit(":, }")) for number in numbers))
+
+
+def _spell_fields(fields: Column) -> Column:
+    """The id if it is a string, and the JSON spelling of whatever each numeric holds."""
+    loan_id, *numbers = (fields[WIRE_NAMES[name]] for name in APPLICATION_COLUMNS)
+    text_id = F.when(F.schema_of_variant(loan_id) == "STRING", loan_id.cast("string"))
+    return F.array(text_id, *map(F.to_json, numbers))
+
+
+def _with_field_texts(messages: DataFrame) -> DataFrame:
+    """Add ``_texts``, the ten required fields as text; null if the payload isn't one object.
+
+    Nearly all messages have the usual layout, and cutting those apart is several times cheaper than
+    parsing them. Only the others go through the JSON reader.
+    """
+    text = F.col("payload").cast("string")
+    pieces, fields = F.col("_pieces"), F.col("_fields")
+    steps = {
+        "_pieces": F.when(text.rlike(_USUAL_LAYOUT), F.split(text, '"')),
+        "_parsed": F.when(pieces.isNull(), _parse_sealed("variant")),
+        "_fields": _sole_object(F.col("_parsed")),
+        "_texts": F.when(pieces.isNotNull(), _cut_usual_layout(pieces)).when(
+            fields.isNotNull(), _spell_fields(fields)
+        ),
+    }
+    for name, step in steps.items():
+        messages = computed_once(messages, {name: step})
+    return messages.drop("_pieces", "_parsed", "_fields")
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add the application in each ``payload``, or the ``reason`` why it can't be read.
 
@@ -69,27 +111,22 @@ def decode(messages: DataFrame) -> DataFrame:
     ``bad_fields`` lists the required fields that are absent, null or of the wrong kind; a quoted
     number is wrong. The numerics come as doubles. No payload fails the job.
     """
-    parsed = computed_once(messages, {"_parsed": _parse_sealed("variant")})
-    objects = computed_once(parsed, {"_object": _sole_object(F.col("_parsed"))})
-
-    field = {name: F.col("_object")[WIRE_NAMES[name]] for name in APPLICATION_COLUMNS}
-    has_text_id = F.schema_of_variant(field["loan_id"]) == "STRING"
+    texts = {name: F.get("_texts", place) for place, name in enumerate(APPLICATION_COLUMNS)}
     # Of all JSON values, only numbers are spelled in a way that casts to a double.
-    values = {name: F.to_json(field[name]).try_cast("double") for name in NUMERICS}
-    typed = computed_once(
-        objects, {"loan_id": F.when(has_text_id, field["loan_id"].cast("string")), **values}
-    ).withColumns({name: finite(name) for name in NUMERICS})
+    values = texts | {name: texts[name].try_cast("double") for name in NUMERICS}
+    typed = computed_once(_with_field_texts(messages), values)
+    typed = typed.withColumns({name: finite(name) for name in NUMERICS})
 
-    is_malformed = F.isnull("_object")
+    is_malformed = F.isnull("_texts")
+    bad_fields = failed_checks(
+        {WIRE_NAMES[name]: is_malformed | F.isnotnull(name) for name in APPLICATION_COLUMNS}
+    )
     reason = (
         F.when(F.zeroifnull(F.octet_length("payload")) == 0, "empty")
         .when(is_malformed, "malformed")
         .when(~can_be_encoded(), "bad_field")
     )
-    bad_fields = failed_checks(
-        {WIRE_NAMES[name]: is_malformed | F.isnotnull(name) for name in APPLICATION_COLUMNS}
-    )
-    return typed.withColumns({"reason": reason, "bad_fields": bad_fields}).drop("_parsed", "_object")
+    return typed.withColumns({"reason": reason, "bad_fields": bad_fields}).drop("_texts")
 
 
 def readable(decoded: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from creditloom.functions.numbers import share_or_zero
 from creditloom.functions.verdicts import prediction
 from creditloom.operators.lookup import lookup
-from creditloom.operators.ordering import SLICE, ordered_slices
-from creditloom.operators.sizing import sized
+from creditloom.operators.ordering import SLICE, one_task_per_slice, ordered_slices
+from creditloom.operators.sizing import measured
 from creditloom.schema import LABEL
 from creditloom.workspace import materialize
 
@@ -117,8 +117,9 @@ def roc_auc(
     tallies = scored.groupBy(*by, SCORE).agg(
         *_count_classes(), *(total.alias(name) for name, total in totals.items())
     )
-    sliced = ordered_slices(tallies, [*by, SCORE]).withColumn("_wins", _pairs() / 2)
-    slices = _merge_in_order(sliced, [*by, SLICE], SCORE, list(totals))
+    sliced = one_task_per_slice(ordered_slices(tallies, [*by, SCORE]))
+    ties = sliced.withColumn("_wins", _pairs() / 2)
+    slices = _merge_in_order(ties, [*by, SLICE], SCORE, list(totals))
     return _with_area(_merge_in_order(slices, by, SLICE, list(totals)))
 
 
@@ -138,11 +139,11 @@ def approx_roc_auc(
     estimates = materialize(_with_area(_merge_in_order(parts, by, "_bin", ["_doubt"])), "areas")
 
     is_close = F.col("_doubt") <= max_error * _pairs()
-    close, crowded = estimates.where(is_close).drop("_doubt"), estimates.where(~is_close)
-    if crowded.isEmpty():
+    close = estimates.where(is_close).drop("_doubt")
+    crowded = measured(estimates.where(~is_close).select(*by))
+    if not crowded.rows:
         return close
-    crowded_scores = lookup(scored, sized(crowded.select(*by), "crowded"), by, spread_by=SCORE)
-    return close.unionByName(roc_auc(crowded_scores, by))
+    return close.unionByName(roc_auc(lookup(scored, crowded, by, spread_by=SCORE), by))
 
 
 def evaluate(
@@ -155,7 +156,8 @@ def evaluate(
 
     ``predicted`` replaces the usual rule that a probability above 0.5 predicts default.
     """
-    return with_class_metrics(roc_auc(scored, by, {**_confusion_cells(predicted), **(totals or {})}))
+    counts = {**_confusion_cells(predicted), **(totals or {})}
+    return with_class_metrics(roc_auc(scored, by, counts))
 
 
 def sweep_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -31,7 +31,8 @@ SELECT
     *,
     (rank_sum - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS roc_auc,
     (true_pos + true_neg) / row_count AS accuracy,
-    (positives * default_precision + negatives * repaid_precision) / row_count AS weighted_precision,
+    (positives * default_precision + negatives * repaid_precision) / row_count
+        AS weighted_precision,
     (positives * default_recall + negatives * repaid_recall) / row_count AS weighted_recall,
     2 / row_count * (
         positives * coalesce(

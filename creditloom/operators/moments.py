@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import finite
+from creditloom.functions.numbers import finite_sql
 from creditloom.functions.verdicts import is_labelled
-from creditloom.operators.reshape import record
 
 
 @dataclass(frozen=True)
@@ -62,17 +61,18 @@ class Moments:
         return self + Moments(self.missing, -self.missing, value, 0.0, value, value)
 
 
-def moments_of(column: Column | str) -> Column:
-    """An aggregate with the fields of ``Moments``."""
-    value = finite(column).cast("double")
-    count, low, high = F.count(value), F.min(value), F.max(value)
-    return record(
-        count=count,
-        missing=F.count("*") - count,
-        mean=F.when(low == high, low).otherwise(F.avg(value)),
-        squared_deviations=F.zeroifnull(F.var_pop(value) * count),
-        low=low,
-        high=high,
+def moments_of(column: str) -> Column:
+    """An aggregate with the fields of ``Moments``, under the column's name."""
+    x = f"double({finite_sql(column)})"
+    return F.expr(
+        f"""struct(
+            count({x}) AS count,
+            count(*) - count({x}) AS missing,
+            if(min({x}) = max({x}), min({x}), avg({x})) AS mean,
+            coalesce(var_pop({x}) * count({x}), 0) AS squared_deviations,
+            min({x}) AS low,
+            max({x}) AS high
+        ) AS `{column}`"""
     )
 
 
@@ -82,7 +82,7 @@ def _unpack(row: Row, columns: Sequence[str]) -> dict[str, Moments]:
 
 def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     """The moments of each column."""
-    return _unpack(df.agg(*(moments_of(name).alias(name) for name in columns)).first(), columns)
+    return _unpack(df.agg(*map(moments_of, columns)).first(), columns)
 
 
 def class_moments(
@@ -90,7 +90,7 @@ def class_moments(
 ) -> dict[int, dict[str, Moments]]:
     """The moments of each column within each of the classes 0 and 1 that occurs."""
     classes = df.where(is_labelled(label)).groupBy(label)
-    rows = classes.agg(*(moments_of(name).alias(name) for name in columns)).collect()
+    rows = classes.agg(*map(moments_of, columns)).collect()
     return {row[label]: _unpack(row, columns) for row in sorted(rows, key=lambda row: row[label])}
 
 

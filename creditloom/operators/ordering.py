@@ -21,6 +21,16 @@ def ordered_slices(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame
     return df.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Place slices for a window over each. Hashing their numbers would pile several on one task."""
+    settings = sliced.sparkSession.conf
+    most_slices = settings.get(
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+        settings.get("spark.sql.shuffle.partitions"),
+    )
+    return sliced.repartitionById(int(most_slices), SLICE)
+
+
 def with_rank(df: DataFrame, order_by: Sequence[Column | str], rank: str) -> DataFrame:
     """Number the rows from 1 in an order without ties, in the bigint column ``rank``.
 

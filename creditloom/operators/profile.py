@@ -1,4 +1,4 @@
-"""Reports that describe a table. Each scans it once, however many columns it covers."""
+"""Reports that describe a table. Each reads a column once, however many it covers."""
 
 from collections.abc import Sequence
 
@@ -8,35 +8,36 @@ from pyspark.sql import functions as F
 from creditloom.functions.numbers import finite
 from creditloom.functions.rules import Choices, Limits
 from creditloom.functions.verdicts import is_labelled
-from creditloom.operators.reshape import one_row_each, record
-
-
-def _report(df: DataFrame, lines: Sequence[Column]) -> DataFrame:
-    """Compute all lines in one aggregation, and give each its own row."""
-    summary = df.agg(*(line.alias(f"line_{number}") for number, line in enumerate(lines)))
-    return summary.select(one_row_each(map(F.col, summary.columns)))
+from creditloom.operators.reshape import record, summary_rows, union_all
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation and extremes of numbers; count and extremes of text."""
-    kinds = dict(df.dtypes)
-    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    """Count, mean, sample deviation and extremes of numbers; count and extremes of text.
 
-    def line(name: str) -> Column:
-        is_text = kinds[name] == "string"
-        value = F.col(name) if is_text else finite(name).cast("double")
+    Numbers and text are aggregated apart, each reading only its own columns, because text extremes
+    would push the numbers out of Spark's fast fixed-width aggregation.
+    """
+
+    def of_number(name: str) -> Column:
+        value = finite(name).cast("double")
         return record(
             column_name=name,
             value_count=F.count(value),
-            mean_value=no_number if is_text else F.avg(value),
-            stddev_value=no_number if is_text else F.stddev_samp(value),
-            min_value=no_number if is_text else F.min(value),
-            max_value=no_number if is_text else F.max(value),
-            min_text=F.min(value) if is_text else no_text,
-            max_text=F.max(value) if is_text else no_text,
+            mean_value=F.avg(value),
+            stddev_value=F.stddev_samp(value),
+            min_value=F.min(value),
+            max_value=F.max(value),
         )
 
-    return _report(df, [line(name) for name in columns])
+    def of_text(name: str) -> Column:
+        return record(
+            column_name=name, value_count=F.count(name), min_text=F.min(name), max_text=F.max(name)
+        )
+
+    kinds = dict(df.dtypes)
+    numbers = [of_number(name) for name in columns if kinds[name] != "string"]
+    texts = [of_text(name) for name in columns if kinds[name] == "string"]
+    return union_all(summary_rows(df, lines) for lines in (numbers, texts) if lines)
 
 
 def null_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -51,7 +52,7 @@ def null_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             null_fraction=F.try_divide(nulls, rows),
         )
 
-    return _report(df, [line(name) for name in columns])
+    return summary_rows(df, [line(name) for name in columns])
 
 
 def class_shares(df: DataFrame, label: str) -> DataFrame:
@@ -95,4 +96,4 @@ def rule_report(df: DataFrame, limits: Limits, choices: Choices) -> DataFrame:
     for name, listed in choices.items():
         text = F.col(name)
         lines.append(line(name, text, none, none, F.count_if(~text.isin(*listed))))
-    return _report(df, lines)
+    return summary_rows(df, lines)

@@ -9,21 +9,28 @@ from pyspark.sql import functions as F
 
 def record(**fields: object) -> Column:
     """A struct of named columns or constants."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))
 
 
-def one_row_each(records: Iterable[Column]) -> Column:
+def one_row_each(records: Iterable[Column | str]) -> Column:
     """Selecting this turns each input row into one row per record."""
     return F.inline(F.array(*records))
 
 
+def summary_rows(df: DataFrame, lines: Iterable[Column], by: Sequence[str] = ()) -> DataFrame:
+    """Compute records of aggregates in one pass, and give each its own row within each group."""
+    named = {f"_line_{number}": line for number, line in enumerate(lines)}
+    summary = df.groupBy(*by).agg(*(line.alias(name) for name, line in named.items()))
+    return summary.select(*by, one_row_each(named))
+
+
 def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
     Spark copies a projected expression into every later filter that mentions it. It doesn't do so
     with the output of a generator, here one that yields exactly one row.
     """
-    return df.select("*", one_row_each([record(**columns)]))
+    return df.withColumns(dict(columns)).select(*df.columns, one_row_each([F.struct(*columns)]))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from creditloom.functions.numbers import finite, is_finite
+from creditloom.functions.numbers import finite, finite_sql, is_finite
 from creditloom.operators.moments import Moments, column_moments
 from creditloom.sources.tables import small_table
 
@@ -32,8 +32,7 @@ class ColumnScale(NamedTuple):
     @property
     def filled_sql(self) -> str:
         """The column as a double, with the fill value for null, NaN and the infinities."""
-        value = f"double(`{self.column}`)"
-        return f"if(abs({value}) < {_sql_double(math.inf)}, {value}, {_sql_double(self.fill)})"
+        return f"coalesce(double({finite_sql(self.column)}), {_sql_double(self.fill)})"
 
     @property
     def scaled_sql(self) -> str:
@@ -105,7 +104,7 @@ class Standardizer:
 
 
 def with_min_max_scaled(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_scaled``: 0 at the column's minimum, 1 at its maximum, 0.5 if it's constant."""
+    """Add ``<column>_scaled``: 0 at the column's minimum, 1 at its maximum, 0.5 if constant."""
 
     def scaled(name: str, moments: Moments) -> Column:
         if not moments.varies:

@@ -23,25 +23,26 @@ class SizedTable:
     rows: int
     size_bytes: int
 
-    @property
-    def fits_broadcast(self) -> bool:
-        """Whether the table is within the session's limit for broadcasts."""
-        return self.size_bytes <= _broadcast_limit(self.frame.sparkSession)
+    def fits_broadcast(self, allowance: int = 1) -> bool:
+        """Whether the table is within ``allowance`` times the session's limit for broadcasts."""
+        return self.size_bytes <= allowance * _broadcast_limit(self.frame.sparkSession)
 
-    @property
     def fits_one_task(self) -> bool:
         """Whether a window over the whole table is harmless."""
         return self.size_bytes <= ONE_TASK_BYTES
 
 
-def sized(df: DataFrame, label: str) -> SizedTable:
-    """Store a table of flat columns in the shared folder, and measure it."""
-    texts = [name for name, kind in df.dtypes if kind in ("string", "binary")]
-    fixed_bytes = F.lit(_BYTES_PER_FIELD * len(df.columns)).cast("bigint")
+def measured(stored: DataFrame) -> SizedTable:
+    """Measure a table of flat columns that is already stored, and so is cheap to read again."""
+    texts = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
+    fixed_bytes = F.lit(_BYTES_PER_FIELD * len(stored.columns)).cast("bigint")
     row_bytes = add_up([fixed_bytes, *(F.zeroifnull(F.octet_length(name)) for name in texts)])
-    stored = materialize(df, label)
-    rows, size_bytes = stored.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
-    return SizedTable(stored, rows, size_bytes)
+    return SizedTable(stored, *stored.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
+
+
+def sized(df: DataFrame, label: str) -> SizedTable:
+    """Compute a table of flat columns once into the shared folder, and measure it."""
+    return measured(materialize(df, label))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -1,5 +1,8 @@
 -- Per record of the relation `chosen`: its nine mean-filled numerics, as they are and standardized.
-SELECT record_id, list(x ORDER BY column_no) AS features, list(z ORDER BY column_no) AS scaled_features
+SELECT
+    record_id,
+    list(x ORDER BY column_no) AS features,
+    list(z ORDER BY column_no) AS scaled_features
 FROM (
     SELECT
         *,

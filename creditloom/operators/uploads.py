@@ -5,14 +5,16 @@ Files are handled as a table of lines: ``file_name``, ``uploaded_at``, ``line_no
 No step gathers an upload in one task, so a single file may be of any size.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.csv_fields import split_fields, typed_value
 from creditloom.operators.lookup import lookup
 from creditloom.operators.reshape import computed_once
-from creditloom.operators.sizing import sized
-from creditloom.schema import CSV_HEADER, LOAN_COLUMNS, LOAN_FIELDS
+from creditloom.operators.sizing import SizedTable, sized
+from creditloom.schema import CSV_HEADER, LOAN_COLUMNS, LOAN_FIELDS, WIRE_NAMES
 
 UPLOAD = ("file_name", "uploaded_at")
 LINE = (*UPLOAD, "line_no")
@@ -20,6 +22,21 @@ LINE = (*UPLOAD, "line_no")
 # Each type accepts every value of the ones before it.
 _INFERRED_TYPES = ("int", "double", "string")
 
+# A table with a row per file is worth broadcasting at this multiple of the usual limit (250 MB, or
+# millions of files, by default), since the alternative is to shuffle every line of those files.
+_PER_FILE_ALLOWANCE = 25
+
+
+def join_files(
+    lines: DataFrame,
+    files: SizedTable,
+    on: Sequence[str] = UPLOAD,
+    spread_by: str = "line_no",
+    how: str = "inner",
+) -> DataFrame:
+    """Add facts about each file to its lines, however many of them one file has."""
+    return lookup(lines, files, on, spread_by, how, _PER_FILE_ALLOWANCE)
+
 
 def _is_standard_header() -> Column:
     return (F.col("line_no") == 1) & (F.col("line_text") == CSV_HEADER)
@@ -47,22 +64,30 @@ def with_loan_fields(lines: DataFrame) -> DataFrame:
         for field, text in texts.items()
         if field.kind != "string"
     ]
+    checked = computed_once(typed, {"bad_column": F.when(has_shape, F.coalesce(*misfits))})
     reason = F.when(~has_shape, "shape").when(F.isnotnull("bad_column"), "type")
-    checked = typed.withColumn("bad_column", F.when(has_shape, F.coalesce(*misfits)))
     return checked.withColumn("reason", reason).drop("_fields")
 
 
-def parse_data_lines(lines: DataFrame) -> DataFrame:
-    """``with_loan_fields`` for all but line 1; under any other header the reason is 'header'."""
+def parse_data_lines(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """``with_loan_fields`` for all lines but the headers. Only rejected lines keep their text.
+
+    There are two further reasons: 'header' for every line of an upload without the standard
+    header, and 'missing' for a line that fits but has no value in a ``required`` column.
+    """
     standard = lines.where(_is_standard_header()).select(*UPLOAD, F.lit(True).alias("_standard"))
-    data_lines = lines.where(F.col("line_no") > 1)
-    checked = lookup(data_lines, sized(standard, "headers"), UPLOAD, "line_no", "left")
-    is_standard = F.isnotnull("_standard")
+    data_lines = join_files(lines.where("line_no > 1"), sized(standard, "headers"), how="left")
+    gaps = (F.when(F.isnull(name), WIRE_NAMES[name]) for name in required)
+    parsed = computed_once(
+        with_loan_fields(data_lines), {"_gap": F.coalesce(*gaps, F.lit(None).cast("string"))}
+    )
+    own_reason = F.coalesce("reason", F.when(F.isnotnull("_gap"), "missing"))
+    reason, misfit, gap = map(F.col, ("reason", "bad_column", "_gap"))
     return (
-        with_loan_fields(checked)
-        .withColumn("reason", F.when(is_standard, F.col("reason")).otherwise("header"))
-        .withColumn("bad_column", F.when(is_standard, F.col("bad_column")))
-        .drop("_standard")
+        parsed.withColumn("reason", F.when(F.isnull("_standard"), "header").otherwise(own_reason))
+        .withColumn("bad_column", F.when(reason == "type", misfit).when(reason == "missing", gap))
+        .withColumn("line_text", F.when(reason.isNotNull(), F.col("line_text")))
+        .drop("_standard", "_gap")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.vectors import one_hot
 from creditloom.operators.lookup import lookup
 from creditloom.operators.ordering import with_rank
-from creditloom.operators.sizing import SizedTable, sized
+from creditloom.operators.sizing import SizedTable, measured, sized
 
 # A vocabulary up to this size becomes a constant of the plan; a larger one is joined.
 INLINE_BYTES = 64 * 2**10
@@ -37,8 +37,8 @@ class Vocabulary:
 
     @classmethod
     def from_frame(cls, table: DataFrame, columns: Sequence[str]) -> "Vocabulary":
-        """Restore what ``to_frame`` gave."""
-        return cls(columns, sized(table, "vocabulary"))
+        """Restore a stored result of ``to_frame``."""
+        return cls(columns, measured(table))
 
     def to_frame(self) -> DataFrame:
         """``column_name``, ``category``, ``frequency`` and ``category_index``."""
@@ -117,7 +117,7 @@ def category_indexes(columns: Sequence[str]) -> Column:
 
 def _indexed(counts: SizedTable) -> DataFrame:
     order = [F.desc("frequency"), F.asc("category")]
-    if counts.fits_one_task:
+    if counts.fits_one_task():
         place = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
         return counts.frame.withColumn("category_index", place - 1)
     ranked = with_rank(counts.frame, ["column_name", *order], "_rank")

@@ -49,6 +49,6 @@ def run_layers(
 def files_to_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each readable message, by a model trained from the delivered CSV files."""
     root = new_folder(spark, "layers")
-    files, topic = table_path(data_dir, "loan_csv_lines"), table_path(data_dir, "application_messages")
-    run_layers(spark, files, topic, root)
+    files = table_path(data_dir, "loan_csv_lines")
+    run_layers(spark, files, table_path(data_dir, "application_messages"), root)
     return PREDICTIONS.read(Store(spark, folders.join(root, "verdicts"))).drop("produced_at")

@@ -31,8 +31,8 @@ def screen_outliers(spark: SparkSession, loans: str, output: str) -> Commit:
         commit.write(loans=survivors)
         counts = [*rows_in.values(), commit.read("loans").count()]
         steps = [
-            (step + 1, band.column, counts[step], band.median, band.lower, band.upper, counts[step + 1])
-            for step, band in enumerate(rows_in)
+            (step, band.column, counts[step - 1], band.median, band.lower, band.upper, counts[step])
+            for step, band in enumerate(rows_in, start=1)
         ]
         schema = (
             "step_no int, column_name string, rows_in bigint, median_value double, "

@@ -33,20 +33,23 @@ def feature_vector(features: FeatureSet) -> Column:
     return F.concat(numbers, *(f"{name}_vec" for name in features.categoricals))
 
 
+def _slot_table(spark: SparkSession, features: FeatureSet, vocabulary: Vocabulary) -> DataFrame:
+    numeric_slots = small_table(spark, enumerate(features.numerics), "slot int, column_name string")
+    return union_all([numeric_slots, vocabulary.slot_map(first_slot=len(features.numerics))])
+
+
 def assemble_features(spark: SparkSession, loans: str, output: str) -> Commit:
     """Write each loan's vector of candidate ``features``, and what each of its ``slots`` means.
 
     Vocabularies come from all loans; only loans with all numeric candidates get a vector.
     """
-    numerics = CANDIDATE_FEATURES.numerics
     encoded, vocabulary = encode_categoricals(read_as(spark, loans, "loans"))
     vectors = (
         encoded.withColumns(credit_ratios())
-        .where(all_finite(numerics))
+        .where(all_finite(CANDIDATE_FEATURES.numerics))
         .select("record_id", LABEL, feature_vector(CANDIDATE_FEATURES).alias("raw_features"))
     )
-    numeric_slots = small_table(spark, enumerate(numerics), "slot int, column_name string")
-    slots = union_all([numeric_slots, vocabulary.slot_map(first_slot=len(numerics))])
+    slots = _slot_table(spark, CANDIDATE_FEATURES, vocabulary)
     return Store(spark, output).replace(features=vectors, slots=slots)
 
 
@@ -67,6 +70,12 @@ def assemble_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_features(spark, loans, new_folder(spark, "features")).read("features")
 
 
+def feature_slot_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column, and for one-hot slots the category, behind each slot of the assembled vector."""
+    _, vocabulary = encode_categoricals(read_table(spark, data_dir, "loans"))
+    return _slot_table(spark, CANDIDATE_FEATURES, vocabulary)
+
+
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main numerics of every loan, rescaled to run from 0 to 1."""
     scaled = with_min_max_scaled(read_table(spark, data_dir, "loans"), MAIN_NUMERICS)

@@ -27,7 +27,8 @@ from creditloom.workspace import materialize, new_folder
 
 def build_lean_silver(spark: SparkSession, loans: str, silver: str) -> Commit:
     """Write complete loans with category indexes and standardized numerics; nothing is filled."""
-    complete = read_as(spark, loans, "loans").dropna(subset=CATEGORICALS).where(all_finite(NUMERICS))
+    history = read_as(spark, loans, "loans")
+    complete = history.dropna(subset=CATEGORICALS).where(all_finite(NUMERICS))
     standardizer = Standardizer.fit(complete, NUMERICS)
     vocabulary = Vocabulary.fit(complete, CATEGORICALS)
     table = vocabulary.with_indexes(complete, "record_id").select(

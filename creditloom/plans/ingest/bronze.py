@@ -29,7 +29,8 @@ def land_files(spark: SparkSession, source: str, bronze: str, source_format: str
     and uploads that bronze already has are skipped. Returns the number of files landed.
     """
     lines = read_deliveries(spark, source, source_format)
-    return UploadStore(Store(spark, bronze)).accept(lines, lambda commit, new: commit.write(lines=new))
+    store = UploadStore(Store(spark, bronze))
+    return store.accept(lines, lambda commit, new_lines: commit.write(lines=new_lines))
 
 
 def read_bronze(spark: SparkSession, bronze: str, as_of: Commit | None = None) -> DataFrame:

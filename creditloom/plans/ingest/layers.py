@@ -35,8 +35,8 @@ def reconcile_layers(spark: SparkSession, bronze: str, silver: str) -> DataFrame
 def object_store_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the bronze and silver buckets up to date, and reconcile them file by file.
 
-    The buckets are the settings ``spark.creditloom.bronze`` and ``spark.creditloom.silver``, reached
-    as ``sources.object_store`` describes. Where they are unset, the shared folder stands in.
+    The buckets are the settings ``spark.creditloom.bronze`` and ``spark.creditloom.silver``; see
+    ``sources.object_store`` for access. Where they are unset, the shared folder stands in.
     """
     bronze, silver = layer_location(spark, "bronze"), layer_location(spark, "silver")
     land_files(spark, table_path(data_dir, "loan_csv_lines"), bronze)

@@ -13,14 +13,7 @@ from creditloom.operators.scaling import Standardizer
 from creditloom.operators.uploads import accepted_lines, parse_data_lines, rejected_lines
 from creditloom.operators.vocabulary import Vocabulary, category_indexes
 from creditloom.plans.ingest.bronze import land_files, read_bronze
-from creditloom.schema import (
-    CATEGORICALS,
-    LABEL,
-    MEAN_FILLED_NUMERICS,
-    NUMERICS,
-    REQUIRED_NUMERICS,
-    WIRE_NAMES,
-)
+from creditloom.schema import CATEGORICALS, LABEL, MEAN_FILLED_NUMERICS, NUMERICS, REQUIRED_NUMERICS
 from creditloom.sources.store import Commit, Store
 from creditloom.sources.tables import table_path
 from creditloom.workspace import materialize, new_folder
@@ -46,26 +39,12 @@ def write_silver(
     commit.write(scaling=standardizer.to_frame(loans.sparkSession), loans=table)
 
 
-def _reject_incomplete(parsed: DataFrame) -> DataFrame:
-    """Give the reason 'missing' to well-formed lines without a value that is never filled."""
-    required = REQUIRED_NUMERICS + CATEGORICALS
-    first_missing = F.coalesce(*(F.when(F.isnull(name), WIRE_NAMES[name]) for name in required))
-    is_incomplete = F.isnull("reason") & F.isnotnull(first_missing)
-    return parsed.withColumns(
-        {
-            "reason": F.when(is_incomplete, "missing").otherwise(F.col("reason")),
-            "bad_column": F.when(is_incomplete, first_missing).otherwise(F.col("bad_column")),
-        }
-    )
-
-
 def build_silver(spark: SparkSession, bronze: str, silver: str) -> Commit:
     """Build silver anew from the CSV files in bronze, quarantining the lines that it can't use."""
     source = Store(spark, bronze).latest()
-    checked = _reject_incomplete(parse_data_lines(read_bronze(spark, bronze, source)))
-    # Text is parsed once; the passes that follow read typed columns. Only rejects keep their text.
-    text_if_rejected = F.when(F.isnotnull("reason"), F.col("line_text"))
-    parsed = materialize(checked.withColumn("line_text", text_if_rejected), "parsed-lines")
+    lines = read_bronze(spark, bronze, source)
+    # Text is parsed once; the passes that follow read typed columns.
+    parsed = materialize(parse_data_lines(lines, REQUIRED_NUMERICS + CATEGORICALS), "parsed-lines")
     loans = accepted_lines(parsed).withColumn("record_id", F.xxhash64("file_name", "line_no"))
     with Store(spark, silver).commit(source) as commit:
         commit.write(quarantine=rejected_lines(parsed))

@@ -25,7 +25,7 @@ def exact_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlations of the credit ratios and the loan term, over loans that have all four."""
+    """Pearson correlations of the credit ratios and the loan term, over loans with all four."""
     loans = read_table(spark, data_dir, "loans").withColumns(credit_ratios())
     return Correlations.of(loans, RATIOS_AND_TERM).to_frame(spark)
 
@@ -35,12 +35,12 @@ def prune_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = read_table(spark, data_dir, "loans").withColumns(credit_ratios() | log_amounts())
     candidates = (*NUMERICS, "pti", "credit_utilization", "log_income", "log_loan_amount")
     correlations = Correlations.of(loans, candidates)
-    repeats = correlations.redundant()
+    repeats = dict.fromkeys(candidates) | correlations.redundant()
     return small_table(
         spark,
         [
-            (name, name in repeats, repeats.get(name), correlations.values.get((name, repeats.get(name))))
-            for name in candidates
+            (name, earlier is not None, earlier, correlations.values.get((name, earlier)))
+            for name, earlier in repeats.items()
         ],
         "feature_name string, dropped boolean, redundant_with string, correlation double",
     )

@@ -1,7 +1,8 @@
 WITH chosen AS (FROM loans), grouped AS (
     SELECT
         column_name, x,
-        unnest(['all', CASE defaulted WHEN 0 THEN 'repaid' WHEN 1 THEN 'defaulted' END]) AS loan_group
+        unnest(['all', CASE defaulted WHEN 0 THEN 'repaid' WHEN 1 THEN 'defaulted' END])
+            AS loan_group
     FROM ${numbers_by_column} JOIN loans USING (record_id)
 )
 SELECT column_name, loan_group, count(x) AS value_count, quantile_disc(x, 0.5) AS median_value

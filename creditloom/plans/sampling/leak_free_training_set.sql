@@ -7,7 +7,9 @@ WITH kept AS (
     WITH chosen AS (FROM kept WHERE split = 'train') FROM ${fitted_scales}
 ), scaled AS (
     WITH chosen AS (FROM kept)
-    SELECT record_id, list(coalesce((x - mean) / deviation, 0) ORDER BY column_no) AS scaled_features
+    SELECT
+        record_id,
+        list(coalesce((x - mean) / deviation, 0) ORDER BY column_no) AS scaled_features
     FROM ${numbers_by_column} LEFT JOIN scales USING (column_no)
     GROUP BY record_id
 ), classes AS (

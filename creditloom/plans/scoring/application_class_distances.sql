@@ -2,7 +2,9 @@ WITH history AS (FROM ${complete_loans} WHERE defaulted IN (0, 1)),
 scales AS (WITH chosen AS (FROM history) FROM ${fitted_scales}),
 profiles AS (
     WITH chosen AS (FROM history)
-    SELECT defaulted AS profile_class, column_no, round(avg(coalesce((x - mean) / deviation, 0)), 13) AS z
+    SELECT
+        defaulted AS profile_class, column_no,
+        round(avg(coalesce((x - mean) / deviation, 0)), 13) AS z
     FROM ${numbers_by_column} JOIN history USING (record_id) JOIN scales USING (column_no)
     GROUP BY defaulted, column_no
 ), pairs AS (

@@ -26,11 +26,12 @@ def score_loans(spark: SparkSession, loans: str, model: str, output: str) -> Com
 
 
 def score_forms(spark: SparkSession, applications: str, model: str, output: str) -> Commit:
-    """Write valid submissions as ``scored``, and the others as ``rejected`` with their violations."""
+    """Write valid submissions as ``scored``, the others as ``rejected`` with their violations."""
     scorer = load_model(spark, model)
     submissions = read_as(spark, applications, "form_applications").distinct()
-    with cached(submissions.withColumn("violations", violations(FORM_LIMITS, FORM_CHOICES))) as rows:
-        is_valid = F.size("violations") == 0
+    checked = submissions.withColumn("violations", violations(FORM_LIMITS, FORM_CHOICES))
+    is_valid = F.size("violations") == 0
+    with cached(checked) as rows:
         return Store(spark, output).replace(
             scored=scorer.score(rows.where(is_valid)).select(*rows.columns, *decision()),
             rejected=rows.where(~is_valid),
@@ -66,11 +67,11 @@ def predicted_defaulters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved version's accuracy and ROC AUC on the history, and how it differs from the newest."""
+    """Each saved version's quality on the history, and how often it disagrees with the newest."""
     cards = all_scorecards(read_table(spark, data_dir, "saved_models"))
     loans = read_table(spark, data_dir, "loans").where(is_labelled() & all_finite(NUMERICS))
-    by_newest = cards[0].score(loans).select(LABEL, *NUMERICS, prediction("p_default").alias("_newest"))
     predicted = prediction("p_default")
+    by_newest = cards[0].score(loans).select(LABEL, *NUMERICS, predicted.alias("_newest"))
     counts = {
         "predicted_defaults": F.sum(predicted),
         "changed_predictions": F.count_if(predicted != F.col("_newest")),

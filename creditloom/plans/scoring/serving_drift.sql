@@ -3,7 +3,9 @@ WITH chosen AS (FROM loans), trained AS (
     FROM ${numbers_by_column}
     GROUP BY column_no
 ), daily AS (
-    SELECT event_day, column_no, count(*) AS message_count, avg(x) AS day_mean, stddev_samp(x) AS day_stddev
+    SELECT
+        event_day, column_no,
+        count(*) AS message_count, avg(x) AS day_mean, stddev_samp(x) AS day_stddev
     FROM (
         SELECT
             make_timestamp(epoch_us(produced_at))::DATE AS event_day,

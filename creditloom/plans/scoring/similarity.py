@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from creditloom.functions.numbers import all_finite
 from creditloom.functions.times import utc_day
 from creditloom.functions.vectors import is_usable
-from creditloom.operators.distances import MEASURES, with_distances
+from creditloom.operators.distances import MEASURES, distances_to_anchor, with_distances
 from creditloom.operators.messages import decode, readable
 from creditloom.operators.moments import class_moments, column_moments, pooled
-from creditloom.operators.reshape import one_row_each, record
+from creditloom.operators.reshape import record, summary_rows
 from creditloom.operators.scaling import Standardizer
 from creditloom.schema import LABEL, NUMERICS
 from creditloom.sources.tables import read_table
@@ -26,17 +26,17 @@ def daily_drift(applications: DataFrame, history: DataFrame) -> DataFrame:
             day_stddev=F.stddev_samp(name),
             train_mean=F.lit(moments.mean).cast("double"),
             train_stddev=F.lit(moments.stddev).cast("double"),
-        ).alias(name)
+        )
         for name, moments in trained.items()
     ]
-    days = applications.groupBy(utc_day("produced_at").alias("event_day")).agg(*comparisons)
-    return days.select("event_day", one_row_each(map(F.col, NUMERICS))).withColumn(
+    dated = applications.withColumn("event_day", utc_day("produced_at"))
+    return summary_rows(dated, comparisons, by=["event_day"]).withColumn(
         "mean_shift", F.try_divide(F.col("day_mean") - F.col("train_mean"), "train_stddev")
     )
 
 
 def distances_to_classes(applications: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per complete application and ``profile_class``, measured against that class's mean."""
+    """One row per complete application and ``profile_class``, against that class's mean."""
     by_class = class_moments(history.where(all_finite(NUMERICS)), NUMERICS, LABEL)
     standardizer = Standardizer.from_moments(pooled(by_class, NUMERICS))
     profiles = [
@@ -75,11 +75,6 @@ def application_class_distances(spark: SparkSession, data_dir: str) -> DataFrame
 
 def vector_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding against the first usable one; null if it is unusable or of another length."""
-    embeddings, vector = read_table(spark, data_dir, "embeddings"), F.col("embedding")
-    first = embeddings.where(is_usable(vector)).orderBy("vec_id").first()
-    anchor = first.embedding if first else []
-    comparable = F.when(is_usable(vector) & (F.size(vector) == len(anchor)), vector)
-    measured = with_distances(
-        embeddings.withColumn("embedding", comparable), vector, F.lit(anchor).cast("array<double>")
-    )
-    return measured.select("vec_id", *MEASURES)
+    embeddings = read_table(spark, data_dir, "embeddings")
+    first = embeddings.where(is_usable(F.col("embedding"))).orderBy("vec_id").first()
+    return distances_to_anchor(embeddings, "vec_id", "embedding", first.embedding if first else [])

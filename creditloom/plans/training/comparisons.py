@@ -11,18 +11,28 @@ from creditloom.models.learners import (
     logistic_regression,
     random_forest,
 )
-from creditloom.models.preparation import NUMERIC_FEATURES, Preparation
+from creditloom.models.preparation import FEATURES, NUMERIC_FEATURES, Preparation
 from creditloom.models.serving import load_model
-from creditloom.models.training import FittedModels, fit_models, in_parallel, training_rows
+from creditloom.models.training import FittedModels, evaluate_scored, fit_models, in_parallel
 from creditloom.operators import sampling
-from creditloom.operators.ensemble import one_row_per_model, probability_column
-from creditloom.operators.metrics import CONFUSION, evaluate
+from creditloom.operators.ensemble import probability_column
+from creditloom.operators.metrics import CONFUSION
 from creditloom.plans.training.production import SERVING_ITERATIONS
 from creditloom.schema import LABEL
 from creditloom.sources.tables import read_as, read_table, small_table, table_path
 from creditloom.workspace import cached, new_folder
 
 
+def _fit_families(train: DataFrame) -> FittedModels:
+    learners = {
+        "lr": logistic_regression(SERVING_ITERATIONS),
+        "dt": decision_tree(max_depth=10),
+        "rf": random_forest(trees=100),
+        "gbt": boosted_trees(rounds=10),
+    }
+    return fit_models(train, NUMERIC_FEATURES, learners)
+
+
 def compare_families(spark: SparkSession, loans: str, model: str) -> DataFrame:
     """Measure four model families on 20% of each class, saving the logistic one for serving.
 
@@ -30,17 +40,11 @@ def compare_families(spark: SparkSession, loans: str, model: str) -> DataFrame:
     """
     rows = sampling.with_stratified_split(read_as(spark, loans, "loans"), "record_id", LABEL)
     train, test = sampling.train_and_test(rows)
-    learners = {
-        "lr": logistic_regression(SERVING_ITERATIONS),
-        "dt": decision_tree(max_depth=10),
-        "rf": random_forest(trees=100),
-        "gbt": boosted_trees(rounds=10),
-    }
-    fitted = fit_models(train, NUMERIC_FEATURES, learners)
+    fitted = _fit_families(train)
     fitted.for_serving("lr").save(spark, model)
     scored = load_model(spark, model).score(fitted.score(test))
     scored = scored.withColumn(probability_column("lr"), F.col("p_default"))
-    return evaluate(one_row_per_model(scored, list(learners)), ["model_name"])
+    return evaluate_scored(scored, list(fitted.models))
 
 
 def compare_balancing(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def compare_balancing(train: DataFrame, test: DataFrame) -> DataFrame:
     """
     spark = train.sparkSession
     preparation = Preparation.fit(train, NUMERIC_FEATURES)
-    with cached(training_rows(train, "record_id", preparation)) as rows:
+    with cached(preparation.transform(train).select("record_id", LABEL, FEATURES)) as rows:
         sizes = sampling.class_sizes(rows, LABEL)
         strategies = {
             "none": dict.fromkeys(sizes, 1.0),
@@ -90,6 +94,20 @@ def four_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def overfitting_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better each model family ranks its training loans than loans that it hasn't seen."""
+    rows = sampling.with_stratified_split(read_table(spark, data_dir, "loans"), "record_id", LABEL)
+    fitted = _fit_families(sampling.train_and_test(rows)[0])
+    measured = evaluate_scored(fitted.score(rows), list(fitted.models), by=["split"])
+    areas = measured.groupBy("model_name").agg(
+        *(
+            F.max(F.when(F.col("split") == side, F.col("roc_auc"))).alias(f"{side}_auc")
+            for side in ("train", "test")
+        )
+    )
+    return areas.withColumn("auc_gap", F.col("train_auc") - F.col("test_auc"))
+
+
 def compare_class_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What balancing the training classes does to accuracy and to the share of defaults found."""
     labelled = read_table(spark, data_dir, "loans").where(is_labelled())

@@ -9,17 +9,17 @@ from creditloom.functions.verdicts import is_labelled
 from creditloom.models.importance import Importances
 from creditloom.models.learners import ensemble_members
 from creditloom.models.preparation import CANDIDATE_FEATURES, PROFILE_FEATURES, FeatureSet
-from creditloom.models.training import fit_models
+from creditloom.models.training import evaluate_scored, fit_models
 from creditloom.operators import profile
 from creditloom.operators.cleaning import drop_outliers
 from creditloom.operators.correlation import Correlations
-from creditloom.operators.ensemble import ENSEMBLE, MEMBERS, one_row_per_model, with_ensemble
+from creditloom.operators.ensemble import ENSEMBLE, MEMBERS, with_ensemble
 from creditloom.operators.keys import duplicate_keys
-from creditloom.operators.metrics import CONFUSION, evaluate
+from creditloom.operators.metrics import CONFUSION
 from creditloom.operators.sampling import oversample, train_and_test, with_split
 from creditloom.plans.features.cleaning import cleaned
 from creditloom.plans.features.encoding import encode_categoricals, feature_vector
-from creditloom.schema import LABEL, LOAN_COLUMNS, MAIN_NUMERICS, NUMERICS
+from creditloom.schema import LABEL, LOAN_COLUMNS, MAIN_NUMERICS
 from creditloom.sources.store import Commit, Store
 from creditloom.sources.tables import read_as, read_table, table_path
 from creditloom.workspace import materialize, new_folder
@@ -27,15 +27,21 @@ from creditloom.workspace import materialize, new_folder
 
 def _choose_features(train: DataFrame, reports: Commit) -> FeatureSet:
     """Drop redundant numerics, then whatever a forest hardly uses, and report both steps."""
-    correlations = Correlations.of(train, CANDIDATE_FEATURES.numerics)
-    distinct = CANDIDATE_FEATURES.only(set(CANDIDATE_FEATURES.columns) - set(correlations.redundant()))
+    spark, candidates = train.sparkSession, CANDIDATE_FEATURES
+    correlations = Correlations.of(train, candidates.numerics)
+    reports.write(correlations=correlations.to_frame(spark))
+    distinct = candidates.only(set(candidates.columns) - set(correlations.redundant()))
     importances = Importances.of(train, distinct)
-    spark = train.sparkSession
-    reports.write(correlations=correlations.to_frame(spark), importances=importances.to_frame(spark))
+    reports.write(importances=importances.to_frame(spark))
     # A forest that never splits says nothing against any feature.
     return distinct.only(importances.selected() or distinct.columns)
 
 
+def _mark_best(one_row_per_model: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.orderBy(F.desc("roc_auc"), "model_name"))
+    return one_row_per_model.withColumn("is_best", place == 1)
+
+
 def run_study(spark: SparkSession, loans: str, output: str) -> Commit:
     """Profile and clean the history, select features, and compare three models and their ensemble.
 
@@ -50,20 +56,16 @@ def run_study(spark: SparkSession, loans: str, output: str) -> Commit:
             nulls=profile.null_shares(history, LOAN_COLUMNS),
             duplicates=duplicate_keys(history, ["loan_id"], "record_id"),
         )
-        clean = drop_outliers(materialize(cleaned(history, NUMERICS), "cleaned"), MAIN_NUMERICS)
+        filled = cleaned(history, numerics=(*MAIN_NUMERICS, "loan_term", "dti_ratio"))
+        clean = drop_outliers(materialize(filled, "cleaned"), MAIN_NUMERICS)
         labelled = clean.where(is_labelled()).withColumns(credit_ratios())
         train, test = train_and_test(with_split(labelled, "record_id", train_share=0.7))
 
         features = _choose_features(train, reports)
         fitted = fit_models(oversample(train, "record_id", LABEL), features, ensemble_members())
-        scores = one_row_per_model(with_ensemble(fitted.score(test)), [*MEMBERS, ENSEMBLE])
-        measured = evaluate(scores, ["model_name"], predicted=F.col("prediction"))
-        place = F.row_number().over(Window.orderBy(F.desc("roc_auc"), "model_name"))
-        reports.write(
-            models=measured.withColumns(
-                {"features": F.lit(list(features.columns)), "is_best": place == 1}
-            )
-        )
+        measured = evaluate_scored(with_ensemble(fitted.score(test)), [*MEMBERS, ENSEMBLE])
+        described = measured.withColumn("features", F.lit(list(features.columns)))
+        reports.write(models=_mark_best(described))
     return reports
 
 

@@ -4,15 +4,20 @@ from pyspark.sql import SparkSession
 
 from creditloom.sources.object_store import ObjectStore
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The JVM never compiles a method beyond this size; Spark then splits wide stages instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python line behind every expression triples the time to build wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(app_name: str = "creditloom", master: str | None = None) -> SparkSession:
-    """A session in UTC that reaches the object store named in the environment, if there is one.
 
-    Sizing (executors, memory, shuffle partitions) is left to the cluster's own settings.
+def build_session(app_name: str = "creditloom") -> SparkSession:
+    """A session that reaches the object store named in the environment, if there is one.
+
+    The master and all sizing (executors, memory, shuffle partitions) are left to the cluster.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    if master:
-        builder = builder.master(master)
-    if object_store := ObjectStore.from_environment():
-        builder = builder.config(map=object_store.spark_settings())
-    return builder.getOrCreate()
+    object_store = ObjectStore.from_environment()
+    settings = SETTINGS | (object_store.spark_settings() if object_store else {})
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditloom.operators.lookup import lookup
 from creditloom.operators.sizing import sized
-from creditloom.operators.uploads import with_loan_fields
+from creditloom.operators.uploads import join_files, with_loan_fields
 from creditloom.schema import CSV_HEADER, LOAN_COLUMNS
 from creditloom.sources import folders
 from creditloom.workspace import materialize
@@ -41,7 +40,7 @@ def read_csv_lines(spark: SparkSession, location: str, line_end: str | None = No
     lines_so_far = F.sum("_lines").over(Window.partitionBy("_uri").orderBy("_block"))
     shift = lines_so_far - F.col("_lines") + 1 - F.col("_first")
     shifts = _with_file_name(blocks.select("_uri", "_block", shift.alias("_shift")), location)
-    return lookup(text, sized(shifts, "csv-blocks"), ["_uri", "_block"], "_order").select(
+    return join_files(text, sized(shifts, "csv-blocks"), ["_uri", "_block"], "_order").select(
         "file_name",
         "uploaded_at",
         (F.col("_order") + F.col("_shift")).alias("line_no"),
@@ -60,5 +59,5 @@ def read_loan_files(spark: SparkSession, location: str, line_end: str | None = N
     starts_with_header = F.min_by(F.col("line_text") == CSV_HEADER, "_order")
     files = text.where(F.col("_block") == 0).groupBy("_uri").agg(starts_with_header.alias("_ok"))
     standard = sized(_with_file_name(files.where("_ok").select("_uri"), location), "csv-files")
-    parsed = with_loan_fields(lookup(text, standard, ["_uri"], spread_by="_block"))
+    parsed = with_loan_fields(join_files(text, standard, ["_uri"], spread_by="_block"))
     return parsed.where(F.isnull("reason")).select("file_name", *LOAN_COLUMNS)

@@ -5,7 +5,7 @@ They go through Hadoop's file system layer, so they work on every location that
 
 import uuid
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,15 +14,19 @@ def join(location: str, *names: str) -> str:
     return "/".join([str(location).rstrip("/"), *names])
 
 
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
 def _open(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+    path = _java(spark, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at the location."""
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a single file, rather than a folder or nothing."""
     file_system, path = _open(spark, location)
-    return file_system.exists(path)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
 def absolute_path(spark: SparkSession, location: str) -> str:
@@ -36,8 +40,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _open(spark, folder)
     if not file_system.exists(path):
         return []
-    entries = file_system.listStatus(path)
-    return sorted(entries[i].getPath().getName() for i in range(len(entries)))
+    entries = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    # One string crosses over from the JVM, instead of several calls for every entry.
+    listing = _java(spark, "scala.Predef").genericWrapArray(entries).mkString("\n")
+    return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
 
 def touch(spark: SparkSession, location: str) -> None:

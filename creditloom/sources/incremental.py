@@ -3,8 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from creditloom.operators.sizing import measured
 from creditloom.sources.store import Commit, Store
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -21,10 +23,6 @@ def _with_stored(rows: DataFrame, commits: Sequence[Commit], table: str) -> Data
     return rows.unionByName(_read_all(commits, table), allowMissingColumns=True)
 
 
-def _finished_commits(store: Store) -> list[Commit]:
-    return store.commits() or [store.latest()]
-
-
 @dataclass(frozen=True)
 class AppendTable:
     """A table that only gains rows."""
@@ -37,7 +35,7 @@ class AppendTable:
 
     def read(self, store: Store) -> DataFrame:
         """All rows appended so far."""
-        return _read_all(_finished_commits(store), self.name)
+        return _read_all(store.commits(required=True), self.name)
 
 
 @dataclass(frozen=True)
@@ -59,7 +57,7 @@ class SummaryTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table that is too large to write anew for every batch of changes.
+    """A table with non-null ``keys`` that is too large to write anew for every batch of changes.
 
     A commit stores only the keys that it changes, and reading merges what is stored. To keep reads
     short, every 8th commit also absorbs the 7 before it, every 64th the 63 before it, and so on,
@@ -67,6 +65,7 @@ class UpsertTable:
     """
 
     name: str
+    keys: tuple[str, ...]
     merge: Merge
     fan_in: int = 8
 
@@ -77,10 +76,23 @@ class UpsertTable:
         commit.write(**{self.name: self.merge(_with_stored(rows, absorbed, self.name))})
 
     def read(self, store: Store) -> DataFrame:
-        """The current row of every key."""
-        parts = self._parts(_finished_commits(store))
-        stored = _read_all(parts, self.name)
-        return stored if len(parts) == 1 else self.merge(stored)
+        """The current row of every key. While few keys have changed, the rest isn't shuffled."""
+        *newer, oldest = self._parts(store.commits(required=True))
+        bulk, keys = oldest.read(self.name), list(self.keys)
+        if not newer:
+            return bulk
+        changes = _read_all(newer, self.name)
+        changed_keys = measured(changes.select(keys))
+        if not changed_keys.fits_broadcast():
+            return self.merge(bulk.unionByName(changes))
+        changed = F.broadcast(changed_keys.frame)
+        merged = self.merge(bulk.join(changed, keys, "semi").unionByName(changes))
+        return merged.unionByName(bulk.join(changed, keys, "anti"))
+
+    def read_where(self, store: Store, key_condition: Column) -> DataFrame:
+        """The current rows of the keys that meet a condition, which reaches the Parquet scan."""
+        stored = _read_all(self._parts(store.commits(required=True)), self.name)
+        return self.merge(stored.where(key_condition))
 
     def _first_absorbed(self, number: int) -> int:
         span = 1
@@ -89,7 +101,7 @@ class UpsertTable:
         return number + 1 - span
 
     def _parts(self, commits: Sequence[Commit]) -> list[Commit]:
-        """The commits that no later one has absorbed."""
+        """The commits that no later one has absorbed, newest first."""
         parts: list[Commit] = []
         for commit in reversed(commits):
             if not parts or commit.number < self._first_absorbed(parts[-1].number):

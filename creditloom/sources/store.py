@@ -64,17 +64,16 @@ class Store:
     spark: SparkSession
     location: str
 
-    def commits(self) -> list[Commit]:
-        """The finished commits, oldest first."""
+    def commits(self, required: bool = False) -> list[Commit]:
+        """The finished commits, oldest first. If they are ``required``, having none is an error."""
         markers = folders.names_in(self.spark, folders.join(self.location, _MARKERS))
+        if required and not markers:
+            raise FileNotFoundError(f"Nothing has been written to {self.location} yet.")
         return [Commit(self, *marker.split(_SOURCE_SEPARATOR)) for marker in markers]
 
     def latest(self) -> Commit:
         """The newest finished commit."""
-        commits = self.commits()
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been written to {self.location} yet.")
-        return commits[-1]
+        return self.commits(required=True)[-1]
 
     def is_built_from(self, source: "Store") -> bool:
         """Whether the newest commit was built from the newest commit of ``source``."""

@@ -69,8 +69,10 @@ def stream_as(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    if not folders.is_file(spark, location):
+        return reader.parquet(str(location))
     # The file source takes a single file only as a pattern, here one with a single alternative.
-    parent, slash, leaf = str(location).rstrip("/").rpartition("/")
+    parent, slash, leaf = str(location).rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{leaf}}}")
 
 

@@ -10,9 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.operators.lookup import lookup
-from creditloom.operators.sizing import sized
-from creditloom.operators.uploads import UPLOAD, newest_uploads
+from creditloom.operators.sizing import measured, sized
+from creditloom.operators.uploads import UPLOAD, join_files, newest_uploads
 from creditloom.sources.store import Commit, Store
 
 
@@ -38,7 +37,7 @@ class UploadStore:
             return 0
 
         with self.store.commit() as commit:
-            write(commit, lookup(lines, accepted, UPLOAD, spread_by="line_no"))
+            write(commit, join_files(lines, accepted))
             catalog = accepted.frame.withColumn("commit_no", F.lit(commit.number))
             if known is not None:
                 catalog = catalog.unionByName(known.join(accepted.frame, "file_name", "anti"))
@@ -54,4 +53,4 @@ class UploadStore:
         in_use = {row.commit_no for row in catalog.select("commit_no").distinct().collect()}
         paths = [c.path(table) for c in self.store.commits() if c.number in in_use or c == last]
         rows = self.store.spark.read.parquet(*paths)
-        return lookup(rows, sized(catalog.select(*UPLOAD), "uploads"), UPLOAD, spread_by="line_no")
+        return join_files(rows, measured(catalog.select(*UPLOAD)))

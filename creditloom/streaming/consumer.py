@@ -35,7 +35,7 @@ def _merge_bits(blocks: DataFrame) -> DataFrame:
     return merged.sortWithinPartitions(*_BLOCK)
 
 
-SEEN_OFFSETS = UpsertTable("seen_offsets", _merge_bits)
+SEEN_OFFSETS = UpsertTable("seen_offsets", tuple(_BLOCK), _merge_bits)
 QUARANTINE = AppendTable("quarantine")
 
 
@@ -62,7 +62,7 @@ def _unseen(batch: DataFrame, sink: Store) -> DataFrame:
     once_each = _with_offset_bit(messages.distinct())
     if not sink.commits():
         return once_each
-    seen = SEEN_OFFSETS.read(sink).where(_near(_with_offset_bit(messages)))
+    seen = SEEN_OFFSETS.read_where(sink, _near(_with_offset_bit(messages)))
     compared = once_each.join(seen.withColumnRenamed("bits", "_seen"), _BLOCK, "left")
     return compared.where(F.zeroifnull("_seen").bitwiseAND(F.col("bits")) == 0).drop("_seen")
 

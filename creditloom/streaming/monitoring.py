@@ -11,7 +11,7 @@ from creditloom.functions.verdicts import prediction
 from creditloom.models.serving import load_model
 from creditloom.operators.messages import readable, unreadable
 from creditloom.operators.metrics import sums
-from creditloom.operators.reshape import one_row_each, record, union_all
+from creditloom.operators.reshape import record, summary_rows, union_all
 from creditloom.schema import NUMERICS
 from creditloom.sources.incremental import SummaryTable
 from creditloom.sources.store import Store
@@ -49,11 +49,10 @@ def _merge_profiles(parts: DataFrame) -> DataFrame:
             F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"),
         )
     )
+    stddev = F.sqrt(F.col("squared_deviations") / (count - 1))
+    median = F.kll_sketch_get_quantile_double("sketch", F.lit(0.5))
     return merged.withColumns(
-        {
-            "stddev_value": F.when(count > 1, F.sqrt(F.col("squared_deviations") / (count - 1))),
-            "median_value": F.when(count > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(0.5))),
-        }
+        {"stddev_value": F.when(count > 1, stddev), "median_value": F.when(count > 0, median)}
     )
 
 
@@ -71,10 +70,10 @@ def _profile(messages: DataFrame) -> DataFrame:
             min_value=F.min(name),
             max_value=F.max(name),
             sketch=F.kll_sketch_agg_double(name, _SKETCH_SIZE),
-        ).alias(name)
+        )
         for name in NUMERICS
     ]
-    return readable(messages).agg(*profiles).select(one_row_each(map(F.col, NUMERICS)))
+    return summary_rows(readable(messages), profiles)
 
 
 def track_hours(
@@ -115,7 +114,7 @@ def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact count, mean, deviation and extremes, and a sketched median, of each streamed numeric."""
+    """Exact count, mean, deviation and extremes, and a sketched median, of each numeric."""
     source = table_path(data_dir, "application_messages")
     sink = track_features(spark, source, *new_locations(spark))
     return FEATURE_PROFILE.read(sink).select(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.operators.medians import approx_median
 from creditloom.operators.messages import MESSAGE_ID
 from creditloom.operators.reshape import union_all
 from creditloom.sources.store import Store
@@ -40,7 +39,7 @@ def rehearse_restart(spark: SparkSession, message_log: str, model: str) -> DataF
     """
     messages = read_as(spark, message_log, "application_messages")
     sent = F.unix_seconds("produced_at")
-    halfway = messages.agg(approx_median(sent)).first()[0] or 0
+    halfway = messages.agg(F.zeroifnull(F.percentile_approx(sent, 0.5, 100))).first()[0]
     topic, (sink, checkpoint) = new_folder(spark, "topic"), new_locations(spark)
     for delivery in (messages.where(sent <= halfway), messages.where(sent > halfway)):
         delivery.write.parquet(topic, mode="append")

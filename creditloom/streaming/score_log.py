@@ -25,7 +25,7 @@ def _later_commit_wins(keys: Sequence[str]) -> Merge:
     return lambda rows: last_per_key(rows, keys, "commit_no")
 
 
-DECISIONS = UpsertTable("decisions", _later_commit_wins(["loan_id"]))
+DECISIONS = UpsertTable("decisions", ("loan_id",), _later_commit_wins(["loan_id"]))
 DAILY_METRICS = SummaryTable("days", _later_commit_wins(["model_name", "event_day"]))
 
 

@@ -25,7 +25,7 @@ def _latest_verdicts(verdicts: DataFrame) -> DataFrame:
 
 
 PREDICTIONS = AppendTable("predictions")
-LATEST_VERDICTS = UpsertTable("verdicts", _latest_verdicts)
+LATEST_VERDICTS = UpsertTable("verdicts", ("loan_id",), _latest_verdicts)
 
 
 def _predictions(scored: DataFrame, *extra: str) -> DataFrame:

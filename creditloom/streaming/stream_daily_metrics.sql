@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT
         *,
-        {'model_name': model_name, 'event_day': make_timestamp(epoch_us(scored_at))::DATE} AS subject
+        {'model_name': model_name, 'event_day': make_timestamp(epoch_us(scored_at))::DATE}
+            AS subject
     FROM ${valid_scores}
     WHERE defaulted IN (0, 1)
 )

@@ -30,6 +30,6 @@ def ingest_uploads(
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed loans of each file's newest upload, loaded as a stream, with where each came from."""
+    """The typed loans of each file's newest upload, loaded as a stream, with their lines."""
     sink = ingest_uploads(spark, table_path(data_dir, "loan_csv_lines"), *new_locations(spark))
     return sink.read("loans")

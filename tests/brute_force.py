@@ -59,7 +59,8 @@ def is_linear_in(features, probabilities) -> bool:
     """Whether the log-odds are one linear function of the features."""
     log_odds = np.log(probabilities / (1 - probabilities))
     design = with_intercept(features)
-    return np.allclose(design @ np.linalg.lstsq(design, log_odds, rcond=None)[0], log_odds, atol=1e-6)
+    weights = np.linalg.lstsq(design, log_odds, rcond=None)[0]
+    return np.allclose(design @ weights, log_odds, atol=1e-6)
 
 
 def is_plausible_share(flags, chance: float) -> bool:

@@ -65,7 +65,9 @@ def csv_line(**changes: object) -> str:
     return ",".join("" if value is None else str(value) for value in loan(**changes).values())
 
 
-def upload(name: str, hours: float, lines: list[str], header: str | None = CSV_HEADER) -> list[dict]:
+def upload(
+    name: str, hours: float, lines: list[str], header: str | None = CSV_HEADER
+) -> list[dict]:
     """The rows of one upload. Without a header, line 1 is absent."""
     facts = {"file_name": name, "uploaded_at": at(hours), "sent_lines": len(lines) + 1}
     return [
@@ -88,7 +90,7 @@ def message(offset: int, content: bytes | None, hours: float = 30, partition: in
 
 
 def score(
-    score_id: int, loan_id: str | None, model: str, p: float, label: int | None = 0, hours: float = 1
+    score_id: int, loan_id: str | None, model: str, p: float, label: int | None, hours: float = 1
 ) -> dict:
     """A row of the score log."""
     logged = {"score_id": score_id, "loan_id": loan_id, "model_name": model, "scored_at": at(hours)}
@@ -220,10 +222,11 @@ def _odd_scores() -> list[dict]:
         )
         for n in range(400)
     ]
-    rows += [score(400 + n, "even", model, 0.5) for n, model in enumerate(["lr", "rf", "gbt"])]
-    rows += [score(410, "V1-1", "LR", 0.2), score(411, "V1-1", "", 0.9, label=1)]
+    rows += [score(400 + n, "even", model, 0.5, 0) for n, model in enumerate(["lr", "rf", "gbt"])]
+    rows += [score(410, "V1-1", "LR", 0.2, label=0), score(411, "V1-1", "", 0.9, label=1)]
     lists = [None, [], [0.3], [0.3, None], [None, 0.4, 0.6]]
-    return rows + [score(420 + n, "V1-2", "lr", 0) | {"probability": p} for n, p in enumerate(lists)]
+    rows += [score(420 + n, "V1-2", "lr", 0, 0) | {"probability": p} for n, p in enumerate(lists)]
+    return rows
 
 
 def odd_tables() -> dict[str, list[dict]]:
@@ -235,7 +238,9 @@ def odd_tables() -> dict[str, list[dict]]:
         for n, (loan_id, hours) in enumerate(changes)
     ]
     limits = [loan(age=18, dti_ratio=100.0), loan(age=17, interest_rate=30.001, loan_term=361)]
-    forms = [row | {"submission_id": n, "submitted_at": at(n)} for n, row in enumerate(loans + limits)]
+    forms = [
+        row | {"submission_id": n, "submitted_at": at(n)} for n, row in enumerate(loans + limits)
+    ]
     vectors = [None, [], [1.0, math.nan, 2.0], [29, 50, 35], [4, 5, 6], [29, 50, 35], [0, 0, 0]]
     vectors += [[29, 50, 35.1], [1, 2], [1, None, 2], [math.inf, 1, 2], [3e38, -3e38, 1e-38]]
     return {
@@ -257,7 +262,7 @@ def single_row_tables() -> dict[str, list[dict]]:
         "loan_csv_lines": upload("one.csv", 0, [csv_line(income=None)]),
         "application_messages": [message(0, payload())],
         "form_applications": [loan(submission_id=1, submitted_at=at(0))],
-        "model_scores": [score(1, "L1", "lr", 0.25)],
+        "model_scores": [score(1, "L1", "lr", 0.25, label=0)],
         "embeddings": [{"vec_id": 1, "embedding": [0.0]}],
     }
 

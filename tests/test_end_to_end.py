@@ -6,6 +6,7 @@ import pytest
 
 from creditloom import cli, plain_sql
 from creditloom.catalog import all_queries
+from creditloom.operators.messages import MESSAGE_ID
 from creditloom.plans.end_to_end import STAGES, files_to_verdicts, run_layers
 from creditloom.schema import CSV_HEADER, NUMERICS
 from creditloom.sources.store import Store
@@ -24,7 +25,7 @@ def test_verdicts_are_close_to_a_converged_fit_on_the_files(spark, medium_dir):
 
     messages = run_sql(plain_sql.statement("stream_decode_applications"), medium_dir).to_pandas()
     verdicts = files_to_verdicts(spark, medium_dir).toPandas()
-    both = messages.merge(verdicts, on=["topic_partition", "topic_offset", "loan_id"], validate="1:1")
+    both = messages.merge(verdicts, on=[*MESSAGE_ID, "loan_id"], validate="1:1")
     assert len(both) == len(messages) == len(verdicts)
     features = (pd.DataFrame(both.features.tolist(), columns=NUMERICS) - mean) / deviation
     assert brute_force.is_linear_in(features, both.p_default)
@@ -32,8 +33,9 @@ def test_verdicts_are_close_to_a_converged_fit_on_the_files(spark, medium_dir):
     assert ((both.verdict == "did not repay") == (both.p_default > 0.5)).all()
 
 
-def test_a_run_continues_after_the_last_finished_stage(spark, odd_dir, tmp_path, stop_before_commit):
-    files, topic = (table_path(odd_dir, name) for name in ("loan_csv_lines", "application_messages"))
+def test_a_run_continues_after_its_finished_stages(spark, odd_dir, tmp_path, stop_before_commit):
+    files = table_path(odd_dir, "loan_csv_lines")
+    topic = table_path(odd_dir, "application_messages")
     stores = [Store(spark, str(tmp_path / stage)) for stage in STAGES]
 
     def run(stage=None):
@@ -62,7 +64,8 @@ def test_the_command_line_goes_from_a_csv_file_to_verdicts(spark, odd_dir, tmp_p
     topic = made_up.deliver(tmp_path / "topic", "application_messages", risks)
     forms = table_path(odd_dir, "form_applications")
     for command in (
-        f"run-layers --files {tmp_path}/loans.csv --source-format csv --topic {topic} --root {tmp_path}",
+        f"run-layers --files {tmp_path}/loans.csv --source-format csv "
+        f"--topic {topic} --root {tmp_path}",
         f"score-forms --applications {forms} --model {tmp_path}/model --output {tmp_path}/forms",
         f"query --name null_fractions --data-dir {odd_dir} --save-to {tmp_path}/nulls",
     ):

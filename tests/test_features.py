@@ -20,7 +20,9 @@ from tests import made_up
 from tests.brute_force import read
 from tests.comparison import assert_same_table
 
-EVERY_FOLDER = pytest.mark.parametrize("folder", ["medium_dir", "odd_dir", "single_dir", "empty_dir"])
+EVERY_FOLDER = pytest.mark.parametrize(
+    "folder", ["medium_dir", "odd_dir", "single_dir", "empty_dir"]
+)
 
 
 def assert_near_the_middle(median, column):
@@ -58,7 +60,8 @@ def test_approximate_bands_report_exactly_what_they_remove(spark, request, folde
 @EVERY_FOLDER
 def test_approximate_areas_are_within_their_error(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    close, exact = (sorted(area(spark, data_dir).collect()) for area in (roc_auc_approx, roc_auc_exact))
+    close = sorted(roc_auc_approx(spark, data_dir).collect())
+    exact = sorted(roc_auc_exact(spark, data_dir).collect())
     assert [row[:3] for row in close] == [row[:3] for row in exact]
     assert [row.roc_auc for row in close] == pytest.approx([r.roc_auc for r in exact], abs=0.002)
 
@@ -83,7 +86,7 @@ def test_the_slot_map_explains_every_slot(spark, odd_dir, tmp_path):
     for row in output.read("features").collect():
         assert [slot.slot for slot in slots] == list(range(len(row.raw_features)))
         own = categories.loc[row.record_id]
-        assert row.raw_features[4:] == [own[slot.column_name] == slot.category for slot in slots[4:]]
+        assert row.raw_features[4:] == [own[column] == value for _, column, value in slots[4:]]
 
 
 def test_analysis_reports_describe_the_survivors_and_find_redundancy(spark, tmp_path):

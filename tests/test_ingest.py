@@ -17,7 +17,6 @@ from creditloom.schema import CATEGORICALS, CSV_HEADER, LOAN_COLUMNS, MEAN_FILLE
 from creditloom.sources.csv_files import read_csv_lines, read_loan_files
 from creditloom.sources.object_store import ObjectStore
 from creditloom.sources.store import Store
-from creditloom.sources.tables import table_path
 from tests.comparison import assert_same_table, run_sql
 from tests.made_up import at, csv_line, deliver, loan, upload
 
@@ -120,8 +119,12 @@ def test_silver_is_replaced_and_accounts_for_every_line(spark, tmp_path):
     derived += [f"{name}_filled" for name in MEAN_FILLED_NUMERICS]
     assert {*LOAN_COLUMNS, *derived, "features", "scaled_features"} <= set(loans.columns)
     assert list(loans.income_filled) == [1, 2, 1]
-    rejected = store.read("quarantine").orderBy("line_no").select("line_text", "reason", "bad_column")
-    assert rejected.collect() == list(zip(lines[3:], ["missing", "type", "shape"], ["Age", "Age", None]))
+    rejected = store.read("quarantine").orderBy("line_no")
+    assert rejected.select("line_text", "reason", "bad_column").collect() == [
+        (lines[3], "missing", "Age"),
+        (lines[4], "type", "Age"),
+        ("", "shape", None),
+    ]
     assert Standardizer.from_frame(store.read("scaling")).fitted_rows == 3
     assert store.read("vocabulary").count() == len(CATEGORICALS) + 1
 
@@ -133,26 +136,32 @@ def test_quarantining_again_lists_no_line_twice(spark, tmp_path):
 
 
 def test_late_and_replayed_updates_never_undo_a_newer_one(spark, tmp_path):
+    def update(update_id, hours, **changes):
+        return loan(update_id=update_id, changed_at=at(hours), **changes)
+
     book = str(tmp_path / "book")
     history = [loan(record_id=1), loan(record_id=2, loan_id="L2"), loan(record_id=3, loan_id=None)]
-    newer = [loan(update_id=1, changed_at=at(5), age=None), loan(update_id=2, changed_at=at(5), loan_id=None)]
-    older = [loan(update_id=3, changed_at=at(1), age=33), loan(update_id=4, changed_at=at(1), loan_id="L3")]
+    newer = [update(1, hours=5, age=None), update(2, hours=5, loan_id=None)]
+    older = [update(3, hours=1, age=33), update(4, hours=1, loan_id="L3")]
     updates.start_loan_book(spark, deliver(tmp_path / "loans", "loans", history), book)
-    extracts = [deliver(tmp_path / str(n), "loan_updates", rows) for n, rows in enumerate([newer, older])]
-    for extract in extracts + extracts:
-        updates.update_loan_book(spark, extract, book)
-
-    current = updates.read_loan_book(spark, book).select("loan_id", "age", "merge_action", "update_id")
-    expected = [("L1", None, "updated", 1), ("L2", 40, "kept", None), ("L3", 40, "inserted", 4)]
-    assert sorted(current.collect()) == expected
+    for number, rows in enumerate([newer, older, newer, older]):
+        updates.update_loan_book(spark, deliver(tmp_path / str(number), "loan_updates", rows), book)
+
+    current = updates.read_loan_book(spark, book).orderBy("loan_id")
+    assert current.select("loan_id", "age", "merge_action", "update_id").collect() == [
+        ("L1", None, "updated", 1),
+        ("L2", 40, "kept", None),
+        ("L3", 40, "inserted", 4),
+    ]
     assert updates.ROWS_WITHOUT_ID.read(Store(spark, book)).count() == 2
 
 
 def test_object_store_settings_use_paths_and_hold_no_keys():
     # The address and the key are made up for this test.
-    environment = {"AWS_ENDPOINT_URL": "http://store.example:9000", "AWS_SECRET_ACCESS_KEY": "made-up"}
+    endpoint = "http://store.example:9000"
+    environment = {"AWS_ENDPOINT_URL": endpoint, "AWS_SECRET_ACCESS_KEY": "made-up"}
     settings = ObjectStore.from_environment(environment).spark_settings()
-    assert settings["spark.hadoop.fs.s3a.endpoint"] == "http://store.example:9000"
+    assert settings["spark.hadoop.fs.s3a.endpoint"] == endpoint
     assert settings["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert settings["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
     assert "made-up" not in str(settings)

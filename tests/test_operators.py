@@ -108,8 +108,8 @@ def test_lookup_spreads_hot_keys_and_gives_the_plain_join(spark, as_if_large, ho
 
 def test_long_text_counts_toward_a_tables_size(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "1kb")
-    assert sized(column_of(spark, ["short", None], "string"), "test").fits_broadcast
-    assert not sized(column_of(spark, ["long" * 300], "string"), "test").fits_broadcast
+    assert sized(column_of(spark, ["short", None], "string"), "test").fits_broadcast()
+    assert not sized(column_of(spark, ["long" * 300], "string"), "test").fits_broadcast()
 
 
 def test_a_vocabulary_of_free_text_is_joined(spark):
@@ -121,7 +121,8 @@ def test_a_vocabulary_of_free_text_is_joined(spark):
 
 def test_unseen_and_last_values_are_all_zeros(spark):
     vocabulary = Vocabulary.fit(column_of(spark, ["b", "c", "c", "a"], "string"), ["x"])
-    encoded = vocabulary.with_one_hot(column_of(spark, ["c", "a", "b", "new", None], "string"), "id")
+    values = column_of(spark, ["c", "a", "b", "new", None], "string")
+    encoded = vocabulary.with_one_hot(values, "id")
     assert values_of(encoded, "x_vec") == [[1, 0], [0, 1], [0, 0], [0, 0], [0, 0]]
 
 

@@ -80,8 +80,8 @@ def test_the_smaller_class_may_be_the_repaid_one(spark):
 def test_shuffled_order_hides_load_order_and_class(spark, medium_dir):
     rows = splits.shuffle_rows(spark, medium_dir).toPandas().sort_values("row_position")
     assert list(rows.row_position) == list(range(1, len(read(medium_dir)) + 1))
-    rank = rows.record_id.rank().to_numpy()
-    pairs = [(rows.row_position, rank), (rows.row_position, rows.defaulted == 1), (rank[1:], rank[:-1])]
+    rank, position = rows.record_id.rank().to_numpy(), rows.row_position
+    pairs = [(position, rank), (position, rows.defaulted == 1), (rank[1:], rank[:-1])]
     assert all(abs(np.corrcoef(a, b)[0, 1]) < 5 / math.sqrt(len(rows)) for a, b in pairs)
 
 

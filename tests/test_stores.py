@@ -46,11 +46,14 @@ def test_reading_before_the_first_commit_is_an_error(store):
         AppendTable("rows").read(store)
 
 
-def test_incremental_tables_count_every_commit_exactly_once(spark, store):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_incremental_tables_count_every_commit_exactly_once(spark, store, setting, broadcast_limit):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("amount").alias("amount"))
 
-    tables = [AppendTable("all"), SummaryTable("sum", add_up), UpsertTable("keyed", add_up, fan_in=2)]
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    upserted = UpsertTable("keyed", ("id",), add_up, fan_in=2)
+    tables = [AppendTable("all"), SummaryTable("sum", add_up), upserted]
     for number in range(7):
         rows = spark.range(number, number + 3, numPartitions=1).withColumn("amount", F.lit(1))
         with store.commit() as commit:

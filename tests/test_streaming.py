@@ -47,7 +47,7 @@ def assert_states(result, name, data_dir):
         (monitoring.track_hours, monitoring.HOURLY_VERDICTS, "stream_hourly_verdicts"),
     ],
 )
-def test_batching_of_messages_does_not_matter(spark, odd_dir, tmp_path, places, job, table, statement):
+def test_message_batching_does_not_matter(spark, odd_dir, tmp_path, places, job, table, statement):
     model = table_path(odd_dir, "saved_models")
     sink = run_in_pieces(
         lambda topic: job(spark, topic, model, **places), "application_messages", tmp_path / "topic"
@@ -82,12 +82,13 @@ def assert_profiles(report, data_dir):
     rows = report.toPandas().set_index("column_name")
     assert sorted(rows.index) == sorted(NUMERICS)
     for name, values in numbers.items():
-        found = rows.loc[name, ["value_count", "mean_value", "stddev_value", "min_value", "max_value"]]
+        found = rows.loc[name, "value_count":"max_value"]
         expected = values.agg(["count", "mean", "std", "min", "max"])
         assert np.allclose(found.astype(float), expected, rtol=1e-12, equal_nan=True)
         median = rows.median_value[name]
         assert np.isnan(median) == values.empty
-        assert max((values < median).sum(), (values > median).sum()) <= math.ceil(0.55 * len(values))
+        larger_side = max((values < median).sum(), (values > median).sum())
+        assert larger_side <= math.ceil(0.55 * len(values))
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "single_dir", "empty_dir"])
@@ -152,7 +153,8 @@ def test_uploads_replace_their_files_rows_as_they_arrive(spark, tmp_path, places
         loans, rejected = sink.read("loans").collect(), sink.read("quarantine").collect()
         return sorted(row.loan_id for row in loans), [row.line_text for row in rejected]
 
-    first = upload("a.csv", 2, [csv_line(loan_id="a")]) + upload("b.csv", 2, [csv_line(loan_id="b")])
+    first = upload("a.csv", 2, [csv_line(loan_id="a")])
+    first += upload("b.csv", 2, [csv_line(loan_id="b")])
     assert arrive(first) == (["a", "b"], [])
     assert arrive(upload("a.csv", 1, [csv_line(loan_id="outdated")])) == (["a", "b"], [])
     assert arrive(upload("a.csv", 3, ["broken"])) == (["b"], ["broken"])
@@ -170,7 +172,8 @@ def test_published_messages_give_back_their_loans_exactly(spark, request, folder
         fields = json.loads(row.payload)
         assert list(fields) == [WIRE_NAMES[name] for name in columns]
         assert type(fields["Age"]) is int and "\n" not in row.payload
-        assert list(fields.values()) == [row.loan_id, *row.features] == list(loans.loc[row.record_id])
+        source = list(loans.loc[row.record_id])
+        assert list(fields.values()) == [row.loan_id, *row.features] == source
 
 
 def test_the_stream_reads_everything_that_is_published(spark, odd_dir, tmp_path, places):
@@ -183,18 +186,17 @@ def test_the_stream_reads_everything_that_is_published(spark, odd_dir, tmp_path,
 
 def test_a_replayed_log_arrives_whole(spark, odd_dir):
     decoded = plain_sql.statement("decoded_messages")
-    expected = run_sql(
-        f"SELECT produced_at, if(reason IS NULL, loan_id, NULL) AS loan_id, reason FROM ({decoded})",
-        odd_dir,
-    )
+    columns = "produced_at, if(reason IS NULL, loan_id, NULL) AS loan_id, reason"
+    expected = run_sql(f"SELECT {columns} FROM ({decoded})", odd_dir)
     received = publishing.broker_topic_exchange(spark, odd_dir)
     assert_same_table(received.select(*expected.column_names), expected)
 
 
 def test_a_broker_address_names_servers_topic_and_options():
     # The host names are made up for this test.
-    topic = topics.open_topic("kafka://a.example:9092,b.example:9092/loans?kafka.security.protocol=SSL")
-    shared = {"kafka.bootstrap.servers": "a.example:9092,b.example:9092", "kafka.security.protocol": "SSL"}
+    servers = "a.example:9092,b.example:9092"
+    topic = topics.open_topic(f"kafka://{servers}/loans?kafka.security.protocol=SSL")
+    shared = {"kafka.bootstrap.servers": servers, "kafka.security.protocol": "SSL"}
     reading = shared | {"subscribe": "loans", "startingOffsets": "earliest"}
     assert reading.items() <= topic.read_options().items()
     assert (shared | {"topic": "loans"}).items() <= topic.write_options().items()

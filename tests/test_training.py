@@ -64,7 +64,8 @@ def test_ridge_fits_reach_their_optima(spark, request, folder):
     assert set(report.penalty) == {0.01, 0.1}
     for penalty, terms in report.groupby("penalty"):
         best = brute_force.fit_logistic(features, loans.defaulted, penalty)
-        least = log_loss(loans.defaulted, logistic(features, best)) + penalty / 2 * sum(best[1:] ** 2)
+        least = log_loss(loans.defaulted, logistic(features, best))
+        least += penalty / 2 * sum(best[1:] ** 2)
         assert list(terms.coefficient) == pytest.approx(best, abs=1e-3)
         assert list(terms.objective) == pytest.approx([least] * 10)
 
@@ -99,7 +100,7 @@ def test_a_reloaded_model_scores_raw_forms_like_a_converged_fit(spark, medium_di
     known = encode(loans)
     weights = brute_force.fit_logistic(known, loans.defaulted, penalty=1e-7)
     converged = logistic(encode(forms).reindex(columns=known.columns, fill_value=0), weights)
-    scored = production.model_reload_parity(spark, medium_dir).toPandas().sort_values("submission_id")
+    scored = production.model_reload_parity(spark, medium_dir).orderBy("submission_id").toPandas()
     assert list(scored.submission_id) == list(forms.submission_id)
     assert (scored.p_before == scored.p_after).all()
     assert np.abs(scored.p_after - converged).mean() < 0.01
@@ -155,6 +156,12 @@ def test_four_families_are_measured_on_the_same_loans(spark, medium_dir):
     assert report.roc_auc.drop("dt").between(0.72, 0.92).all() and report.roc_auc["dt"] > 0.58
 
 
+def test_a_deep_tree_overfits_most_and_logistic_regression_hardly(spark, medium_dir):
+    report = comparisons.overfitting_by_family(spark, medium_dir).toPandas().set_index("model_name")
+    assert np.allclose(report.auc_gap, report.train_auc - report.test_auc)
+    assert report.auc_gap.idxmax() == "dt" and abs(report.auc_gap["lr"]) < 0.05
+
+
 def test_balancing_finds_more_defaults_on_an_untouched_test_set(spark, medium_dir):
     report = comparisons.compare_class_balancing(spark, medium_dir).toPandas().set_index("strategy")
     plain, balanced = report.loc["none"], report.loc[["oversample", "undersample"]]
@@ -202,7 +209,8 @@ def test_the_study_reports_every_step_and_marks_the_best_model(spark, medium_dir
     reports = selection.run_study(spark, table_path(medium_dir, "loans"), str(tmp_path))
     sizes = [reports.read(name).count() for name in ("summary", "nulls", "correlations")]
     assert sizes == [18, 18, 16] and reports.read("duplicates").count() > 0
-    important = {r.feature_name for r in reports.read("importances").collect() if r.importance > 0.001}
+    importances = reports.read("importances").collect()
+    important = {row.feature_name for row in importances if row.importance > 0.001}
     models = reports.read("models").toPandas().set_index("model_name")
     assert sorted(models.index) == ["ensemble", "gbt", "lr", "rf"]
     assert all(set(features) == important for features in models.features)
@@ -291,7 +299,9 @@ def test_a_single_class_trains_models_that_never_predict_the_other(spark, tmp_pa
     assert [row.ensemble_prediction for row in scored.collect()] == [0] * 30
 
 
-@pytest.mark.parametrize("query", [classifiers.train_decision_tree, production.train_and_save_model])
+@pytest.mark.parametrize(
+    "query", [classifiers.train_decision_tree, production.train_and_save_model]
+)
 def test_training_without_labelled_loans_is_a_clear_error(spark, empty_dir, query):
     with pytest.raises(ValueError, match="no labelled rows"):
         query(spark, empty_dir)
