@@ -89,5 +89,4 @@ def score_as_of(df: DataFrame, cards: Sequence[Scorecard], time: str) -> DataFra
     saves = F.lit([card.saved_at_micros for card in in_time_order])
     last_save = F.size(F.filter(saves, lambda saved: saved <= F.unix_micros(time))) - 1
     newest_after_each_save = _as_constant(accumulate(in_time_order, max))
-    placed = computed_once(df, {"_save": last_save})
-    return _scored(placed.withColumn("_card", F.get(newest_after_each_save, "_save")).drop("_save"))
+    return _scored(computed_once(df, {"_card": F.get(newest_after_each_save, last_save)}))

@@ -159,7 +159,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     return headers.join(summaries, column, "left").select(
         "file_name",
         (F.col("_place") + 1).alias("column_no"),
-        text.alias("column_name"),
+        typed_value(text, "string").alias("column_name"),
         inferred.alias("inferred_type"),
         F.zeroifnull("value_count").alias("value_count"),
         F.zeroifnull("null_count").alias("null_count"),

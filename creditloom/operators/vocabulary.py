@@ -59,11 +59,8 @@ class Vocabulary:
 
     def most_frequent(self, limit: int) -> dict[str, list[str]]:
         """Up to ``limit`` values of each column, in index order."""
-        leading = self.entries.frame.where(F.col("category_index") < limit)
-        rows = sorted(leading.collect(), key=lambda row: row.category_index)
-        return {
-            name: [row.category for row in rows if row.column_name == name] for name in self.columns
-        }
+        known = self._collect(limit) if self._inline is None else self._inline
+        return {name: values[:limit] for name, values in known.items()}
 
     def with_indexes(self, df: DataFrame, row_id: str) -> DataFrame:
         """Add ``<column>_index``. Null and unseen values get the first unused index.
@@ -98,7 +95,14 @@ class Vocabulary:
     @cached_property
     def _inline(self) -> dict[str, list[str]] | None:
         is_small = self.entries.size_bytes <= INLINE_BYTES
-        return self.most_frequent(self.entries.rows) if is_small else None
+        return self._collect(self.entries.rows) if is_small else None
+
+    def _collect(self, limit: int) -> dict[str, list[str]]:
+        leading = self.entries.frame.where(F.col("category_index") < limit)
+        rows = sorted(leading.collect(), key=lambda row: row.category_index)
+        return {
+            name: [row.category for row in rows if row.column_name == name] for name in self.columns
+        }
 
     def _join_indexes(self, df: DataFrame, row_id: str) -> DataFrame:
         indexed = df

@@ -5,7 +5,7 @@ WITH cells AS (
     FROM ${split_lines}
     WHERE is_current
 ), headers AS (
-    SELECT file_name, width, column_no, cell AS column_name FROM cells WHERE line_no = 1
+    SELECT file_name, width, column_no, nullif(cell, '') AS column_name FROM cells WHERE line_no = 1
 )
 SELECT
     file_name, column_no, column_name,

@@ -11,11 +11,11 @@ from creditloom.models.serving import load_model
 from creditloom.operators.keys import first_per_key
 from creditloom.operators.metrics import evaluate
 from creditloom.operators.ordering import with_rank
-from creditloom.operators.reshape import union_all, with_every_key
+from creditloom.operators.reshape import computed_once, union_all, with_every_key
 from creditloom.schema import FORM_CHOICES, FORM_LIMITS, LABEL, NUMERICS
 from creditloom.sources.store import Commit, Store
 from creditloom.sources.tables import read_as, read_table, small_table, table_path
-from creditloom.workspace import cached, new_folder
+from creditloom.workspace import new_folder
 
 
 def score_loans(spark: SparkSession, loans: str, model: str, output: str) -> Commit:
@@ -27,15 +27,14 @@ def score_loans(spark: SparkSession, loans: str, model: str, output: str) -> Com
 
 def score_forms(spark: SparkSession, applications: str, model: str, output: str) -> Commit:
     """Write valid submissions as ``scored``, the others as ``rejected`` with their violations."""
-    scorer = load_model(spark, model)
-    submissions = read_as(spark, applications, "form_applications").distinct()
-    checked = submissions.withColumn("violations", violations(FORM_LIMITS, FORM_CHOICES))
+    forms = read_as(spark, applications, "form_applications")
+    checked = computed_once(forms, {"violations": violations(FORM_LIMITS, FORM_CHOICES)})
     is_valid = F.size("violations") == 0
-    with cached(checked) as rows:
-        return Store(spark, output).replace(
-            scored=scorer.score(rows.where(is_valid)).select(*rows.columns, *decision()),
-            rejected=rows.where(~is_valid),
-        )
+    scored = load_model(spark, model).score(checked.where(is_valid).distinct())
+    return Store(spark, output).replace(
+        scored=scored.select(*checked.columns, *decision()),
+        rejected=checked.where(~is_valid).distinct(),
+    )
 
 
 def score_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from creditloom.sources.object_store import ObjectStore
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Scheduled jobs serve no web page; Spark's event log has their stage and task times.
+    "spark.ui.enabled": "false",
     # The JVM never compiles a method beyond this size; Spark then splits wide stages instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python line behind every expression triples the time to build wide plans.

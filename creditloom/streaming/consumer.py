@@ -57,7 +57,8 @@ def _near(messages: DataFrame) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def _unseen(batch: DataFrame, sink: Store) -> DataFrame:
+def unseen_messages(batch: DataFrame, sink: Store) -> DataFrame:
+    """One copy of each message that the sink doesn't have yet, with its ``block`` and ``bits``."""
     messages = batch.select(*MESSAGE_ID, "produced_at", "payload")
     once_each = _with_offset_bit(messages.distinct())
     if not sink.commits():
@@ -72,7 +73,7 @@ def apply_batch(batch: DataFrame, sink: Store, outputs: Outputs) -> None:
 
     Unreadable messages always go to the sink's quarantine.
     """
-    decoded = decode(_unseen(batch, sink))
+    decoded = decode(unseen_messages(batch, sink))
     payload_if_unreadable = F.when(F.isnotnull("reason"), F.col("payload"))
     with cached(decoded.withColumn("payload", payload_if_unreadable)) as messages:
         if not messages.count() and sink.commits():

@@ -7,8 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.workspace import new_folder
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STREAM_DEFAULTS = {
+    # State lives on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A cached batch gets as many partitions, and so writes as many files, as its size needs.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open, just long enough for a stream to copy them."""
+    unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STREAM_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_batches(
@@ -19,32 +39,20 @@ def run_batches(
 ) -> None:
     """Pass each micro-batch's new or updated rows to ``handle``, which must tolerate replays."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", str(checkpoint))
-        .trigger(**trigger)
-        .foreachBatch(lambda batch, _: handle(batch))
-        .start()
-    )
+    with _stream_defaults(stream.sparkSession):
+        query = (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", str(checkpoint))
+            .trigger(**trigger)
+            .foreachBatch(lambda batch, _: handle(batch))
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started here in RocksDB, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
-
 def new_locations(spark: SparkSession) -> tuple[str, str]:
     """An unused sink and checkpoint in the shared working folder."""
     return new_folder(spark, "sink"), new_folder(spark, "checkpoint")

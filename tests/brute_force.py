@@ -34,7 +34,7 @@ def with_intercept(features) -> np.ndarray:
 
 
 def logistic(features, weights) -> np.ndarray:
-    return 1 / (1 + np.exp(-with_intercept(features) @ np.asarray(weights)))
+    return np.exp(-np.logaddexp(0, -with_intercept(features) @ np.asarray(weights)))
 
 
 def fit_logistic(features, labels, penalty: float = 0.0) -> np.ndarray:
@@ -56,11 +56,11 @@ def log_loss(labels, probabilities) -> float:
 
 
 def is_linear_in(features, probabilities) -> bool:
-    """Whether the log-odds are one linear function of the features."""
-    log_odds = np.log(probabilities / (1 - probabilities))
-    design = with_intercept(features)
-    weights = np.linalg.lstsq(design, log_odds, rcond=None)[0]
-    return np.allclose(design @ weights, log_odds, atol=1e-6)
+    """Whether one linear function of the features, found from the moderate rows, gives all odds."""
+    moderate = probabilities.between(1e-6, 1 - 1e-6)
+    log_odds = np.log(probabilities[moderate] / (1 - probabilities[moderate]))
+    weights = np.linalg.lstsq(with_intercept(features[moderate]), log_odds, rcond=None)[0]
+    return np.allclose(logistic(features, weights), probabilities, rtol=1e-7, atol=0)
 
 
 def is_plausible_share(flags, chance: float) -> bool:

@@ -1,5 +1,7 @@
 """Comparing Spark's results with DuckDB's, whatever the order of rows."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -20,6 +22,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark would start with, as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(value: object) -> tuple:
     if isinstance(value, (list, tuple)):
         return (1, [_sort_key(item) for item in value])

@@ -25,7 +25,6 @@ def spark() -> SparkSession:
         .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -96,6 +95,17 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("learnable"), made_up.learnable_tables())
+
+
+@pytest.fixture(params=["learnable_dir", "medium_dir"])
+def loans_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the folders that have enough loans for statistical checks."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def single_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("single"), made_up.single_row_tables())

@@ -254,6 +254,47 @@ def odd_tables() -> dict[str, list[dict]]:
     }
 
 
+def _risk_driven_loans(count: int) -> list[dict]:
+    """Loans of which about one in eight defaults, mostly for a low score or a high debt ratio."""
+    draw = random.Random(6)
+    loans = varied_loans(count, seed=7)
+    for row in loans:
+        row["num_credit_lines"] = draw.randint(1, 12)
+        row["employment_type"] = draw.choices(["Full-time", "Part-time", "None"], [7, 2, 1])[0]
+        for flag in ("has_mortgage", "has_dependents", "has_cosigner"):
+            row[flag] = draw.choice(["Yes", "No"])
+        log_odds = (
+            -2.8
+            - (row["credit_score"] - 625) / 125
+            + (row["dti_ratio"] - 37) / 25
+            - (row["income"] - 55_000) / 40_000
+            + (row["employment_type"] == "None")
+        )
+        row["defaulted"] = int(draw.random() < 1 / (1 + math.exp(-log_odds)))
+    return loans
+
+
+def learnable_tables() -> dict[str, list[dict]]:
+    """The odd tables, with enough risk-driven loans among them to measure models by.
+
+    The 32-bit extremes of income are left to the odd tables: one of them would outweigh all others.
+    """
+    tables, regular = odd_tables(), _risk_driven_loans(12_000)
+    odd = [row for row in _odd_loans() if abs(row["income"] or 0) < 10**9]
+    files = upload("regular.csv", 1, [csv_line(**row) for row in regular[:3000]])
+    files += [row for row in tables["loan_csv_lines"] if "214748364" not in row["line_text"]]
+    messages = [message(n, payload(**row), partition=9) for n, row in enumerate(regular[-300:])]
+    return tables | {
+        "loans": [row | {"record_id": n} for n, row in enumerate(regular + odd)],
+        "loan_csv_lines": files,
+        "application_messages": messages + tables["application_messages"],
+        "form_applications": [
+            row | {"submission_id": n, "submitted_at": at(0)}
+            for n, row in 2 * list(enumerate(regular[:500] + odd))
+        ],
+    }
+
+
 def single_row_tables() -> dict[str, list[dict]]:
     """Tables of one record each, in which some columns have no value at all."""
     return {

@@ -1,10 +1,12 @@
 """Every query whose result SQL can state gives exactly that result."""
 
+import re
+
 import pytest
 
 from creditloom import plain_sql
 from creditloom.catalog import all_queries
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, physical_plan, run_sql
 
 QUERIES = all_queries()
 STATED = list(filter(plain_sql.has_statement, QUERIES))
@@ -26,7 +28,9 @@ SIZE_DEPENDENT = [
 
 
 def check(spark, name, data_dir):
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(plain_sql.statement(name), data_dir))
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", physical_plan(result))
+    assert_same_table(result, run_sql(plain_sql.statement(name), data_dir))
 
 
 @pytest.mark.parametrize("name", STATED)

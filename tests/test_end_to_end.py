@@ -16,15 +16,15 @@ from tests import brute_force, made_up
 from tests.comparison import run_sql
 
 
-def test_verdicts_are_close_to_a_converged_fit_on_the_files(spark, medium_dir):
-    lines = run_sql(plain_sql.statement("silver_lines"), medium_dir).to_pandas()
+def test_verdicts_are_close_to_a_converged_fit_on_the_files(spark, loans_dir):
+    lines = run_sql(plain_sql.statement("silver_lines"), loans_dir).to_pandas()
     lines = lines[lines.defaulted.isin([0, 1])]
     numbers = lines[list(NUMERICS)].astype(float)
     mean, deviation = numbers.mean(), numbers.std()
     weights = brute_force.fit_logistic(((numbers - mean) / deviation).fillna(0), lines.defaulted)
 
-    messages = run_sql(plain_sql.statement("stream_decode_applications"), medium_dir).to_pandas()
-    verdicts = files_to_verdicts(spark, medium_dir).toPandas()
+    messages = run_sql(plain_sql.statement("stream_decode_applications"), loans_dir).to_pandas()
+    verdicts = files_to_verdicts(spark, loans_dir).toPandas()
     both = messages.merge(verdicts, on=[*MESSAGE_ID, "loan_id"], validate="1:1")
     assert len(both) == len(messages) == len(verdicts)
     features = (pd.DataFrame(both.features.tolist(), columns=NUMERICS) - mean) / deviation

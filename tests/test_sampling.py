@@ -18,9 +18,9 @@ def assert_even_along_load_order(flags, chance):
     assert all(is_plausible_share(tenth, chance) for tenth in np.array_split(np.array(flags), 10))
 
 
-def test_random_split_treats_all_rows_alike(spark, medium_dir):
-    loans = read(medium_dir)
-    result = splits.random_split(spark, medium_dir).toPandas()
+def test_random_split_treats_all_rows_alike(spark, loans_dir):
+    loans = read(loans_dir)
+    result = splits.random_split(spark, loans_dir).toPandas()
     rows = loans.merge(result[["record_id", "split"]], validate="1:1").sort_values("record_id")
     assert len(rows) == len(loans) == len(result)
     assert_even_along_load_order(rows.split == "train", 0.7)
@@ -29,24 +29,24 @@ def test_random_split_treats_all_rows_alike(spark, medium_dir):
         assert all(is_plausible_share(group.split == "train", 0.7) for group in groups)
 
 
-def test_stratified_split_divides_each_class(spark, medium_dir):
-    result = splits.stratified_split(spark, medium_dir).toPandas().sort_values("record_id")
-    assert list(result.record_id) == list(labelled(medium_dir).index)
+def test_stratified_split_divides_each_class(spark, loans_dir):
+    result = splits.stratified_split(spark, loans_dir).toPandas().sort_values("record_id")
+    assert list(result.record_id) == list(labelled(loans_dir).index)
     assert set(result.split) == {"train", "test"}
     for _, rows in result.groupby("defaulted"):
         assert_even_along_load_order(rows.split == "train", 0.8)
 
 
-def test_stratified_sample_keeps_each_class_at_its_chance(spark, medium_dir):
-    loans, kept = labelled(medium_dir), splits.stratified_sample(spark, medium_dir).toPandas()
+def test_stratified_sample_keeps_each_class_at_its_chance(spark, loans_dir):
+    loans, kept = labelled(loans_dir), splits.stratified_sample(spark, loans_dir).toPandas()
     assert kept.record_id.is_unique and kept.record_id.isin(loans.index).all()
     for label, chance in ((0, 0.2), (1, 0.4)):
         of_class = loans.index[loans.defaulted == label]
         assert_even_along_load_order(of_class.isin(kept.record_id), chance)
 
 
-def test_oversampling_evens_the_classes_with_numbered_copies(spark, medium_dir):
-    loans, copies = labelled(medium_dir), splits.oversample_minority(spark, medium_dir).toPandas()
+def test_oversampling_evens_the_classes_with_numbered_copies(spark, loans_dir):
+    loans, copies = labelled(loans_dir), splits.oversample_minority(spark, loans_dir).toPandas()
     repaid = loans.index[loans.defaulted == 0]
     assert sorted(copies.record_id[copies.defaulted == 0]) == list(repaid)
     assert abs((copies.defaulted == 1).sum() - len(repaid)) <= 5 * math.sqrt(len(repaid))
@@ -54,8 +54,8 @@ def test_oversampling_evens_the_classes_with_numbered_copies(spark, medium_dir):
     assert (numbers.max() == numbers.nunique()).all() and (numbers.max() == numbers.size()).all()
 
 
-def test_undersampling_thins_only_the_larger_class(spark, medium_dir):
-    loans, kept = labelled(medium_dir), splits.undersample_majority(spark, medium_dir).toPandas()
+def test_undersampling_thins_only_the_larger_class(spark, loans_dir):
+    loans, kept = labelled(loans_dir), splits.undersample_majority(spark, loans_dir).toPandas()
     repaid, defaulted = (loans.index[loans.defaulted == label] for label in (0, 1))
     assert sorted(kept.record_id[kept.defaulted == 1]) == list(defaulted)
     assert_even_along_load_order(repaid.isin(kept.record_id), len(defaulted) / len(repaid))
@@ -77,9 +77,9 @@ def test_the_smaller_class_may_be_the_repaid_one(spark):
     assert sorted(row.id for row in copies.collect()) == [0, 0, 0, 1, 2, 3]
 
 
-def test_shuffled_order_hides_load_order_and_class(spark, medium_dir):
-    rows = splits.shuffle_rows(spark, medium_dir).toPandas().sort_values("row_position")
-    assert list(rows.row_position) == list(range(1, len(read(medium_dir)) + 1))
+def test_shuffled_order_hides_load_order_and_class(spark, loans_dir):
+    rows = splits.shuffle_rows(spark, loans_dir).toPandas().sort_values("row_position")
+    assert list(rows.row_position) == list(range(1, len(read(loans_dir)) + 1))
     rank, position = rows.record_id.rank().to_numpy(), rows.row_position
     pairs = [(position, rank), (position, rows.defaulted == 1), (rank[1:], rank[:-1])]
     assert all(abs(np.corrcoef(a, b)[0, 1]) < 5 / math.sqrt(len(rows)) for a, b in pairs)

@@ -42,11 +42,11 @@ def held_out_auc(scored, column="p_default"):
     return pair_auc(test.defaulted, test[column])
 
 
-def test_logistic_fit_reaches_the_optimum_on_both_scales(spark, medium_dir):
-    loans = labelled(medium_dir).dropna(subset=NUMBERS)
+def test_logistic_fit_reaches_the_optimum_on_both_scales(spark, loans_dir):
+    loans = labelled(loans_dir).dropna(subset=NUMBERS)
     features = standardized(loans[NUMBERS])
     best = brute_force.fit_logistic(features, loans.defaulted)
-    report = coefficients.fit_logistic(spark, medium_dir).toPandas()
+    report = coefficients.fit_logistic(spark, loans_dir).toPandas()
     assert list(report.term) == ["intercept", *NUMBERS]
     assert list(report.coefficient) == pytest.approx(best, abs=1e-3)
     probabilities = logistic(features, report.coefficient)
@@ -70,12 +70,12 @@ def test_ridge_fits_reach_their_optima(spark, request, folder):
         assert list(terms.objective) == pytest.approx([least] * 10)
 
 
-def test_the_saved_model_is_linear_in_the_filled_numerics_and_nearly_optimal(spark, medium_dir):
-    silver = brute_force.read(medium_dir).dropna(subset=list(REQUIRED_NUMERICS))
+def test_the_saved_model_is_linear_in_the_filled_numerics_and_nearly_optimal(spark, loans_dir):
+    silver = brute_force.read(loans_dir).dropna(subset=list(REQUIRED_NUMERICS))
     means = silver[NUMBERS].mean()
     fills = np.trunc(means).to_dict() | means[["interest_rate", "dti_ratio"]].to_dict()
-    loans = labelled(medium_dir).dropna(subset=list(REQUIRED_NUMERICS)).fillna(fills)
-    scored = by_record(production.train_and_save_model(spark, medium_dir))
+    loans = labelled(loans_dir).dropna(subset=list(REQUIRED_NUMERICS)).fillna(fills)
+    scored = by_record(production.train_and_save_model(spark, loans_dir))
     assert list(scored.index) == list(loans.index)
     assert (scored.prediction == (scored.p_default > 0.5)).all()
     assert brute_force.is_linear_in(loans[NUMBERS], scored.p_default)
@@ -86,9 +86,9 @@ def test_the_saved_model_is_linear_in_the_filled_numerics_and_nearly_optimal(spa
     assert log_loss(train.defaulted, train.p_default) < 1.005 * log_loss(train.defaulted, best)
 
 
-def test_a_reloaded_model_scores_raw_forms_like_a_converged_fit(spark, medium_dir):
-    loans = labelled(medium_dir)
-    forms = brute_force.read(medium_dir, "form_applications").drop_duplicates("submission_id")
+def test_a_reloaded_model_scores_raw_forms_like_a_converged_fit(spark, loans_dir):
+    loans = labelled(loans_dir)
+    forms = brute_force.read(loans_dir, "form_applications").drop_duplicates("submission_id")
     forms = forms.sort_values("submission_id")
     mean = loans[NUMBERS].mean()
     deviation = loans[NUMBERS].fillna(mean).std()
@@ -100,7 +100,7 @@ def test_a_reloaded_model_scores_raw_forms_like_a_converged_fit(spark, medium_di
     known = encode(loans)
     weights = brute_force.fit_logistic(known, loans.defaulted, penalty=1e-7)
     converged = logistic(encode(forms).reindex(columns=known.columns, fill_value=0), weights)
-    scored = production.model_reload_parity(spark, medium_dir).orderBy("submission_id").toPandas()
+    scored = production.model_reload_parity(spark, loans_dir).orderBy("submission_id").toPandas()
     assert list(scored.submission_id) == list(forms.submission_id)
     assert (scored.p_before == scored.p_after).all()
     assert np.abs(scored.p_after - converged).mean() < 0.01
@@ -124,9 +124,9 @@ def test_a_saved_model_replaces_the_earlier_one_and_needs_only_mllib(
         (classifiers.train_boosted_trees, 0.72),
     ],
 )
-def test_tree_models_rank_held_out_loans(spark, medium_dir, query, least_auc):
-    scored = by_record(query(spark, medium_dir))
-    assert list(scored.index) == list(labelled(medium_dir).index)
+def test_tree_models_rank_held_out_loans(spark, loans_dir, query, least_auc):
+    scored = by_record(query(spark, loans_dir))
+    assert list(scored.index) == list(labelled(loans_dir).index)
     assert scored.p_default.between(0, 1).all()
     assert (scored.prediction == (scored.p_default > 0.5)).all()
     assert least_auc < held_out_auc(scored) < 0.92
@@ -138,44 +138,44 @@ def test_a_trees_probability_is_the_default_share_of_its_leaf(spark, small_dir):
     assert list(shares) == pytest.approx(list(shares.index), abs=1e-12)
 
 
-def test_the_ensemble_averages_three_models_per_loan(spark, medium_dir):
-    scored = by_record(classifiers.train_ensemble(spark, medium_dir))
+def test_the_ensemble_averages_three_models_per_loan(spark, loans_dir):
+    scored = by_record(classifiers.train_ensemble(spark, loans_dir))
     members = ["lr_prob", "rf_prob", "gbt_prob"]
-    assert list(scored.index) == list(labelled(medium_dir).index)
+    assert list(scored.index) == list(labelled(loans_dir).index)
     assert is_plausible_share(scored.split == "train", 0.7)
     assert np.allclose(scored.ensemble_prob, scored[members].mean(axis=1))
     assert (scored.ensemble_prediction == (scored.ensemble_prob >= 0.5)).all()
     assert all(0.68 < held_out_auc(scored, name) < 0.92 for name in [*members, "ensemble_prob"])
 
 
-def test_four_families_are_measured_on_the_same_loans(spark, medium_dir):
-    report = comparisons.four_model_comparison(spark, medium_dir).toPandas().set_index("model_name")
+def test_four_families_are_measured_on_the_same_loans(spark, loans_dir):
+    report = comparisons.four_model_comparison(spark, loans_dir).toPandas().set_index("model_name")
     assert sorted(report.index) == ["dt", "gbt", "lr", "rf"]
     assert report.test_rows.nunique() == 1
     assert (report[CONFUSION].sum(axis=1) == report.test_rows).all()
     assert report.roc_auc.drop("dt").between(0.72, 0.92).all() and report.roc_auc["dt"] > 0.58
 
 
-def test_a_deep_tree_overfits_most_and_logistic_regression_hardly(spark, medium_dir):
-    report = comparisons.overfitting_by_family(spark, medium_dir).toPandas().set_index("model_name")
+def test_a_deep_tree_overfits_most_and_logistic_regression_hardly(spark, loans_dir):
+    report = comparisons.overfitting_by_family(spark, loans_dir).toPandas().set_index("model_name")
     assert np.allclose(report.auc_gap, report.train_auc - report.test_auc)
     assert report.auc_gap.idxmax() == "dt" and abs(report.auc_gap["lr"]) < 0.05
 
 
-def test_balancing_finds_more_defaults_on_an_untouched_test_set(spark, medium_dir):
-    report = comparisons.compare_class_balancing(spark, medium_dir).toPandas().set_index("strategy")
+def test_balancing_finds_more_defaults_on_an_untouched_test_set(spark, loans_dir):
+    report = comparisons.compare_class_balancing(spark, loans_dir).toPandas().set_index("strategy")
     plain, balanced = report.loc["none"], report.loc[["oversample", "undersample"]]
     assert (balanced.train_defaults / balanced.train_repaid).between(0.85, 1.15).all()
     assert report.train_repaid["oversample"] == plain.train_repaid
     assert report.train_defaults["undersample"] == plain.train_defaults
-    test_rows = len(labelled(medium_dir)) - plain.train_defaults - plain.train_repaid
+    test_rows = len(labelled(loans_dir)) - plain.train_defaults - plain.train_repaid
     assert (report[CONFUSION].sum(axis=1) == test_rows).all()
     assert (balanced.default_recall > 2 * plain.default_recall).all()
     assert report.roc_auc.between(0.72, 0.92).all()
 
 
-def test_importance_goes_to_the_features_that_drive_default(spark, medium_dir):
-    report = selection.feature_importance(spark, medium_dir).toPandas().set_index("feature_name")
+def test_importance_goes_to_the_features_that_drive_default(spark, loans_dir):
+    report = selection.feature_importance(spark, loans_dir).toPandas().set_index("feature_name")
     rank = report.importance_rank
     assert list(rank) == list(range(1, 12)) and report.importance.is_monotonic_decreasing
     assert report.importance.sum() == pytest.approx(1)
@@ -205,8 +205,8 @@ def test_final_vectors_hold_exactly_the_selected_features(spark, request, folder
     assert np.array_equal(np.stack(result.final_features), expected)
 
 
-def test_the_study_reports_every_step_and_marks_the_best_model(spark, medium_dir, tmp_path):
-    reports = selection.run_study(spark, table_path(medium_dir, "loans"), str(tmp_path))
+def test_the_study_reports_every_step_and_marks_the_best_model(spark, loans_dir, tmp_path):
+    reports = selection.run_study(spark, table_path(loans_dir, "loans"), str(tmp_path))
     sizes = [reports.read(name).count() for name in ("summary", "nulls", "correlations")]
     assert sizes == [18, 18, 16] and reports.read("duplicates").count() > 0
     importances = reports.read("importances").collect()
@@ -219,28 +219,28 @@ def test_the_study_reports_every_step_and_marks_the_best_model(spark, medium_dir
     assert (models.positives / models.row_count < 0.2).all(), "test loans must not be oversampled"
 
 
-def test_only_the_best_forest_is_tested(spark, medium_dir):
-    report = tuning.tune_forest_holdout(spark, medium_dir).toPandas()
+def test_only_the_best_forest_is_tested(spark, loans_dir):
+    report = tuning.tune_forest_holdout(spark, loans_dir).toPandas()
     assert list(zip(report.num_trees, report.max_depth)) == [(50, 5), (50, 10), (100, 5), (100, 10)]
-    shares = report[["fit_rows", "validation_rows", "test_rows"]] / len(labelled(medium_dir))
+    shares = report[["fit_rows", "validation_rows", "test_rows"]] / len(labelled(loans_dir))
     assert np.allclose(shares, [0.56, 0.14, 0.3], atol=0.02) and np.allclose(shares.sum(axis=1), 1)
     assert list(report.index[report.is_best]) == [report.validation_auc.idxmax()]
     assert (report.test_auc.between(0.68, 0.92) == report.is_best).all()
     assert report.validation_auc.between(0.68, 0.92).all()
 
 
-def test_cross_validation_holds_out_every_loan_once(spark, medium_dir):
-    report = tuning.cross_validate_models(spark, medium_dir).toPandas()
+def test_cross_validation_holds_out_every_loan_once(spark, loans_dir):
+    report = tuning.cross_validate_models(spark, loans_dir).toPandas()
     assert set(report.model_name) == {"lr", "rf", "gbt"}
     assert report.fold_auc.between(0.68, 0.92).all()
     for _, folds in report.groupby("model_name"):
         assert list(folds.fold_no) == [0, 1, 2, 3, 4]
-        assert folds.fold_rows.sum() == len(labelled(medium_dir))
+        assert folds.fold_rows.sum() == len(labelled(loans_dir))
         assert np.allclose(folds.mean_auc, folds.fold_auc.mean())
 
 
-def test_grid_search_tests_the_winner_of_all_families(spark, medium_dir):
-    report = tuning.grid_search_cv(spark, medium_dir).toPandas()
+def test_grid_search_tests_the_winner_of_all_families(spark, loans_dir):
+    report = tuning.grid_search_cv(spark, loans_dir).toPandas()
     assert list(report.setting) == [3, 5, 5, 10, 0.01, 0.1, 50, 100]
     folds = np.stack(report.fold_aucs)
     assert folds.shape == (8, 3) and 0.65 < folds.min() and folds.max() < 0.92
