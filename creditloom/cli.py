@@ -19,13 +19,14 @@ from creditloom.plans.features.tables import (
 )
 from creditloom.plans.ingest.bronze import land_files
 from creditloom.plans.ingest.deliveries import quarantine_lines
+from creditloom.plans.ingest.history import build_history
 from creditloom.plans.ingest.layers import reconcile_layers
 from creditloom.plans.ingest.silver import build_silver
 from creditloom.plans.ingest.updates import read_loan_book, start_loan_book, update_loan_book
 from creditloom.plans.sampling.splits import build_training_sets
-from creditloom.plans.scoring.batch import score_forms, score_loans
+from creditloom.plans.scoring.batch import backtest_versions, score_forms, score_loans
 from creditloom.plans.training.comparisons import compare_families
-from creditloom.plans.training.production import train_form_model, train_model
+from creditloom.plans.training.production import register_model, train_form_model, train_model
 from creditloom.plans.training.selection import run_study
 from creditloom.session import build_session
 from creditloom.sources.csv_files import read_loan_files
@@ -49,6 +50,7 @@ JOBS = (
     land_files,
     read_loan_files,
     quarantine_lines,
+    build_history,
     build_silver,
     build_lean_silver,
     reconcile_layers,
@@ -63,6 +65,8 @@ JOBS = (
     encode_applications,
     train_model,
     train_form_model,
+    register_model,
+    backtest_versions,
     compare_families,
     run_study,
     score_loans,

@@ -3,11 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.models.learners import with_probability
 from creditloom.models.preparation import Preparation
 from creditloom.models.scorecards import Scorecard, newest_scorecard
+from creditloom.schema import NUMERICS
+from creditloom.sources import folders
 from creditloom.sources.store import Commit, Store
 from creditloom.sources.tables import read_as
 
@@ -42,9 +45,21 @@ class TrainedModel:
         return with_probability(self.pipeline, df)
 
 
+def _from_logistic_model(model: LogisticRegressionModel) -> Scorecard:
+    if model.numFeatures != len(NUMERICS):
+        raise ValueError(f"Expected the nine numerics, found {model.numFeatures} features.")
+    as_they_are = {"means": [0.0] * len(NUMERICS), "stddevs": [1.0] * len(NUMERICS)}
+    return Scorecard(0, 0, model.intercept, model.coefficients.toArray().tolist(), **as_they_are)
+
+
 def load_model(spark: SparkSession, location: str) -> TrainedModel | Scorecard:
-    """The current model at a location: a trained pipeline, or a table of saved versions."""
-    commits = Store(spark, location).commits()
-    if commits:
+    """The model to serve from a location.
+
+    That is the current output of a training job, the newest row of a table of saved versions, or a
+    bare MLlib logistic model that was fitted on the nine unscaled numerics.
+    """
+    if "metadata" in folders.names_in(spark, location):
+        return _from_logistic_model(LogisticRegressionModel.load(location))
+    if commits := Store(spark, location).commits():
         return TrainedModel.read(commits[-1])
     return newest_scorecard(read_as(spark, location, "saved_models"))

@@ -1,11 +1,11 @@
--- Quality measures per `subject` of relation `judged`, which has `score`, `predicted`, `defaulted`.
+-- Quality measures of the relation `outcomes` (subject, score, predicted, defaulted) per subject.
 -- The area is the Mann-Whitney statistic over mid-ranks.
 WITH ranked AS (
     SELECT
         *,
         rank() OVER (PARTITION BY subject ORDER BY score)
             + (count(*) OVER (PARTITION BY subject, score) - 1) / 2 AS mid_rank
-    FROM judged
+    FROM outcomes
 ), counts AS (
     SELECT
         subject, count(*) AS row_count, avg(score) AS mean_score,

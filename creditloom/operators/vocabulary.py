@@ -73,7 +73,7 @@ class Vocabulary:
         indexes = {}
         for name, values in self._inline.items():
             place = F.zeroifnull(F.array_position(F.lit(values).cast("array<string>"), F.col(name)))
-            # Places count from 1 and are 0 for an absent value, which wraps round to the end.
+            # Places count from 1 and are 0 for an absent value, which wraps to the end.
             indexes[f"{name}_index"] = F.pmod(place - 1, F.lit(len(values) + 1)).cast("int")
         return df.withColumns(indexes)
 

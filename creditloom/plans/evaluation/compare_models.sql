@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH outcomes AS (
     SELECT *, model_name AS subject
     FROM ${valid_scores}
     WHERE defaulted IN (0, 1) AND loan_id IS NOT NULL

@@ -37,6 +37,23 @@ def score_forms(spark: SparkSession, applications: str, model: str, output: str)
     )
 
 
+def backtest_versions(spark: SparkSession, loans: str, saved_models: str) -> DataFrame:
+    """Measure every saved version on the complete, labelled loans, all in one scan."""
+    cards = all_scorecards(read_as(spark, saved_models, "saved_models"))
+    usable = read_as(spark, loans, "loans").where(is_labelled() & all_finite(NUMERICS))
+    predicted = prediction("p_default")
+    by_newest = cards[0].score(usable).select(LABEL, *NUMERICS, predicted.alias("_newest"))
+    counts = {
+        "predicted_defaults": F.sum(predicted),
+        "changed_predictions": F.count_if(predicted != F.col("_newest")),
+    }
+    measured = evaluate(score_with_each(by_newest, cards), ["model_id"], totals=counts)
+    versions = small_table(spark, [(card.model_id,) for card in cards], "model_id bigint")
+    return with_every_key(measured, versions, ["row_count", *counts]).select(
+        "model_id", "row_count", *counts, "accuracy", "roc_auc"
+    )
+
+
 def score_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's probability, prediction and verdict by the newest model; null if incomplete."""
     loans, model = table_path(data_dir, "loans"), table_path(data_dir, "saved_models")
@@ -55,7 +72,7 @@ def score_form_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_defaulters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All loans that the newest model expects to default, ranked from the riskiest.
 
-    A loan is judged by its first-loaded row. Scoring comes first so that only three numbers per
+    A loan counts with its first-loaded row. Scoring comes first so that only three numbers per
     row cross the shuffle.
     """
     model = load_model(spark, table_path(data_dir, "saved_models"))
@@ -67,16 +84,5 @@ def predicted_defaulters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved version's quality on the history, and how often it disagrees with the newest."""
-    cards = all_scorecards(read_table(spark, data_dir, "saved_models"))
-    loans = read_table(spark, data_dir, "loans").where(is_labelled() & all_finite(NUMERICS))
-    predicted = prediction("p_default")
-    by_newest = cards[0].score(loans).select(LABEL, *NUMERICS, predicted.alias("_newest"))
-    counts = {
-        "predicted_defaults": F.sum(predicted),
-        "changed_predictions": F.count_if(predicted != F.col("_newest")),
-    }
-    measured = evaluate(score_with_each(by_newest, cards), ["model_id"], totals=counts)
-    versions = small_table(spark, [(card.model_id,) for card in cards], "model_id bigint")
-    return with_every_key(measured, versions, ["row_count", *counts]).select(
-        "model_id", "row_count", *counts, "accuracy", "roc_auc"
-    )
+    loans, versions = table_path(data_dir, "loans"), table_path(data_dir, "saved_models")
+    return backtest_versions(spark, loans, versions)

@@ -1,5 +1,7 @@
 """Training the logistic model that serves applications, and saving it with its preparation."""
 
+from datetime import datetime, timezone
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,9 @@ from creditloom.operators.sampling import train_and_test, with_stratified_split
 from creditloom.operators.scaling import Standardizer
 from creditloom.plans.ingest.silver import write_silver
 from creditloom.schema import FORM_CATEGORICALS, LABEL, NUMERICS, REQUIRED_NUMERICS
+from creditloom.sources import folders
 from creditloom.sources.store import Commit, Store
-from creditloom.sources.tables import read_as, read_table, table_path
+from creditloom.sources.tables import SCHEMAS, read_as, read_table, small_table, table_path
 from creditloom.workspace import new_folder
 
 # Ten iterations bring standardized features to within a fraction of a percent of the least loss.
@@ -41,10 +44,11 @@ def train_model(spark: SparkSession, silver: str, model: str) -> Commit:
         train.select(LABEL, array_to_vector(F.col("scaled_features")).alias(FEATURES))
     )
     raw = rows.select("record_id", "loan_id", LABEL, "split", *NUMERICS)
-    preparation = Preparation.from_fitted(Standardizer.from_frame(source.read("scaling")))
+    standardizer = Standardizer.from_frame(source.read("scaling"))
 
     with Store(spark, model).commit(source) as commit:
-        TrainedModel.of(preparation, classifier).write(commit)
+        TrainedModel.of(Preparation.from_fitted(standardizer), classifier).write(commit)
+        commit.write(scaling=standardizer.to_frame(spark))
         scored = TrainedModel.read(commit).score(raw).drop(*NUMERICS)
         commit.write(predictions=scored.withColumn("prediction", prediction("p_default")))
         _, test = train_and_test(commit.read("predictions"))
@@ -52,6 +56,33 @@ def train_model(spark: SparkSession, silver: str, model: str) -> Commit:
     return commit
 
 
+def register_model(spark: SparkSession, model: str, saved_models: str) -> int:
+    """Add the model trained from silver to a folder of saved versions, as its newest.
+
+    Streams that score by version then use it for messages sent from now on, and backtests include
+    it. Returns its ``model_id``; a model that is the newest version already isn't added again.
+    """
+    trained = Store(spark, model).latest()
+    classifier = TrainedModel.read(trained).pipeline.stages[-1]
+    scales = Standardizer.from_frame(trained.read("scaling")).scales
+    numbers = (
+        classifier.intercept,
+        classifier.coefficients.toArray().tolist(),
+        [scale.mean for scale in scales],
+        [scale.stddev for scale in scales],
+    )
+    model_id = 0
+    if any(name.endswith(".parquet") for name in folders.names_in(spark, saved_models)):
+        versions = read_as(spark, saved_models, "saved_models")
+        model_id, _, *newest = versions.orderBy(F.desc("model_id")).first()
+        if tuple(newest) == numbers:
+            return model_id
+    version = (model_id + 1, datetime.now(timezone.utc), *numbers)
+    table = small_table(spark, [version], SCHEMAS["saved_models"])
+    table.write.parquet(saved_models, mode="append")
+    return model_id + 1
+
+
 def train_form_model(spark: SparkSession, loans: str, model: str) -> TrainedModel:
     """Train on all labelled loans with the form's categoricals too, and save the model."""
     labelled = read_as(spark, loans, "loans").where(is_labelled())

@@ -1,25 +1,32 @@
 """Folders of delivered CSV files. Large files are split between tasks like any text file."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.operators.sizing import sized
-from creditloom.operators.uploads import join_files, with_loan_fields
+from creditloom.operators.uploads import UPLOAD, join_files, with_loan_fields
 from creditloom.schema import CSV_HEADER, LOAN_COLUMNS
 from creditloom.sources import folders
 from creditloom.workspace import materialize
 
 
-def _read_text(spark: SparkSession, location: str, line_end: str | None) -> DataFrame:
-    """Every line, with the block of its file that it lies in and its ``_order`` within that."""
-    text = spark.read.text(str(location), lineSep=line_end, recursiveFileLookup=True)
-    return text.select(
+def _file_facts() -> list[Column]:
+    return [
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_modification_time").alias("uploaded_at"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_order"),
-        F.col("value").alias("line_text"),
-    )
+    ]
+
+
+def _read_text(spark: SparkSession, location: str, line_end: str | None) -> DataFrame:
+    """Every line, with its file and the start of the ``_block`` of that file which it lies in."""
+    text = spark.read.text(str(location), lineSep=line_end, recursiveFileLookup=True)
+    block = F.col("_metadata.file_block_start")
+    return text.select(*_file_facts(), block.alias("_block"), F.col("value").alias("line_text"))
+
+
+def _with_order(text: DataFrame) -> DataFrame:
+    """Add ``_order``, which counts up by one within a block because one task reads it in order."""
+    return text.withColumn("_order", F.monotonically_increasing_id())
 
 
 def _with_file_name(files: DataFrame, location: str) -> DataFrame:
@@ -31,9 +38,21 @@ def _with_file_name(files: DataFrame, location: str) -> DataFrame:
     return files.withColumn("file_name", below_root.otherwise(F.substring_index(path, "/", -1)))
 
 
-def read_csv_lines(spark: SparkSession, location: str, line_end: str | None = None) -> DataFrame:
-    """A CSV file or folder as a table of lines. A file's modification time is its upload time."""
-    text = materialize(_read_text(spark, location, line_end), "csv-lines")
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """``file_name`` and ``uploaded_at`` of every file at the location, without reading any."""
+    files = spark.read.load(str(location), format="binaryFile", recursiveFileLookup=True)
+    return _with_file_name(files.select(*_file_facts()), location).select(*UPLOAD)
+
+
+def read_csv_lines(spark: SparkSession, location: str, since: Column | None = None) -> DataFrame:
+    """A CSV file or folder as a table of lines.
+
+    A file's modification time is its upload time. Files from before ``since`` aren't opened.
+    """
+    text = _read_text(spark, location, line_end=None)
+    if since is not None:
+        text = text.where(F.col("uploaded_at") >= since)
+    text = materialize(_with_order(text), "csv-lines")
     blocks = text.groupBy("_uri", "_block").agg(
         F.min("_order").alias("_first"), F.count("*").alias("_lines")
     )
@@ -57,7 +76,8 @@ def read_loan_files(spark: SparkSession, location: str, line_end: str | None = N
     """
     text = _read_text(spark, location, line_end)
     starts_with_header = F.min_by(F.col("line_text") == CSV_HEADER, "_order")
-    files = text.where(F.col("_block") == 0).groupBy("_uri").agg(starts_with_header.alias("_ok"))
+    first_blocks = _with_order(text.where(F.col("_block") == 0))
+    files = first_blocks.groupBy("_uri").agg(starts_with_header.alias("_ok"))
     standard = sized(_with_file_name(files.where("_ok").select("_uri"), location), "csv-files")
     parsed = with_loan_fields(join_files(text, standard, ["_uri"], spread_by="_block"))
     return parsed.where(F.isnull("reason")).select("file_name", *LOAN_COLUMNS)

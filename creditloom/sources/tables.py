@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.schema import FORM_CATEGORICALS, LOAN_COLUMNS, LOAN_FIELDS, NUMERICS
 from creditloom.sources import folders
+from creditloom.sources.store import Store
 
 # A stream works off a backlog in micro-batches of about this size.
 BATCH_BYTES = 64 * 2**30
@@ -49,11 +50,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_as(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The Parquet table at any location, with the declared columns of the table ``name``.
+    """The table ``name`` at any location: plain Parquet, or the current output of a job.
 
-    A location that lacks one of them is an error rather than a column of nulls.
+    A location that lacks a declared column is an error rather than a column of nulls.
     """
-    table = spark.read.parquet(str(location))
+    is_output = not folders.is_file(spark, location) and Store(spark, location).commits()
+    table = Store(spark, location).read(name) if is_output else spark.read.parquet(str(location))
     return table.select(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
@@ -66,7 +68,8 @@ def stream_as(
     spark: SparkSession, location: str, name: str, max_batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
     """A stream of the Parquet files at a location, which is one file or a growing folder."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark ignores files that arrive with a modification time over a week old.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     if not folders.is_file(spark, location):

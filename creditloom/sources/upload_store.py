@@ -21,26 +21,31 @@ class UploadStore:
 
     store: Store
 
+    def unseen(self, uploads: DataFrame) -> DataFrame:
+        """The newest of each name's uploads, if it is newer than the stored one."""
+        arrived = newest_uploads(uploads)
+        if not self.store.commits():
+            return arrived
+        stored = self.store.read("catalog").withColumnRenamed("uploaded_at", "_stored_at")
+        is_newer = F.isnull("_stored_at") | (F.col("uploaded_at") > F.col("_stored_at"))
+        return arrived.join(stored, "file_name", "left").where(is_newer).select(*UPLOAD)
+
     def accept(self, lines: DataFrame, write: Callable[[Commit, DataFrame], None]) -> int:
-        """Let ``write`` store the lines of those uploads that are newer than the stored ones.
+        """Let ``write`` store the lines of the unseen uploads, and return how many uploads that is.
 
-        Returns the number of such uploads. Repeated and outdated ones change nothing.
+        Repeated and outdated uploads change nothing.
         """
-        known = self.store.read("catalog") if self.store.commits() else None
-        arrived = newest_uploads(lines)
-        if known is not None:
-            stored = known.select("file_name", F.col("uploaded_at").alias("_stored_at"))
-            is_newer = F.isnull("_stored_at") | (F.col("uploaded_at") > F.col("_stored_at"))
-            arrived = arrived.join(stored, "file_name", "left").where(is_newer).select(*UPLOAD)
-        accepted = sized(arrived, "uploads")
-        if known is not None and not accepted.rows:
+        earlier = self.store.commits()
+        accepted = sized(self.unseen(lines), "uploads")
+        if earlier and not accepted.rows:
             return 0
 
         with self.store.commit() as commit:
             write(commit, join_files(lines, accepted))
             catalog = accepted.frame.withColumn("commit_no", F.lit(commit.number))
-            if known is not None:
-                catalog = catalog.unionByName(known.join(accepted.frame, "file_name", "anti"))
+            if earlier:
+                unchanged = earlier[-1].read("catalog").join(accepted.frame, "file_name", "anti")
+                catalog = catalog.unionByName(unchanged)
             commit.write(catalog=catalog)
         return accepted.rows
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH outcomes AS (
     SELECT
         *,
         {'model_name': model_name, 'event_day': make_timestamp(epoch_us(scored_at))::DATE}

@@ -3,17 +3,26 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 
 from creditloom import cli, plain_sql
 from creditloom.catalog import all_queries
+from creditloom.functions.verdicts import is_labelled
+from creditloom.models.serving import load_model
 from creditloom.operators.messages import MESSAGE_ID
 from creditloom.plans.end_to_end import STAGES, files_to_verdicts, run_layers
+from creditloom.plans.ingest.bronze import land_files
+from creditloom.plans.ingest.history import build_history
+from creditloom.plans.scoring.batch import score_loans
+from creditloom.plans.training.production import register_model
 from creditloom.schema import CSV_HEADER, NUMERICS
 from creditloom.sources.store import Store
-from creditloom.sources.tables import table_path
+from creditloom.sources.tables import read_table, table_path
 from creditloom.streaming.scoring import PREDICTIONS
 from tests import brute_force, made_up
-from tests.comparison import run_sql
+from tests.comparison import assert_same_table, run_sql
 
 
 def test_verdicts_are_close_to_a_converged_fit_on_the_files(spark, loans_dir):
@@ -77,6 +86,38 @@ def test_the_command_line_goes_from_a_csv_file_to_verdicts(spark, odd_dir, tmp_p
     assert spark.read.parquet(f"{tmp_path}/nulls").count() == 18
 
 
+def test_files_become_a_history_that_other_jobs_and_queries_read(spark, odd_dir, tmp_path):
+    bronze, loans = str(tmp_path / "bronze"), table_path(str(tmp_path), "loans")
+    land_files(spark, table_path(odd_dir, "loan_csv_lines"), bronze)
+    history = build_history(spark, bronze, loans).read("loans")
+    scored = score_loans(spark, loans, table_path(odd_dir, "saved_models"), str(tmp_path / "out"))
+    assert scored.read("predictions").count() == history.count() > 0
+    assert all_queries()["preview_loans"](spark, str(tmp_path)).first().record_id == 1
+
+
+def test_a_registered_version_scores_like_the_trained_model(spark, small_dir, tmp_path):
+    files = table_path(small_dir, "loan_csv_lines")
+    for stage in ("bronze", "silver", "model"):
+        run_layers(spark, files, "no topic yet", str(tmp_path), stage)
+    model, first = str(tmp_path / "model"), str(tmp_path / "first")
+    later = made_up.deliver(tmp_path / "later", "saved_models", [made_up.saved_model(4, hours=0)])
+    assert [register_model(spark, model, folder) for folder in (first, later, later)] == [1, 5, 5]
+
+    complete = read_table(spark, small_dir, "loans").dropna(subset=NUMERICS)
+    as_version, as_trained = (load_model(spark, place).score(complete) for place in (later, model))
+    assert_same_table(as_version, as_trained)
+
+
+def test_a_bare_mllib_model_of_the_raw_numerics_can_be_served(spark, small_dir, tmp_path):
+    loans = read_table(spark, small_dir, "loans").dropna(subset=NUMERICS).where(is_labelled())
+    vectors = VectorAssembler(inputCols=NUMERICS, outputCol="features").transform(loans)
+    model = LogisticRegression(labelCol="defaulted", maxIter=5).fit(vectors)
+    model.save(str(tmp_path / "model"))
+    expected = model.transform(vectors).withColumn("p_default", vector_to_array("probability")[1])
+    served = load_model(spark, str(tmp_path / "model")).score(loans)
+    assert_same_table(served, expected.select(served.columns))
+
+
 def test_every_job_and_query_describes_itself(capsys):
     cli.main(["queries"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

@@ -105,6 +105,22 @@ def test_a_real_file_that_is_delivered_again_replaces_itself(spark, csv_folder,
     assert texts_by_file(read_bronze(spark, bronze)) == files | {"large.csv": ["shorter"]}
 
 
+def test_files_that_were_landed_before_are_not_read_again(spark, tmp_path):
+    folder, bronze = tmp_path / "in", str(tmp_path / "bronze")
+    folder.mkdir()
+
+    def write_old_file(content):
+        (folder / "old.csv.gz").write_bytes(content)
+        os.utime(folder / "old.csv.gz", (1e9, 1e9))
+
+    write_old_file(gzip.compress(b"old"))
+    assert land_files(spark, str(folder), bronze, "csv") == 1
+    write_old_file(b"corrupted on purpose, so that opening it would fail")
+    (folder / "new.csv").write_text("new")
+    assert [land_files(spark, str(folder), bronze, "csv") for _ in range(2)] == [1, 0]
+    assert texts_by_file(read_bronze(spark, bronze)) == {"old.csv.gz": ["old"], "new.csv": ["new"]}
+
+
 def test_silver_is_replaced_and_accounts_for_every_line(spark, tmp_path):
     lines = [csv_line(income=1), csv_line(income=2, education="PhD"), csv_line(income=None)]
     lines += [csv_line(age=None), csv_line(age="N/A"), ""]

@@ -2,7 +2,10 @@
 
 import json
 import math
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -16,6 +19,7 @@ from creditloom.sources.store import Store
 from creditloom.sources.tables import small_table, table_path
 from creditloom.streaming import intake, monitoring, publishing, score_log, scoring
 from creditloom.streaming.consumer import QUARANTINE
+from creditloom.streaming.runner import STREAM_DEFAULTS
 from creditloom.streaming.uploads import ingest_uploads
 from tests import brute_force, made_up
 from tests.comparison import assert_same_table, run_sql
@@ -135,6 +139,35 @@ def test_tables_stay_consistent_through_failure_redelivery_and_a_lost_checkpoint
     assert stored() == [[63], [64], [0]] and len(sink.commits()) == 2
 
 
+def test_a_running_stream_picks_up_files_however_old_they_look(spark, tmp_path, places):
+    def wait_for(commits):
+        deadline = time.monotonic() + 120
+        while len(Store(spark, places["sink"]).commits()) < commits:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    topic = deliver(tmp_path / "topic", "application_messages", [message(0, payload())])
+    deliver(tmp_path / "archive", "application_messages", [message(1, payload())])
+    archived = next((tmp_path / "archive").iterdir())
+    os.utime(archived, (1e9, 1e9))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(intake.decode_stream, spark, topic, **places, every="1 second")
+        try:
+            wait_for(commits=1)
+            os.link(archived, tmp_path / "topic" / archived.name)
+            wait_for(commits=2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert offsets(intake.APPLICATIONS, running.result()) == [0, 1]
+
+
+def test_streams_leave_the_sessions_settings_as_they_were(spark, odd_dir):
+    score_log.stream_daily_metrics(spark, odd_dir)
+    assert [spark.conf.get(name, None) for name in STREAM_DEFAULTS] == [None] * len(STREAM_DEFAULTS)
+
+
 def test_a_new_model_version_takes_over_without_rescoring(spark, tmp_path, places):
     def run(model, *messages):
         models = deliver(tmp_path / "models", "saved_models", [model])
@@ -143,8 +176,8 @@ def test_a_new_model_version_takes_over_without_rescoring(spark, tmp_path, place
 
     run(saved_model(1, hours=10), message(0, payload(), hours=9), message(1, payload(), hours=10))
     sink = run(saved_model(2, 20), message(2, payload(), hours=21), message(3, payload(), hours=19))
-    judged = scoring.PREDICTIONS.read(sink).orderBy("topic_offset").collect()
-    assert [row.model_id for row in judged] == [None, 1, 2, 1]
+    scored = scoring.PREDICTIONS.read(sink).orderBy("topic_offset").collect()
+    assert [row.model_id for row in scored] == [None, 1, 2, 1]
 
 
 def test_uploads_replace_their_files_rows_as_they_arrive(spark, tmp_path, places):
