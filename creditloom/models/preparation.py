@@ -100,6 +100,11 @@ class Preparation:
         sources = [source.column for source in (*standardizer.scales, *slots)]
         return cls(PipelineModel(stages), standardizer, sources)
 
+    @property
+    def fitted_rows(self) -> int:
+        """The number of rows that the preparation was fitted on."""
+        return self.standardizer.fitted_rows
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the vector column ``FEATURES``."""
         return self.pipeline.transform(df).select(*df.columns, FEATURES)

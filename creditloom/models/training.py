@@ -20,23 +20,27 @@ from creditloom.operators.metrics import evaluate
 from creditloom.schema import LABEL
 from creditloom.workspace import cached, materialize
 
-# How many fits one step runs at a time. Fits are chains of short jobs, so a single one leaves
-# executors idle; each running fit caches its own copy of the training rows.
-PARALLEL_FITS_SETTING = "spark.creditloom.parallelFits"
-
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
+# With this many rows per core, one fit keeps the whole cluster busy.
+_BUSY_ROWS_PER_CORE = 250_000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+def fit_each(
+    spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item], rows: int
 ) -> list[Result]:
-    """Submit the Spark jobs of independent fits side by side."""
-    with ThreadPoolExecutor(int(spark.conf.get(PARALLEL_FITS_SETTING, "5"))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    """Run independent fits on about ``rows`` rows each, as many at a time as leave no core idle.
+
+    A fit is a chain of jobs that are short on small data, so several share a cluster well. On large
+    data they take turns, and only one of them caches its rows at a time.
+    """
+    at_a_time = ceil(spark.sparkContext.defaultParallelism * _BUSY_ROWS_PER_CORE / max(rows, 1))
+    with ThreadPoolExecutor(at_a_time) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
         return [future.result() for future in running]
 
 
@@ -50,7 +54,7 @@ class FittedModels:
     @property
     def train_rows(self) -> int:
         """The number of rows that the models were fitted on."""
-        return self.preparation.standardizer.fitted_rows
+        return self.preparation.fitted_rows
 
     def for_serving(self, name: str) -> TrainedModel:
         """One of the models together with the preparation, ready to be saved."""
@@ -84,7 +88,7 @@ def _arranged_rows(train: DataFrame, key: str, preparation: Preparation) -> Data
     Bagging draws by position, so the rows are put into an order that depends only on their keys.
     The same rows then give the same model, however they were stored and whichever task is retried.
     """
-    rows = preparation.standardizer.fitted_rows
+    rows = preparation.fitted_rows
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(ceil(rows / _MIN_ROWS_PER_TASK), cores), ceil(rows / _MAX_ROWS_PER_TASK))
     arranged = train.repartition(tasks, F.col(key)).sortWithinPartitions(key)
@@ -105,5 +109,7 @@ def fit_models(
         # Linear models draw nothing and cache their own compact copy, so they read rows in place.
         prepared = nullcontext(preparation.transform(train).select(LABEL, FEATURES))
     with prepared as rows:
-        models = in_parallel(train.sparkSession, lambda it: it.fit(rows), learners.values())
+        models = fit_each(
+            train.sparkSession, lambda it: it.fit(rows), learners.values(), preparation.fitted_rows
+        )
     return FittedModels(preparation, dict(zip(learners, models)))

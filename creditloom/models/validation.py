@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.models.preparation import FeatureSet
-from creditloom.models.training import fit_models, in_parallel
+from creditloom.models.training import fit_each, fit_models
 from creditloom.operators.sampling import with_folds
 
 
@@ -55,7 +55,7 @@ def cross_validate(
         copies = {name: learner.copy() for name, learner in learners.items()}
         return try_on_holdout(rows.where(~in_fold), rows.where(in_fold), features, copies, key)
 
-    return in_parallel(labelled.sparkSession, hold_out, range(folds))
+    return fit_each(labelled.sparkSession, hold_out, range(folds), labelled.count())
 
 
 def mean_auc(folds: list[Holdout], learner: str) -> float | None:

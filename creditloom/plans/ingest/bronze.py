@@ -4,14 +4,17 @@ Files are stored as numbered lines in Parquet rather than one object each, so th
 write one large file and many small files cost no more than their lines.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.operators.uploads import parse_data_lines
 from creditloom.sources.csv_files import list_files, read_csv_lines
 from creditloom.sources.store import Commit, Store
 from creditloom.sources.tables import read_as, table_path
 from creditloom.sources.upload_store import UploadStore
-from creditloom.workspace import new_folder
+from creditloom.workspace import materialize, new_folder
 
 
 def read_deliveries(spark: SparkSession, source: str, source_format: str) -> DataFrame:
@@ -48,6 +51,22 @@ def read_bronze(spark: SparkSession, bronze: str, as_of: Commit | None = None) -
     return UploadStore(Store(spark, bronze)).read("lines", as_of)
 
 
+def parse_bronze(
+    spark: SparkSession, bronze: str, bronze_format: str, required: Sequence[str] = ()
+) -> tuple[DataFrame, Commit | None]:
+    """Read bronze's CSV files by their headers and the declared columns, into a stored table.
+
+    Bronze is ``landed`` by ``land_files``, in which case the commit that was read is returned too,
+    or it is a folder of plain ``csv`` files. Text is parsed once; later passes read typed columns.
+    """
+    if bronze_format == "landed":
+        source = Store(spark, bronze).latest()
+        lines = read_bronze(spark, bronze, source)
+    else:
+        source, lines = None, read_deliveries(spark, bronze, bronze_format)
+    return materialize(parse_data_lines(lines, required), "parsed-lines"), source
+
+
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered files and return every line that bronze then holds."""
     bronze = new_folder(spark, "bronze")

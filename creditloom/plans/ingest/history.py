@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.ordering import with_rank
-from creditloom.operators.uploads import accepted_lines, parse_data_lines, rejected_lines
-from creditloom.plans.ingest.bronze import land_files, read_bronze
+from creditloom.operators.uploads import accepted_lines, rejected_lines
+from creditloom.plans.ingest.bronze import land_files, parse_bronze
 from creditloom.schema import LOAN_COLUMNS
 from creditloom.sources.store import Commit, Store
 from creditloom.sources.tables import table_path
-from creditloom.workspace import materialize, new_folder
+from creditloom.workspace import new_folder
 
 
-def build_history(spark: SparkSession, bronze: str, loans: str) -> Commit:
+def build_history(
+    spark: SparkSession, bronze: str, loans: str, bronze_format: str = "landed"
+) -> Commit:
     """Write the ``loans`` in bronze, typed but not cleaned, and a ``quarantine`` of other lines.
 
     Unlike silver, the history keeps loans with gaps. ``record_id`` numbers them in load order.
     """
-    source = Store(spark, bronze).latest()
-    parsed = materialize(parse_data_lines(read_bronze(spark, bronze, source)), "parsed-lines")
+    parsed, source = parse_bronze(spark, bronze, bronze_format)
     load_order = ["uploaded_at", "file_name", "line_no"]
     history = with_rank(accepted_lines(parsed), load_order, "record_id")
     with Store(spark, loans).commit(source) as commit:

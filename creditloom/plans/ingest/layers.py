@@ -7,6 +7,7 @@ from creditloom.operators.reshape import union_all
 from creditloom.operators.uploads import UPLOAD
 from creditloom.plans.ingest.bronze import land_files, read_bronze
 from creditloom.plans.ingest.silver import build_silver
+from creditloom.sources.object_store import ObjectStore
 from creditloom.sources.store import Store
 from creditloom.sources.tables import table_path
 from creditloom.workspace import new_folder
@@ -14,7 +15,10 @@ from creditloom.workspace import new_folder
 
 def layer_location(spark: SparkSession, layer: str) -> str:
     """The setting ``spark.creditloom.<layer>``, such as ``s3a://bronze``, or a working folder."""
-    return spark.conf.get(f"spark.creditloom.{layer}", None) or new_folder(spark, layer)
+    location = spark.conf.get(f"spark.creditloom.{layer}", None)
+    if location and (object_store := ObjectStore.from_environment()):
+        object_store.attach(spark, location)
+    return location or new_folder(spark, layer)
 
 
 def reconcile_layers(spark: SparkSession, bronze: str, silver: str) -> DataFrame:
@@ -35,8 +39,8 @@ def reconcile_layers(spark: SparkSession, bronze: str, silver: str) -> DataFrame
 def object_store_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the bronze and silver buckets up to date, and reconcile them file by file.
 
-    The buckets are the settings ``spark.creditloom.bronze`` and ``spark.creditloom.silver``; see
-    ``sources.object_store`` for access. Where they are unset, the shared folder stands in.
+    The buckets are the settings ``spark.creditloom.bronze`` and ``spark.creditloom.silver``, in the
+    store that the environment names. Where they are unset, the shared folder stands in.
     """
     bronze, silver = layer_location(spark, "bronze"), layer_location(spark, "silver")
     land_files(spark, table_path(data_dir, "loan_csv_lines"), bronze)

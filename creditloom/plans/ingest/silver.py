@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators.scaling import Standardizer
-from creditloom.operators.uploads import accepted_lines, parse_data_lines, rejected_lines
+from creditloom.operators.uploads import accepted_lines, rejected_lines
 from creditloom.operators.vocabulary import Vocabulary, category_indexes
-from creditloom.plans.ingest.bronze import land_files, read_bronze
+from creditloom.plans.ingest.bronze import land_files, parse_bronze
 from creditloom.schema import CATEGORICALS, LABEL, MEAN_FILLED_NUMERICS, NUMERICS, REQUIRED_NUMERICS
 from creditloom.sources.store import Commit, Store
 from creditloom.sources.tables import table_path
-from creditloom.workspace import materialize, new_folder
+from creditloom.workspace import new_folder
 
 
 def write_silver(
@@ -39,12 +39,11 @@ def write_silver(
     commit.write(scaling=standardizer.to_frame(loans.sparkSession), loans=table)
 
 
-def build_silver(spark: SparkSession, bronze: str, silver: str) -> Commit:
+def build_silver(
+    spark: SparkSession, bronze: str, silver: str, bronze_format: str = "landed"
+) -> Commit:
     """Build silver anew from the CSV files in bronze, quarantining the lines that it can't use."""
-    source = Store(spark, bronze).latest()
-    lines = read_bronze(spark, bronze, source)
-    # Text is parsed once; the passes that follow read typed columns.
-    parsed = materialize(parse_data_lines(lines, REQUIRED_NUMERICS + CATEGORICALS), "parsed-lines")
+    parsed, source = parse_bronze(spark, bronze, bronze_format, REQUIRED_NUMERICS + CATEGORICALS)
     loans = accepted_lines(parsed).withColumn("record_id", F.xxhash64("file_name", "line_no"))
     with Store(spark, silver).commit(source) as commit:
         commit.write(quarantine=rejected_lines(parsed))

@@ -13,7 +13,7 @@ from creditloom.models.learners import (
 )
 from creditloom.models.preparation import FEATURES, NUMERIC_FEATURES, Preparation
 from creditloom.models.serving import load_model
-from creditloom.models.training import FittedModels, evaluate_scored, fit_models, in_parallel
+from creditloom.models.training import FittedModels, evaluate_scored, fit_each, fit_models
 from creditloom.operators import sampling
 from creditloom.operators.ensemble import probability_column
 from creditloom.operators.metrics import CONFUSION
@@ -70,7 +70,7 @@ def compare_balancing(train: DataFrame, test: DataFrame) -> DataFrame:
             model = logistic_regression().setWeightCol("copies").fit(resampled)
             return model, (strategy, counts.get(1, 0), counts.get(0, 0))
 
-        models, class_counts = zip(*in_parallel(spark, fit, strategies))
+        models, class_counts = zip(*fit_each(spark, fit, strategies, preparation.fitted_rows))
 
     measured = FittedModels(preparation, dict(zip(strategies, models))).evaluate(test)
     trained_on = small_table(

@@ -3,6 +3,9 @@
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import urlsplit
+
+from pyspark.sql import SparkSession
 
 # Keys never enter Spark's settings: each process takes them from its own environment
 # (AWS_ACCESS_KEY_ID and AWS_SECRET_ACCESS_KEY), or else from its machine's role.
@@ -26,12 +29,23 @@ class ObjectStore:
         return cls(endpoint, environment.get("AWS_REGION", cls.region)) if endpoint else None
 
     def spark_settings(self) -> dict[str, str]:
-        """Session settings for the store. Self-hosted stores have the bucket in the URL's path."""
-        options = {
+        """Settings for a new session, which then looks for all buckets in this store."""
+        return {f"spark.hadoop.fs.s3a.{name}": value for name, value in self._options().items()}
+
+    def attach(self, spark: SparkSession, location: str) -> None:
+        """Let a running session find the bucket of an ``s3a://`` location here, and no other."""
+        address = urlsplit(location)
+        if address.scheme == "s3a":
+            hadoop = spark._jsc.hadoopConfiguration()
+            for name, value in self._options().items():
+                hadoop.setIfUnset(f"fs.s3a.bucket.{address.netloc}.{name}", value)
+
+    def _options(self) -> dict[str, str]:
+        """Self-hosted stores expect the bucket in the URL's path rather than in its host name."""
+        return {
             "endpoint": self.endpoint,
             "endpoint.region": self.region,
             "path.style.access": "true",
             "connection.ssl.enabled": str(not self.endpoint.startswith("http://")).lower(),
             "aws.credentials.provider": ",".join(_CREDENTIAL_PROVIDERS),
         }
-        return {f"spark.hadoop.fs.s3a.{name}": value for name, value in options.items()}

@@ -60,7 +60,9 @@ def is_linear_in(features, probabilities) -> bool:
     moderate = probabilities.between(1e-6, 1 - 1e-6)
     log_odds = np.log(probabilities[moderate] / (1 - probabilities[moderate]))
     weights = np.linalg.lstsq(with_intercept(features[moderate]), log_odds, rcond=None)[0]
-    return np.allclose(logistic(features, weights), probabilities, rtol=1e-7, atol=0)
+    # MLlib gives a probability as 1 minus its complement, so tiny ones are exact only to epsilon.
+    epsilon = np.finfo(float).eps
+    return np.allclose(logistic(features, weights), probabilities, rtol=1e-7, atol=epsilon)
 
 
 def is_plausible_share(flags, chance: float) -> bool:

@@ -100,7 +100,7 @@ def learnable_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("learnable"), made_up.learnable_tables())
 
 
-@pytest.fixture(params=["learnable_dir", "medium_dir"])
+@pytest.fixture(params=["learnable_dir", pytest.param("medium_dir", marks=pytest.mark.slow)])
 def loans_dir(request: pytest.FixtureRequest) -> str:
     """Each of the folders that have enough loans for statistical checks."""
     return request.getfixturevalue(request.param)

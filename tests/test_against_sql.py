@@ -1,6 +1,8 @@
 """Every query whose result SQL can state gives exactly that result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -34,9 +36,10 @@ def check(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "single_dir", "empty_dir"])
-def test_query_gives_what_its_sql_states(spark, request, folder, name):
-    check(spark, name, request.getfixturevalue(folder))
+def test_query_gives_what_its_sql_states(spark, small_dir, odd_dir, single_dir, empty_dir, name):
+    # Each of these runs mostly waits for tiny jobs, so they share the session.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(partial(check, spark, name), [small_dir, odd_dir, single_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -11,7 +11,7 @@ from creditloom.operators.scaling import Standardizer
 from creditloom.plans.ingest import updates
 from creditloom.plans.ingest.bronze import land_files, read_bronze
 from creditloom.plans.ingest.deliveries import quarantine_lines
-from creditloom.plans.ingest.layers import object_store_layers
+from creditloom.plans.ingest.layers import layer_location, object_store_layers
 from creditloom.plans.ingest.silver import build_silver
 from creditloom.schema import CATEGORICALS, CSV_HEADER, LOAN_COLUMNS, MEAN_FILLED_NUMERICS
 from creditloom.sources.csv_files import read_csv_lines, read_loan_files
@@ -145,6 +145,13 @@ def test_silver_is_replaced_and_accounts_for_every_line(spark, tmp_path):
     assert store.read("vocabulary").count() == len(CATEGORICALS) + 1
 
 
+def test_silver_can_be_built_straight_from_plain_files(spark, csv_folder, tmp_path):
+    silver = build_silver(spark, str(csv_folder[0]), str(tmp_path / "silver"), bronze_format="csv")
+    assert silver.read("loans").count() == 403
+    reasons = sorted(row.reason for row in silver.read("quarantine").collect())
+    assert reasons == ["header", "header", "shape", "shape"]
+
+
 def test_quarantining_again_lists_no_line_twice(spark, tmp_path):
     source = deliver(tmp_path / "in", "loan_csv_lines", upload("a.csv", 1, ["x", "x", csv_line()]))
     for _ in range(2):
@@ -184,6 +191,17 @@ def test_object_store_settings_use_paths_and_hold_no_keys():
     assert ObjectStore.from_environment({}) is None
 
 
+def test_a_running_session_gets_settings_for_the_layers_bucket_only(spark, setting, monkeypatch):
+    # The address is made up for this test, and never contacted.
+    monkeypatch.setenv("AWS_ENDPOINT_URL", "https://store.example")
+    setting("spark.creditloom.bronze", "s3a://landing/loans")
+    assert layer_location(spark, "bronze") == "s3a://landing/loans"
+    hadoop = spark._jsc.hadoopConfiguration()
+    assert hadoop.get("fs.s3a.bucket.landing.endpoint") == "https://store.example"
+    assert hadoop.get("fs.s3a.bucket.landing.path.style.access") == "true"
+    assert not hadoop.get("fs.s3a.endpoint")
+
+
 def test_layers_work_at_bucket_addresses(spark, odd_dir, tmp_path, setting):
     """Hadoop's view file system gives local folders addresses of the form scheme://bucket."""
     hadoop = spark._jsc.hadoopConfiguration()

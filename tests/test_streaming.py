@@ -85,8 +85,9 @@ def assert_profiles(report, data_dir):
     numbers = pd.DataFrame(decoded["features"].to_pylist(), columns=NUMERICS, dtype=float)
     rows = report.toPandas().set_index("column_name")
     assert sorted(rows.index) == sorted(NUMERICS)
+    exact = rows[["value_count", "mean_value", "stddev_value", "min_value", "max_value"]]
     for name, values in numbers.items():
-        found = rows.loc[name, "value_count":"max_value"]
+        found = exact.loc[name]
         expected = values.agg(["count", "mean", "std", "min", "max"])
         assert np.allclose(found.astype(float), expected, rtol=1e-12, equal_nan=True)
         median = rows.median_value[name]

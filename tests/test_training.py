@@ -4,10 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from creditloom.functions.verdicts import is_labelled
-from creditloom.models.learners import logistic_regression, random_forest
+from creditloom.models.learners import decision_tree, logistic_regression, random_forest
 from creditloom.models.preparation import NUMERIC_FEATURES, FeatureSet
 from creditloom.models.training import fit_models
 from creditloom.plans.training import (
@@ -138,6 +139,22 @@ def test_a_trees_probability_is_the_default_share_of_its_leaf(spark, small_dir):
     assert list(shares) == pytest.approx(list(shares.index), abs=1e-12)
 
 
+def test_the_tree_decides_like_a_gini_tree_but_keeps_more_leaves(spark, learnable_dir):
+    loans = read_table(spark, learnable_dir, "loans").where(is_labelled() & (F.col("age") < 50))
+    ours = decision_tree(max_depth=4)
+    gini = DecisionTreeClassifier(
+        featuresCol=ours.getFeaturesCol(),
+        labelCol="defaulted",
+        probabilityCol="_probability",
+        maxDepth=4,
+    )
+    fitted = fit_models(loans, NUMERIC_FEATURES, {"ours": ours, "gini": gini})
+    scored = fitted.score(loans).toPandas()
+    assert ((scored.ours_prob > 0.5) == (scored.gini_prob > 0.5)).all()
+    assert np.allclose(scored.groupby("gini_prob").ours_prob.transform("mean"), scored.gini_prob)
+    assert scored.ours_prob.nunique() > scored.gini_prob.nunique() > 1
+
+
 def test_the_ensemble_averages_three_models_per_loan(spark, loans_dir):
     scored = by_record(classifiers.train_ensemble(spark, loans_dir))
     members = ["lr_prob", "rf_prob", "gbt_prob"]
