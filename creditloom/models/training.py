@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from creditloom.models.learners import with_probability
 from creditloom.models.preparation import FEATURES, FeatureSet, Preparation
 from creditloom.models.serving import TrainedModel
-from creditloom.operators.ensemble import one_row_per_model, probability_column
+from creditloom.operators.ensemble import one_row_per_model, probability_column, with_every_model
 from creditloom.operators.metrics import evaluate
 from creditloom.schema import LABEL
 from creditloom.workspace import cached, materialize
@@ -79,7 +79,8 @@ def evaluate_scored(scored: DataFrame, models: Sequence[str], by: Sequence[str]
     """
     scores = materialize(scored.select(LABEL, *by, *map(probability_column, models)), "scores")
     stacked = one_row_per_model(scores, models, keep=by)
-    return evaluate(stacked, ["model_name", *by], predicted=F.col("prediction"))
+    measured = evaluate(stacked, ["model_name", *by], predicted=F.col("prediction"))
+    return with_every_model(measured, models)
 
 
 def _arranged_rows(train: DataFrame, key: str, preparation: Preparation) -> DataFrame:

@@ -35,9 +35,9 @@ def try_on_holdout(
     """Fit on one set of labelled rows and measure on another."""
     fitted = fit_models(fitting, features, learners, key)
     one_per_learner = fitted.evaluate(held_out).collect()
-    areas = dict.fromkeys(learners) | {row.model_name: row.roc_auc for row in one_per_learner}
-    held_out_rows = one_per_learner[0].row_count if one_per_learner else 0
-    return Holdout(fitted.train_rows, held_out_rows, areas)
+    areas = {row.model_name: row.roc_auc for row in one_per_learner}
+    in_given_order = {name: areas[name] for name in learners}
+    return Holdout(fitted.train_rows, one_per_learner[0].row_count, in_given_order)
 
 
 def cross_validate(

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.verdicts import ensemble_prediction, ensemble_probability, prediction
-from creditloom.operators.reshape import one_row_each, record
+from creditloom.operators.metrics import CONFUSION
+from creditloom.operators.reshape import one_row_each, record, with_every_key
 from creditloom.schema import LABEL
+from creditloom.sources.tables import small_table
 
 MEMBERS = ("lr", "rf", "gbt")
 ENSEMBLE = "ensemble"
@@ -58,3 +60,9 @@ def one_row_per_model(df: DataFrame, models: Sequence[str], keep: Sequence[str]
         return record(model_name=model, p_default=score, prediction=decide(score))
 
     return df.select(LABEL, *keep, one_row_each(map(row_of, models)))
+
+
+def with_every_model(measured: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Give each model a row of zero counts in its evaluation if there were no loans to measure."""
+    names = small_table(measured.sparkSession, [(name,) for name in models], "model_name string")
+    return with_every_key(measured, names, ["row_count", *CONFUSION])

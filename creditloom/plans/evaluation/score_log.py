@@ -15,13 +15,13 @@ from creditloom.operators.ensemble import (
     latest_member_scores,
     one_row_per_model,
     with_ensemble,
+    with_every_model,
 )
 from creditloom.operators.lookup import lookup
 from creditloom.operators.ordering import with_rank
-from creditloom.operators.reshape import with_every_key
 from creditloom.operators.sizing import sized
 from creditloom.schema import LABEL
-from creditloom.sources.tables import read_table, small_table
+from creditloom.sources.tables import read_table
 
 _MODEL = ["model_name"]
 
@@ -124,8 +124,7 @@ def ensemble_versus_members(spark: SparkSession, data_dir: str) -> DataFrame:
         predicted,
         totals={"agreeing": F.count_if(predicted == F.col("ensemble_prediction"))},
     )
-    every_model = small_table(spark, [(name,) for name in models], "model_name string")
-    return with_every_key(measured, every_model, ["row_count"]).select(
+    return with_every_model(measured, models).select(
         *_MODEL,
         F.col("row_count").alias("loan_count"),
         "accuracy",

@@ -76,7 +76,7 @@ def compare_balancing(train: DataFrame, test: DataFrame) -> DataFrame:
     trained_on = small_table(
         spark, class_counts, "strategy string, train_defaults bigint, train_repaid bigint"
     )
-    return trained_on.join(measured.withColumnRenamed("model_name", "strategy"), "strategy", "left")
+    return trained_on.join(measured.withColumnRenamed("model_name", "strategy"), "strategy")
 
 
 def four_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -283,6 +283,14 @@ def test_odd_loans_fail_no_training_report(spark, odd_dir, query, rows):
     assert len(report) == len(report.dropna()) == rows
 
 
+def test_every_model_is_reported_even_without_held_out_loans(spark, odd_dir):
+    loans = read_table(spark, odd_dir, "loans").where(is_labelled())
+    fitted = fit_models(loans, NUMERIC_FEATURES, {"lr": logistic_regression(max_iter=1)})
+    report = fitted.evaluate(loans.where("false"))
+    found = report.select("model_name", "row_count", "true_pos", "roc_auc").collect()
+    assert found == [("lr", 0, 0, None)]
+
+
 def test_odd_loans_all_get_probabilities(spark, odd_dir):
     scored = by_record(classifiers.train_ensemble(spark, odd_dir))
     assert list(scored.index) == list(labelled(odd_dir).index)
