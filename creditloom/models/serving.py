@@ -58,8 +58,9 @@ def load_model(spark: SparkSession, location: str) -> TrainedModel | Scorecard:
     That is the current output of a training job, the newest row of a table of saved versions, or a
     bare MLlib logistic model that was fitted on the nine unscaled numerics.
     """
+    output = Store(spark, location)
+    if output.exists():
+        return TrainedModel.read(output.latest())
     if "metadata" in folders.names_in(spark, location):
         return _from_logistic_model(LogisticRegressionModel.load(location))
-    if commits := Store(spark, location).commits():
-        return TrainedModel.read(commits[-1])
     return newest_scorecard(read_as(spark, location, "saved_models"))

@@ -32,9 +32,12 @@ def with_mean_filled(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _filled(df, means, suffix="_filled")
 
 
-def fill_with_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace missing values with their column's exact median, if it has one."""
-    return _filled(df, exact_median_values(df, columns))
+def fill_with_medians(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> DataFrame:
+    """Replace missing values with their column's median: exact, or sketched to a ``rank_error``."""
+    if not rank_error:
+        return _filled(df, exact_median_values(df, columns))
+    sketched = df.agg(*(approx_median(name, rank_error) for name in columns)).first()
+    return _filled(df, dict(zip(columns, sketched)))
 
 
 def fill_categories(df: DataFrame, columns: Sequence[str], value: str = UNKNOWN) -> DataFrame:

@@ -1,7 +1,8 @@
 """Quality measures of binary classifiers, for any number of models and segments at once.
 
 The input has one row per prediction: the grouping columns ``by``, the probability ``p_default``
-and the label ``defaulted``, which is 0 or 1. Default is the positive class.
+and the label ``defaulted``, which is 0 or 1. Default is the positive class. MLlib's evaluators
+give the same numbers, but need a scan for each measure of each group.
 """
 
 from collections.abc import Mapping, Sequence

@@ -1,4 +1,8 @@
-"""Bringing numeric columns to a common scale."""
+"""Bringing numeric columns to a common scale.
+
+The results are those of MLlib's imputer and scalers. Here, filling and scaling are fitted in one
+pass instead of two, infinities count as missing, and applying them is compiled column arithmetic.
+"""
 
 import math
 from collections.abc import Collection, Mapping, Sequence

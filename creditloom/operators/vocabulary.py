@@ -1,5 +1,6 @@
 """Indexing and one-hot encoding of categorical columns.
 
+The results are those of MLlib's string indexer and one-hot encoder, which collect every value.
 Categoricals usually have a handful of values, but free text can leak into them, so nothing here
 assumes that a vocabulary fits one machine.
 """

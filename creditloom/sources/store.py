@@ -64,6 +64,10 @@ class Store:
     spark: SparkSession
     location: str
 
+    def exists(self) -> bool:
+        """Whether the location holds commits, rather than plain files or nothing."""
+        return not folders.is_file(self.spark, self.location) and bool(self.commits())
+
     def commits(self, required: bool = False) -> list[Commit]:
         """The finished commits, oldest first. If they are ``required``, having none is an error."""
         markers = folders.names_in(self.spark, folders.join(self.location, _MARKERS))

@@ -54,8 +54,8 @@ def read_as(spark: SparkSession, location: str, name: str) -> DataFrame:
 
     A location that lacks a declared column is an error rather than a column of nulls.
     """
-    is_output = not folders.is_file(spark, location) and Store(spark, location).commits()
-    table = Store(spark, location).read(name) if is_output else spark.read.parquet(str(location))
+    output = Store(spark, location)
+    table = output.read(name) if output.exists() else spark.read.parquet(str(location))
     return table.select(*StructType.fromDDL(SCHEMAS[name]).names)
 
 

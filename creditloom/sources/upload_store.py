@@ -24,7 +24,7 @@ class UploadStore:
     def unseen(self, uploads: DataFrame) -> DataFrame:
         """The newest of each name's uploads, if it is newer than the stored one."""
         arrived = newest_uploads(uploads)
-        if not self.store.commits():
+        if not self.store.exists():
             return arrived
         stored = self.store.read("catalog").withColumnRenamed("uploaded_at", "_stored_at")
         is_newer = F.isnull("_stored_at") | (F.col("uploaded_at") > F.col("_stored_at"))

@@ -61,7 +61,7 @@ def unseen_messages(batch: DataFrame, sink: Store) -> DataFrame:
     """One copy of each message that the sink doesn't have yet, with its ``block`` and ``bits``."""
     messages = batch.select(*MESSAGE_ID, "produced_at", "payload")
     once_each = _with_offset_bit(messages.distinct())
-    if not sink.commits():
+    if not sink.exists():
         return once_each
     seen = SEEN_OFFSETS.read_where(sink, _near(_with_offset_bit(messages)))
     compared = once_each.join(seen.withColumnRenamed("bits", "_seen"), _BLOCK, "left")
@@ -76,7 +76,7 @@ def apply_batch(batch: DataFrame, sink: Store, outputs: Outputs) -> None:
     decoded = decode(unseen_messages(batch, sink))
     payload_if_unreadable = F.when(F.isnotnull("reason"), F.col("payload"))
     with cached(decoded.withColumn("payload", payload_if_unreadable)) as messages:
-        if not messages.count() and sink.commits():
+        if not messages.count() and sink.exists():
             return
         with sink.commit() as commit:
             for table, derive in outputs.items():

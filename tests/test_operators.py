@@ -5,22 +5,25 @@ import random
 import statistics
 
 import pytest
+from pyspark.ml import Pipeline, feature
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from creditloom.functions import vectors
 from creditloom.functions.verdicts import ensemble_prediction, prediction, verdict
 from creditloom.operators import metrics
-from creditloom.operators.cleaning import drop_outliers, with_mean_filled
+from creditloom.operators.cleaning import drop_outliers, fill_with_medians, with_mean_filled
 from creditloom.operators.correlation import Correlations
 from creditloom.operators.lookup import lookup
 from creditloom.operators.medians import exact_median_values
 from creditloom.operators.moments import column_moments
 from creditloom.operators.ordering import with_rank
-from creditloom.operators.scaling import Standardizer
+from creditloom.operators.scaling import Standardizer, with_min_max_scaled
 from creditloom.operators.sizing import sized
 from creditloom.operators.vocabulary import Vocabulary
-from creditloom.sources.tables import small_table
+from creditloom.schema import NUMERICS
+from creditloom.sources.tables import read_table, small_table
 from tests.brute_force import pair_auc
 from tests.comparison import assert_same_table
 
@@ -41,7 +44,8 @@ def test_mean_filling_truncates_integers_toward_zero(spark):
 
 def test_median_of_an_even_count_is_the_lower_middle(spark):
     table = column_of(spark, [4.0, 3.0, None, math.nan, math.inf, 2.0, 1.0], "double")
-    assert exact_median_values(table, ["x"]) == {"x": 2.0}
+    for rank_error in (0.0, 0.05):
+        assert values_of(fill_with_medians(table, ["x"], rank_error), "x") == [4, 3, 2, 2, 2, 2, 1]
 
 
 @pytest.mark.parametrize("hot_value", [-5.0, 0.5, 5.0])
@@ -126,6 +130,30 @@ def test_unseen_and_last_values_are_all_zeros(spark):
     assert values_of(encoded, "x_vec") == [[1, 0], [0, 1], [0, 0], [0, 0], [0, 0]]
 
 
+def test_filling_scaling_and_encoding_agree_with_mllibs_stages(spark, small_dir):
+    loans = read_table(spark, small_dir, "loans").where("employment_type != ''")
+    filled = [f"{name}_filled" for name in NUMERICS]
+    stages = [
+        feature.Imputer(inputCols=NUMERICS, outputCols=filled),
+        feature.VectorAssembler(inputCols=filled, outputCol="numbers"),
+        feature.StandardScaler(inputCol="numbers", outputCol="standard", withMean=True),
+        feature.MinMaxScaler(inputCol="numbers", outputCol="unit"),
+        feature.StringIndexer(inputCol="employment_type", outputCol="index"),
+        feature.OneHotEncoder(inputCol="index", outputCol="slots"),
+    ]
+    theirs = Pipeline(stages=stages).fit(loans).transform(loans)
+    arrays = [vector_to_array(name).alias(name) for name in ("standard", "unit", "slots")]
+
+    encoded = Vocabulary.fit(loans, ["employment_type"]).with_one_hot(loans, "record_id")
+    ours = with_min_max_scaled(with_mean_filled(encoded, NUMERICS), filled).select(
+        "record_id",
+        Standardizer.fit(loans, NUMERICS, keep_integers=True).vector().alias("standard"),
+        F.array(*(f"{name}_scaled" for name in filled)).alias("unit"),
+        F.col("employment_type_vec").alias("slots"),
+    )
+    assert_same_table(ours, theirs.select("record_id", *arrays))
+
+
 def scored_rows(spark, scores_by_model):
     draw = random.Random(4)
     rows = [
@@ -153,7 +181,7 @@ def test_exact_and_approximate_areas_against_all_pairs(spark, as_if_large):
 
 def test_measures_agree_with_mllibs_evaluators(spark):
     scored = scored_rows(spark, {"only": lambda risk: risk})
-    measured = metrics.evaluate(scored, ["model"]).first()
+    measured = metrics.evaluate(scored, by=[]).first()
     rows = scored.withColumn("prediction", prediction("p_default").cast("double"))
     for ours, theirs in [
         ("accuracy", "accuracy"),
