@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.operators.reshape import computed_once
 from creditloom.operators.scaling import Standardizer
 from creditloom.operators.uploads import accepted_lines, rejected_lines
 from creditloom.operators.vocabulary import Vocabulary, category_indexes
@@ -25,13 +26,10 @@ def write_silver(
     """Fit on the loans, which need a ``record_id``, and write them with every derived column."""
     standardizer = Standardizer.fit(loans, NUMERICS, keep_integers=True)
     filled, kinds = dict(zip(NUMERICS, standardizer.filled())), dict(loans.dtypes)
-    table = loans.withColumns(
-        {
-            **{f"{name}_filled": filled[name].cast(kinds[name]) for name in MEAN_FILLED_NUMERICS},
-            "features": F.array(*filled.values()),
-            "scaled_features": standardizer.vector(),
-        }
-    )
+    derived = {f"{name}_filled": filled[name].cast(kinds[name]) for name in MEAN_FILLED_NUMERICS}
+    derived |= {"features": F.array(*filled.values()), "scaled_features": standardizer.vector()}
+    # In one projection with the categoricals, the generated code is too long for the JVM's JIT.
+    table = computed_once(loans, derived)
     if categoricals:
         vocabulary = Vocabulary.fit(loans, categoricals)
         table = vocabulary.with_one_hot(table, "record_id")
@@ -42,7 +40,11 @@ def write_silver(
 def build_silver(
     spark: SparkSession, bronze: str, silver: str, bronze_format: str = "landed"
 ) -> Commit:
-    """Build silver anew from the CSV files in bronze, quarantining the lines that it can't use."""
+    """Build silver anew from the CSV files in bronze, quarantining the lines that it can't use.
+
+    A loan's ``record_id`` is a hash of its file name and line number, so it stays on its side of
+    the training split when further files arrive.
+    """
     parsed, source = parse_bronze(spark, bronze, bronze_format, REQUIRED_NUMERICS + CATEGORICALS)
     loans = accepted_lines(parsed).withColumn("record_id", F.xxhash64("file_name", "line_no"))
     with Store(spark, silver).commit(source) as commit:
