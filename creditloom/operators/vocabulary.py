@@ -17,8 +17,8 @@ from creditloom.operators.lookup import lookup
 from creditloom.operators.ordering import with_rank
 from creditloom.operators.sizing import SizedTable, measured, sized
 
-# A vocabulary up to this size becomes a constant of the plan; a larger one is joined.
-INLINE_BYTES = 64 * 2**10
+# Up to this size, about 200 values, a vocabulary is a constant of the plan; beyond, it is joined.
+INLINE_BYTES = 16 * 2**10
 
 
 @dataclass(frozen=True)
