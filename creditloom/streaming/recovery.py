@@ -1,5 +1,7 @@
 """A drill that stops and restarts the scoring stream, and the reconciliation of its outputs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +34,24 @@ def reconcile_stream(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def rehearse_restart(spark: SparkSession, message_log: str, model: str) -> DataFrame:
-    """Score a whole message log with two restarts on the way, and reconcile what was stored.
+    """Score a whole message log through three restarts, and reconcile what was stored.
 
-    The stream stops after the earlier half of the log, continues from its checkpoint once the rest
-    has arrived, and is then started a third time with nothing new to read.
+    The earlier half of the log is scored by a run whose progress is lost, as if it had failed just
+    after writing, so the first restart replays its batches. The second continues from the saved
+    progress once the rest has arrived, and the third has nothing new to read.
     """
     messages = read_as(spark, message_log, "application_messages")
     sent = F.unix_seconds("produced_at")
     halfway = messages.agg(F.zeroifnull(F.percentile_approx(sent, 0.5, 100))).first()[0]
     topic, (sink, checkpoint) = new_folder(spark, "topic"), new_locations(spark)
-    for delivery in (messages.where(sent <= halfway), messages.where(sent > halfway)):
-        delivery.write.parquet(topic, mode="append")
-        score_stream(spark, topic, model, sink, checkpoint)
-    score_stream(spark, topic, model, sink, checkpoint)
+    run = partial(score_stream, spark, topic, model, sink)
+
+    messages.where(sent <= halfway).write.parquet(topic)
+    run(new_folder(spark, "lost-checkpoint"))
+    run(checkpoint)
+    messages.where(sent > halfway).write.parquet(topic, mode="append")
+    run(checkpoint)
+    run(checkpoint)
     return reconcile_stream(spark, sink)
 
 

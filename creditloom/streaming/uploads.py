@@ -7,12 +7,12 @@ from creditloom.sources.store import Commit, Store
 from creditloom.sources.tables import stream_as, table_path
 from creditloom.sources.upload_store import UploadStore
 from creditloom.streaming.runner import new_locations, run_batches
-from creditloom.workspace import cached
 
 
 def _write_parsed(commit: Commit, lines: DataFrame) -> None:
-    with cached(parse_data_lines(lines)) as parsed:
-        commit.write(loans=accepted_lines(parsed), quarantine=rejected_lines(parsed))
+    # Parsing once per table costs about as much as caching, and a batch may be of any size.
+    parsed = parse_data_lines(lines)
+    commit.write(loans=accepted_lines(parsed), quarantine=rejected_lines(parsed))
 
 
 def ingest_uploads(
