@@ -87,6 +87,36 @@ JOBS = (
     rehearse_restart,
 )
 
+# What an option means, in whichever job it appears.
+OPTION_HELP = {
+    "applications": "table of applications entered in the form",
+    "book": "location of the loan book, which has one row per loan",
+    "bronze": "location of the bronze layer",
+    "bronze_format": "'landed' if land-files wrote bronze (default), 'csv' for plain files",
+    "checkpoint": "where the stream keeps its progress; use the same one on every run",
+    "data_dir": "folder that holds the input tables as NAME.parquet",
+    "encoder": "location of the saved means, deviations and vocabularies",
+    "every": "keep running with this interval, such as '1 minute'; by default, stop when caught up",
+    "files": "the delivered files",
+    "line_end": "the text that ends a line; by default any of LF, CR LF and CR",
+    "loans": "location of the loan history",
+    "location": "a CSV file or a folder of them",
+    "message_log": "table of stored application messages",
+    "model": "location of the saved model",
+    "name": "one of the names that the queries command lists",
+    "output": "where the job's tables go, in place of earlier ones",
+    "quarantine": "where the rejected lines go, in place of earlier ones",
+    "root": "folder under which all stages keep their outputs",
+    "saved_models": "table of saved model versions",
+    "silver": "location of the silver layer",
+    "sink": "where a stream keeps its tables or, when publishing, the topic",
+    "source": "what to read: a location, or for messages also kafka://servers/topic",
+    "source_format": "'lines' for a Parquet table of lines (default), 'csv' for files",
+    "stage": "run only this one of bronze, silver, model and verdicts",
+    "topic": "the application topic: kafka://servers/topic, or a folder",
+    "updates": "table of new and corrected loans",
+}
+
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
@@ -107,6 +137,7 @@ def _add_job(commands: argparse.Action, job: Callable) -> None:
             default=parameter.default,
             choices=list(all_queries()) if job is query and parameter.name == "name" else None,
             metavar=parameter.name.upper(),
+            help=OPTION_HELP[parameter.name],
         )
     if signature.return_annotation is DataFrame:
         command.add_argument("--save-to", help="write the result to this new Parquet location")

@@ -295,6 +295,44 @@ def learnable_tables() -> dict[str, list[dict]]:
     }
 
 
+def tied_tables() -> dict[str, list[dict]]:
+    """Random tables with so few different values that nearly every choice comes down to a tie."""
+    draw = random.Random(8)
+
+    def loans(count: int) -> list[dict]:
+        return [
+            loan(
+                loan_id=draw.choice(["A", "B", "C", "D", "E", "F", None]),
+                age=draw.choice([2, 40, 40, 80]),
+                credit_score=draw.choice([400, 800]),
+                interest_rate=draw.choice([0.1, None]),
+                dti_ratio=draw.choice([0.0, -0.0, 100.0]),
+                education=draw.choice(["PhD", "Unknown", None]),
+                defaulted=draw.choice([0, 1, 1]),
+            )
+            for _ in range(count)
+        ]
+
+    def hours() -> int:
+        return draw.choice([0, 24])
+
+    numbered = list(enumerate(loans(30)))
+    return {
+        "loans": [row | {"record_id": -n} for n, row in enumerate(loans(30))],
+        "loan_updates": [row | {"update_id": n, "changed_at": at(hours())} for n, row in numbered],
+        "loan_csv_lines": upload("tied.csv", 0, [csv_line(**row) for row in loans(12)]),
+        "application_messages": [
+            message(n // 3, payload(**row), hours(), partition=n % 3) for n, row in numbered
+        ],
+        "form_applications": [r | {"submission_id": n, "submitted_at": at(0)} for n, r in numbered],
+        "model_scores": [
+            score(n, row["loan_id"], ("lr", "rf", "gbt")[n % 3], n % 5 / 4, row["defaulted"])
+            for n, row in enumerate(loans(90))
+        ],
+        "embeddings": [{"vec_id": n, "embedding": [1.0, n % 2]} for n in range(4)],
+    }
+
+
 def single_row_tables() -> dict[str, list[dict]]:
     """Tables of one record each, in which some columns have no value at all."""
     return {

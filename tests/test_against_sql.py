@@ -12,6 +12,7 @@ from tests.comparison import assert_same_table, physical_plan, run_sql
 
 QUERIES = all_queries()
 STATED = list(filter(plain_sql.has_statement, QUERIES))
+FOLDERS = ["small_dir", "odd_dir", "tied_dir", "single_dir", "empty_dir"]
 
 # Queries that take another path once a table is too large to broadcast or to give to one task.
 SIZE_DEPENDENT = [
@@ -36,10 +37,11 @@ def check(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_gives_what_its_sql_states(spark, small_dir, odd_dir, single_dir, empty_dir, name):
+def test_query_gives_what_its_sql_states(spark, request, name):
+    data_dirs = [request.getfixturevalue(folder) for folder in FOLDERS]
     # Each of these runs mostly waits for tiny jobs, so they share the session.
     with ThreadPoolExecutor() as pool:
-        list(pool.map(partial(check, spark, name), [small_dir, odd_dir, single_dir, empty_dir]))
+        list(pool.map(partial(check, spark, name), data_dirs))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
