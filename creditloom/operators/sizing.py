@@ -3,7 +3,7 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import add_up
@@ -32,17 +32,23 @@ class SizedTable:
         return self.size_bytes <= ONE_TASK_BYTES
 
 
+def _measures(table: DataFrame) -> list[Column]:
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    fixed_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
+    row_bytes = add_up([fixed_bytes, *(F.zeroifnull(F.octet_length(name)) for name in texts)])
+    return [F.count("*").alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("size_bytes")]
+
+
 def measured(stored: DataFrame) -> SizedTable:
     """Measure a table of flat columns that is already stored, and so is cheap to read again."""
-    texts = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
-    fixed_bytes = F.lit(_BYTES_PER_FIELD * len(stored.columns)).cast("bigint")
-    row_bytes = add_up([fixed_bytes, *(F.zeroifnull(F.octet_length(name)) for name in texts)])
-    return SizedTable(stored, *stored.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
+    return SizedTable(stored, *stored.agg(*_measures(stored)).first())
 
 
 def sized(df: DataFrame, label: str) -> SizedTable:
-    """Compute a table of flat columns once into the shared folder, and measure it."""
-    return measured(materialize(df, label))
+    """Compute a table of flat columns once into the shared folder, measuring it on the way."""
+    size = Observation()
+    stored = materialize(df.observe(size, *_measures(df)), label)
+    return SizedTable(stored, **size.get)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -4,6 +4,8 @@ They go through Hadoop's file system layer, so they work on every location that
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -52,6 +54,16 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def write_new(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file and its parent folders; fail if the file is already there."""
+    file_system, path = _open(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that is removed when the JVM ends."""
     location = join(parent, f"{prefix}-{uuid.uuid4().hex}")
@@ -59,3 +71,15 @@ def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return location
+
+
+@contextmanager
+def scratch(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in ``parent`` that is removed when the block ends."""
+    location = join(parent, f"scratch-{uuid.uuid4().hex}")
+    file_system, path = _open(spark, location)
+    file_system.mkdirs(path)
+    try:
+        yield location
+    finally:
+        file_system.delete(path, True)

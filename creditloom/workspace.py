@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from creditloom.sources import folders
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,21 +28,48 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused location in the shared folder, which lasts until the application ends."""
+def run_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when it ends."""
     parent = shared_folder(spark)
     if parent not in _run_folders:
         _run_folders[parent] = folders.make_temporary(spark, parent, prefix="creditloom")
-    return folders.join(_run_folders[parent], f"{label}-{uuid.uuid4().hex[:12]}")
+    return _run_folders[parent]
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once into a table in the shared folder, and continue from that table."""
-    location = new_folder(df.sparkSession, label)
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused location that lasts as long as the current ``scratch_scope``, or else the run."""
+    parent = _scope_folder.get() or run_folder(spark)
+    return folders.join(parent, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the working tables that this thread has made inside it."""
+    with folders.scratch(spark, run_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
+def _stored(df: DataFrame, location: str) -> DataFrame:
     df.write.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder, and continue from that table."""
+    return _stored(df, new_folder(df.sparkSession, label))
+
+
+def keep_only_result(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``steps`` returns, and free the working tables that it made on the way."""
+    location = new_folder(spark, label)
+    with scratch_scope(spark):
+        return _stored(steps(), location)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for several passes; its lineage stays, so lost blocks are recomputed."""
