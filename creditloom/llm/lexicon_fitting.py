@@ -10,6 +10,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
+from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
@@ -31,13 +32,13 @@ from creditloom.workspace import materialize, scratch_scope
 _STEM_LETTERS = range(3, 9)
 
 # A term must make its toxic examples this much likelier than chance would, as a natural logarithm.
-_MIN_EVIDENCE = 6.0
+_MIN_EVIDENCE = 4.0
 
 # One term explains only this share of an example, so that its companions are learned as well.
-_TRUST = 0.4
+_TRUST = 0.15
 
-# A context is an exception if at least so many examples have it, and hardly any of them is toxic.
-_MIN_EXCEPTION_EXAMPLES = 5
+# A context is an exception if at least so many examples have it, and it doesn't lean to toxic.
+_MIN_EXCEPTION_EXAMPLES = 3
 
 
 class _Excerpt(NamedTuple):
@@ -65,8 +66,12 @@ def fit_lexicon(
             return Lexicon({})
         toxic_share = sizes[1] / (sizes[0] + sizes[1])
         candidates = _candidates(examples, toxic_share, max_terms)
-        excerpts = _excerpts(examples, candidates)
+        return _fit_on_excerpts(_excerpts(examples, candidates), candidates, toxic_share)
 
+
+def _fit_on_excerpts(
+    excerpts: Sequence[_Excerpt], candidates: Sequence[str], toxic_share: float
+) -> Lexicon:
     exceptions = _exceptions(excerpts, toxic_share)
     matcher = Matcher(Lexicon(dict.fromkeys(candidates, 1.0)))
     hits = [matcher.hits([_unexcused(excerpt, exceptions)]) for excerpt in excerpts]
@@ -101,7 +106,7 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             everywhere, in_toxic = Counter(), Counter()
             for toxic, reading in zip(*batch[rows].to_pydict().values()):
                 words = set(reading.split())
-                stems = {word[:n] for n in _STEM_LETTERS for word in words if len(word) >= n}
+                stems = {word[:n] for n in _STEM_LETTERS for word in words if len(word) > n}
                 terms = [*words, *(stem + STEM_MARK for stem in stems)]
                 everywhere.update(terms)
                 in_toxic.update(terms if toxic else ())
@@ -111,13 +116,18 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns, ["term", "examples", "toxic"])
 
 
+def _leaning_share(toxic_share: float) -> float:
+    """The share of toxic examples from which a phrase leans to toxic: thrice the usual odds."""
+    return 3 * toxic_share / (1 + 2 * toxic_share)
+
+
 def _candidates(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The words and stems with most evidence, among those that at least triple the toxic odds."""
+    """The words and stems with most evidence, among those that lean to toxic."""
     tallies = examples.mapInArrow(_tally_terms, "term string, examples bigint, toxic bigint")
     terms = tallies.groupBy("term").sum("examples", "toxic").toDF("term", "examples", "toxic")
     share = F.col("toxic") / F.col("examples")
     evidence = F.col("toxic") * F.ln(share / toxic_share)
-    leaning = terms.where(share >= 3 * toxic_share / (1 + 2 * toxic_share)).where("toxic > 1")
+    leaning = terms.where(share >= _leaning_share(toxic_share)).where("toxic > 1")
     return [row.term for row in leaning.orderBy(F.desc(evidence), "term").take(max_terms)]
 
 
@@ -147,7 +157,7 @@ def _phrases(context: Sequence[str]) -> set[str]:
 
 
 def _exceptions(excerpts: Sequence[_Excerpt], toxic_share: float) -> set[str]:
-    """The words and pairs of words that hold a candidate, but are no more toxic than any other."""
+    """The words and pairs of words that hold a candidate, but don't lean to toxic themselves."""
     labels = defaultdict(list)
     for excerpt in excerpts:
         for phrase in set().union(*map(_phrases, excerpt.contexts)):
@@ -155,7 +165,7 @@ def _exceptions(excerpts: Sequence[_Excerpt], toxic_share: float) -> set[str]:
     return {
         phrase
         for phrase, toxic in labels.items()
-        if len(toxic) >= _MIN_EXCEPTION_EXAMPLES and sum(toxic) <= toxic_share * len(toxic)
+        if len(toxic) >= _MIN_EXCEPTION_EXAMPLES and fmean(toxic) < _leaning_share(toxic_share)
     }
 
 
@@ -175,18 +185,16 @@ def _choose_terms(hits: Sequence[Counter], toxic: np.ndarray, toxic_share: float
     for example, found in enumerate(hits):
         for term in found:
             examples_of[term].append(example)
-    chance = np.full(len(hits), toxic_share / 2)
+    chance = np.full(len(hits), toxic_share)
 
     def share(term: str) -> float:
         return (toxic[examples_of[term]].sum() + toxic_share) / (len(examples_of[term]) + 1)
 
-    def raised_by(term: str) -> np.ndarray:
-        return 1 - (1 - chance[examples_of[term]]) * (1 - _TRUST * share(term))
-
     def priority(term: str) -> tuple[float, int, str]:
-        before, after, labels = chance[examples_of[term]], raised_by(term), toxic[examples_of[term]]
-        evidence = np.log(after / before)[labels].sum() + (~labels).sum() * math.log1p(-share(term))
-        return -evidence, -len(pattern_of(term)), term
+        labels, chances = toxic[examples_of[term]], chance[examples_of[term]]
+        gained = np.log(share(term) / chances[labels]).clip(0).sum()
+        lost = (~labels).sum() * math.log((1 - toxic_share) / (1 - share(term)))
+        return lost - gained, -len(pattern_of(term)), term
 
     weights, patterns = {}, []
     queue = sorted(map(priority, examples_of))
@@ -200,7 +208,7 @@ def _choose_terms(hits: Sequence[Counter], toxic: np.ndarray, toxic_share: float
             continue
         weights[term] = math.log(share(term) / (1 - share(term)) * (1 - toxic_share) / toxic_share)
         patterns.append(pattern)
-        chance[examples_of[term]] = raised_by(term)
+        chance[examples_of[term]] += _TRUST * (share(term) - chance[examples_of[term]]).clip(0)
     return weights
 
 
