@@ -35,7 +35,7 @@ _PRIOR_ODDS = {
         "chrome": 0.3,
     },
 }
-_PLACE_FACTORS = {"story": 20, "unplaced": 1, "beside": 0.02}
+_PLACE_FACTORS = {"story": 20, "unplaced": 1, "beside": 0.005}
 
 # The prior counts as this many tokens, and no feature is trusted beyond this chance of error.
 _PRIOR_TOKENS = 50

@@ -123,6 +123,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _counts(parts: Column, stop_words: Collection[str]) -> Column:
     text, words, lines = parts["text"], parts["words"], parts["lines"]
+    joined = F.concat_ws("", words)
     spellings = {form for word in stop_words for form in (word, word.capitalize(), word.upper())}
 
     def characters(among: str) -> Column:
@@ -137,9 +138,9 @@ def _counts(parts: Column, stop_words: Collection[str]) -> Column:
 
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
+        "word_chars": F.length(joined),
         "n_symbols": characters(_SYMBOLS),
-        "n_letters": characters(r"\p{L}\p{M}"),
+        "n_letters": F.length(F.regexp_replace(joined, r"[^a-z\p{L}\p{M}]+", "")),
         "n_capitals": characters(r"\p{Lu}"),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(sorted(spellings)))),
         "n_repeat_words": _repeat_words(words),
