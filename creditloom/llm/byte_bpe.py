@@ -50,13 +50,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-class Encoder:
-    """Encodes by a table of ranks. The pair whose union has the lowest rank merges first."""
+class Codec:
+    """Encodes and decodes by a table of ranks. The pair whose union has the lowest rank merges first."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for every single byte.")
         self._ranks = dict(ranks)
+        self._tokens = {rank: token for token, rank in ranks.items()}
         self._pattern = regex.compile(SPLIT_PATTERN)
         self._piece_ids = Memo(self._encode_piece)
         self._merged = Memo(self._merge)
@@ -65,6 +66,18 @@ class Encoder:
         """The packed ids of a text."""
         return b"".join(map(self._piece_ids.__getitem__, self._pattern.findall(text)))
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of many texts, from those of their distinct words."""
+        words = Words.of(texts, between_bpe_pieces)
+        return words.concatenate(map(self.encode, words.spellings()))
+
+    def decode(self, packed: bytes) -> bytes | None:
+        """The bytes that packed ids stand for; None if an id is unknown or cut off."""
+        try:
+            return self._concatenate(unpack_ids(packed))
+        except (KeyError, struct.error):
+            return None
+
     def reduce(self, data: bytes) -> Tokens:
         """The tokens of some bytes, from those of their halves."""
         if len(data) <= _LEAF_BYTES:
@@ -85,6 +98,12 @@ class Encoder:
                 return left[:-back] + window + right[ahead:]
         return left + right
 
+    def _concatenate(self, ids: Sequence[int]) -> bytes:
+        if len(ids) <= _LEAF_IDS:
+            return b"".join(map(self._tokens.__getitem__, ids))
+        middle = len(ids) // 2
+        return self._concatenate(ids[:middle]) + self._concatenate(ids[middle:])
+
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
         tokens = (data,) if data in self._ranks else self.reduce(data)
@@ -109,13 +128,6 @@ class Encoder:
         return tuple([data[start:end] for start, end in enumerate(end_of) if end])
 
 
-def _concatenate(ids: Sequence[int], tokens: Mapping[int, bytes]) -> bytes:
-    if len(ids) <= _LEAF_IDS:
-        return b"".join(map(tokens.__getitem__, ids))
-    middle = len(ids) // 2
-    return _concatenate(ids[:middle], tokens) + _concatenate(ids[middle:], tokens)
-
-
 def encode_texts(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``token_ids``: each match of ``SPLIT_PATTERN`` in ``text``, encoded by the ranks.
 
@@ -123,13 +135,10 @@ def encode_texts(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     encoded whole. Every row, repeated or not, gives one row. Other columns pass through, and an
     existing ``token_ids`` is replaced.
     """
-    encoder = documents.sparkSession.sparkContext.broadcast(Encoder(ranks))
-
-    def encode(texts: pa.Array) -> list[pa.Array]:
-        words = Words.of(texts, between_bpe_pieces)
-        return [words.concatenate(map(encoder.value.encode, words.spellings()))]
-
-    return with_computed(documents, "text", encode, "token_ids binary")
+    codec = documents.sparkSession.sparkContext.broadcast(Codec(ranks))
+    return with_computed(
+        documents, "text", lambda texts: [codec.value.encode_all(texts)], "token_ids binary"
+    )
 
 
 def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -138,16 +147,20 @@ def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     Null ids are empty. ``decoded`` is null where an id is unknown or cut off. Rows and other
     columns are treated as in ``encode_texts``.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = encoded.sparkSession.sparkContext.broadcast(by_id)
+    codec = encoded.sparkSession.sparkContext.broadcast(Codec(ranks))
 
-    def decode(packed: bytes) -> bytes | None:
-        try:
-            return _concatenate(unpack_ids(packed), tokens.value)
-        except (KeyError, struct.error):
-            return None
+    def decode(ids: pa.Array) -> list[list]:
+        return [list(map(codec.value.decode, ids.to_pylist()))]
+
+    return with_computed(encoded, "token_ids", decode, "decoded binary")
+
+
+def encode_and_decode(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, with one Python process per task instead of two."""
+    codec = documents.sparkSession.sparkContext.broadcast(Codec(ranks))
 
-    def decode_all(rows: pa.Array) -> list[list]:
-        return [[decode(packed) for packed in rows.to_pylist()]]
+    def round_trip(texts: pa.Array) -> list[Sequence]:
+        ids = codec.value.encode_all(texts)
+        return [ids, list(map(codec.value.decode, ids.to_pylist()))]
 
-    return with_computed(encoded, "token_ids", decode_all, "decoded binary")
+    return with_computed(documents, "text", round_trip, "token_ids binary, decoded binary")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.llm.byte_bpe import ID_BYTES, decode_ids, encode_texts, read_ranks
+from creditloom.llm.byte_bpe import ID_BYTES, encode_and_decode, read_ranks
 from creditloom.llm.embedding_dedup import near_duplicate_vectors
 from creditloom.llm.html_extraction import extract_main_text, fit_weights
 from creditloom.llm.language_id import fit_profiles, identify_languages
@@ -59,7 +59,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its number of BPE ids, their digest, and that of their decoding."""
     ranks = read_ranks(tokenizer_file(BPE_RANKS))
-    return decode_ids(encode_texts(_texts(spark, data_dir), ranks), ranks).select(
+    return encode_and_decode(_texts(spark, data_dir), ranks).select(
         "doc_id",
         (F.length("token_ids") / ID_BYTES).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
