@@ -21,7 +21,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from creditloom.llm.byte_bpe import ID_BYTES, pack_ids
 from creditloom.llm.words import Words, between_bpe_pieces
-from creditloom.llm.workers import Memo, ship_library, with_computed
+from creditloom.llm.workers import Memo, ship_library, slices
 from creditloom.workspace import materialize
 
 # The leftovers of this many tasks are merged by one task.
@@ -67,22 +67,11 @@ class _TextEncoder:
     def _encode(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def encode_all(self, texts: pa.Array) -> pa.Array | list[bytes]:
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
             return [self._encode(text) for text in texts.to_pylist()]
         words = Words.of(texts, between_bpe_pieces)
-        return words.concatenate(map(self._word_ids.__getitem__, words.spellings()))
-
-
-def tokenize(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``token_ids``, packed as in ``byte_bpe``, by a file of the tokenizers library.
-
-    No special tokens are added and nothing is truncated. A null text has no ids.
-    """
-    encoder = documents.sparkSession.sparkContext.broadcast(_TextEncoder(tokenizer_path))
-    return with_computed(
-        documents, "text", lambda texts: [encoder.value.encode_all(texts)], "token_ids binary"
-    )
+        return words.concatenate(map(self._word_ids.__getitem__, words.spellings())).to_pylist()
 
 
 class Piece(NamedTuple):
@@ -151,9 +140,8 @@ class Packer:
             insort(self.windows, _Window(room - piece.length, pieces), key=_ROOM)
 
 
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-    for batch in batches:
-        yield from map(Piece, *(batch[name].to_pylist() for name in Piece._fields))
+def _pieces(table: pa.Table) -> Iterator[Piece]:
+    return map(Piece, *(table[name].to_pylist() for name in Piece._fields))
 
 
 def _placed(
@@ -170,13 +158,17 @@ def _placed(
 
 
 def pack_sequences(
-    tokenized: DataFrame,
+    documents: DataFrame,
+    tokenizer_path: str | None = None,
     sequence_length: int = 1024,
     end_id: int = 0,
     open_windows: int = 128,
     max_padding: int = 8,
 ) -> DataFrame:
-    """Pack the ``token_ids`` of each document, followed by ``end_id``; one row per piece.
+    """Pack the ids of each document, followed by ``end_id``; one row per piece.
+
+    The ids are those of the whole ``text`` by a file of the tokenizers library, without added
+    special tokens. Without such a file they are the column ``token_ids``, as ``byte_bpe`` makes it.
 
     A piece has the ``length`` ids from ``start`` of a document of ``doc_tokens`` ids, and lies at
     ``offset`` of the sequence ``sequence_id``, without gaps from 0. Every id is in exactly one
@@ -185,37 +177,42 @@ def pack_sequences(
     one per ``MERGE_FAN_IN`` tasks.
 
     Which documents share a sequence depends on the input's partitions and order; of equally full
-    windows, the one that has been so longest is taken. Null ids are empty, which leaves only
-    ``end_id``. Each row is packed as a document of its own, whether its ``doc_id`` is repeated or
-    null. An empty table gives no pieces, and other columns are ignored.
+    windows, the one that has been so longest is taken. Null texts and ids are empty, which leaves
+    only ``end_id``. Each row is packed as a document of its own, whether its ``doc_id`` is repeated
+    or null. An empty table gives no pieces, and other columns are ignored.
     """
     if sequence_length < 1 or open_windows < 1:
         raise ValueError("sequence_length and open_windows must be at least 1.")
     new_packer = partial(Packer, sequence_length, open_windows, max_padding)
+    spark = documents.sparkSession
+    encoder = spark.sparkContext.broadcast(_TextEncoder(tokenizer_path)) if tokenizer_path else None
+
+    def whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+        for batch in batches:
+            for rows in slices(batch["content"]):
+                contents = batch["content"][rows].fill_null("")
+                encoded = encoder.value.encode_all(contents) if encoder else contents.to_pylist()
+                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded):
+                    yield Piece(doc_id, len(ids) // ID_BYTES + 1, 0, ids + pack_ids([end_id]))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, ids = new_packer(), count(TaskContext.get().partitionId() << _TASK_SHIFT)
-        yield from _placed(chain.from_iterable(map(packer.add, _pieces(batches))), ids)
+        yield from _placed(chain.from_iterable(map(packer.add, whole_documents(batches))), ids)
         yield from _placed((window.pieces for window in packer.windows), ids, leftover=True)
 
     def merge(key: tuple[pa.Scalar], leftovers: pa.Table) -> pa.Table:
         packer, ids = new_packer(), count(key[0].as_py() << _TASK_SHIFT | _MERGED)
         order = [("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]
-        longest_first = _pieces(leftovers.sort_by(order).to_batches())
+        longest_first = _pieces(leftovers.sort_by(order))
         sequences = chain(chain.from_iterable(map(packer.add, longest_first)), packer.drain())
         return pa.Table.from_batches(_placed(sequences, ids), _PLACED)
 
-    ship_library(tokenized.sparkSession)
-    ended = F.concat(F.coalesce("token_ids", F.lit(b"")), F.lit(pack_ids([end_id])))
-    documents = tokenized.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        (F.length(ended) / ID_BYTES).cast("bigint").alias("doc_tokens"),
-        F.lit(0).alias("start"),
-        ended.alias("token_ids"),
-    )
+    ship_library(spark)
+    content = F.col("text" if encoder else "token_ids").alias("content")
+    contents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), content)
     schema = from_arrow_schema(_PLACED)
     # Stored, so that the emitted windows and the leftovers come from the same attempt of each task.
-    placed = materialize(documents.mapInArrow(pack, schema), "packed")
+    placed = materialize(contents.mapInArrow(pack, schema), "packed")
     merger = F.floor(F.shiftright("sequence_id", _TASK_SHIFT) / MERGE_FAN_IN)
     leftovers = placed.where("leftover").withColumn("merger", merger)
     merged = leftovers.groupBy("merger").applyInArrow(merge, schema)

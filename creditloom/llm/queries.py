@@ -9,7 +9,7 @@ from creditloom.llm.html_extraction import extract_main_text, fit_weights
 from creditloom.llm.language_id import fit_profiles, identify_languages
 from creditloom.llm.lexicon_fitting import fit_lexicon
 from creditloom.llm.minhash_dedup import near_duplicates
-from creditloom.llm.packing import pack_sequences, tokenize
+from creditloom.llm.packing import pack_sequences
 from creditloom.llm.quality_rules import COUNTS, RATIOS, apply_quality_rules
 from creditloom.llm.substring_dedup import remove_repeats
 from creditloom.llm.tables import in_fold, read_corpus_table, tokenizer_file
@@ -43,9 +43,9 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
-    tokenized = tokenize(_texts(spark, data_dir), tokenizer_file(PACKING_TOKENIZER))
+    documents, tokenizer = _texts(spark, data_dir), tokenizer_file(PACKING_TOKENIZER)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pack_sequences(tokenized, sequence_length=1024, end_id=0).select(
+    return pack_sequences(documents, tokenizer, sequence_length=1024, end_id=0).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
