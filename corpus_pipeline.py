@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.language_id import fit_profiles, identify_languages
 from creditloom.llm.lexicon_fitting import fit_lexicon
 from creditloom.llm.minhash_dedup import drop_near_duplicates
-from creditloom.llm.packing import pack_sequences, tokenize
+from creditloom.llm.packing import pack_sequences
 from creditloom.llm.queries import PACKING_TOKENIZER
 from creditloom.llm.substring_dedup import remove_repeats
 from creditloom.llm.tables import read_corpus_table, tokenizer_file, unwrapped, wrapped_row
@@ -63,7 +63,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all texts, with their ids, in sequences of 1,024 tokens."""
-    pieces = pack_sequences(tokenize(docs, tokenizer_file(PACKING_TOKENIZER)))
+    pieces = pack_sequences(docs, tokenizer_file(PACKING_TOKENIZER))
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
