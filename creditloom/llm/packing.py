@@ -5,6 +5,7 @@ If it fits none and no more may be opened, the fullest window is emitted to make
 windows that are still open at the end are shuffled, to be merged with those of other tasks.
 """
 
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -33,6 +34,13 @@ _SEQUENCES_PER_BATCH = 1024
 _TASK_SHIFT = 33
 _MERGED = 1 << 32
 
+# Special tokens of this shape are never cut apart, and never lie inside a run of letters.
+_BRACKETED = re.compile(r"[<\[][^\s.,]+")
+
+# Byte-level vocabularies write the bytes that don't print as the characters from U+0100 on.
+_UNPRINTED = [value for value in range(256) if value == 0x20 or not chr(value).isprintable()]
+_BYTE_SIGNS = [256 + _UNPRINTED.index(n) if n in _UNPRINTED else n for n in range(256)]
+
 _PLACED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -60,13 +68,21 @@ class _TextEncoder:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+            and all(_BRACKETED.fullmatch(token.content) and not token.rstrip for token in added)
         )
-        self._word_ids = Memo(self._encode)
+        self._model = tokenizer.model
+        self._word_ids = Memo(self._encode_word)
 
     def _encode(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _encode_word(self, word: str) -> bytes:
+        """A run of letters is one piece, so it can go straight to the model at a third of the cost."""
+        if not word.removeprefix(" ").isalpha():
+            return self._encode(word)
+        piece = word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return pack_ids([token.id for token in self._model.tokenize(piece)])
+
     def encode_all(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
             return [self._encode(text) for text in texts.to_pylist()]

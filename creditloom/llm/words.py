@@ -28,11 +28,15 @@ def before_white_space(data: np.ndarray) -> np.ndarray:
 
 
 def between_bpe_pieces(data: np.ndarray) -> np.ndarray:
-    """Cut only where the byte-level BPE split pattern always does: at a space after a non-space."""
+    """Cut only where the byte-level BPE split pattern always does.
+
+    That is at a space after anything but a space, and at a comma or full stop after a to z.
+    """
     cuts = before_white_space(data)
     for value in _WIDE_SPACE_BYTES:
         cuts[1:] &= data[:-2] != value
-    return cuts
+    after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    return cuts | after_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
 
 
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

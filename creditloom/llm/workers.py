@@ -80,11 +80,12 @@ def with_computed(
 
 
 class Memo(dict):
-    """The results of a function of strings or bytes, forgotten whenever they fill their budget."""
+    """The results of a function of strings or bytes, within a budget of memory.
 
-    BUDGET_BYTES = 96 * 2**20
-    _BYTES_PER_ENTRY = 160
-    _BYTES_PER_KEY_UNIT = 4
+    When it is full, the newer half is forgotten: frequent words are those that came first.
+    """
+
+    BUDGET_BYTES = 64 * 2**20
 
     def __init__(self, function: Callable) -> None:
         super().__init__()
@@ -92,10 +93,13 @@ class Memo(dict):
         self._used = 0
 
     def __missing__(self, key: str | bytes) -> object:
-        value = self._function(key)
         if self._used > self.BUDGET_BYTES:
-            self.clear()
-            self._used = 0
-        self._used += self._BYTES_PER_ENTRY + self._BYTES_PER_KEY_UNIT * len(key)
-        self[key] = value
+            while self._used > self.BUDGET_BYTES // 2:
+                self._used -= _entry_bytes(self.popitem()[0])
+        self[key] = value = self._function(key)
+        self._used += _entry_bytes(key)
         return value
+
+
+def _entry_bytes(key: str | bytes) -> int:
+    return 160 + 4 * len(key)
