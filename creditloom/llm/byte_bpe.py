@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID_BYTES = 4
 
-_LEAF_BYTES = 4
+_LEAF_BYTES = 8
 _LEAF_IDS = 512
 
 Tokens = tuple[bytes, ...]
@@ -59,17 +59,17 @@ class Codec:
         self._ranks = dict(ranks)
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._pattern = regex.compile(SPLIT_PATTERN)
-        self._piece_ids = Memo(self._encode_piece)
+        self._word_ids = Memo(self.encode)
         self._merged = Memo(self._merge)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text."""
-        return b"".join(map(self._piece_ids.__getitem__, self._pattern.findall(text)))
+        return b"".join(map(self._encode_piece, self._pattern.findall(text)))
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """The packed ids of many texts, from those of their distinct words."""
         words = Words.of(texts, between_bpe_pieces)
-        return words.concatenate(map(self.encode, words.spellings()))
+        return words.concatenate(map(self._word_ids.__getitem__, words.spellings()))
 
     def decode(self, packed: bytes) -> bytes | None:
         """The bytes that packed ids stand for; None if an id is unknown or cut off."""
