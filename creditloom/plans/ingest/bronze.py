@@ -6,15 +6,14 @@ write one large file and many small files cost no more than their lines.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.uploads import parse_data_lines
 from creditloom.sources.csv_files import list_files, read_csv_lines
 from creditloom.sources.store import Commit, Store
 from creditloom.sources.tables import read_as, table_path
 from creditloom.sources.upload_store import UploadStore
-from creditloom.workspace import materialize, new_folder
+from creditloom.workspace import materialize, new_folder, scratch_scope
 
 
 def read_deliveries(spark: SparkSession, source: str, source_format: str) -> DataFrame:
@@ -26,24 +25,22 @@ def read_deliveries(spark: SparkSession, source: str, source_format: str) -> Dat
     raise ValueError(f"The source format is 'lines' or 'csv', not {source_format!r}.")
 
 
-def _earliest(uploads: DataFrame) -> Column:
-    micros = uploads.agg(F.min(F.unix_micros("uploaded_at"))).first()[0]
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
-
-
 def land_files(spark: SparkSession, source: str, bronze: str, source_format: str = "lines") -> int:
     """Land delivered files in bronze; a newer upload replaces the file of the same name.
 
     Nothing is parsed or trimmed. Bronze is created if it is absent, a missing source is an error,
-    and uploads that bronze already has are skipped. Returns the number of files landed.
+    and uploads that bronze already has are skipped; as ``csv`` files, they aren't even opened.
+    Returns the number of files landed.
     """
-    store = UploadStore(Store(spark, bronze))
-    if source_format == "csv":
-        # A drop folder keeps growing, so files older than every new one aren't read again.
-        lines = read_csv_lines(spark, source, _earliest(store.unseen(list_files(spark, source))))
-    else:
-        lines = read_deliveries(spark, source, source_format)
-    return store.accept(lines, lambda commit, new_lines: commit.write(lines=new_lines))
+    store, unseen = UploadStore(Store(spark, bronze)), None
+    with scratch_scope(spark):
+        if source_format == "csv":
+            listed = list_files(spark, source)
+            unseen = listed.join(store.unseen(listed), "file_name", "semi")
+            lines = read_csv_lines(spark, source, unseen)
+        else:
+            lines = read_deliveries(spark, source, source_format)
+        return store.accept(lines, lambda new_lines: {"lines": new_lines}, unseen)
 
 
 def read_bronze(spark: SparkSession, bronze: str, as_of: Commit | None = None) -> DataFrame:

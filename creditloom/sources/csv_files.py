@@ -1,27 +1,33 @@
 """Folders of delivered CSV files. Large files are split between tasks like any text file."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import logging
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.operators.sizing import sized
 from creditloom.operators.uploads import UPLOAD, join_files, with_loan_fields
 from creditloom.schema import CSV_HEADER, LOAN_COLUMNS
 from creditloom.sources import folders
+from creditloom.sources.tables import SCHEMAS, small_table
 from creditloom.workspace import materialize
 
+_BYTE_ORDER_MARK = "\ufeff"
+_MARK_BYTES = _BYTE_ORDER_MARK.encode()
 
-def _file_facts() -> list[Column]:
-    return [
-        F.col("_metadata.file_path").alias("_uri"),
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
-    ]
+_log = logging.getLogger(__name__)
 
 
-def _read_text(spark: SparkSession, location: str, line_end: str | None) -> DataFrame:
+def _read_text(spark: SparkSession, paths: str | list[str], line_end: str | None) -> DataFrame:
     """Every line, with its file and the start of the ``_block`` of that file which it lies in."""
-    text = spark.read.text(str(location), lineSep=line_end, recursiveFileLookup=True)
-    block = F.col("_metadata.file_block_start")
-    return text.select(*_file_facts(), block.alias("_block"), F.col("value").alias("line_text"))
+    return spark.read.text(paths, lineSep=line_end, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("_uri"),
+        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line_text"),
+    )
 
 
 def _with_order(text: DataFrame) -> DataFrame:
@@ -39,32 +45,81 @@ def _with_file_name(files: DataFrame, location: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """``file_name`` and ``uploaded_at`` of every file at the location, without reading any."""
-    files = spark.read.load(str(location), format="binaryFile", recursiveFileLookup=True)
-    return _with_file_name(files.select(*_file_facts()), location).select(*UPLOAD)
+    """``file_name``, ``uploaded_at``, ``location`` and ``size`` of every file, even an empty one.
+
+    A file's modification time is its upload time. Spark can't read a file whose name starts with
+    ``_`` or ``.``, so these are left out, with a warning unless they are empty.
+    """
+    found = folders.files_at(spark, location)
+    if hidden := [file.location for file in found if file.is_hidden and file.size]:
+        _log.warning("Rename these hidden files to have them read: %s", ", ".join(hidden))
+    files = small_table(
+        spark,
+        [file[:4] for file in found if not file.is_hidden],
+        "location string, _uri string, _millis bigint, size bigint",
+    ).withColumn("uploaded_at", F.timestamp_millis("_millis"))
+    return _with_file_name(files, location).select(*UPLOAD, "location", "size")
 
 
-def read_csv_lines(spark: SparkSession, location: str, since: Column | None = None) -> DataFrame:
-    """A CSV file or folder as a table of lines.
+def read_csv_lines(spark: SparkSession, location: str, files: DataFrame | None = None) -> DataFrame:
+    """A CSV file or folder as a table of lines, or only some ``files`` of its ``list_files``.
 
-    A file's modification time is its upload time. Files from before ``since`` aren't opened.
+    A line ends at LF or CR LF. Any other CR stays, and so does a leading byte order mark.
     """
-    text = _read_text(spark, location, line_end=None)
-    if since is not None:
-        text = text.where(F.col("uploaded_at") >= since)
-    text = materialize(_with_order(text), "csv-lines")
+    chosen = (list_files(spark, location) if files is None else files).where("size > 0").collect()
+    if not chosen:
+        return small_table(spark, [], SCHEMAS["loan_csv_lines"])
+    literal_paths = [re.sub(r"[\\*?{}[\]]", r"\\\g<0>", file.location) for file in chosen]
+    # Stored, because a second read might split the files differently and so count differently.
+    text = materialize(_with_order(_read_text(spark, literal_paths, "\n")), "csv-lines")
+    blocks = sized(_block_facts(text, chosen, location), "csv-blocks")
+
+    line_no, line = F.col("_order") + F.col("_shift"), F.col("line_text")
+    ends_with_cr_lf = line.endswith("\r") & ~line_no.eqNullSafe(F.col("_open_line"))
+    line = F.when(ends_with_cr_lf, F.left(line, F.length(line) - 1)).otherwise(line)
+    mark = F.when(F.col("_has_mark") & (line_no == 1), _BYTE_ORDER_MARK).otherwise("")
+    return join_files(text, blocks, ["_uri", "_block"], "_order").select(
+        *UPLOAD,
+        line_no.alias("line_no"),
+        F.lit(None).cast("bigint").alias("sent_lines"),
+        F.concat(mark, line).alias("line_text"),
+    )
+
+
+def _block_facts(text: DataFrame, files: Sequence[Row], location: str) -> DataFrame:
+    """Per block: the ``_shift`` to line numbers, and what the reader doesn't say about its file.
+
+    That is whether it ``_has_mark`` at its start, and its ``_open_line``: a last one without LF.
+    Both show in the bytes that the lines don't account for, unless the file is compressed.
+    """
+    spark = text.sparkSession
+    starts = {
+        file.location: folders.unpacked_start(spark, file.location, len(_MARK_BYTES))
+        for file in files
+        if not file.location.endswith(".csv")
+    }
+    listed = small_table(
+        spark,
+        [(file.file_name, file.size, starts.get(file.location)) for file in files],
+        "file_name string, _size bigint, _unpacked_start binary",
+    )
     blocks = text.groupBy("_uri", "_block").agg(
-        F.min("_order").alias("_first"), F.count("*").alias("_lines")
+        F.min("_order").alias("_first"),
+        F.count("*").alias("_lines"),
+        F.sum(F.octet_length("line_text") + 1).alias("_bytes"),
     )
-    lines_so_far = F.sum("_lines").over(Window.partitionBy("_uri").orderBy("_block"))
-    shift = lines_so_far - F.col("_lines") + 1 - F.col("_first")
-    shifts = _with_file_name(blocks.select("_uri", "_block", shift.alias("_shift")), location)
-    return join_files(text, sized(shifts, "csv-blocks"), ["_uri", "_block"], "_order").select(
+    whole_file, start = Window.partitionBy("_uri"), F.col("_unpacked_start")
+    lines_so_far = F.sum("_lines").over(whole_file.orderBy("_block"))
+    spare = F.when(start.isNull(), F.col("_size") - F.sum("_bytes").over(whole_file))
+    has_mark = F.coalesce(spare > 0, start == _MARK_BYTES)
+    is_open = spare < has_mark.cast("int") * len(_MARK_BYTES)
+    return _with_file_name(blocks, location).join(listed, "file_name").select(
+        "_uri",
+        "_block",
         "file_name",
-        "uploaded_at",
-        (F.col("_order") + F.col("_shift")).alias("line_no"),
-        F.lit(None).cast("bigint").alias("sent_lines"),
-        "line_text",
+        (lines_so_far - F.col("_lines") + 1 - F.col("_first")).alias("_shift"),
+        has_mark.alias("_has_mark"),
+        F.when(is_open, F.sum("_lines").over(whole_file)).alias("_open_line"),
     )
 
 
@@ -74,7 +129,7 @@ def read_loan_files(spark: SparkSession, location: str, line_end: str | None = N
     Files that don't start with the standard header, and lines that don't fit the declared columns,
     give no rows. To learn what was left out and why, quarantine the result of ``read_csv_lines``.
     """
-    text = _read_text(spark, location, line_end)
+    text = _read_text(spark, str(location), line_end)
     starts_with_header = F.min_by(F.col("line_text") == CSV_HEADER, "_order")
     first_blocks = _with_order(text.where(F.col("_block") == 0))
     files = first_blocks.groupBy("_uri").agg(starts_with_header.alias("_ok"))

@@ -4,10 +4,12 @@ They go through Hadoop's file system layer, so they work on every location that
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +27,17 @@ def _open(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of that name."""
+    return (name.startswith("_") and "=" not in name) or name[0] == "." or "._COPYING_" in name
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = _open(spark, location)
+    return file_system.exists(path)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is a single file, rather than a folder or nothing."""
     file_system, path = _open(spark, location)
@@ -48,10 +61,66 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file and its parent folders; fail if the file is already there."""
+class ListedFile(NamedTuple):
+    """A file as a listing shows it. ``is_hidden`` is also true for all inside a hidden folder."""
+
+    location: str
+    uri: str
+    modified_millis: int
+    size: int
+    is_hidden: bool
+
+
+def files_at(spark: SparkSession, pattern: str) -> list[ListedFile]:
+    """All files at or below a location or pattern, even those that Spark's readers pass over."""
+    file_system, path = _open(spark, pattern)
+
+    def walk(entries: Iterable[JavaObject], is_top: bool, hidden: bool) -> Iterator[ListedFile]:
+        for entry in entries:
+            path = entry.getPath()
+            location = path.toString()
+            hidden_here = hidden or is_hidden(location.rpartition("/")[2])
+            if entry.isDirectory():
+                yield from walk(file_system.listStatus(path), False, hidden_here and not is_top)
+            else:
+                facts = (path.toUri().toString(), entry.getModificationTime(), entry.getLen())
+                yield ListedFile(location, *facts, hidden_here)
+
+    if not (matches := file_system.globStatus(path)):
+        raise AnalysisException(f"[PATH_NOT_FOUND] Path does not exist: {pattern}.")
+    return list(walk(matches, True, False))
+
+
+def unpacked_start(spark: SparkSession, location: str, size: int) -> bytes | None:
+    """The first bytes that a compressed file unpacks to; None if it isn't compressed."""
     file_system, path = _open(spark, location)
-    file_system.create(path, False).close()
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    if not (codec := codecs(file_system.getConf()).getCodec(path)):
+        return None
+    stream = codec.createInputStream(file_system.open(path))
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
+def claim(spark: SparkSession, folder: str, name: str) -> bool:
+    """Make ``folder`` with one empty file of that name, unless another writer has made it first.
+
+    A prepared folder is renamed into place. Where the place is taken, that either fails or leaves
+    a hidden subfolder there, so that only one writer's file is ever seen.
+    """
+    parent = folder.rpartition("/")[0]
+    prepared = join(parent, f"_claim-{uuid.uuid4().hex}")
+    write_new(spark, join(prepared, name), b"")
+    file_system, path = _open(spark, prepared)
+    file_system.rename(path, _open(spark, folder)[1])
+    return claimant(spark, folder) == name
+
+
+def claimant(spark: SparkSession, folder: str) -> str | None:
+    """The name with which the folder was claimed, if it was."""
+    return next((name for name in names_in(spark, folder) if not is_hidden(name)), None)
 
 
 def write_new(spark: SparkSession, location: str, content: bytes) -> None:

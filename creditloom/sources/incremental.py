@@ -1,4 +1,9 @@
-"""Tables of a store that grow or change a little with every commit."""
+"""Tables of a store that grow or change a little with every commit.
+
+A commit stores only what is new. To keep reads short, every 8th commit also absorbs the 7 before
+it, every 64th the 63 before it, and so on. A read then opens, and a row is written again, only a
+logarithmic number of times.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -12,15 +17,46 @@ from creditloom.sources.store import Commit, Store
 Merge = Callable[[DataFrame], DataFrame]
 """Reduces new rows, and its own earlier results, to one row per key, alike in any batching."""
 
+FAN_IN = 8
+
+
+def _span(number: int, fan_in: int) -> int:
+    """How many commits the one of that number stands for, itself included."""
+    span = 1
+    while (number + 1) % (span * fan_in) == 0:
+        span *= fan_in
+    return span
+
+
+def _parts(store: Store, first: int, last: int, fan_in: int) -> list[Commit]:
+    """The commits in a range of numbers that no later one in it has absorbed, newest first."""
+    parts = []
+    while last >= first:
+        parts.append(store.numbered(last))
+        last -= _span(last, fan_in)
+    return parts
+
 
-def _read_all(commits: Sequence[Commit], table: str) -> DataFrame:
+def live_parts(last: Commit, fan_in: int = FAN_IN) -> list[Commit]:
+    """The commits that hold all rows as of ``last``, newest first. No read needs the others."""
+    return _parts(last.store, 0, last.number, fan_in)
+
+
+def absorbed_parts(commit: Commit, fan_in: int = FAN_IN) -> list[Commit]:
+    """The earlier commits whose rows this one has to store again."""
+    first = commit.number + 1 - _span(commit.number, fan_in)
+    return _parts(commit.store, first, commit.number - 1, fan_in)
+
+
+def read_parts(commits: Sequence[Commit], table: str) -> DataFrame:
+    """The rows that the commits wrote to a table."""
     return commits[0].store.spark.read.parquet(*(commit.path(table) for commit in commits))
 
 
 def _with_stored(rows: DataFrame, commits: Sequence[Commit], table: str) -> DataFrame:
     if not commits:
         return rows
-    return rows.unionByName(_read_all(commits, table), allowMissingColumns=True)
+    return rows.unionByName(read_parts(commits, table), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -31,11 +67,11 @@ class AppendTable:
 
     def write(self, commit: Commit, rows: DataFrame) -> None:
         """Append the rows."""
-        commit.write(**{self.name: rows})
+        commit.write(**{self.name: _with_stored(rows, absorbed_parts(commit), self.name)})
 
     def read(self, store: Store) -> DataFrame:
         """All rows appended so far."""
-        return _read_all(store.commits(required=True), self.name)
+        return read_parts(live_parts(store.latest()), self.name)
 
 
 @dataclass(frozen=True)
@@ -47,7 +83,7 @@ class SummaryTable:
 
     def write(self, commit: Commit, rows: DataFrame) -> None:
         """Merge the rows into the table."""
-        previous = commit.store.commits()[-1:]
+        previous = [commit.previous] if commit.previous else []
         commit.write(**{self.name: self.merge(_with_stored(rows, previous, self.name))})
 
     def read(self, store: Store) -> DataFrame:
@@ -59,29 +95,26 @@ class SummaryTable:
 class UpsertTable:
     """A table with non-null ``keys`` that is too large to write anew for every batch of changes.
 
-    A commit stores only the keys that it changes, and reading merges what is stored. To keep reads
-    short, every 8th commit also absorbs the 7 before it, every 64th the 63 before it, and so on,
-    so a row is written again only a logarithmic number of times.
+    A commit stores only the keys that it changes, and reading merges what is stored.
     """
 
     name: str
     keys: tuple[str, ...]
     merge: Merge
-    fan_in: int = 8
+    fan_in: int = FAN_IN
 
     def write(self, commit: Commit, rows: DataFrame) -> None:
         """Upsert the rows."""
-        first = self._first_absorbed(commit.number)
-        absorbed = [part for part in self._parts(commit.store.commits()) if part.number >= first]
+        absorbed = absorbed_parts(commit, self.fan_in)
         commit.write(**{self.name: self.merge(_with_stored(rows, absorbed, self.name))})
 
     def read(self, store: Store) -> DataFrame:
         """The current row of every key. While few keys have changed, the rest isn't shuffled."""
-        *newer, oldest = self._parts(store.commits(required=True))
+        *newer, oldest = live_parts(store.latest(), self.fan_in)
         bulk, keys = oldest.read(self.name), list(self.keys)
         if not newer:
             return bulk
-        changes = _read_all(newer, self.name)
+        changes = read_parts(newer, self.name)
         changed_keys = measured(changes.select(keys))
         if not changed_keys.fits_broadcast():
             return self.merge(bulk.unionByName(changes))
@@ -91,22 +124,8 @@ class UpsertTable:
 
     def read_where(self, store: Store, key_condition: Column) -> DataFrame:
         """The current rows of the keys that meet a condition, which reaches the Parquet scan."""
-        stored = _read_all(self._parts(store.commits(required=True)), self.name)
+        stored = read_parts(live_parts(store.latest(), self.fan_in), self.name)
         return self.merge(stored.where(key_condition))
 
-    def _first_absorbed(self, number: int) -> int:
-        span = 1
-        while (number + 1) % (span * self.fan_in) == 0:
-            span *= self.fan_in
-        return number + 1 - span
-
-    def _parts(self, commits: Sequence[Commit]) -> list[Commit]:
-        """The commits that no later one has absorbed, newest first."""
-        parts: list[Commit] = []
-        for commit in reversed(commits):
-            if not parts or commit.number < self._first_absorbed(parts[-1].number):
-                parts.append(commit)
-        return parts
-
 
 IncrementalTable = AppendTable | SummaryTable | UpsertTable

@@ -7,18 +7,21 @@ empty marker file that makes them visible together::
         00000000-5f0c1d2e/loans/ ...      superseded
         00000001-9b7a44c0/loans/ ...      current
         00000002-c31e07aa/loans/ ...      left by a run that stopped; never read
-        _commits/00000000-5f0c1d2e
-        _commits/00000001-9b7a44c0
+        _commits/00000000/00000000-5f0c1d2e
+        _commits/00000001/00000001-9b7a44c0
 
 Readers therefore never see half an output, even on object stores, and replacing a table deletes
-nothing. A location takes one writer at a time.
+nothing. Each number has one fixed place for its marker. So of two writers only one can take it
+(wherever folders are renamed atomically), and commits are found without listing the history.
 """
 
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +29,7 @@ from creditloom.sources import folders
 
 _MARKERS = "_commits"
 _SOURCE_SEPARATOR = "-from-"
+_REMEMBERED_COMMITS = 256
 
 _log = logging.getLogger(__name__)
 
@@ -43,6 +47,11 @@ class Commit:
         """The commit's place in its store, from 0."""
         return int(self.name.partition("-")[0])
 
+    @property
+    def previous(self) -> "Commit | None":
+        """The commit before this one, unless it is the first."""
+        return self.store.numbered(self.number - 1) if self.number else None
+
     def path(self, table: str) -> str:
         """Where this commit keeps the table or model of that name."""
         return folders.join(self.store.location, self.name, table)
@@ -57,43 +66,57 @@ class Commit:
         return self.store.spark.read.parquet(self.path(table))
 
 
-@dataclass(frozen=True)
 class Store:
-    """A location that holds commits."""
+    """A location that holds commits. It remembers how far it has looked, so streams keep one."""
 
-    spark: SparkSession
-    location: str
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark, self.location = spark, location
+        self._known_commits = 0
+        self.numbered = lru_cache(_REMEMBERED_COMMITS)(self._numbered)
 
     def exists(self) -> bool:
         """Whether the location holds commits, rather than plain files or nothing."""
-        return not folders.is_file(self.spark, self.location) and bool(self.commits())
+        if self._known_commits:
+            return True
+        return not folders.is_file(self.spark, self.location) and self.commit_count() > 0
 
-    def commits(self, required: bool = False) -> list[Commit]:
-        """The finished commits, oldest first. If they are ``required``, having none is an error."""
-        markers = folders.names_in(self.spark, folders.join(self.location, _MARKERS))
-        if required and not markers:
-            raise FileNotFoundError(f"Nothing has been written to {self.location} yet.")
-        return [Commit(self, *marker.split(_SOURCE_SEPARATOR)) for marker in markers]
+    def commit_count(self) -> int:
+        """The number of finished commits, by a search that starts from the last one known."""
+
+        def is_open(number: int) -> bool:
+            return not folders.exists(self.spark, self._marker_folder(number))
+
+        low, step = self._known_commits, 1
+        while not is_open(low + step - 1):
+            low, step = low + step, 2 * step
+        self._known_commits = low + bisect_left(range(low, low + step - 1), True, key=is_open)
+        return self._known_commits
+
+    def commits(self) -> list[Commit]:
+        """The whole history, oldest first. No job needs it."""
+        return [self.numbered(number) for number in range(self.commit_count())]
 
     def latest(self) -> Commit:
         """The newest finished commit."""
-        return self.commits(required=True)[-1]
+        if not (count := self.commit_count()):
+            raise FileNotFoundError(f"Nothing has been written to {self.location} yet.")
+        return self.numbered(count - 1)
 
     def is_built_from(self, source: "Store") -> bool:
         """Whether the newest commit was built from the newest commit of ``source``."""
-        commits = self.commits()
-        return bool(commits) and commits[-1].source == source.latest().name
+        return self.exists() and self.latest().source == source.latest().name
 
     @contextmanager
     def commit(self, source: Commit | None = None) -> Iterator[Commit]:
         """Open the next commit. It becomes visible only if the block ends without an error."""
-        number = self._next_number()
+        number = self.commit_count()
         commit = Commit(self, f"{number:08d}-{uuid.uuid4().hex[:8]}", source.name if source else "")
         yield commit
-        if self._next_number() != number:
-            raise RuntimeError(f"Another job wrote to {self.location} in the meantime.")
         marker = _SOURCE_SEPARATOR.join(filter(None, [commit.name, commit.source]))
-        folders.touch(self.spark, folders.join(self.location, _MARKERS, marker))
+        is_free = self.commit_count() == number
+        if not (is_free and folders.claim(self.spark, self._marker_folder(number), marker)):
+            raise RuntimeError(f"Another job wrote to {self.location} in the meantime.")
+        self._known_commits = number + 1
         _log.info("Committed %s", folders.join(self.location, commit.name))
 
     def replace(self, **tables: DataFrame) -> Commit:
@@ -106,6 +129,10 @@ class Store:
         """The table as the newest commit wrote it."""
         return self.latest().read(table)
 
-    def _next_number(self) -> int:
-        commits = self.commits()
-        return commits[-1].number + 1 if commits else 0
+    def _marker_folder(self, number: int) -> str:
+        return folders.join(self.location, _MARKERS, f"{number:08d}")
+
+    def _numbered(self, number: int) -> Commit:
+        """The finished commit of that number."""
+        marker = folders.claimant(self.spark, self._marker_folder(number))
+        return Commit(self, *marker.split(_SOURCE_SEPARATOR))

@@ -1,10 +1,11 @@
 """A store that shows, for each file name, only what came from its newest upload.
 
-Rows are written once, by the commit that accepts their upload. Replacing a file changes only the
-small catalog that says which upload of each name is current.
+Rows are written by the commit that accepts their upload. Replacing a file changes only the small
+catalog that says which upload of each name is current. Commits absorb earlier ones as in
+``incremental``, and leave out the rows of replaced uploads when they do.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.sizing import measured, sized
 from creditloom.operators.uploads import UPLOAD, join_files, newest_uploads
+from creditloom.sources.incremental import absorbed_parts, live_parts, read_parts
 from creditloom.sources.store import Commit, Store
 
 
@@ -30,32 +32,39 @@ class UploadStore:
         is_newer = F.isnull("_stored_at") | (F.col("uploaded_at") > F.col("_stored_at"))
         return arrived.join(stored, "file_name", "left").where(is_newer).select(*UPLOAD)
 
-    def accept(self, lines: DataFrame, write: Callable[[Commit, DataFrame], None]) -> int:
-        """Let ``write`` store the lines of the unseen uploads, and return how many uploads that is.
+    def accept(
+        self,
+        lines: DataFrame,
+        derive: Callable[[DataFrame], Mapping[str, DataFrame]],
+        uploads: DataFrame | None = None,
+    ) -> int:
+        """Store the tables that ``derive`` makes of the unseen uploads, and count those uploads.
 
-        Repeated and outdated uploads change nothing.
+        ``uploads`` may list them, for the sake of those without any line. Repeated and outdated
+        uploads change nothing.
         """
-        earlier = self.store.commits()
-        accepted = sized(self.unseen(lines), "uploads")
-        if earlier and not accepted.rows:
+        accepted = sized(self.unseen(lines if uploads is None else uploads), "uploads")
+        if self.store.exists() and not accepted.rows:
             return 0
 
         with self.store.commit() as commit:
-            write(commit, join_files(lines, accepted))
-            catalog = accepted.frame.withColumn("commit_no", F.lit(commit.number))
-            if earlier:
-                unchanged = earlier[-1].read("catalog").join(accepted.frame, "file_name", "anti")
+            catalog = accepted.frame
+            if commit.previous:
+                unchanged = commit.previous.read("catalog").join(catalog, "file_name", "anti")
                 catalog = catalog.unionByName(unchanged)
             commit.write(catalog=catalog)
+            for table, rows in derive(join_files(lines, accepted)).items():
+                if absorbed := absorbed_parts(commit):
+                    rows = rows.unionByName(_current(read_parts(absorbed, table), commit))
+                commit.write(**{table: rows})
         return accepted.rows
 
     def read(self, table: str, as_of: Commit | None = None) -> DataFrame:
         """The table's rows from the uploads that are current, or were so at an earlier commit."""
         last = as_of or self.store.latest()
-        if last.number == 0:
-            return last.read(table)
-        catalog = last.read("catalog")
-        in_use = {row.commit_no for row in catalog.select("commit_no").distinct().collect()}
-        paths = [c.path(table) for c in self.store.commits() if c.number in in_use or c == last]
-        rows = self.store.spark.read.parquet(*paths)
-        return join_files(rows, measured(catalog.select(*UPLOAD)))
+        parts = live_parts(last)
+        return last.read(table) if parts == [last] else _current(read_parts(parts, table), last)
+
+
+def _current(rows: DataFrame, commit: Commit) -> DataFrame:
+    return join_files(rows, measured(commit.read("catalog")))

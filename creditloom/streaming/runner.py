@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.workspace import new_folder
+from creditloom.workspace import new_folder, scratch_scope
 
 STREAM_DEFAULTS = {
     # State lives on disk rather than on the heap.
@@ -37,14 +37,22 @@ def run_batches(
     checkpoint: str,
     every: str | None = None,
 ) -> None:
-    """Pass each micro-batch's new or updated rows to ``handle``, which must tolerate replays."""
+    """Pass each micro-batch's new or updated rows to ``handle``, which must tolerate replays.
+
+    The working tables that it makes for a batch are removed after that batch.
+    """
+
+    def handle_and_tidy(batch: DataFrame, _: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _stream_defaults(stream.sparkSession):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", str(checkpoint))
             .trigger(**trigger)
-            .foreachBatch(lambda batch, _: handle(batch))
+            .foreachBatch(handle_and_tidy)
             .start()
         )
     try:

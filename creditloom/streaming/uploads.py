@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.uploads import accepted_lines, parse_data_lines, rejected_lines
-from creditloom.sources.store import Commit, Store
+from creditloom.sources.store import Store
 from creditloom.sources.tables import stream_as, table_path
 from creditloom.sources.upload_store import UploadStore
 from creditloom.streaming.runner import new_locations, run_batches
 
 
-def _write_parsed(commit: Commit, lines: DataFrame) -> None:
+def _parsed_tables(lines: DataFrame) -> dict[str, DataFrame]:
     # Parsing once per table costs about as much as caching, and a batch may be of any size.
     parsed = parse_data_lines(lines)
-    commit.write(loans=accepted_lines(parsed), quarantine=rejected_lines(parsed))
+    return {"loans": accepted_lines(parsed), "quarantine": rejected_lines(parsed)}
 
 
 def ingest_uploads(
@@ -25,7 +25,7 @@ def ingest_uploads(
     """
     store = UploadStore(Store(spark, sink))
     uploads = stream_as(spark, source, "loan_csv_lines", max_batch_bytes=None)
-    run_batches(uploads, lambda lines: store.accept(lines, _write_parsed), checkpoint, every)
+    run_batches(uploads, lambda lines: store.accept(lines, _parsed_tables), checkpoint, every)
     return store
 
 

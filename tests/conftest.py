@@ -63,31 +63,37 @@ def as_if_large(setting: Callable[[str, str], None], monkeypatch: pytest.MonkeyP
 @pytest.fixture
 def stop_before_commit() -> Callable[[str], AbstractContextManager]:
     """Makes the job in a block fail at the worst time: all is written to a store but not marked."""
-    touch = folders.touch
+    claim = folders.claim
 
     @contextmanager
     def stopping(location: str) -> Iterator[None]:
-        def touch_or_stop(spark: SparkSession, marker: str) -> None:
-            if marker.startswith(location):
+        def claim_or_stop(spark: SparkSession, folder: str, marker: str) -> bool:
+            if folder.startswith(location):
                 raise RuntimeError("stopped for the test")
-            touch(spark, marker)
+            return claim(spark, folder, marker)
 
         with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(folders, "touch", touch_or_stop)
+            patch.setattr(folders, "claim", claim_or_stop)
             with pytest.raises(Exception, match="stopped for the test"):
                 yield
 
     return stopping
 
 
+def _given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -100,7 +106,7 @@ def learnable_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("learnable"), made_up.learnable_tables())
 
 
-@pytest.fixture(params=["learnable_dir", pytest.param("medium_dir", marks=pytest.mark.slow)])
+@pytest.fixture(params=["medium_dir", pytest.param("learnable_dir", marks=pytest.mark.slow)])
 def loans_dir(request: pytest.FixtureRequest) -> str:
     """Each of the folders that have enough loans for statistical checks."""
     return request.getfixturevalue(request.param)

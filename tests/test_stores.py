@@ -1,13 +1,18 @@
 """Commits, incremental tables and the shared working folder."""
 
+import contextlib
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from creditloom import workspace
-from creditloom.sources.incremental import AppendTable, SummaryTable, UpsertTable
+from creditloom.sources import folders
+from creditloom.sources.incremental import AppendTable, SummaryTable, UpsertTable, live_parts
 from creditloom.sources.store import Store
 from creditloom.sources.tables import read_as, table_path
 
@@ -39,6 +44,47 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert store.read("rows").count() == 1
 
 
+def test_of_writers_that_all_found_a_number_free_only_one_takes_it(spark, store, monkeypatch):
+    def commit_or_fail(_):
+        with contextlib.suppress(RuntimeError):
+            with Store(spark, store.location).commit() as commit:
+                together.wait()
+            return commit.name
+
+    together = threading.Barrier(4)
+    with monkeypatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(Store, "commit_count", lambda self: 0)
+        winners = list(filter(None, pool.map(commit_or_fail, range(4))))
+    assert winners == [commit.name for commit in store.commits()] and len(winners) == 1
+
+
+def test_a_long_history_is_never_listed(spark, store, tmp_path, monkeypatch):
+    for number in range(5000):
+        marker_folder = tmp_path / "a store" / "_commits" / f"{number:08d}"
+        marker_folder.mkdir(parents=True)
+        (marker_folder / f"{number:08d}-name").touch()
+    looks = {name: Mock(wraps=getattr(folders, name)) for name in ("exists", "names_in")}
+    for name, look in looks.items():
+        monkeypatch.setattr(folders, name, look)
+
+    assert len(live_parts(store.latest())) == 9, "5000 is 4096 + 512 + 6 * 64 + 8"
+    assert sum(look.call_count for look in looks.values()) < 40
+    for look in looks.values():
+        look.reset_mock()
+    with store.commit() as commit:
+        AppendTable("rows").write(commit, spark.range(1))
+    assert sum(look.call_count for look in looks.values()) <= 3
+
+
+def test_appended_rows_are_rolled_up_and_still_there_once(spark, store):
+    table = AppendTable("rows")
+    for number in range(10):
+        with store.commit() as commit:
+            table.write(commit, spark.range(number, number + 1, numPartitions=1))
+    assert sorted(row.id for row in table.read(store).collect()) == list(range(10))
+    assert len({file.rsplit("/", 1)[0] for file in table.read(store).inputFiles()}) == 3
+
+
 def test_reading_before_the_first_commit_is_an_error(store):
     with pytest.raises(FileNotFoundError):
         store.read("rows")
@@ -76,6 +122,16 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(shared in file for file in stored.inputFiles()) and stored.count() == 3
 
 
+def test_only_the_result_outlasts_the_steps_that_made_it(spark):
+    def steps():
+        return workspace.materialize(spark.range(3), "step").where("id > 0")
+
+    before = set(folders.names_in(spark, workspace.run_folder(spark)))
+    assert workspace.keep_only_result(spark, steps, "result").count() == 2
+    [added] = set(folders.names_in(spark, workspace.run_folder(spark))) - before
+    assert added.startswith("result")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
