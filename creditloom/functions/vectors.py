@@ -23,6 +23,17 @@ def one_hot(index: Column | str, slots: int) -> Column:
     return F.slice(ruler, slots + 1 - F.least(index, F.lit(slots)), slots)
 
 
+def sparse_one_hot(index: str, slots: int) -> Column:
+    """``one_hot`` in the few bytes, and the very fields, in which MLlib stores a sparse vector."""
+    ones = (F.col(index) < slots).cast("int")
+    return F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(slots).alias("size"),
+        F.array_repeat(index, ones).alias("indices"),
+        F.array_repeat(F.lit(1.0), ones).alias("values"),
+    )
+
+
 def is_usable(vector: Column) -> Column:
     """True for an array that has elements, all of them finite."""
     all_finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))

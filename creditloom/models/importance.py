@@ -5,8 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.models.learners import random_forest
-from creditloom.models.preparation import FeatureSet
+from creditloom.models.preparation import FeatureSet, Preparation
 from creditloom.models.training import fit_models
+from creditloom.operators.sampling import thinned
+from creditloom.schema import LABEL
 from creditloom.sources.tables import small_table
 
 NEGLIGIBLE = 0.001
@@ -16,17 +18,32 @@ class Importances(NamedTuple):
     """Each column's share of a forest's impurity reduction, in the order of the feature set."""
 
     shares: dict[str, float]
-    train_rows: int
+    preparation: Preparation
 
     @classmethod
-    def of(cls, labelled: DataFrame, features: FeatureSet, key: str = "record_id") -> "Importances":
-        """Fit a forest of 50 trees of depth 5. A categorical gets the sum of its one-hot slots."""
-        fitted = fit_models(labelled, features, {"rf": random_forest(50, 5)}, key)
+    def of(
+        cls,
+        labelled: DataFrame,
+        features: FeatureSet,
+        key: str = "record_id",
+        max_rows: int | None = None,
+    ) -> "Importances":
+        """Fit a forest of 50 trees of depth 5. A categorical gets the sum of its one-hot slots.
+
+        The forest sees all rows, unless ``max_rows`` asks for a stratified sample of that size.
+        """
+        train = thinned(labelled, key, LABEL, max_rows)
+        fitted = fit_models(train, features, {"rf": random_forest(50, 5)}, key)
         per_slot = fitted.models["rf"].featureImportances.toArray()
         shares = dict.fromkeys(features.columns, 0.0)
         for column, share in zip(fitted.preparation.slot_sources, per_slot, strict=True):
             shares[column] += float(share)
-        return cls(shares, fitted.train_rows)
+        return cls(shares, fitted.preparation)
+
+    @property
+    def train_rows(self) -> int:
+        """The number of rows that the forest was fitted on."""
+        return self.preparation.fitted_rows
 
     def selected(self, threshold: float = NEGLIGIBLE) -> list[str]:
         """The columns whose share is strictly above the threshold."""

@@ -4,27 +4,28 @@ The fitted steps are stock MLlib stages, so a saved model loads in any Spark app
 without this library.
 """
 
-import logging
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.operators.cleaning import fill_categories
+from creditloom.operators.moments import Moments, group_moments
 from creditloom.operators.scaling import Standardizer
-from creditloom.operators.vocabulary import Vocabulary
+from creditloom.operators.vocabulary import count_categories
 from creditloom.schema import CATEGORICALS, NUMERICS, UNKNOWN
 
 FEATURES = "_features"
 
-# Every task holds the whole model, so the number of slots needs a bound. Rarer values than these
-# share the all-zero encoding of values that training never saw; their rows are used all the same.
-MAX_SLOTS_PER_COLUMN = 1024
-
-_log = logging.getLogger(__name__)
+# Every category has a slot and every task holds the whole model. Beyond this size, about a million
+# values, training is refused rather than done on some of them.
+MAX_VOCABULARY_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,43 @@ class Slot(NamedTuple):
     value: str
 
 
+@dataclass(frozen=True)
+class Summary:
+    """All that a preparation needs to know about some rows. Summaries of parts add up."""
+
+    rows: int = 0
+    moments: Mapping[str, Moments] = field(default_factory=dict)
+    categories: Counter[Slot] = field(default_factory=Counter)
+
+    @classmethod
+    def of(cls, labelled: DataFrame, features: FeatureSet) -> "Summary":
+        """The summary of all rows."""
+        return cls.by_part(labelled, features, F.lit(0)).get(0, cls())
+
+    @classmethod
+    def by_part(cls, labelled: DataFrame, features: FeatureSet, part: Column) -> dict:
+        """The summary of each of a few parts, such as folds, from two scans for all of them."""
+        rows = fill_categories(labelled.withColumn("_part", part), features.categoricals)
+        categories = defaultdict(Counter)
+        if features.categoricals:
+            counts = count_categories(rows, features.categoricals, by=["_part"])
+            if counts.size_bytes > MAX_VOCABULARY_BYTES:
+                raise ValueError(
+                    f"{counts.rows} category counts are too many for a model. Clean or leave out "
+                    f"the free text among {', '.join(features.categoricals)}."
+                )
+            for number, name, value, frequency in counts.frame.collect():
+                categories[number][Slot(name, value)] = frequency
+        return {
+            number: cls(count, moments, categories[number])
+            for number, (count, moments) in group_moments(rows, features.numerics, "_part").items()
+        }
+
+    def __add__(self, other: "Summary") -> "Summary":
+        moments = {name: self.moments.get(name, Moments()) + m for name, m in other.moments.items()}
+        return Summary(self.rows + other.rows, moments, self.categories + other.categories)
+
+
 @dataclass(frozen=True)
 class Preparation:
     """Fills and standardizes numerics, one-hot encodes categoricals, and never drops a row."""
@@ -73,10 +111,20 @@ class Preparation:
     @classmethod
     def fit(cls, train: DataFrame, features: FeatureSet) -> "Preparation":
         """Learn means, deviations and vocabularies from the training rows."""
-        standardizer = Standardizer.fit(train, features.numerics)
-        if not standardizer.fitted_rows:
+        return cls.from_summary(Summary.of(train, features), features)
+
+    @classmethod
+    def from_summary(cls, summary: Summary, features: FeatureSet) -> "Preparation":
+        """Each categorical's values get their slots by falling frequency, ties by text."""
+        if not summary.rows:
             raise ValueError("There are no labelled rows to train on.")
-        return cls.from_fitted(standardizer, _slots(train, features))
+        scales = Standardizer.from_moments(summary.moments).rounded().scales
+        ranked = sorted(summary.categories, key=lambda slot: (-summary.categories[slot], slot))
+        slots = []
+        for name in features.categoricals:
+            own = [slot for slot in ranked if slot.column == name]
+            slots += own[:-1] if features.drop_last else own
+        return cls.from_fitted(Standardizer(scales, summary.rows), slots)
 
     @classmethod
     def from_fitted(cls, standardizer: Standardizer, slots: Sequence[Slot] = ()) -> "Preparation":
@@ -109,14 +157,8 @@ class Preparation:
         """Add the vector column ``FEATURES``."""
         return self.pipeline.transform(df).select(*df.columns, FEATURES)
 
-
-def _slots(train: DataFrame, features: FeatureSet) -> list[Slot]:
-    if not features.categoricals:
-        return []
-    filled = fill_categories(train, features.categoricals)
-    vocabulary = Vocabulary.fit(filled, features.categoricals)
-    counts = vocabulary.slots if features.drop_last else vocabulary.sizes
-    if crowded := [name for name, count in counts.items() if count > MAX_SLOTS_PER_COLUMN]:
-        _log.warning("The rarest values of %s share one encoding.", ", ".join(crowded))
-    leading = vocabulary.most_frequent(MAX_SLOTS_PER_COLUMN)
-    return [Slot(name, value) for name in leading for value in leading[name][: counts[name]]]
+    def slots_of(self, column: str) -> Column:
+        """The part of ``FEATURES`` that stands for one column, as an array."""
+        count = self.slot_sources.count(column)
+        first = self.slot_sources.index(column) if count else 0
+        return F.slice(vector_to_array(F.col(FEATURES)), first + 1, count)

@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.models.learners import with_probability
-from creditloom.models.preparation import FEATURES, FeatureSet, Preparation
+from creditloom.models.preparation import FEATURES, FeatureSet, Preparation, Summary
 from creditloom.models.serving import TrainedModel
 from creditloom.operators.ensemble import one_row_per_model, probability_column, with_every_model
 from creditloom.operators.metrics import evaluate
 from creditloom.schema import LABEL
 from creditloom.workspace import cached, materialize
 
+# Training rows get a task for every so many of them, up to so many tasks. Beyond that, tasks grow
+# to so many values (rows times slots) before there are more.
 _MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 1_000_000
+_SMALL_TASKS = 256
+_MAX_VALUES_PER_TASK = 32_000_000
 
 # With this many rows per core, one fit keeps the whole cluster busy.
 _BUSY_ROWS_PER_CORE = 250_000
@@ -87,11 +90,12 @@ def _arranged_rows(train: DataFrame, key: str, preparation: Preparation) -> Data
     """Labels and feature vectors in evenly sized tasks.
 
     Bagging draws by position, so the rows are put into an order that depends only on their keys.
-    The same rows then give the same model, however they were stored and whichever task is retried.
+    The tasks follow from the data alone, never from the cluster. The same rows then give the same
+    model anywhere, however they were stored and whichever task is retried.
     """
     rows = preparation.fitted_rows
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(ceil(rows / _MIN_ROWS_PER_TASK), cores), ceil(rows / _MAX_ROWS_PER_TASK))
+    small_tasks = min(ceil(rows / _MIN_ROWS_PER_TASK), _SMALL_TASKS)
+    tasks = max(small_tasks, ceil(rows * len(preparation.slot_sources) / _MAX_VALUES_PER_TASK))
     arranged = train.repartition(tasks, F.col(key)).sortWithinPartitions(key)
     return preparation.transform(arranged).select(LABEL, FEATURES)
 
@@ -101,9 +105,13 @@ def fit_models(
     features: FeatureSet,
     learners: Mapping[str, Estimator],
     key: str = "record_id",
+    summary: Summary | None = None,
 ) -> FittedModels:
-    """Fit the preparation and then every learner, all on the labelled rows ``train`` alone."""
-    preparation = Preparation.fit(train, features)
+    """Fit the preparation and then every learner, all on the labelled rows ``train`` alone.
+
+    A caller that already has their ``summary`` saves the scans for it.
+    """
+    preparation = Preparation.from_summary(summary or Summary.of(train, features), features)
     if any(learner.hasParam("seed") for learner in learners.values()):
         prepared = cached(_arranged_rows(train, key, preparation))
     else:

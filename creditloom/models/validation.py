@@ -12,9 +12,11 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.models.preparation import FeatureSet
+from creditloom.models.preparation import FeatureSet, Summary
 from creditloom.models.training import fit_each, fit_models
 from creditloom.operators.sampling import with_folds
+from creditloom.schema import LABEL
+from creditloom.workspace import cached
 
 
 class Holdout(NamedTuple):
@@ -31,9 +33,10 @@ def try_on_holdout(
     features: FeatureSet,
     learners: Mapping[str, Estimator],
     key: str = "record_id",
+    summary: Summary | None = None,
 ) -> Holdout:
     """Fit on one set of labelled rows and measure on another."""
-    fitted = fit_models(fitting, features, learners, key)
+    fitted = fit_models(fitting, features, learners, key, summary)
     one_per_learner = fitted.evaluate(held_out).collect()
     areas = {row.model_name: row.roc_auc for row in one_per_learner}
     in_given_order = {name: areas[name] for name in learners}
@@ -47,15 +50,22 @@ def cross_validate(
     folds: int,
     key: str = "record_id",
 ) -> list[Holdout]:
-    """Hold out each fold in turn. The result is in fold order."""
-    rows = with_folds(labelled, key, folds)
-
-    def hold_out(fold_no: int) -> Holdout:
-        in_fold = F.col("fold_no") == fold_no
-        copies = {name: learner.copy() for name, learner in learners.items()}
-        return try_on_holdout(rows.where(~in_fold), rows.where(in_fold), features, copies, key)
-
-    return fit_each(labelled.sparkSession, hold_out, range(folds), labelled.count())
+    """Hold out each fold in turn. The result is in fold order.
+
+    The source is read once, and each fold's preparation is added up from the other folds' summaries.
+    """
+    with cached(with_folds(labelled.select(key, LABEL, *features.columns), key, folds)) as rows:
+        summaries = Summary.by_part(rows, features, F.col("fold_no"))
+
+        def hold_out(fold_no: int) -> Holdout:
+            in_fold = F.col("fold_no") == fold_no
+            copies = {name: learner.copy() for name, learner in learners.items()}
+            rest = sum((part for number, part in summaries.items() if number != fold_no), Summary())
+            sides = rows.where(~in_fold), rows.where(in_fold)
+            return try_on_holdout(*sides, features, copies, key, rest)
+
+        all_rows = sum(part.rows for part in summaries.values())
+        return fit_each(labelled.sparkSession, hold_out, range(folds), all_rows)
 
 
 def mean_auc(folds: list[Holdout], learner: str) -> float | None:

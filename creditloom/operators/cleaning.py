@@ -1,6 +1,7 @@
 """Filling gaps and dropping outliers."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,8 @@ from creditloom.schema import UNKNOWN
 BAND_FACTORS = (0.05, 2.0)
 
 
-def _filled(df: DataFrame, values: Mapping[str, float | None], suffix: str = "") -> DataFrame:
-    """Casting the fill value to its column's type truncates it toward zero for integers."""
+def fill_numbers(df: DataFrame, values: Mapping[str, float | None], suffix: str = "") -> DataFrame:
+    """Replace each column's missing numbers by its value, truncated toward zero for integers."""
     kinds = dict(df.dtypes)
     return df.withColumns(
         {
@@ -29,15 +30,22 @@ def _filled(df: DataFrame, values: Mapping[str, float | None], suffix: str = "")
 def with_mean_filled(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_filled``, in which the column's mean stands in for missing values."""
     means = {name: moments.mean for name, moments in column_moments(df, columns).items()}
-    return _filled(df, means, suffix="_filled")
+    return fill_numbers(df, means, suffix="_filled")
 
 
-def fill_with_medians(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> DataFrame:
-    """Replace missing values with their column's median: exact, or sketched to a ``rank_error``."""
+def median_values(
+    df: DataFrame, columns: Sequence[str], rank_error: float = 0.0
+) -> dict[str, float | None]:
+    """Each column's median: exact, or sketched to a ``rank_error`` without shuffling values."""
     if not rank_error:
-        return _filled(df, exact_median_values(df, columns))
+        return dict.fromkeys(columns) | exact_median_values(df, columns)
     sketched = df.agg(*(approx_median(name, rank_error) for name in columns)).first()
-    return _filled(df, dict(zip(columns, sketched)))
+    return dict(zip(columns, sketched))
+
+
+def fill_with_medians(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> DataFrame:
+    """Replace missing values with their column's median."""
+    return fill_numbers(df, median_values(df, columns, rank_error))
 
 
 def fill_categories(df: DataFrame, columns: Sequence[str], value: str = UNKNOWN) -> DataFrame:
@@ -63,18 +71,37 @@ class Band(NamedTuple):
         return F.col(self.column).between(F.lit(self.lower), F.lit(self.upper))
 
 
-def drop_outliers(
-    df: DataFrame, columns: Sequence[str], factors: tuple[float, float] = BAND_FACTORS
-) -> DataFrame:
-    """Keep the rows within a band around each column's exact median.
+def median_bands(
+    df: DataFrame,
+    columns: Sequence[str],
+    factors: tuple[float, float] = BAND_FACTORS,
+    rank_error: float = 0.0,
+) -> list[Band]:
+    """A band around each column's median.
 
-    Each median is taken on the rows that the earlier columns have left, so their order matters and
-    every column costs one scan.
+    Each median is taken on the rows that the earlier bands have left, so the order of the columns
+    matters and every one costs a scan.
     """
+    bands = []
     for name in columns:
-        median = exact_median_values(df, [name]).get(name)
-        df = df.where(Band.around(name, median, factors).holds())
-    return df
+        median = median_values(within(df, bands), [name], rank_error)[name]
+        bands.append(Band.around(name, median, factors))
+    return bands
+
+
+def within(df: DataFrame, bands: Sequence[Band]) -> DataFrame:
+    """The rows that lie in all the bands."""
+    return reduce(lambda rows, band: rows.where(band.holds()), bands, df)
+
+
+def drop_outliers(
+    df: DataFrame,
+    columns: Sequence[str],
+    factors: tuple[float, float] = BAND_FACTORS,
+    rank_error: float = 0.0,
+) -> DataFrame:
+    """Keep the rows within the ``median_bands`` of the columns."""
+    return within(df, median_bands(df, columns, factors, rank_error))
 
 
 def drop_outliers_approximately(

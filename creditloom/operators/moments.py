@@ -85,13 +85,20 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     return _unpack(df.agg(*map(moments_of, columns)).first(), columns)
 
 
+def group_moments(
+    df: DataFrame, columns: Sequence[str], by: str
+) -> dict[int, tuple[int, dict[str, Moments]]]:
+    """The row count and the moments of each column within each of a few groups, in their order."""
+    rows = df.groupBy(by).agg(F.count("*"), *map(moments_of, columns)).collect()
+    return {row[0]: (row[1], _unpack(row, columns)) for row in sorted(rows, key=lambda row: row[0])}
+
+
 def class_moments(
     df: DataFrame, columns: Sequence[str], label: str
 ) -> dict[int, dict[str, Moments]]:
     """The moments of each column within each of the classes 0 and 1 that occurs."""
-    classes = df.where(is_labelled(label)).groupBy(label)
-    rows = classes.agg(*map(moments_of, columns)).collect()
-    return {row[label]: _unpack(row, columns) for row in sorted(rows, key=lambda row: row[label])}
+    classes = group_moments(df.where(is_labelled(label)), columns, label)
+    return {value: moments for value, (_, moments) in classes.items()}
 
 
 def pooled(by_class: dict[int, dict[str, Moments]], columns: Sequence[str]) -> dict[str, Moments]:

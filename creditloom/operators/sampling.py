@@ -102,6 +102,13 @@ def sample_classes(
     return df.where(F.col(label).isin(*fractions) & (copy_count(key, label, fractions, seed) > 0))
 
 
+def thinned(df: DataFrame, key: str, label: str, max_rows: int | None) -> DataFrame:
+    """All rows or, of more than ``max_rows``, about that many with the classes in proportion."""
+    if max_rows is None:
+        return df
+    return df.where(uniform(label, key, purpose="thinning") * df.count() < max_rows)
+
+
 def oversample(df: DataFrame, key: str, label: str, seed: int = SEED) -> DataFrame:
     """The labelled rows, with the smaller class repeated up to the size of the larger."""
     return resample(df, key, label, oversampling_rates(class_sizes(df, label)), seed)

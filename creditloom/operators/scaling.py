@@ -94,6 +94,14 @@ class Standardizer:
             "fitted_rows bigint",
         )
 
+    def rounded(self, digits: int = 12) -> "Standardizer":
+        """The same without the last digits, which depend on the order in which rows were added."""
+        scales = [
+            ColumnScale(column, *(float(f"{value:.{digits}g}") for value in values))
+            for column, *values in self.scales
+        ]
+        return Standardizer(scales, self.fitted_rows)
+
     def filled(self) -> list[Column]:
         """The filled columns, as doubles."""
         return [F.expr(scale.filled_sql) for scale in self.scales]

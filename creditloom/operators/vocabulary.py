@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.vectors import one_hot
+from creditloom.functions.vectors import one_hot, sparse_one_hot
 from creditloom.operators.lookup import lookup
 from creditloom.operators.ordering import with_rank
 from creditloom.operators.sizing import SizedTable, measured, sized
@@ -21,6 +21,13 @@ from creditloom.operators.sizing import SizedTable, measured, sized
 INLINE_BYTES = 16 * 2**10
 
 
+def count_categories(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> SizedTable:
+    """The ``frequency`` of each ``column_name`` and non-null ``category``, from one scan."""
+    values = df.select(*by, *columns).unpivot(list(by), list(columns), "column_name", "category")
+    grouped = values.where(F.isnotnull("category")).groupBy(*by, "column_name", "category")
+    return sized(grouped.agg(F.count("*").alias("frequency")), "categories")
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The non-null values of some columns, indexed from 0 by falling frequency, ties by text."""
@@ -31,9 +38,7 @@ class Vocabulary:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Vocabulary":
         """Count the values of all columns in one scan, and index them."""
-        values = df.select(*columns).unpivot([], list(columns), "column_name", "category")
-        grouped = values.where(F.isnotnull("category")).groupBy("column_name", "category")
-        counts = sized(grouped.agg(F.count("*").alias("frequency")), "categories")
+        counts = count_categories(df, columns)
         return cls(columns, replace(counts, frame=_indexed(counts)))
 
     @classmethod
@@ -58,11 +63,6 @@ class Vocabulary:
         """The length of each column's one-hot vector: its last value needs no slot."""
         return {name: max(size - 1, 0) for name, size in self.sizes.items()}
 
-    def most_frequent(self, limit: int) -> dict[str, list[str]]:
-        """Up to ``limit`` values of each column, in index order."""
-        known = self._collect(limit) if self._inline is None else self._inline
-        return {name: values[:limit] for name, values in known.items()}
-
     def with_indexes(self, df: DataFrame, row_id: str) -> DataFrame:
         """Add ``<column>_index``. Null and unseen values get the first unused index.
 
@@ -78,9 +78,10 @@ class Vocabulary:
             indexes[f"{name}_index"] = F.pmod(place - 1, F.lit(len(values) + 1)).cast("int")
         return df.withColumns(indexes)
 
-    def with_one_hot(self, df: DataFrame, row_id: str) -> DataFrame:
+    def with_one_hot(self, df: DataFrame, row_id: str, sparse: bool = False) -> DataFrame:
         """Add ``<column>_index`` and ``<column>_vec``. Last and unseen values are all zeros."""
-        vectors = {f"{name}_vec": one_hot(f"{name}_index", n) for name, n in self.slots.items()}
+        encode = sparse_one_hot if sparse else one_hot
+        vectors = {f"{name}_vec": encode(f"{name}_index", n) for name, n in self.slots.items()}
         return self.with_indexes(df, row_id).withColumns(vectors)
 
     def slot_map(self, first_slot: int = 0) -> DataFrame:
@@ -95,12 +96,9 @@ class Vocabulary:
 
     @cached_property
     def _inline(self) -> dict[str, list[str]] | None:
-        is_small = self.entries.size_bytes <= INLINE_BYTES
-        return self._collect(self.entries.rows) if is_small else None
-
-    def _collect(self, limit: int) -> dict[str, list[str]]:
-        leading = self.entries.frame.where(F.col("category_index") < limit)
-        rows = sorted(leading.collect(), key=lambda row: row.category_index)
+        if self.entries.size_bytes > INLINE_BYTES:
+            return None
+        rows = sorted(self.entries.frame.collect(), key=lambda row: row.category_index)
         return {
             name: [row.category for row in rows if row.column_name == name] for name in self.columns
         }

@@ -18,9 +18,11 @@ from creditloom.sources.tables import read_as, read_table, small_table, table_pa
 from creditloom.workspace import new_folder
 
 
-def cleaned(loans: DataFrame, numerics: Sequence[str] = MAIN_NUMERICS) -> DataFrame:
+def cleaned(
+    loans: DataFrame, numerics: Sequence[str] = MAIN_NUMERICS, rank_error: float = 0.0
+) -> DataFrame:
     """Each loan id's first-loaded row, with medians for missing numerics and 'Unknown' for text."""
-    filled = fill_categories(fill_with_medians(loans, numerics), CATEGORICALS)
+    filled = fill_categories(fill_with_medians(loans, numerics, rank_error), CATEGORICALS)
     return first_per_key(filled, ["loan_id"], "record_id")
 
 

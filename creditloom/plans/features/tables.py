@@ -39,14 +39,17 @@ def build_lean_silver(spark: SparkSession, loans: str, silver: str) -> Commit:
     )
 
 
-def prepare_analysis(spark: SparkSession, loans: str, output: str) -> Commit:
+def prepare_analysis(
+    spark: SparkSession, loans: str, output: str, rank_error: float = 0.0
+) -> Commit:
     """Clean, encode and screen the history, and write its ``features`` with two reports.
 
     Indexes and min-max scales are fitted before outliers are dropped. The reports, ``classes`` and
-    ``correlations``, describe the loans that remain.
+    ``correlations``, describe the loans that remain. Medians are exact without a ``rank_error``.
     """
-    clean = materialize(cleaned(read_as(spark, loans, "loans")), "cleaned")
-    survivors = drop_outliers(with_min_max_scaled(clean, MAIN_NUMERICS), MAIN_NUMERICS)
+    clean = materialize(cleaned(read_as(spark, loans, "loans"), rank_error=rank_error), "cleaned")
+    scaled = with_min_max_scaled(clean, MAIN_NUMERICS)
+    survivors = drop_outliers(scaled, MAIN_NUMERICS, rank_error=rank_error)
     derived = log_amounts() | credit_ratios()
     survivors = survivors.withColumns(derived)
     correlations = Correlations.of(survivors, RATIOS_AND_TERM)

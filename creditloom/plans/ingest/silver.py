@@ -1,7 +1,8 @@
 """The silver layer: typed loans with filled, encoded and standardized features.
 
 A silver commit holds the table ``loans`` and, beside it, the ``scaling`` and ``vocabulary`` that
-produced it, so that training and serving can apply exactly the same steps.
+produced it, so that training and serving can apply exactly the same steps. One-hot vectors are
+stored sparsely, so a row doesn't widen with the vocabulary.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.vectors import one_hot
 from creditloom.operators.reshape import computed_once
 from creditloom.operators.scaling import Standardizer
 from creditloom.operators.uploads import accepted_lines, rejected_lines
@@ -32,7 +34,7 @@ def write_silver(
     table = computed_once(loans, derived)
     if categoricals:
         vocabulary = Vocabulary.fit(loans, categoricals)
-        table = vocabulary.with_one_hot(table, "record_id")
+        table = vocabulary.with_one_hot(table, "record_id", sparse=True)
         commit.write(vocabulary=vocabulary.to_frame())
     commit.write(scaling=standardizer.to_frame(loans.sparkSession), loans=table)
 
@@ -58,11 +60,12 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = new_folder(spark, "bronze")
     land_files(spark, table_path(data_dir, "loan_csv_lines"), bronze)
     silver = build_silver(spark, bronze, new_folder(spark, "silver"))
+    slots = Vocabulary.from_frame(silver.read("vocabulary"), CATEGORICALS).slots
     return silver.read("loans").select(
         "loan_id",
         LABEL,
         category_indexes(CATEGORICALS),
-        F.concat(*(f"{name}_vec" for name in CATEGORICALS)).alias("one_hot"),
+        F.concat(*(one_hot(f"{name}_index", n) for name, n in slots.items())).alias("one_hot"),
         "features",
         "scaled_features",
     )

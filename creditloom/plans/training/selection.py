@@ -18,20 +18,19 @@ from creditloom.operators.keys import duplicate_keys
 from creditloom.operators.metrics import CONFUSION
 from creditloom.operators.sampling import oversample, train_and_test, with_split
 from creditloom.plans.features.cleaning import cleaned
-from creditloom.plans.features.encoding import encode_categoricals, feature_vector
 from creditloom.schema import LABEL, LOAN_COLUMNS, MAIN_NUMERICS
 from creditloom.sources.store import Commit, Store
 from creditloom.sources.tables import read_as, read_table, table_path
 from creditloom.workspace import materialize, new_folder
 
 
-def _choose_features(train: DataFrame, reports: Commit) -> FeatureSet:
+def _choose_features(train: DataFrame, reports: Commit, max_rows: int | None) -> FeatureSet:
     """Drop redundant numerics, then whatever a forest hardly uses, and report both steps."""
     spark, candidates = train.sparkSession, CANDIDATE_FEATURES
     correlations = Correlations.of(train, candidates.numerics)
     reports.write(correlations=correlations.to_frame(spark))
     distinct = candidates.only(set(candidates.columns) - set(correlations.redundant()))
-    importances = Importances.of(train, distinct)
+    importances = Importances.of(train, distinct, max_rows=max_rows)
     reports.write(importances=importances.to_frame(spark))
     # A forest that never splits says nothing against any feature.
     return distinct.only(importances.selected() or distinct.columns)
@@ -42,12 +41,19 @@ def _mark_best(one_row_per_model: DataFrame) -> DataFrame:
     return one_row_per_model.withColumn("is_best", place == 1)
 
 
-def run_study(spark: SparkSession, loans: str, output: str) -> Commit:
+def run_study(
+    spark: SparkSession,
+    loans: str,
+    output: str,
+    rank_error: float = 0.0,
+    max_rows: int | None = None,
+) -> Commit:
     """Profile and clean the history, select features, and compare three models and their ensemble.
 
     The 30% of test loans are set aside before features are selected and the smaller class is
     oversampled. The tables written are ``summary``, ``nulls``, ``duplicates``, ``correlations``,
-    ``importances`` and ``models``.
+    ``importances`` and ``models``. Medians are exact without a ``rank_error``, and importances come
+    from all training loans without ``max_rows``.
     """
     history = read_as(spark, loans, "loans")
     with Store(spark, output).commit() as reports:
@@ -56,12 +62,12 @@ def run_study(spark: SparkSession, loans: str, output: str) -> Commit:
             nulls=profile.null_shares(history, LOAN_COLUMNS),
             duplicates=duplicate_keys(history, ["loan_id"], "record_id"),
         )
-        filled = cleaned(history, numerics=(*MAIN_NUMERICS, "loan_term", "dti_ratio"))
-        clean = drop_outliers(materialize(filled, "cleaned"), MAIN_NUMERICS)
+        filled = cleaned(history, (*MAIN_NUMERICS, "loan_term", "dti_ratio"), rank_error)
+        clean = drop_outliers(materialize(filled, "cleaned"), MAIN_NUMERICS, rank_error=rank_error)
         labelled = clean.where(is_labelled()).withColumns(credit_ratios())
         train, test = train_and_test(with_split(labelled, "record_id", train_share=0.7))
 
-        features = _choose_features(train, reports)
+        features = _choose_features(train, reports, max_rows)
         fitted = fit_models(oversample(train, "record_id", LABEL), features, ensemble_members())
         measured = evaluate_scored(with_ensemble(fitted.score(test)), [*MEMBERS, ENSEMBLE])
         described = measured.withColumn("features", F.lit(list(features.columns)))
@@ -85,13 +91,14 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = _usable(spark, data_dir, PROFILE_FEATURES)
     importances = Importances.of(loans, PROFILE_FEATURES)
     selected = PROFILE_FEATURES.only(importances.selected())
-    encoded, _ = encode_categoricals(loans)
-    return encoded.select(
+    numbers = F.array(*selected.numerics).cast("array<double>")
+    slots = map(importances.preparation.slots_of, selected.categoricals)
+    return importances.preparation.transform(loans).select(
         "record_id",
         LABEL,
         F.lit(list(importances.shares.values())).alias("importances"),
         F.lit(list(selected.columns)).cast("array<string>").alias("selected_features"),
-        feature_vector(selected).alias("final_features"),
+        F.concat(numbers, *slots).alias("final_features"),
     )
 
 

@@ -1,5 +1,6 @@
 """Choosing model settings by hold-out and by cross-validation."""
 
+from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from creditloom.models.learners import (
 )
 from creditloom.models.preparation import NUMERIC_FEATURES, PROFILE_FEATURES, FeatureSet
 from creditloom.models.validation import best_of, cross_validate, mean_auc, try_on_holdout
-from creditloom.operators.sampling import train_and_test, with_split, with_stratified_split
+from creditloom.operators.sampling import thinned, train_and_test, with_split, with_stratified_split
 from creditloom.plans.training.coefficients import RIDGE_PENALTIES
 from creditloom.schema import LABEL
 from creditloom.sources.tables import read_table, small_table
@@ -32,12 +33,22 @@ FAMILY_GRID = {
 }
 
 
-def search_forests(train: DataFrame, test: DataFrame, features: FeatureSet) -> DataFrame:
-    """Try each forest on a fifth of ``train``; refit the best on all of it and test that one."""
+def search_forests(
+    train: DataFrame,
+    test: DataFrame,
+    features: FeatureSet,
+    grid: Sequence[tuple[int, int]] = FOREST_GRID,
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Try each forest on a fifth of ``train``; refit the best on all of it and test that one.
+
+    The search fits on all other rows, unless ``max_rows`` asks for a stratified sample of them.
+    """
     fitting, validation = train_and_test(with_split(train, "record_id", 0.8, purpose="validation"))
-    settings = {f"rf_{trees}_{depth}": (trees, depth) for trees, depth in FOREST_GRID}
+    settings = {f"rf_{trees}_{depth}": (trees, depth) for trees, depth in grid}
     forests = {name: random_forest(*setting) for name, setting in settings.items()}
-    search = try_on_holdout(fitting, validation, features, forests)
+    sample = thinned(fitting, "record_id", LABEL, max_rows)
+    search = try_on_holdout(sample, validation, features, forests)
     best = best_of(search.roc_auc)
     final = try_on_holdout(train, test, features, {best: forests[best]})
     sizes = (search.fit_rows, search.held_out_rows, final.held_out_rows)
@@ -53,11 +64,15 @@ def search_forests(train: DataFrame, test: DataFrame, features: FeatureSet) -> D
 
 
 def search_families(
-    train: DataFrame, test: DataFrame, features: FeatureSet, folds: int = 3
+    train: DataFrame,
+    test: DataFrame,
+    features: FeatureSet,
+    folds: int = 3,
+    grid: Mapping[str, tuple[Callable, str, Sequence[float]]] = FAMILY_GRID,
 ) -> DataFrame:
     """Cross-validate each family and setting on ``train``; refit the best and test that one."""
     candidates, learners = {}, {}
-    for family, (learner, argument, values) in FAMILY_GRID.items():
+    for family, (learner, argument, values) in grid.items():
         for number, value in enumerate(values):
             candidates[f"{family}_{number}"] = (family, float(value))
             learners[f"{family}_{number}"] = learner(**{argument: value})

@@ -5,6 +5,9 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditloom import plain_sql
 from creditloom.operators.scaling import Standardizer
@@ -12,7 +15,7 @@ from creditloom.plans.ingest import updates
 from creditloom.plans.ingest.bronze import land_files, read_bronze
 from creditloom.plans.ingest.deliveries import quarantine_lines
 from creditloom.plans.ingest.layers import layer_location, object_store_layers
-from creditloom.plans.ingest.silver import build_silver
+from creditloom.plans.ingest.silver import build_silver, write_silver
 from creditloom.schema import CATEGORICALS, CSV_HEADER, LOAN_COLUMNS, MEAN_FILLED_NUMERICS
 from creditloom.sources.csv_files import read_csv_lines, read_loan_files
 from creditloom.sources.object_store import ObjectStore
@@ -118,7 +121,58 @@ def test_files_that_were_landed_before_are_not_read_again(spark, tmp_path):
     write_old_file(b"corrupted on purpose, so that opening it would fail")
     (folder / "new.csv").write_text("new")
     assert [land_files(spark, str(folder), bronze, "csv") for _ in range(2)] == [1, 0]
-    assert texts_by_file(read_bronze(spark, bronze)) == {"old.csv.gz": ["old"], "new.csv": ["new"]}
+    (folder / "late.csv").write_text("late")
+    os.utime(folder / "late.csv", (1e8, 1e8))
+    assert land_files(spark, str(folder), bronze, "csv") == 1
+    landed = texts_by_file(read_bronze(spark, bronze))
+    assert landed == {"old.csv.gz": ["old"], "new.csv": ["new"], "late.csv": ["late"]}
+
+
+def test_real_files_land_character_for_character(spark, tmp_path, setting, caplog):
+    setting("spark.sql.files.maxPartitionBytes", "64")
+    files = {
+        "breaks.csv": ("mid\rline\r\n\r\r\n\nlast\r", ["mid\rline", "\r", "", "last\r"]),
+        "marked.csv": ("\ufeffé\r\n" + "x\n" * 70, ["\ufeffé", *"x" * 70]),
+        "marked [open] {1}*.txt": ("\ufeff\ufeffa\r", ["\ufeff\ufeffa\r"]),
+        "marked.csv.gz": ("\ufeffa\r\nb\n", ["\ufeffa", "b"]),
+        "_hidden.csv": ("a\n", None),
+    }
+    folder, bronze = tmp_path / "in", str(tmp_path / "bronze")
+    folder.mkdir()
+    for name, (text, _) in files.items():
+        pack = gzip.compress if name.endswith(".gz") else bytes
+        (folder / name).write_bytes(pack(text.encode()))
+        os.utime(folder / name, (1e9, 1e9))
+    expected = {name: lines for name, (_, lines) in files.items() if lines}
+    assert land_files(spark, str(folder), bronze, "csv") == 4
+    assert texts_by_file(read_bronze(spark, bronze)) == expected
+    assert "_hidden.csv" in caplog.text
+
+    (folder / "breaks.csv").write_bytes(b"")
+    assert [land_files(spark, str(folder), bronze, "csv") for _ in range(2)] == [1, 0]
+    assert set(texts_by_file(read_bronze(spark, bronze))) == set(expected) - {"breaks.csv"}
+
+
+def test_many_landings_are_rolled_up_without_the_replaced_files(spark, tmp_path):
+    bronze = str(tmp_path / "bronze")
+    for hour in range(8):
+        lines = upload(f"{hour % 3}.csv", hour, [], header=str(hour))
+        land_files(spark, deliver(tmp_path / str(hour), "loan_csv_lines", lines), bronze)
+    rolled_up = Store(spark, bronze).read("lines")
+    assert texts_by_file(rolled_up) == {"0.csv": ["6"], "1.csv": ["7"], "2.csv": ["5"]}
+    assert read_bronze(spark, bronze).inputFiles() == rolled_up.inputFiles()
+
+
+def test_a_silver_row_does_not_widen_with_the_vocabulary(spark, tmp_path):
+    columns = {name: F.lit(value) for name, value in loan().items()}
+    columns["loan_purpose"] = F.format_string("note %05d", "record_id")
+    with Store(spark, str(tmp_path)).commit() as silver:
+        write_silver(silver, spark.range(50_000).toDF("record_id").withColumns(columns))
+    stored = silver.read("loans")
+    assert stored.agg(F.max(F.length(F.to_json(F.struct("*"))))).first()[0] < 2000
+    as_vectors = spark.read.schema(StructType().add("loan_purpose_vec", VectorUDT()))
+    vector = as_vectors.parquet(silver.path("loans")).first()[0]
+    assert (vector.size, vector.values.tolist()) == (49_999, [1.0])
 
 
 def test_silver_is_replaced_and_accounts_for_every_line(spark, tmp_path):

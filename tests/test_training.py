@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.verdicts import is_labelled
 from creditloom.models.learners import decision_tree, logistic_regression, random_forest
-from creditloom.models.preparation import NUMERIC_FEATURES, FeatureSet
+from creditloom.models.preparation import NUMERIC_FEATURES, FeatureSet, Summary
 from creditloom.models.training import fit_models
 from creditloom.plans.training import (
     classifiers,
@@ -297,25 +297,44 @@ def test_odd_loans_all_get_probabilities(spark, odd_dir):
     assert scored.ensemble_prob.between(0, 1).all()
 
 
-def test_the_same_rows_give_the_same_forest_however_they_are_stored(spark, small_dir):
-    loans = read_table(spark, small_dir, "loans").where(is_labelled())
-    first, second = (
-        fit_models(rows, NUMERIC_FEATURES, {"rf": random_forest(trees=5)}).score(loans)
-        for rows in (loans, loans.repartition(7).sortWithinPartitions(F.desc("income")))
-    )
-    assert_same_table(first, second)
+def test_the_same_rows_give_the_same_forest_on_any_cluster(spark, medium_dir, monkeypatch):
+    loans = read_table(spark, medium_dir, "loans").where(is_labelled())
+    thrice = F.explode(F.sequence(F.col("record_id") * 3, F.col("record_id") * 3 + 2))
+    many, features = loans.withColumn("record_id", thrice), FeatureSet(NUMERICS, ("loan_purpose",))
+    results = []
+    for cores in (2, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        stored = many.repartition(cores).sortWithinPartitions(F.desc("income"))
+        fitted = fit_models(stored, features, {"rf": random_forest(trees=5)})
+        assert fitted.train_rows > 40_000
+        probabilities = by_record(fitted.score(loans)).rf_prob
+        results.append([*fitted.models["rf"].featureImportances.toArray(), *probabilities])
+    assert results[0] == results[1]
 
 
-def test_free_text_in_a_categorical_keeps_the_model_small_and_every_row(spark, tmp_path):
+def test_even_the_rarest_of_many_categories_shapes_the_prediction(spark, tmp_path, monkeypatch):
     rows = [
-        row | {"record_id": n, "loan_purpose": f"note {n}"}
-        for n, row in enumerate(made_up.varied_loans(1500))
+        made_up.loan(record_id=n, loan_purpose=f"note {n:04d}", defaulted=n % 2) for n in range(2000)
     ]
     loans = read_as(spark, made_up.deliver(tmp_path, "loans", rows), "loans")
-    features = FeatureSet(("credit_score",), ("loan_purpose",))
+    features = FeatureSet(("credit_score",), ("loan_purpose",), drop_last=False)
     fitted = fit_models(loans, features, {"lr": logistic_regression(max_iter=3)})
-    assert len(fitted.preparation.slot_sources) == 1 + 1024
-    assert fitted.train_rows == fitted.score(loans).where("lr_prob BETWEEN 0 AND 1").count() == 1500
+    assert len(fitted.preparation.slot_sources) == 1 + 2000
+    scored = by_record(fitted.score(loans))
+    assert ((scored.lr_prob > 0.5) == (scored.defaulted == 1)).all()
+
+    monkeypatch.setattr("creditloom.models.preparation.MAX_VOCABULARY_BYTES", 10_000)
+    with pytest.raises(ValueError, match="too many for a model"):
+        fit_models(loans, features, {"lr": logistic_regression()})
+
+
+def test_summaries_of_parts_add_up_to_that_of_all_rows(spark, odd_dir):
+    loans, features = read_table(spark, odd_dir, "loans"), FeatureSet(NUMERICS, CATEGORICALS)
+    whole = Summary.of(loans, features)
+    added = sum(Summary.by_part(loans, features, F.col("record_id") % 3).values(), Summary())
+    assert (added.rows, added.categories) == (whole.rows, whole.categories)
+    for name in NUMERICS:
+        assert vars(added.moments[name]) == pytest.approx(vars(whole.moments[name]))
 
 
 def test_a_single_class_trains_models_that_never_predict_the_other(spark, tmp_path):
