@@ -66,10 +66,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_as(
     spark: SparkSession, location: str, name: str, max_batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """A stream of the table ``name`` at any location."""
+    return stream_parquet(spark, location, SCHEMAS[name], max_batch_bytes)
+
+
+def stream_parquet(
+    spark: SparkSession, location: str, schema: str, max_batch_bytes: int | None
 ) -> DataFrame:
     """A stream of the Parquet files at a location, which is one file or a growing folder."""
     # By default Spark ignores files that arrive with a modification time over a week old.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     if not folders.is_file(spark, location):

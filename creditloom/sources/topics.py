@@ -1,7 +1,7 @@
 """Message topics: on a Kafka broker, or kept as Parquet files in a folder.
 
-Both deliver ``topic_partition``, ``topic_offset``, ``produced_at`` and ``payload``, so every
-streaming job runs on either.
+Both deliver ``topic_partition``, ``topic_offset``, ``produced_at``, ``payload`` and ``key``, so
+every streaming job runs on either.
 """
 
 import time
@@ -12,10 +12,13 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.sources.tables import BATCH_BYTES, stream_as
+from creditloom.sources.tables import BATCH_BYTES, SCHEMAS, stream_parquet
 
 DEFAULT_TOPIC = "loan_application"
 
+# The header with the sender's time, in microseconds. A record's own time is that of its publishing.
+TIME_HEADER = "produced_at"
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -40,7 +43,8 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """A stream of the messages, from the earliest."""
-        return stream_as(spark, self.location, "application_messages", self.max_batch_bytes)
+        columns = f"{SCHEMAS['application_messages']}, key string"
+        return stream_parquet(spark, self.location, columns, self.max_batch_bytes)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now, with their keys."""
@@ -62,6 +66,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": "100000000",
+            "includeHeaders": "true",
             **self.options,
         }
 
@@ -91,16 +96,22 @@ Topic = FolderTopic | KafkaTopic
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages in the columns that the Kafka sink takes. The producer stamps them with its time."""
-    return messages.select(F.col("key").cast("string"), F.col("payload").alias("value"))
+    """Messages in the columns that the Kafka sink takes."""
+    micros = F.unix_micros("produced_at").cast("string").cast("binary")
+    headers = F.array(F.struct(F.lit(TIME_HEADER).alias("key"), micros.alias("value")))
+    return messages.select(
+        F.col("key").cast("string"), F.col("payload").alias("value"), headers.alias("headers")
+    )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The rows of the Kafka source as messages."""
+    """The rows of the Kafka source as messages. Without a time header, the record's time counts."""
+    header = F.get(F.filter("headers", lambda header: header["key"] == TIME_HEADER), 0)
+    stated = F.timestamp_micros(header["value"].cast("string").try_cast("bigint"))
     return records.select(
         F.col("partition").cast("bigint").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
-        F.col("timestamp").alias("produced_at"),
+        F.coalesce(stated, "timestamp").alias("produced_at"),
         F.col("value").alias("payload"),
         F.col("key").cast("string"),
     )

@@ -8,7 +8,7 @@ sink again, by redelivery, by replay after a failure or by a lost checkpoint, is
 
 import operator
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,23 +59,23 @@ def _near(messages: DataFrame) -> Column:
 
 def unseen_messages(batch: DataFrame, sink: Store) -> DataFrame:
     """One copy of each message that the sink doesn't have yet, with its ``block`` and ``bits``."""
-    messages = batch.select(*MESSAGE_ID, "produced_at", "payload")
-    once_each = _with_offset_bit(messages.distinct())
+    once_each = _with_offset_bit(batch.distinct())
     if not sink.exists():
         return once_each
-    seen = SEEN_OFFSETS.read_where(sink, _near(_with_offset_bit(messages)))
+    seen = SEEN_OFFSETS.read_where(sink, _near(_with_offset_bit(batch)))
     compared = once_each.join(seen.withColumnRenamed("bits", "_seen"), _BLOCK, "left")
     return compared.where(F.zeroifnull("_seen").bitwiseAND(F.col("bits")) == 0).drop("_seen")
 
 
-def apply_batch(batch: DataFrame, sink: Store, outputs: Outputs) -> None:
+def apply_batch(batch: DataFrame, sink: Store, outputs: Outputs, keep_raw: bool = False) -> None:
     """Decode the messages that the sink hasn't seen, and commit all outputs for them together.
 
-    Unreadable messages always go to the sink's quarantine.
+    Unreadable messages always go to the sink's quarantine. The outputs see keys, and the payloads
+    of readable messages, only with ``keep_raw``.
     """
-    decoded = decode(unseen_messages(batch, sink))
-    payload_if_unreadable = F.when(F.isnotnull("reason"), F.col("payload"))
-    with cached(decoded.withColumn("payload", payload_if_unreadable)) as messages:
+    decoded = decode(unseen_messages(batch if keep_raw else batch.drop("key"), sink))
+    payload_if_needed = F.when(F.isnotnull("reason") | keep_raw, F.col("payload"))
+    with cached(decoded.withColumn("payload", payload_if_needed)) as messages:
         if not messages.count() and sink.exists():
             return
         with sink.commit() as commit:
@@ -92,9 +92,11 @@ def consume(
     sink: str,
     checkpoint: str,
     every: str | None = None,
+    keep_raw: bool = False,
 ) -> Store:
     """Read the topic from its earliest unread message and keep the sink's tables up to date."""
     store = Store(spark, sink)
     stream = open_topic(source).subscribe(spark)
-    run_batches(stream, lambda batch: apply_batch(batch, store, outputs), checkpoint, every)
+    handle = partial(apply_batch, sink=store, outputs=outputs, keep_raw=keep_raw)
+    run_batches(stream, handle, checkpoint, every)
     return store

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators.messages import MESSAGE_ID, can_be_encoded, decode, encoded_payload
-from creditloom.operators.reshape import union_all
 from creditloom.schema import NUMERICS
+from creditloom.sources.incremental import AppendTable
+from creditloom.sources.store import Store
 from creditloom.sources.tables import read_as, table_path
 from creditloom.sources.topics import open_topic
-from creditloom.streaming.consumer import QUARANTINE
-from creditloom.streaming.intake import APPLICATIONS, decode_stream
+from creditloom.streaming.consumer import consume
 from creditloom.streaming.runner import new_locations
 from creditloom.workspace import new_folder
 
 TOPIC_SETTING = "spark.creditloom.topic"
 
+MESSAGES = AppendTable("messages")
+
 _log = logging.getLogger(__name__)
 
 
@@ -50,6 +52,15 @@ def replay_messages(spark: SparkSession, message_log: str, sink: str) -> None:
     open_topic(sink).publish(messages.withColumn("key", F.concat_ws("-", *MESSAGE_ID)))
 
 
+def archive_topic(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, every: str | None = None
+) -> Store:
+    """Append each message once to ``messages``: its key and payload as received, and as decoded."""
+    columns = [*MESSAGE_ID, "key", "produced_at", "payload", "loan_id", *NUMERICS, "reason"]
+    outputs = {MESSAGES: lambda messages: messages.select(columns)}
+    return consume(spark, source, outputs, sink, checkpoint, every, keep_raw=True)
+
+
 def publish_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history and return each message as stored, with the values that it decodes to."""
     sink = new_folder(spark, "topic")
@@ -66,10 +77,9 @@ def broker_topic_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the message log to a topic, subscribe from its start, and return what arrives.
 
     The topic is the setting ``spark.creditloom.topic``, such as ``kafka://broker:9092/loans``.
-    Where that is unset, a folder topic stands in. ``reason`` is null for readable messages.
+    Where that is unset, a folder topic stands in. A message's ``key`` is its place in the log, and
+    its ``reason`` is null if it is readable.
     """
     topic = spark.conf.get(TOPIC_SETTING, None) or new_folder(spark, "topic")
     replay_messages(spark, table_path(data_dir, "application_messages"), topic)
-    sink = decode_stream(spark, topic, *new_locations(spark))
-    received = union_all([APPLICATIONS.read(sink), QUARANTINE.read(sink)])
-    return received.select("produced_at", "loan_id", *NUMERICS, "reason")
+    return MESSAGES.read(archive_topic(spark, topic, *new_locations(spark)))

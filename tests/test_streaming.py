@@ -10,11 +10,12 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from creditloom import plain_sql
+from creditloom import plain_sql, workspace
 from creditloom.operators.messages import MESSAGE_ID
 from creditloom.schema import NUMERICS, WIRE_NAMES
-from creditloom.sources import topics
+from creditloom.sources import folders, topics
 from creditloom.sources.store import Store
 from creditloom.sources.tables import small_table, table_path
 from creditloom.streaming import intake, monitoring, publishing, score_log, scoring
@@ -187,12 +188,14 @@ def test_uploads_replace_their_files_rows_as_they_arrive(spark, tmp_path, places
         loans, rejected = sink.read("loans").collect(), sink.read("quarantine").collect()
         return sorted(row.loan_id for row in loans), [row.line_text for row in rejected]
 
+    working_tables = folders.names_in(spark, workspace.run_folder(spark))
     first = upload("a.csv", 2, [csv_line(loan_id="a")])
     first += upload("b.csv", 2, [csv_line(loan_id="b")])
     assert arrive(first) == (["a", "b"], [])
     assert arrive(upload("a.csv", 1, [csv_line(loan_id="outdated")])) == (["a", "b"], [])
     assert arrive(upload("a.csv", 3, ["broken"])) == (["b"], ["broken"])
     assert arrive(first) == (["b"], ["broken"])
+    assert folders.names_in(spark, workspace.run_folder(spark)) == working_tables
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -219,9 +222,14 @@ def test_the_stream_reads_everything_that_is_published(spark, odd_dir, tmp_path,
 
 
 def test_a_replayed_log_arrives_whole(spark, odd_dir):
-    decoded = plain_sql.statement("decoded_messages")
-    columns = "produced_at, if(reason IS NULL, loan_id, NULL) AS loan_id, reason"
-    expected = run_sql(f"SELECT {columns} FROM ({decoded})", odd_dir)
+    sent = "SELECT DISTINCT topic_partition, topic_offset, payload AS sent FROM application_messages"
+    expected = run_sql(
+        f"""SELECT topic_partition || '-' || topic_offset AS key, sent AS payload, produced_at,
+                   if(reason IS NULL, loan_id, NULL) AS loan_id, reason
+            FROM ({plain_sql.statement("decoded_messages")})
+            JOIN ({sent}) USING (topic_partition, topic_offset)""",
+        odd_dir,
+    )
     received = publishing.broker_topic_exchange(spark, odd_dir)
     assert_same_table(received.select(*expected.column_names), expected)
 
@@ -238,13 +246,14 @@ def test_a_broker_address_names_servers_topic_and_options():
     assert topics.open_topic("s3a://bucket/log") == topics.FolderTopic("s3a://bucket/log")
 
 
-def test_broker_records_map_to_messages_and_back(spark):
-    records = small_table(
-        spark,
-        [(b"17", payload(), "loans", 3, 99, made_up.at(0), 0)],
-        "key binary, value binary, topic string, partition int, offset bigint, "
-        "timestamp timestamp, timestampType int",
-    )
-    messages = topics.from_kafka_records(records)
-    assert messages.select(*MESSAGE_ID, "payload").collect() == [(3, 99, payload())]
-    assert topics.to_kafka_records(messages).first().asDict() == {"key": "17", "value": payload()}
+def test_a_message_keeps_its_key_payload_and_time_through_broker_records(spark):
+    columns = "key string, payload binary, produced_at timestamp"
+    sent = small_table(spark, [("17", payload(), made_up.at(0.1234567))], columns)
+    stamps = {"partition": F.lit(3), "offset": F.lit(99), "timestamp": F.timestamp_seconds(F.lit(5))}
+    records = topics.to_kafka_records(sent).withColumns(stamps)
+    received = topics.from_kafka_records(records)
+    assert received.select(*MESSAGE_ID).collect() == [(3, 99)]
+    assert_same_table(received.select(sent.columns), sent)
+
+    from_others = topics.from_kafka_records(records.withColumn("headers", F.slice("headers", 1, 0)))
+    assert from_others.select(F.unix_seconds("produced_at")).first()[0] == 5
