@@ -6,7 +6,7 @@ neighbouring leaves with the same majority class, and with rare defaults this th
 the ranking, down to an ROC AUC of 0.5.
 """
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
@@ -61,9 +61,11 @@ def ensemble_members() -> dict[str, Estimator]:
 
 def with_probability(model: Model, df: DataFrame, column: str = "p_default") -> DataFrame:
     """Add the probability of default by a fitted learner, or by a pipeline that ends in one."""
-    scored = model.transform(df)
-    if "_probability" in scored.columns:
-        probability = vector_to_array(F.col("_probability"))[1]
+    scored, last = model.transform(df), model
+    while isinstance(last, PipelineModel):
+        last = last.stages[-1]
+    if last.hasParam("probabilityCol"):
+        probability = vector_to_array(F.col(last.getProbabilityCol()))[1]
     else:
-        probability = F.col("_prediction")
+        probability = F.col(last.getPredictionCol())
     return scored.select(*df.columns, probability.alias(column))

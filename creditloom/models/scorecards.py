@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import all_finite
-from creditloom.operators.reshape import computed_once
+from creditloom.operators.reshape import computed_once, record
 from creditloom.schema import NUMERICS
 
 # Versions come from retraining, not from the data. A table with more is not a model registry.
@@ -41,6 +41,19 @@ class Scorecard:
         """Add ``p_default``, which is null if a numeric is missing."""
         return _scored(df.withColumn("_card", _as_constant([self])[0])).drop("model_id")
 
+    def explain(self, df: DataFrame) -> DataFrame:
+        """Add ``contributions``, each numeric's term of the log-odds, and ``reasons``.
+
+        The reasons are the numerics that raise the risk, largest first and ties in column order.
+        """
+        parts = zip(NUMERICS, self.coefficients, self.means, self.stddevs, strict=True)
+        # Adding 0 turns a negative zero into a plain one.
+        terms = F.array(*(c * (F.col(name) - mean) / scale + 0.0 for name, c, mean, scale in parts))
+        ranked = F.transform("contributions", lambda term, place: record(key=-term, place=place))
+        adverse = F.filter(F.sort_array(ranked), lambda entry: entry["key"] < 0)
+        names = F.transform(adverse, lambda entry: F.lit(list(NUMERICS))[entry["place"]])
+        return df.withColumn("contributions", terms).withColumn("reasons", names)
+
 
 def _as_constant(cards: Iterable[Scorecard]) -> Column:
     return F.from_json(
@@ -62,17 +75,17 @@ def _scored(df: DataFrame) -> DataFrame:
 
 
 def all_scorecards(saved_models: DataFrame) -> list[Scorecard]:
-    """Every version, newest first."""
+    """Every version, newest first; none if no model has been saved yet."""
     versions = saved_models.withColumn("saved_at", F.unix_micros("saved_at"))
     rows = versions.orderBy(F.desc("model_id")).take(MAX_VERSIONS + 1)
-    if not 0 < len(rows) <= MAX_VERSIONS:
-        raise ValueError(f"Expected between 1 and {MAX_VERSIONS} saved models.")
+    if len(rows) > MAX_VERSIONS:
+        raise ValueError(f"Expected at most {MAX_VERSIONS} saved models.")
     return [Scorecard.from_row(row) for row in rows]
 
 
-def newest_scorecard(saved_models: DataFrame) -> Scorecard:
-    """The version with the highest ``model_id``."""
-    return all_scorecards(saved_models.orderBy(F.desc("model_id")).limit(1))[0]
+def newest_scorecard(saved_models: DataFrame) -> Scorecard | None:
+    """The version with the highest ``model_id``, if there is any."""
+    return next(iter(all_scorecards(saved_models.orderBy(F.desc("model_id")).limit(1))), None)
 
 
 def score_with_each(df: DataFrame, cards: Sequence[Scorecard]) -> DataFrame:
@@ -86,7 +99,7 @@ def score_as_of(df: DataFrame, cards: Sequence[Scorecard], time: str) -> DataFra
     Both are null for rows from before the first version.
     """
     in_time_order = sorted(cards, key=lambda card: card.saved_at_micros)
-    saves = F.lit([card.saved_at_micros for card in in_time_order])
+    saves = F.lit([card.saved_at_micros for card in in_time_order]).cast("array<bigint>")
     last_save = F.size(F.filter(saves, lambda saved: saved <= F.unix_micros(time))) - 1
     newest_after_each_save = _as_constant(accumulate(in_time_order, max))
     return _scored(computed_once(df, {"_card": F.get(newest_after_each_save, last_save)}))

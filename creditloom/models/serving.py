@@ -4,11 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.models.learners import with_probability
 from creditloom.models.preparation import Preparation
 from creditloom.models.scorecards import Scorecard, newest_scorecard
+from creditloom.operators.scaling import Standardizer
 from creditloom.schema import NUMERICS
 from creditloom.sources import folders
 from creditloom.sources.store import Commit, Store
@@ -20,11 +22,13 @@ class TrainedModel:
     """Preparation and classifier as one MLlib pipeline, so serving can't drift from training."""
 
     pipeline: PipelineModel
+    standardizer: Standardizer | None = None
 
     @classmethod
     def of(cls, preparation: Preparation, classifier: Model) -> "TrainedModel":
         """Join a classifier to the preparation that it was trained behind."""
-        return cls(PipelineModel([*preparation.pipeline.stages, classifier]))
+        stages = [*preparation.pipeline.stages, classifier]
+        return cls(PipelineModel(stages), preparation.standardizer)
 
     @classmethod
     def read(cls, commit: Commit) -> "TrainedModel":
@@ -32,8 +36,10 @@ class TrainedModel:
         return cls(PipelineModel.load(commit.path("pipeline")))
 
     def write(self, commit: Commit) -> None:
-        """Add the model to a commit."""
+        """Add the model to a commit, with its ``scaling`` as a table that other tools can read."""
         self.pipeline.save(commit.path("pipeline"))
+        if self.standardizer:
+            commit.write(scaling=self.standardizer.to_frame(commit.store.spark))
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Make this the model that the location serves, in place of any earlier one."""
@@ -52,15 +58,27 @@ def _from_logistic_model(model: LogisticRegressionModel) -> Scorecard:
     return Scorecard(0, 0, model.intercept, model.coefficients.toArray().tolist(), **as_they_are)
 
 
+def _load_mllib_folder(spark: SparkSession, location: str) -> TrainedModel | Scorecard:
+    saved_class = DefaultParamsReader.loadMetadata(location, spark)["class"].rpartition(".")[2]
+    if saved_class == "PipelineModel":
+        return TrainedModel(PipelineModel.load(location))
+    if saved_class == "LogisticRegressionModel":
+        return _from_logistic_model(LogisticRegressionModel.load(location))
+    raise ValueError(f"Expected a fitted pipeline or a logistic model, found a {saved_class}.")
+
+
 def load_model(spark: SparkSession, location: str) -> TrainedModel | Scorecard:
     """The model to serve from a location.
 
-    That is the current output of a training job, the newest row of a table of saved versions, or a
-    bare MLlib logistic model that was fitted on the nine unscaled numerics.
+    That is the current output of a training job, the newest row of a table of saved versions, any
+    MLlib pipeline from loan columns to a classifier, or a bare MLlib logistic model that was fitted
+    on the nine unscaled numerics.
     """
     output = Store(spark, location)
     if output.exists():
         return TrainedModel.read(output.latest())
     if "metadata" in folders.names_in(spark, location):
-        return _from_logistic_model(LogisticRegressionModel.load(location))
-    return newest_scorecard(read_as(spark, location, "saved_models"))
+        return _load_mllib_folder(spark, location)
+    if card := newest_scorecard(read_as(spark, location, "saved_models")):
+        return card
+    raise ValueError(f"No model has been saved in {location} yet.")

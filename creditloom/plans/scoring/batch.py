@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.numbers import all_finite
 from creditloom.functions.rules import violations
 from creditloom.functions.verdicts import decision, is_labelled, prediction
-from creditloom.models.scorecards import all_scorecards, score_with_each
+from creditloom.models.scorecards import all_scorecards, newest_scorecard, score_with_each
 from creditloom.models.serving import load_model
 from creditloom.operators.keys import first_per_key
 from creditloom.operators.metrics import evaluate
@@ -17,11 +17,20 @@ from creditloom.sources.store import Commit, Store
 from creditloom.sources.tables import read_as, read_table, small_table, table_path
 from creditloom.workspace import new_folder
 
+_EXPLANATION = (
+    "submission_id bigint, p_default double, prediction int, contributions array<double>, "
+    "reasons array<string>"
+)
+
 
 def score_loans(spark: SparkSession, loans: str, model: str, output: str) -> Commit:
-    """Write the ``predictions`` for every row of the loan history, replacing earlier ones."""
+    """Write the ``predictions`` for every row of the loan history, replacing earlier ones.
+
+    A loan with a missing numeric gets no verdict, even from a model that could fill the gap.
+    """
     scored = load_model(spark, model).score(read_as(spark, loans, "loans"))
-    predictions = scored.select("record_id", "loan_id", LABEL, *decision())
+    if_complete = scored.withColumn("p_default", F.when(all_finite(NUMERICS), F.col("p_default")))
+    predictions = if_complete.select("record_id", "loan_id", LABEL, *decision())
     return Store(spark, output).replace(predictions=predictions)
 
 
@@ -42,7 +51,8 @@ def backtest_versions(spark: SparkSession, loans: str, saved_models: str) -> Dat
     cards = all_scorecards(read_as(spark, saved_models, "saved_models"))
     usable = read_as(spark, loans, "loans").where(is_labelled() & all_finite(NUMERICS))
     predicted = prediction("p_default")
-    by_newest = cards[0].score(usable).select(LABEL, *NUMERICS, predicted.alias("_newest"))
+    by_newest = score_with_each(usable, cards[:1])
+    by_newest = by_newest.select(LABEL, *NUMERICS, predicted.alias("_newest"))
     counts = {
         "predicted_defaults": F.sum(predicted),
         "changed_predictions": F.count_if(predicted != F.col("_newest")),
@@ -54,6 +64,20 @@ def backtest_versions(spark: SparkSession, loans: str, saved_models: str) -> Dat
     )
 
 
+def explain_forms(spark: SparkSession, applications: str, saved_models: str) -> DataFrame:
+    """How far each numeric moves each complete submission's risk under the newest version.
+
+    Without a saved version there are no rows.
+    """
+    card = newest_scorecard(read_as(spark, saved_models, "saved_models"))
+    if not card:
+        return small_table(spark, [], _EXPLANATION)
+    forms = read_as(spark, applications, "form_applications").where(all_finite(NUMERICS))
+    explained = card.explain(card.score(forms.select("submission_id", *NUMERICS).distinct()))
+    predicted = prediction("p_default").alias("prediction")
+    return explained.select("submission_id", "p_default", predicted, "contributions", "reasons")
+
+
 def score_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's probability, prediction and verdict by the newest model; null if incomplete."""
     loans, model = table_path(data_dir, "loans"), table_path(data_dir, "saved_models")
@@ -69,6 +93,12 @@ def score_form_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete submission's prediction, with the numerics that raise its risk, worst first."""
+    forms, model = table_path(data_dir, "form_applications"), table_path(data_dir, "saved_models")
+    return explain_forms(spark, forms, model)
+
+
 def predicted_defaulters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All loans that the newest model expects to default, ranked from the riskiest.
 

@@ -1,7 +1,5 @@
 """Training the logistic model that serves applications, and saving it with its preparation."""
 
-from datetime import datetime, timezone
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +9,15 @@ from creditloom.models.learners import logistic_regression
 from creditloom.models.preparation import FEATURES, FeatureSet, Preparation
 from creditloom.models.serving import TrainedModel, load_model
 from creditloom.models.training import fit_models
+from creditloom.models.versions import Version, add_version, newest_version, next_id
 from creditloom.operators.metrics import evaluate
 from creditloom.operators.sampling import train_and_test, with_stratified_split
 from creditloom.operators.scaling import Standardizer
 from creditloom.plans.ingest.silver import write_silver
 from creditloom.schema import FORM_CATEGORICALS, LABEL, NUMERICS, REQUIRED_NUMERICS
-from creditloom.sources import folders
+from creditloom.sources.plain_silver import read_plain_silver
 from creditloom.sources.store import Commit, Store
-from creditloom.sources.tables import SCHEMAS, read_as, read_table, small_table, table_path
+from creditloom.sources.tables import read_as, read_table, small_table, table_path
 from creditloom.workspace import new_folder
 
 # Ten iterations bring standardized features to within a fraction of a percent of the least loss.
@@ -31,12 +30,18 @@ FORM_FEATURES = FeatureSet(NUMERICS, FORM_CATEGORICALS, drop_last=False)
 def train_model(spark: SparkSession, silver: str, model: str) -> Commit:
     """Train on 80% of each class of silver and make the result the model that is served.
 
-    The saved copy is loaded again and scores all labelled loans from their raw columns. Those
-    ``predictions``, and the ``metrics`` of the other 20%, are stored with it; if any of this fails,
-    the earlier model stays in place.
+    Silver is the output of ``build_silver``, or a plain Parquet folder from another program, as
+    ``read_plain_silver`` describes it. The saved copy is loaded again and scores all labelled loans
+    from their raw columns. Those ``predictions``, and the ``metrics`` of the other 20%, are stored
+    with it; if any of this fails, the earlier model stays in place.
     """
-    source = Store(spark, silver).latest()
-    rows = with_stratified_split(source.read("loans"), "record_id", LABEL)
+    store = Store(spark, silver)
+    source = store.latest() if store.exists() else None
+    if source:
+        loans, standardizer = source.read("loans"), Standardizer.from_frame(source.read("scaling"))
+    else:
+        loans, standardizer = read_plain_silver(spark, silver)
+    rows = with_stratified_split(loans, "record_id", LABEL)
     train, _ = train_and_test(rows)
     if train.isEmpty():
         raise ValueError(f"There are no labelled rows to train on in {silver}.")
@@ -44,11 +49,9 @@ def train_model(spark: SparkSession, silver: str, model: str) -> Commit:
         train.select(LABEL, array_to_vector(F.col("scaled_features")).alias(FEATURES))
     )
     raw = rows.select("record_id", "loan_id", LABEL, "split", *NUMERICS)
-    standardizer = Standardizer.from_frame(source.read("scaling"))
 
     with Store(spark, model).commit(source) as commit:
         TrainedModel.of(Preparation.from_fitted(standardizer), classifier).write(commit)
-        commit.write(scaling=standardizer.to_frame(spark))
         scored = TrainedModel.read(commit).score(raw).drop(*NUMERICS)
         commit.write(predictions=scored.withColumn("prediction", prediction("p_default")))
         _, test = train_and_test(commit.read("predictions"))
@@ -56,31 +59,35 @@ def train_model(spark: SparkSession, silver: str, model: str) -> Commit:
     return commit
 
 
+def describe_model(spark: SparkSession, model: str) -> DataFrame:
+    """The terms of the model that ``train_model`` saved, with its row counts and test ROC AUC."""
+    saved = Store(spark, model).latest()
+    version = Version.read(saved)
+    sizes = dict(saved.read("predictions").groupBy("split").count().collect())
+    measured = saved.read("metrics").first()
+    facts = (sizes.get("train", 0), sizes.get("test", 0), measured.roc_auc if measured else None)
+    terms = [("intercept", version.intercept, None, None)]
+    terms += zip(NUMERICS, version.coefficients, version.means, version.stddevs)
+    return small_table(
+        spark,
+        [(*term, *facts) for term in terms],
+        "term string, coefficient double, mean_value double, stddev_value double, "
+        "train_rows bigint, test_rows bigint, test_auc double",
+    )
+
+
 def register_model(spark: SparkSession, model: str, saved_models: str) -> int:
-    """Add the model trained from silver to a folder of saved versions, as its newest.
+    """Add a trained logistic model of the nine numerics to a folder of saved versions.
 
     Streams that score by version then use it for messages sent from now on, and backtests include
     it. Returns its ``model_id``; a model that is the newest version already isn't added again.
     """
-    trained = Store(spark, model).latest()
-    classifier = TrainedModel.read(trained).pipeline.stages[-1]
-    scales = Standardizer.from_frame(trained.read("scaling")).scales
-    numbers = (
-        classifier.intercept,
-        classifier.coefficients.toArray().tolist(),
-        [scale.mean for scale in scales],
-        [scale.stddev for scale in scales],
-    )
-    model_id = 0
-    if any(name.endswith(".parquet") for name in folders.names_in(spark, saved_models)):
-        versions = read_as(spark, saved_models, "saved_models")
-        model_id, _, *newest = versions.orderBy(F.desc("model_id")).first()
-        if tuple(newest) == numbers:
-            return model_id
-    version = (model_id + 1, datetime.now(timezone.utc), *numbers)
-    table = small_table(spark, [version], SCHEMAS["saved_models"])
-    table.write.parquet(saved_models, mode="append")
-    return model_id + 1
+    newest = newest_version(spark, saved_models)
+    version = Version.read(Store(spark, model).latest(), next_id(newest))
+    if newest and version.is_same_model(newest):
+        return newest.model_id
+    add_version(spark, saved_models, version)
+    return version.model_id
 
 
 def train_form_model(spark: SparkSession, loans: str, model: str) -> TrainedModel:
