@@ -14,7 +14,7 @@ from creditloom.functions.numbers import share_or_zero
 from creditloom.functions.verdicts import prediction
 from creditloom.operators.lookup import lookup
 from creditloom.operators.ordering import SLICE, one_task_per_slice, ordered_slices
-from creditloom.operators.sizing import measured
+from creditloom.operators.sizing import measured, sized
 from creditloom.schema import LABEL
 from creditloom.workspace import materialize
 
@@ -194,3 +194,42 @@ def sweep_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
             "default_precision": F.try_divide(true_pos, true_pos + false_pos),
         }
     )
+
+
+def score_deciles(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Scores, defaults, lift and captured share of each group's deciles; 1 is the riskiest.
+
+    A row's decile follows from the exact number of higher scores, so equal scores stay together
+    and a decile may be absent. As for ``roc_auc``, tallies are counted slice by slice.
+    """
+    rows, defaults = F.col("row_count"), F.col("default_count")
+    tallies = scored.groupBy(*by, SCORE).agg(
+        F.count("*").alias("row_count"), F.count_if(F.col(LABEL) == 1).alias("default_count")
+    )
+    sliced = one_task_per_slice(ordered_slices(tallies, [*by, F.desc(SCORE)]))
+    in_slice = Window.partitionBy(*by, SLICE).orderBy(F.desc(SCORE))
+    placed = materialize(sliced.withColumn("_above", F.sum(rows).over(in_slice) - rows), "tallies")
+
+    group = Window.partitionBy(*by)
+    slices = placed.groupBy(*by, SLICE).agg(*sums(["row_count"])).select(
+        *by,
+        SLICE,
+        (F.sum(rows).over(group.orderBy(SLICE)) - rows).alias("_earlier"),
+        F.sum(rows).over(group).alias("_all"),
+    )
+    decile = F.expr("int(1 + 10 * (_earlier + _above) div _all)").alias("decile")
+    deciles = lookup(placed, sized(slices, "slices"), [*by, SLICE], SCORE).groupBy(*by, decile)
+    all_rows, all_defaults = F.sum(rows).over(group), F.sum(defaults).over(group)
+    captured = F.sum(defaults).over(group.orderBy("decile"))
+    return deciles.agg(
+        *sums(["row_count", "default_count"]),
+        F.min(SCORE).alias("min_score"),
+        F.max(SCORE).alias("max_score"),
+        (F.sum(F.col(SCORE) * rows) / F.sum(rows)).alias("mean_score"),
+    ).withColumns(
+        {
+            "default_rate": defaults / rows,
+            "lift": F.try_divide(defaults / rows, all_defaults / all_rows),
+            "captured_share": F.try_divide(captured, all_defaults),
+        }
+    )

@@ -164,3 +164,33 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         F.zeroifnull("value_count").alias("value_count"),
         F.zeroifnull("null_count").alias("null_count"),
     )
+
+
+def loans_by_column_name(lines: DataFrame) -> DataFrame:
+    """The loans of each file's newest upload, with every column found by its name in the header.
+
+    Columns may be moved, absent or unknown; of a repeated name the leftmost counts. Numbers come as
+    doubles. A field that isn't one becomes null and is named in ``unparsed_columns``. Only lines
+    that are badly quoted, differ in width from the header or repeat it are left out.
+    """
+    first_lines = lines.where("line_no = 1").join(newest_uploads(lines), list(UPLOAD), "semi")
+    headers = first_lines.withColumn("_names", split_fields(F.col("line_text"))).select(
+        *UPLOAD,
+        F.col("line_text").alias("_header"),
+        F.array_size("_names").alias("_width"),
+        *(
+            (F.array_position("_names", field.wire_name) - 1).cast("int").alias(f"_at_{field.name}")
+            for field in LOAN_FIELDS
+        ),
+    )
+    data_lines = join_files(lines.where("line_no > 1"), sized(headers, "headers"))
+    split = computed_once(data_lines, {"_fields": split_fields(F.col("line_text"))})
+    fitting = split.where("array_size(_fields) = _width AND line_text != _header")
+
+    texts = {name: F.get("_fields", f"_at_{name}") for name in LOAN_COLUMNS}
+    numbers = [field.name for field in LOAN_FIELDS if field.kind != "string"]
+    kinds = dict.fromkeys(LOAN_COLUMNS, "string") | dict.fromkeys(numbers, "double")
+    typed = computed_once(fitting, {name: typed_value(texts[name], kinds[name]) for name in texts})
+    unparsed = (F.when(F.isnull(name) & (texts[name] != ""), WIRE_NAMES[name]) for name in numbers)
+    listed = F.array_compact(F.array(*unparsed)).alias("unparsed_columns")
+    return typed.select("file_name", "line_no", *LOAN_COLUMNS, listed)

@@ -61,6 +61,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sweep_thresholds(_labelled_scores(spark, data_dir), _MODEL)
 
 
+def risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's predicted and observed default rate per tenth of its loans, riskiest first."""
+    return metrics.score_deciles(_labelled_scores(spark, data_dir), _MODEL)
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models ranked by ROC AUC on each loan's last labelled prediction.
 

@@ -1,10 +1,16 @@
-"""Checks on delivered CSV files, to be run before anything is built from them."""
+"""Checks on delivered CSV files, and a lenient way to read those that fail them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators.uploads import audit, infer_column_types, parse_data_lines, rejected_lines
+from creditloom.operators.uploads import (
+    audit,
+    infer_column_types,
+    loans_by_column_name,
+    parse_data_lines,
+    rejected_lines,
+)
 from creditloom.plans.ingest.bronze import read_deliveries
-from creditloom.sources.store import Store
+from creditloom.sources.store import Commit, Store
 from creditloom.sources.tables import read_table, table_path
 from creditloom.workspace import new_folder
 
@@ -17,6 +23,22 @@ def quarantine_lines(
     return Store(spark, quarantine).replace(lines=rejected).read("lines")
 
 
+def read_by_name(
+    spark: SparkSession, source: str, output: str, source_format: str = "lines"
+) -> Commit:
+    """Write the ``loans`` of files with any header, and each file's inferred ``column_types``."""
+    lines = read_deliveries(spark, source, source_format)
+    return Store(spark, output).replace(
+        loans=loans_by_column_name(lines), column_types=infer_column_types(lines)
+    )
+
+
+def read_csv_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans of each current file by its own header, with the numbers that couldn't be read."""
+    source = table_path(data_dir, "loan_csv_lines")
+    return read_by_name(spark, source, new_folder(spark, "by-name")).read("loans")
+
+
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of any upload that isn't a loan, with its place and the reason.
 
