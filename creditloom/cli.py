@@ -18,21 +18,33 @@ from creditloom.plans.features.tables import (
     prepare_analysis,
 )
 from creditloom.plans.ingest.bronze import land_files
-from creditloom.plans.ingest.deliveries import quarantine_lines
+from creditloom.plans.ingest.deliveries import quarantine_lines, read_by_name
 from creditloom.plans.ingest.history import build_history
 from creditloom.plans.ingest.layers import reconcile_layers
 from creditloom.plans.ingest.silver import build_silver
 from creditloom.plans.ingest.updates import read_loan_book, start_loan_book, update_loan_book
 from creditloom.plans.sampling.splits import build_training_sets
-from creditloom.plans.scoring.batch import backtest_versions, score_forms, score_loans
+from creditloom.plans.scoring.batch import (
+    backtest_versions,
+    explain_forms,
+    score_forms,
+    score_loans,
+)
 from creditloom.plans.training.comparisons import compare_families
-from creditloom.plans.training.production import register_model, train_form_model, train_model
+from creditloom.plans.training.production import (
+    describe_model,
+    register_model,
+    train_form_model,
+    train_model,
+)
+from creditloom.plans.training.promotion import retrain_model
 from creditloom.plans.training.selection import run_study
+from creditloom.plans.training.tuned_forest import tune_model
 from creditloom.session import build_session
 from creditloom.sources.csv_files import read_loan_files
 from creditloom.streaming.intake import decode_stream, validate_stream
 from creditloom.streaming.monitoring import track_features, track_hours
-from creditloom.streaming.publishing import publish_loans, replay_messages
+from creditloom.streaming.publishing import archive_topic, publish_loans, replay_messages
 from creditloom.streaming.recovery import reconcile_stream, rehearse_restart
 from creditloom.streaming.score_log import track_ensemble, track_metrics
 from creditloom.streaming.scoring import score_stream, score_stream_by_version, track_verdicts
@@ -49,6 +61,7 @@ JOBS = (
     run_layers,
     land_files,
     read_loan_files,
+    read_by_name,
     quarantine_lines,
     build_history,
     build_silver,
@@ -65,14 +78,19 @@ JOBS = (
     encode_applications,
     train_model,
     train_form_model,
+    describe_model,
     register_model,
+    retrain_model,
+    tune_model,
     backtest_versions,
     compare_families,
     run_study,
     score_loans,
     score_forms,
+    explain_forms,
     publish_loans,
     replay_messages,
+    archive_topic,
     ingest_uploads,
     decode_stream,
     validate_stream,
@@ -101,11 +119,16 @@ OPTION_HELP = {
     "line_end": "the text that ends a line; by default any of LF, CR LF and CR",
     "loans": "location of the loan history",
     "location": "a CSV file or a folder of them",
+    "max_depth": "the depths of tree to try",
+    "max_rows": "search or rank features on a stratified sample of this size; by default on all",
     "message_log": "table of stored application messages",
     "model": "location of the saved model",
     "name": "one of the names that the queries command lists",
+    "num_trees": "the numbers of trees to try",
     "output": "where the job's tables go, in place of earlier ones",
+    "promote_to": "folder of versions that gets the winner; by default the one that was read",
     "quarantine": "where the rejected lines go, in place of earlier ones",
+    "rank_error": "by what share of the rows a median may be off; 0 makes it exact",
     "root": "folder under which all stages keep their outputs",
     "saved_models": "table of saved model versions",
     "silver": "location of the silver layer",
@@ -117,6 +140,14 @@ OPTION_HELP = {
     "updates": "table of new and corrected loans",
 }
 
+# How the options that aren't plain text are read.
+OPTION_TYPES = {
+    "max_depth": {"type": int, "nargs": "+"},
+    "max_rows": {"type": int},
+    "num_trees": {"type": int, "nargs": "+"},
+    "rank_error": {"type": float},
+}
+
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
@@ -138,6 +169,7 @@ def _add_job(commands: argparse.Action, job: Callable) -> None:
             choices=list(all_queries()) if job is query and parameter.name == "name" else None,
             metavar=parameter.name.upper(),
             help=OPTION_HELP[parameter.name],
+            **OPTION_TYPES.get(parameter.name, {}),
         )
     if signature.return_annotation is DataFrame:
         command.add_argument("--save-to", help="write the result to this new Parquet location")
