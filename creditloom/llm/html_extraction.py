@@ -24,13 +24,13 @@ Weights = Mapping[str, float]
 
 # Before any page is seen: the odds that a token of each kind is main text, and a factor by place.
 _PRIOR_ODDS = {
-    "word": {"text": 5, "heading": 5, "link": 0.3, "chrome": 0.001},
+    "word": {"text": 5, "heading": 5, "link": 0.02, "chrome": 0.001},
     "tag": {
         "inline": 10,
         "paragraph": 5,
         "heading": 3,
         "item": 1,
-        "link": 1,
+        "link": 0.02,
         "container": 0.1,
         "chrome": 0.3,
     },

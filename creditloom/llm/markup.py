@@ -26,6 +26,8 @@ _CHROME_WORDS = frozenset(
 
 # An element that starts ends an open one of its own kind, as cells and list items do.
 _SELF_ENDING = frozenset("a dd dt li option td th tr".split())
+
+_WHOLE_PAGE = frozenset(["page", "html", "body"])
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Tags are scored by kind. Any other tag is a container.
@@ -34,7 +36,6 @@ _TAG_KINDS = {
     **dict.fromkeys(_HEADINGS, "heading"),
     **dict.fromkeys("blockquote figcaption figure p pre".split(), "paragraph"),
     **dict.fromkeys("caption dd dl dt li ol table tbody td th thead tr ul".split(), "item"),
-    "a": "link",
 }
 
 # The story is the smallest element around the headline with this share of the page's prose.
@@ -48,21 +49,36 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_MODIFIER = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
+# Names that mention chrome without being it, such as "has-sidebar" and "post-header".
+_MENTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+|(?:article|entry|post)[-_]+header")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with the number of words of prose (no links, headings or chrome) inside it."""
+    """An element. ``words`` counts those inside it that are neither in links nor in headings."""
 
     tag: str
     parent: "Element | None" = None
     is_chrome: bool = False
     role: str = "text"
-    in_story: bool = False
     in_article: bool = False
-    prose_words: int = 0
+    in_story: bool = False
+    has_headline: bool = False
+    words: int = 0
+
+    def child(self, tag: str, attributes: str) -> "Element":
+        """A new element inside this one."""
+        role = "link" if tag == "a" and self.role == "text" else self.role
+        return Element(
+            tag,
+            self,
+            is_chrome=tag in _CHROME_TAGS or _names_chrome(attributes),
+            role="heading" if tag in _HEADINGS else role,
+            in_article=self.in_article or tag == "article",
+            has_headline=tag == "h1",
+        )
 
 
 @dataclass(slots=True, eq=False)
@@ -84,7 +100,7 @@ def _names_chrome(attributes: str) -> bool:
     if not attributes:
         return False
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names = _MENTION.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return is_hidden or not _CHROME_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
 
@@ -116,8 +132,7 @@ def _scan(page: str) -> tuple[list[Token], list[Element]]:
                 close("p")
             if tag in _SELF_ENDING and open_elements[-1].tag == tag:
                 close(tag)
-            is_chrome = tag in _CHROME_TAGS or _names_chrome(match["attributes"])
-            elements.append(Element(tag, open_elements[-1], is_chrome))
+            elements.append(open_elements[-1].child(tag, match["attributes"]))
             tokens.append(Token(elements[-1]))
             if tag not in _VOID and not (tag in _OPAQUE and match[0].endswith("/>")):
                 open_elements.append(elements[-1])
@@ -134,59 +149,76 @@ def _lineage(element: Element | None) -> list[Element]:
     return lineage
 
 
-def _classify(elements: list[Element]) -> None:
-    """Pass on to each element what its ancestors make of it.
+def _count_words(tokens: Iterable[Token], elements: list[Element]) -> None:
+    for element in elements:
+        element.words = 0
+    for token in tokens:
+        if token.text and token.element.role == "text":
+            token.element.words += token.count
+    for element in reversed(elements[1:]):
+        element.parent.words += element.words
+        element.parent.has_headline |= element.has_headline
+
+
+def _spread_chrome(tokens: list[Token], elements: list[Element]) -> None:
+    """Make all that lies inside chrome chrome too.
 
     Whatever its name, the wrapper of a whole page is no chrome, nor is an article's own headline.
     """
-    for element in elements[1:]:
-        element.in_article = element.tag == "article" or element.parent.in_article
-    titled = next((e for e in elements if e.tag == "h1" and e.in_article), None)
+    _count_words(tokens, elements)
+    title = next((e for e in elements if e.tag == "h1" and e.in_article), None)
     main = next((e for e in elements if e.tag == "main"), None)
-    core = next((e for e in _lineage(titled) if e.tag == "article"), main)
-    for wrapper in _lineage(core):
-        wrapper.is_chrome = False
-
+    wrappers = set(_lineage(next((e for e in _lineage(title) if e.tag == "article"), main)))
     for element in elements[1:]:
-        parent = element.parent
-        is_exempt = element is titled or element.tag in ("html", "body")
-        element.is_chrome = (element.is_chrome or parent.is_chrome) and not is_exempt
-        if element.tag in _HEADINGS:
-            element.role = "heading"
-        else:
-            element.role = "link" if element.tag == "a" else parent.role
-
+        holds_most = element.has_headline and 2 * element.words > elements[0].words
+        is_wrapper = holds_most or element in wrappers or element.tag in _WHOLE_PAGE
+        element.is_chrome |= element.parent.is_chrome
+        element.is_chrome &= not is_wrapper and element is not title
 
-def _mark_story(tokens: list[Token], elements: list[Element]) -> bool:
-    """Mark the part of the page that its headline heads, and say whether it has a headline."""
-    for token in tokens:
-        if token.is_visible_text and token.element.role == "text":
-            token.element.prose_words += token.count
-    for element in reversed(elements[1:]):
-        element.parent.prose_words += element.prose_words
 
-    headlines = [e for e in elements if e.tag in ("h1", "h2") and not e.is_chrome]
-    headline = min(headlines, key=lambda e: (e.tag, not e.in_article), default=None)
-    enough = _STORY_SHARE * elements[0].prose_words
-    lineage = _lineage(headline)[1:]
-    story = next((e for e in lineage if e.tag == "article" or e.prose_words >= enough), None)
+def _story(tokens: list[Token], elements: list[Element]) -> Element | None:
+    """The part of the page that its headline heads, if it has one and that isn't all of it."""
+    _count_words((token for token in tokens if token.is_visible_text), elements)
+    enough = _STORY_SHARE * elements[0].words
+    around = {}
     for element in elements:
-        element.in_story = element is story or bool(element.parent and element.parent.in_story)
-    return story is not None
+        is_enough = element.tag == "article" or element.words >= enough
+        around[element] = element if is_enough else around[element.parent]
+
+    def headed_by(tag: str) -> list[Element]:
+        return [around[e.parent] for e in elements if e.tag == tag and not e.is_chrome]
+
+    stories = [e for e in headed_by("h1") or headed_by("h2")[:1] if e.tag not in _WHOLE_PAGE]
+    innermost = [e for e in stories if e.in_article] or stories[-1:]
+    return max(innermost, key=lambda e: e.words, default=None)
 
 
 def tokenize_page(page: str) -> list[Token]:
-    """The page's tokens. A feature is "word" or "tag", a place relative to the story, and a kind."""
+    """The page's tokens. A feature is "word" or "tag", a place relative to the story, and a kind.
+
+    A link counts as such only if it stands alone, as in a menu, rather than in a sentence.
+    """
     tokens, elements = _scan(page)
-    _classify(elements)
-    elsewhere = "beside" if _mark_story(tokens, elements) else "unplaced"
+    _spread_chrome(tokens, elements)
+    story = _story(tokens, elements)
+    for element in elements[1:]:
+        element.in_story = element is story or element.parent.in_story
+        if element.tag in _INLINE:
+            element.words = element.parent.words
+
     for token in tokens:
         element = token.element
-        sort, kind = ("tag", element.tag) if token.text is None else ("word", element.role)
-        if sort == "tag":
-            kind = _TAG_KINDS.get(kind, "container")
-        place = "story" if element.in_story else elsewhere
-        token.feature = f"{sort} {place} {'chrome' if element.is_chrome else kind}"
+        sort = "tag" if token.text is None else "word"
+        place = "story" if element.in_story else "beside" if story else "unplaced"
+        if element.is_chrome:
+            kind = "chrome"
+        elif element.role == "link" and not element.words:
+            kind = "link"
+        elif sort == "tag":
+            kind = _TAG_KINDS.get(element.tag, "container")
+        else:
+            kind = "heading" if element.role == "heading" else "text"
+        token.feature = f"{sort} {place} {kind}"
     return tokens
 
 

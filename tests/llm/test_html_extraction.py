@@ -26,6 +26,9 @@ LAYOUTS = {
         <form><label>{NOISE}</label></form></div>""",
     "no hints": f"""<div><ul>{MENU}</ul></div><div><div><h1>{TITLE}</h1><div>{BODY}</div></div>
         <div><div><a href="/u">reader</a><p>{NOISE}</p></div></div></div><div>All rights kept</div>""",
+    "misleading names": f"""<div class="page sidebar-right"><div><h1>Site</h1></div><div>
+        <div class="post-header"><h1><a href="/">{TITLE}</a></h1></div>{BODY}<ul>{MENU}</ul></div>
+        <div><p>{NOISE}</p></div></div>""",
     "table": f"""<table><tr><td>{MENU}<td><H1>{TITLE}</H1>{BODY}<td>{NOISE}</table>""",
     "one big form": f"""<form><div>{NOISE}</div><article><h1>{TITLE}</h1>{BODY}</article></form>""",
     "hidden parts": f"""<title>{NOISE}</title><article><h1>{TITLE}</h1><!-- <p>{NOISE} -->
