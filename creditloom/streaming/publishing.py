@@ -52,13 +52,16 @@ def replay_messages(spark: SparkSession, message_log: str, sink: str) -> None:
     open_topic(sink).publish(messages.withColumn("key", F.concat_ws("-", *MESSAGE_ID)))
 
 
+def _archived(messages: DataFrame) -> DataFrame:
+    fields = (F.when(F.isnull("reason"), F.col(name)).alias(name) for name in ("loan_id", *NUMERICS))
+    return messages.select(*MESSAGE_ID, "key", "produced_at", "payload", *fields, "reason")
+
+
 def archive_topic(
     spark: SparkSession, source: str, sink: str, checkpoint: str, every: str | None = None
 ) -> Store:
     """Append each message once to ``messages``: its key and payload as received, and as decoded."""
-    columns = [*MESSAGE_ID, "key", "produced_at", "payload", "loan_id", *NUMERICS, "reason"]
-    outputs = {MESSAGES: lambda messages: messages.select(columns)}
-    return consume(spark, source, outputs, sink, checkpoint, every, keep_raw=True)
+    return consume(spark, source, {MESSAGES: _archived}, sink, checkpoint, every, keep_raw=True)
 
 
 def publish_applications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ SIZE_DEPENDENT = [
     "metrics_by_segment",
     "predicted_defaulters",
     "quarantine_csv_lines",
+    "risk_deciles",
     "roc_auc_exact",
     "stream_bronze_ingest",
     "transform_applications",
