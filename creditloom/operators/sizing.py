@@ -3,16 +3,18 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import add_up
-from creditloom.workspace import materialize
+from creditloom.sources import folders
+from creditloom.workspace import new_folder, store_at
 
 # What one task sorts in about a second.
 ONE_TASK_BYTES = 32 * 2**20
 
 _BYTES_PER_FIELD = 16
+_SMALL_FILES_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -32,23 +34,29 @@ class SizedTable:
         return self.size_bytes <= ONE_TASK_BYTES
 
 
-def _measures(table: DataFrame) -> list[Column]:
+def _size(table: DataFrame) -> Row:
     texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
     fixed_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
     row_bytes = add_up([fixed_bytes, *(F.zeroifnull(F.octet_length(name)) for name in texts)])
-    return [F.count("*").alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("size_bytes")]
+    return table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
 
 
 def measured(stored: DataFrame) -> SizedTable:
     """Measure a table of flat columns that is already stored, and so is cheap to read again."""
-    return SizedTable(stored, *stored.agg(*_measures(stored)).first())
+    return SizedTable(stored, *_size(stored))
 
 
 def sized(df: DataFrame, label: str) -> SizedTable:
-    """Compute a table of flat columns once into the shared folder, measuring it on the way."""
-    size = Observation()
-    stored = materialize(df.observe(size, *_measures(df)), label)
-    return SizedTable(stored, **size.get)
+    """Compute a table of flat columns once into the shared folder, and measure it.
+
+    Small files are measured by one task, without a shuffle. An ``Observation`` during the write
+    would need no task at all, but in Spark 4.1 it leaves the session unserializable, after which
+    no freshly fitted MLlib classifier can score.
+    """
+    spark, location = df.sparkSession, new_folder(df.sparkSession, label)
+    stored = store_at(df, location)
+    is_small = folders.total_bytes(spark, location) <= _SMALL_FILES_BYTES
+    return SizedTable(stored, *_size(stored.coalesce(1) if is_small else stored))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

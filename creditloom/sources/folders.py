@@ -44,6 +44,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files at or below the location."""
+    file_system, path = _open(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """The location's path from the root of its file system, without scheme and host."""
     file_system, path = _open(spark, location)

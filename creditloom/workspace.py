@@ -53,21 +53,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def _stored(df: DataFrame, location: str) -> DataFrame:
+def store_at(df: DataFrame, location: str) -> DataFrame:
+    """Write ``df`` to a new location, and continue from what was written."""
     df.write.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, and continue from that table."""
-    return _stored(df, new_folder(df.sparkSession, label))
+    return store_at(df, new_folder(df.sparkSession, label))
 
 
 def keep_only_result(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
     """Materialize what ``steps`` returns, and free the working tables that it made on the way."""
     location = new_folder(spark, label)
     with scratch_scope(spark):
-        return _stored(steps(), location)
+        return store_at(steps(), location)
 
 
 @contextmanager

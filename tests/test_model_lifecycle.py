@@ -14,6 +14,7 @@ from creditloom.models.importance import Importances
 from creditloom.models.preparation import FeatureSet
 from creditloom.models.serving import load_model
 from creditloom.operators.sampling import with_keyed_split
+from creditloom.operators.sizing import sized
 from creditloom.plans.features.tables import prepare_analysis
 from creditloom.plans.scoring.batch import score_loans
 from creditloom.plans.training import comparisons, production
@@ -75,6 +76,12 @@ def test_a_plain_mllib_pipeline_is_served_and_other_stages_are_refused(spark, sm
         load_model(spark, f"{tmp_path}/scaler")
 
 
+def test_measuring_a_table_leaves_the_session_fit_for_mllib(spark, small_dir):
+    assert sized(spark.range(3), "test").rows == 3
+    loans = scaling_stages()[0].transform(complete_loans(spark, small_dir))
+    assert LogisticRegression(labelCol="defaulted", maxIter=1).fit(loans).transform(loans).first()
+
+
 def test_numeric_models_can_be_registered_and_others_are_refused(spark, odd_dir, tmp_path):
     loans, model, versions = table_path(odd_dir, "loans"), f"{tmp_path}/m", f"{tmp_path}/v"
     comparisons.compare_families(spark, loans, model)
