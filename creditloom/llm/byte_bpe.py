@@ -51,7 +51,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Codec:
-    """Encodes and decodes by a table of ranks. The pair whose union has the lowest rank merges first."""
+    """Encodes and decodes by a table of ranks. The pair of the lowest rank merges first."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([value]) not in ranks for value in range(256)):

@@ -143,7 +143,7 @@ def _leading_coordinates(axes: Broadcast, vectors: pa.Array) -> pa.Array:
 
 
 def _tile_pairs(nodes: DataFrame, axes: Broadcast, radius: float) -> DataFrame:
-    """The ``members`` and ``others`` of all tiles whose boxes are within ``radius``, once a pair."""
+    """The ``members`` and ``others`` of each pair of tiles whose boxes are within ``radius``."""
 
     def band(coordinate: Column) -> Column:
         return F.floor(coordinate / (radius / 2))

@@ -1,4 +1,4 @@
-"""A web page as a flat list of tags and runs of text, each with the feature that it is scored by."""
+"""A web page as a flat list of tags and runs of text, each with a feature to score it by."""
 
 import html
 import re
@@ -20,8 +20,8 @@ _CHROME_TAGS = frozenset("aside button dialog footer form header menu nav select
 _CHROME_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe".split()
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe".split()
 )
 
 # An element that starts ends an open one of its own kind, as cells and list items do.
@@ -223,7 +223,7 @@ def tokenize_page(page: str) -> list[Token]:
 
 
 def blocks_of(tokens: Iterable[Token]) -> Iterator[tuple[str, list[Token]]]:
-    """The text of each block that has some, with single spaces, and the tokens that it came from."""
+    """The text of each block that has some, with single spaces, and its tokens."""
     for is_inline, run in groupby(tokens, lambda t: t.text is not None or t.element.tag in _INLINE):
         run = list(run)
         parts = (t.text if t.is_visible_text else " " * (t.element.tag == "br") for t in run)

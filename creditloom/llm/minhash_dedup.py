@@ -190,14 +190,14 @@ class _InvertedJoin:
 
     def _links(self, cells: DataFrame) -> DataFrame:
         """Confirmed links. Texts go only to the cells in which they have a candidate partner."""
-        threshold, matches, shingle_words = self.threshold, self.matches, self.shingle_words
-        needed = cells.select(*_CELL, "tile", "node", "component", "n_shingles", "signature", "rarer")
-        candidates = needed.groupBy(*_CELL).applyInArrow(
+        threshold, matches, width = self.threshold, self.matches, self.shingle_words
+        needed = [*_CELL, "tile", "node", "component", "n_shingles", "signature", "rarer"]
+        candidates = cells.select(needed).groupBy(*_CELL).applyInArrow(
             lambda cell: minhash.count_collisions(cell, threshold, matches), _CANDIDATES
         )
         with_text = candidates.join(self.probes.select("node", "text").hint("merge"), "node")
         return with_text.groupBy(*_CELL).applyInArrow(
-            lambda cell: minhash.confirm(cell, threshold, shingle_words), "node bigint, other bigint"
+            lambda cell: minhash.confirm(cell, threshold, width), "node bigint, other bigint"
         )
 
 

@@ -77,7 +77,7 @@ class _TextEncoder:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _encode_word(self, word: str) -> bytes:
-        """A run of letters is one piece, so it can go straight to the model at a third of the cost."""
+        """A run of letters is one piece, so it goes straight to the model, which is much faster."""
         if not word.removeprefix(" ").isalpha():
             return self._encode(word)
         piece = word.encode().decode("latin-1").translate(_BYTE_SIGNS)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from creditloom.sources.tables import small_table
 
+SYLLABLES = ("ka", "lo", "mi", "ne", "su", "ta", "ri", "po")
+
 ODD_TEXTS = [
     None,
     "",
@@ -17,8 +19,8 @@ ODD_TEXTS = [
     "Two  WORDS\x0b",
     "12345 67 !!!",
     "it's we'll they'd 'tis  \n\n  spaced   out  ",
-    "no break   wide　 \x85 next\x1c \x1f separators    end",
-    "Ünïcödé İstanbul ß ﬁ é 日本語のテキスト 😀😀 ‍ 𐍈𐍈 a𐍈",
+    "no\u00a0break \u2003 wide\u3000 \x85 next\x1c \x1f separators\u2028 \u1680 end",
+    "Ünïcödé İstanbul ß ﬁ e\u0301 日本語のテキスト 😀😀 \u200d 𐍈𐍈 a𐍈",
     "nul\x00inside <|endoftext|> and  <|endoftext|>\n▁mark",
     "a" * 3000,
     "ab " * 400,
@@ -26,7 +28,7 @@ ODD_TEXTS = [
 ]
 
 
-def prose(words: int, seed: int, syllables: Sequence[str] = "ka lo mi ne su ta ri po".split()) -> str:
+def prose(words: int, seed: int, syllables: Sequence[str] = SYLLABLES) -> str:
     """A line of invented words, so many different ones that none of its phrases recurs."""
     draw = random.Random(seed)
     return " ".join("".join(draw.choices(syllables, k=draw.randint(2, 4))) for _ in range(words))

@@ -17,8 +17,8 @@ def write_folder(spark, folder, rows, labels):
     table = small_table(spark, rows, "doc_id bigint, text string, lang string").withColumns(
         {"source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("bigint")}
     )
-    clashing = dict.fromkeys(["score", "predicted", "kept", "removed", "row", "start"], F.lit("own"))
-    table.withColumns(clashing).coalesce(2).write.parquet(table_path(str(folder), "documents"))
+    extras = dict.fromkeys(["score", "predicted", "kept", "removed", "row", "start"], F.lit("own"))
+    table.withColumns(extras).coalesce(2).write.parquet(table_path(str(folder), "documents"))
     labelled = small_table(spark, labels, "doc_id bigint, toxic int")
     labelled.coalesce(1).write.parquet(table_path(str(folder), "labels"))
     return str(folder)

@@ -25,7 +25,7 @@ LAYOUTS = {
         {BODY}<div class="comments"><article><p>{NOISE}</p></article></div>
         <form><label>{NOISE}</label></form></div>""",
     "no hints": f"""<div><ul>{MENU}</ul></div><div><div><h1>{TITLE}</h1><div>{BODY}</div></div>
-        <div><div><a href="/u">reader</a><p>{NOISE}</p></div></div></div><div>All rights kept</div>""",
+        <div><div><a href="/u">reader</a><p>{NOISE}</p></div></div></div><div>Imprint</div>""",
     "misleading names": f"""<div class="page sidebar-right"><div><h1>Site</h1></div><div>
         <div class="post-header"><h1><a href="/">{TITLE}</a></h1></div>{BODY}<ul>{MENU}</ul></div>
         <div><p>{NOISE}</p></div></div>""",
@@ -53,8 +53,8 @@ def test_without_a_headline_dense_prose_wins(weights):
 
 
 def test_references_white_space_and_inline_markup_give_plain_text(weights):
-    page = """<article><h1>Fish &amp;\n chips</h1><p title="a > b">  un<b>bro</b>ken <a href=x>link</a>
-        &lt;p&gt; &#x1F600; 1 < 2<br>caf&eacute;</p></span></article>"""
+    page = """<article><h1>Fish &amp;\n chips</h1><p title="a > b">  un<b>bro</b>ken
+        <a href=x>link</a> &lt;p&gt; &#x1F600; 1 < 2<br>caf&eacute;</p></span></article>"""
     assert main_text_of(page, weights) == "Fish & chips\n\nunbroken link <p> 😀 1 < 2 café"
 
 

@@ -75,7 +75,8 @@ def test_repeated_and_missing_ids_leave_exactly_one_row_of_a_group(spark):
     judged = [(r.doc_id, r.component_id, r.kept) for r in near_duplicates(table).collect()]
     expected = [(5, 5, True)] * 4 + [(9, 5, False), (None, 5, False), (7, 7, True), (8, 8, True)]
     assert sorted(judged, key=str) == sorted(expected + [(None, None, True)] * 2, key=str)
-    kept = [(r.doc_id, r.text and r.text.lower(), r.row) for r in drop_near_duplicates(table).collect()]
+    remaining = drop_near_duplicates(table).collect()
+    kept = [(doc_id, text and text.lower(), extra) for doc_id, text, extra in remaining]
     assert sorted(kept, key=str) == sorted([rows[1], *rows[5:7], *rows[8:]], key=str)
 
 

@@ -61,7 +61,7 @@ def test_each_rule_rejects_its_own_kind_of_junk_and_limits_are_inclusive(spark):
     assert [row.kept for row in result] == [not broken for broken in cases.values()]
 
 
-@pytest.mark.parametrize("rules, kept", [([], True), ([Rule("long", "n_words", at_most=59)], False)])
+@pytest.mark.parametrize("rules, kept", [([], True), ([Rule("long", "n_words", 0, 59)], False)])
 def test_the_caller_chooses_the_table(spark, rules, kept):
     assert apply_quality_rules(documents(spark, [prose(60, 0)]), rules).first().kept == kept
 

@@ -32,7 +32,7 @@ def scored(text, lexicon=LEXICON):
         ("You IDIOT!!", ["idiot"]),
         ("1d10t, 1o$er", ["idiot", "loser"]),
         ("id!ot usele$$", ["idiot", "useless"]),
-        ("іdіоt ｌｏｓｅｒ tr​ash", ["idiot", "loser", "trash"]),
+        ("іdіоt ｌｏｓｅｒ tr\u200bash", ["idiot", "loser", "trash"]),
         ("ídíót", ["idiot"]),
         ("such morons; go,\n away", ["go away", "moron*"]),
         ("a closer look at idiotypes and oxymorons", []),
