@@ -53,7 +53,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated lines and passages and correct ``n_chars``. A text that is cut to nothing goes."""
+    """Cut repeated lines and passages and correct ``n_chars``. A text cut to nothing goes."""
     cut = remove_repeats(docs.select("doc_id", "text", wrapped_row()))
     is_untouched = F.col("removed_chars") == 0
     n_chars = F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length("text"))
