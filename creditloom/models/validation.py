@@ -52,7 +52,7 @@ def cross_validate(
 ) -> list[Holdout]:
     """Hold out each fold in turn. The result is in fold order.
 
-    The source is read once, and each fold's preparation is added up from the other folds' summaries.
+    The source is read once, and a fold's preparation is added up from the other folds' summaries.
     """
     with cached(with_folds(labelled.select(key, LABEL, *features.columns), key, folds)) as rows:
         summaries = Summary.by_part(rows, features, F.col("fold_no"))

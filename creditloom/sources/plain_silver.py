@@ -17,7 +17,7 @@ def read_plain_silver(spark: SparkSession, location: str) -> tuple[DataFrame, St
 
     The folder needs the loan id and the label, under either of their names, and two vectors or
     arrays of the nine numerics: ``features`` and ``scaled_features``. Rows in which a number is
-    missing are left out. ``record_id`` follows from the rows' content, not from how they are stored.
+    missing are left out. ``record_id`` follows from the rows' content, not from their order.
     """
     renames = {WIRE_NAMES[name]: name for name in ("loan_id", LABEL)}
     stored = spark.read.parquet(str(location)).withColumnsRenamed(renames)

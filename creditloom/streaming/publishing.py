@@ -53,7 +53,8 @@ def replay_messages(spark: SparkSession, message_log: str, sink: str) -> None:
 
 
 def _archived(messages: DataFrame) -> DataFrame:
-    fields = (F.when(F.isnull("reason"), F.col(name)).alias(name) for name in ("loan_id", *NUMERICS))
+    is_readable = F.isnull("reason")
+    fields = (F.when(is_readable, F.col(name)).alias(name) for name in ("loan_id", *NUMERICS))
     return messages.select(*MESSAGE_ID, "key", "produced_at", "payload", *fields, "reason")
 
 

@@ -106,7 +106,8 @@ def test_a_better_candidate_is_promoted_once(spark, medium_dir, tmp_path):
     assert [(it.model_id, it.serves_next) for it in (serving, candidate)] == [(4, False), (5, True)]
 
     merged = spark.createDataFrame(run_sql(plain_sql.statement("merge_loan_updates"), medium_dir))
-    rows = with_keyed_split(merged.where(is_labelled() & all_finite(NUMERICS)), "loan_id").toPandas()
+    usable = merged.where(is_labelled() & all_finite(NUMERICS))
+    rows = with_keyed_split(usable, "loan_id").toPandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     mean, stddev = train[NUMBERS].mean(), train[NUMBERS].std()
     weights = [candidate.intercept, *candidate.coefficients]

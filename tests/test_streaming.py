@@ -222,12 +222,12 @@ def test_the_stream_reads_everything_that_is_published(spark, odd_dir, tmp_path,
 
 
 def test_a_replayed_log_arrives_whole(spark, odd_dir):
-    sent = "SELECT DISTINCT topic_partition, topic_offset, payload AS sent FROM application_messages"
     expected = run_sql(
         f"""SELECT topic_partition || '-' || topic_offset AS key, sent AS payload, produced_at,
                    if(reason IS NULL, loan_id, NULL) AS loan_id, reason
             FROM ({plain_sql.statement("decoded_messages")})
-            JOIN ({sent}) USING (topic_partition, topic_offset)""",
+            JOIN (SELECT DISTINCT topic_partition, topic_offset, payload AS sent
+                  FROM application_messages) USING (topic_partition, topic_offset)""",
         odd_dir,
     )
     received = publishing.broker_topic_exchange(spark, odd_dir)
@@ -249,8 +249,8 @@ def test_a_broker_address_names_servers_topic_and_options():
 def test_a_message_keeps_its_key_payload_and_time_through_broker_records(spark):
     columns = "key string, payload binary, produced_at timestamp"
     sent = small_table(spark, [("17", payload(), made_up.at(0.1234567))], columns)
-    stamps = {"partition": F.lit(3), "offset": F.lit(99), "timestamp": F.timestamp_seconds(F.lit(5))}
-    records = topics.to_kafka_records(sent).withColumns(stamps)
+    stamps = ["3 AS partition", "99L AS offset", "timestamp_seconds(5) AS timestamp"]
+    records = topics.to_kafka_records(sent).selectExpr("*", *stamps)
     received = topics.from_kafka_records(records)
     assert received.select(*MESSAGE_ID).collect() == [(3, 99)]
     assert_same_table(received.select(sent.columns), sent)

@@ -313,9 +313,7 @@ def test_the_same_rows_give_the_same_forest_on_any_cluster(spark, medium_dir, mo
 
 
 def test_even_the_rarest_of_many_categories_shapes_the_prediction(spark, tmp_path, monkeypatch):
-    rows = [
-        made_up.loan(record_id=n, loan_purpose=f"note {n:04d}", defaulted=n % 2) for n in range(2000)
-    ]
+    rows = [made_up.loan(record_id=n, loan_purpose=f"#{n}", defaulted=n % 2) for n in range(2000)]
     loans = read_as(spark, made_up.deliver(tmp_path, "loans", rows), "loans")
     features = FeatureSet(("credit_score",), ("loan_purpose",), drop_last=False)
     fitted = fit_models(loans, features, {"lr": logistic_regression(max_iter=3)})

@@ -47,10 +47,10 @@ def close(*values):
 def run(spark, tmp_path):
     """Runs a query on some tables, and gives the rest of each row under its leading columns."""
 
-    def rows_by_key(name, key_columns=1, **tables):
+    def rows_by_key(name, keys=1, **tables):
         data_dir = made_up.write_tables(tmp_path, {"saved_models": [by_age(1)]} | tables)
         rows = [tuple(row.values()) for row in QUERIES[name](spark, data_dir).toArrow().to_pylist()]
-        found = {row[:key_columns] if key_columns > 1 else row[0]: row[key_columns:] for row in rows}
+        found = {row[:keys] if keys > 1 else row[0]: row[keys:] for row in rows}
         assert len(found) == len(rows)
         return found
 
@@ -131,7 +131,8 @@ def test_values_on_a_limit_are_valid_and_a_repeated_form_counts_once(run):
     rows = loans(age=[17, 18, 100, 101, None], education=["PhD", "phd", " PhD", None, "Master"])
     forms = [form(1, dti_ratio=math.inf)] * 2
     found = run("validation_rule_report", 2, loans=rows, form_applications=forms)
-    assert found["loans", "age"] == (1, 1, 1, 0, 2) and found["loans", "education"] == (1, 0, 0, 2, 2)
+    assert found["loans", "age"] == (1, 1, 1, 0, 2)
+    assert found["loans", "education"] == (1, 0, 0, 2, 2)
     assert found["form_applications", "dti_ratio"] == (1, 0, 0, 0, 0) and len(found) == 28
 
 
