@@ -28,7 +28,7 @@ from creditloom.operators.sizing import SizedTable, sized
 from creditloom.workspace import keep_only_result, materialize
 
 # A tile has, on average, at most this many documents and this many bytes of their text.
-TILE_DOCUMENTS = 384
+TILE_DOCUMENTS = 128
 TILE_BYTES = 8 * 2**20
 
 _CELL = ["key", "low_tile", "high_tile"]
