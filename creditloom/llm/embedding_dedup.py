@@ -31,10 +31,15 @@ from creditloom.operators.ordering import with_rank
 from creditloom.operators.sizing import sized
 from creditloom.workspace import keep_only_result, materialize
 
-# A tile has at most this many vectors, and this many numbers in all.
+# A tile has this many vectors. In tables of more than so many tiles they grow, which saves copying
+# them to their partners, but never beyond this many numbers.
 TILE_VECTORS = 4096
+_SMALL_TILES = 256
 TILE_NUMBERS = 2**21
 
+# A task gets a tile with at most this many of its partners.
+_PARTNERS_PER_TASK = 8
+
 _BOX_AXES = 4
 _BLOCK_VECTORS = 256
 _FIRST_DIMENSIONS = 16
@@ -142,39 +147,53 @@ def _leading_coordinates(axes: Broadcast, vectors: pa.Array) -> pa.Array:
     return pa.array(list(leading))
 
 
-def _tile_pairs(nodes: DataFrame, axes: Broadcast, radius: float) -> DataFrame:
-    """The ``members`` and ``others`` of each pair of tiles whose boxes are within ``radius``."""
+def _band(coordinate: Column, radius: float) -> Column:
+    return F.floor(coordinate / (radius / 2))
 
-    def band(coordinate: Column) -> Column:
-        return F.floor(coordinate / (radius / 2))
 
+def _tiled(nodes: DataFrame, axes: Broadcast, radius: float) -> DataFrame:
+    """The nodes with their ``length``, their place ``at`` the leading axes, and a ``tile``."""
     leading = F.arrow_udf(lambda vectors: _leading_coordinates(axes, vectors), "array<double>")
-    placed = nodes.select("node", "copies", "embedding", leading("embedding").alias("at"))
+    placed = nodes.select("node", "copies", "embedding").withColumns(
+        {"length": F.size("embedding"), "at": leading("embedding")}
+    )
+    *banded, last = (F.col("at")[axis] for axis in range(_BOX_AXES))
+    ranked = with_rank(placed, ["length", *(_band(at, radius) for at in banded), last, "node"], "n")
+    wanted_vectors = max(TILE_VECTORS, nodes.count() // _SMALL_TILES)
+    tile_vectors = F.least(F.lit(wanted_vectors), F.ceil(TILE_NUMBERS / F.col("length")))
+    return ranked.withColumn("tile", F.floor((F.col("n") - 1) / tile_vectors))
+
+
+def _near_tiles(tiled: DataFrame, radius: float) -> DataFrame:
+    """Each ``tile`` with itself and every later ``other`` whose box lies within ``radius``."""
     at = [F.col("at")[axis] for axis in range(_BOX_AXES)]
-    length = F.size("embedding")
-    order = [length, *map(band, at[:-1]), at[-1], "node"]
-    tile_vectors = F.least(F.lit(TILE_VECTORS), F.ceil(TILE_NUMBERS / length))
-    number = F.floor((F.col("rank") - 1) / tile_vectors)
-    by_tile = with_rank(placed, order, "rank").groupBy(length.alias("length"), number.alias("tile"))
-    tiles = by_tile.agg(F.collect_list(F.struct("node", "copies", "embedding")).alias("members"))
     corners = [F.array(*map(F.min, at)).alias("low"), F.array(*map(F.max, at)).alias("high")]
-    boxes = materialize(by_tile.agg(*corners), "tile-boxes")
+    boxes = materialize(tiled.groupBy("length", "tile").agg(*corners), "tile-boxes")
 
     low, high, other_low, other_high = map(F.col, ("low", "high", "other_low", "other_high"))
-    reach = boxes.withColumn("band", F.explode(F.sequence(band(low[0]), band(high[0] + radius))))
+    bands_in_reach = F.sequence(_band(low[0], radius), _band(high[0] + radius, radius))
     others = boxes.toDF("length", "other", "other_low", "other_high")
+    met = boxes.withColumn("band", F.explode(bands_in_reach)).join(
+        others.withColumn("band", _band(other_low[0], radius)), ["length", "band"]
+    )
     gaps = [
         F.greatest(low[axis] - other_high[axis], other_low[axis] - high[axis], F.lit(0))
         for axis in range(_BOX_AXES)
     ]
-    near = reach.join(others.withColumn("band", band(other_low[0])), ["length", "band"]).where(
-        (F.col("tile") <= F.col("other")) & (add_up([gap * gap for gap in gaps]) <= radius**2)
-    )
-    return (
-        near.join(tiles.hint("merge"), ["length", "tile"])
-        .join(tiles.toDF("length", "other", "others").hint("merge"), ["length", "other"])
-        .select("members", F.when(F.col("tile") != F.col("other"), F.col("others")).alias("others"))
-    )
+    near = met.where("tile <= other").where(add_up(gap * gap for gap in gaps) <= radius**2)
+    return near.select("length", "tile", "other")
+
+
+def _tile_pairs(nodes: DataFrame, axes: Broadcast, radius: float) -> DataFrame:
+    """The ``members`` and ``others`` of near tiles. A tile that meets itself has no others."""
+    tiled = _tiled(nodes, axes, radius)
+    members = F.collect_list(F.struct("node", "copies", "embedding")).alias("members")
+    tiles = tiled.groupBy("length", "tile").agg(members).hint("merge")
+    near = _near_tiles(tiled, radius).withColumn("lot", F.floor(F.col("tile") / _PARTNERS_PER_TASK))
+    task = ["length", "other", "lot"]
+    others = near.select(task).distinct().join(tiles.toDF("length", "other", "others"), task[:2])
+    pairs = near.join(tiles, ["length", "tile"]).join(others.hint("merge"), task)
+    return pairs.select("members", F.when(F.expr("tile != other"), F.col("others")).alias("others"))
 
 
 @dataclass(frozen=True)
