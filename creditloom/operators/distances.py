@@ -1,16 +1,15 @@
 """Comparing vectors by cosine similarity and by L2, L1 and L3 distance at once."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import is_finite
 from creditloom.functions.vectors import (
     Vector,
     cosine_similarity,
     euclidean_distance,
+    is_usable,
     manhattan_distance,
     minkowski_distance,
 )
@@ -33,21 +32,12 @@ def with_distances(df: DataFrame, left: Vector, right: Vector) -> DataFrame:
 
 
 def distances_to_anchor(df: DataFrame, key: str, vector: str, anchor: Sequence[float]) -> DataFrame:
-    """The unique ``key`` and the four measures between an array column and one fixed vector.
+    """The ``key`` and the four measures between an array column and one fixed vector.
 
-    They are null for arrays of another length or with a missing element. For long arrays, adding up
-    exploded elements in compiled code is several times faster than array functions, and it reduces
-    each array to one small row before the shuffle.
+    They are null for arrays of another length or with a missing element. Nothing is shuffled.
     """
-    x, y = F.col("_x").cast("double"), F.get(F.lit(list(anchor)).cast("array<double>"), "_place")
-    gap = F.abs(x - y)
-    elements = df.select(key, F.posexplode_outer(vector).alias("_place", "_x"))
-    measured = elements.groupBy(key).agg(
-        (F.every(is_finite("_x")) & (F.count("*") == len(anchor))).alias("_is_comparable"),
-        F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x)) * math.hypot(*anchor)).alias("cosine"),
-        F.sqrt(F.sum(gap * gap)).alias("euclidean"),
-        F.sum(gap).alias("manhattan"),
-        F.cbrt(F.sum(gap * gap * gap)).alias("minkowski"),
-    )
-    if_comparable = (F.when(F.col("_is_comparable"), F.col(name)).alias(name) for name in MEASURES)
-    return _in_order(measured).select(key, *if_comparable)
+    own = F.col(vector)
+    comparable = F.when(is_usable(own) & (F.size(own) == len(anchor)), own)
+    rows = df.select(key, comparable.alias(vector))
+    fixed = F.lit(list(anchor)).cast("array<double>")
+    return with_distances(rows, own, fixed).select(key, *MEASURES)

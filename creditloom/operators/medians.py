@@ -55,6 +55,9 @@ def exact_median_values(df: DataFrame, columns: Sequence[str]) -> dict[str, floa
 def _medians(df: DataFrame, columns: Sequence[str], groups: Mapping[str, Column]) -> DataFrame:
     tallies = sized(_tally(df, columns, groups), "tallies")
     candidates = tallies.frame if tallies.fits_one_task() else _narrow_down(tallies.frame)
+    if tallies.fits_one_task() and len(columns) == len(groups) == 1:
+        # A single series ends up in one task anyway, and can be read there without a shuffle.
+        candidates = candidates.coalesce(1)
     return _middle(candidates).select(*_SERIES, "value_count", F.col("value").alias("median_value"))
 
 

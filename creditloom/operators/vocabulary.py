@@ -122,7 +122,7 @@ def _indexed(counts: SizedTable) -> DataFrame:
     order = [F.desc("frequency"), F.asc("category")]
     if counts.fits_one_task():
         place = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
-        return counts.frame.withColumn("category_index", place - 1)
+        return counts.frame.coalesce(1).withColumn("category_index", place - 1)
     ranked = with_rank(counts.frame, ["column_name", *order], "_rank")
     one_row_per_column = ranked.groupBy("column_name").agg(F.min("_rank").alias("_first"))
     index = (F.col("_rank") - F.col("_first")).cast("int")

@@ -15,7 +15,7 @@ from creditloom.operators.reshape import computed_once, union_all, with_every_ke
 from creditloom.schema import FORM_CHOICES, FORM_LIMITS, LABEL, NUMERICS
 from creditloom.sources.store import Commit, Store
 from creditloom.sources.tables import read_as, read_table, small_table, table_path
-from creditloom.workspace import new_folder
+from creditloom.workspace import cached, new_folder
 
 _EXPLANATION = (
     "submission_id bigint, p_default double, prediction int, contributions array<double>, "
@@ -36,14 +36,14 @@ def score_loans(spark: SparkSession, loans: str, model: str, output: str) -> Com
 
 def score_forms(spark: SparkSession, applications: str, model: str, output: str) -> Commit:
     """Write valid submissions as ``scored``, the others as ``rejected`` with their violations."""
-    forms = read_as(spark, applications, "form_applications")
-    checked = computed_once(forms, {"violations": violations(FORM_LIMITS, FORM_CHOICES)})
-    is_valid = F.size("violations") == 0
-    scored = load_model(spark, model).score(checked.where(is_valid).distinct())
-    return Store(spark, output).replace(
-        scored=scored.select(*checked.columns, *decision()),
-        rejected=checked.where(~is_valid).distinct(),
-    )
+    scorer = load_model(spark, model)
+    with cached(read_as(spark, applications, "form_applications").distinct()) as forms:
+        checked = computed_once(forms, {"violations": violations(FORM_LIMITS, FORM_CHOICES)})
+        is_valid = F.size("violations") == 0
+        return Store(spark, output).replace(
+            scored=scorer.score(checked.where(is_valid)).select(*checked.columns, *decision()),
+            rejected=checked.where(~is_valid),
+        )
 
 
 def backtest_versions(spark: SparkSession, loans: str, saved_models: str) -> DataFrame:

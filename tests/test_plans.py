@@ -29,6 +29,7 @@ def operators(df):
         ("oversample_minority", 0),
         ("preview_loans", 0),
         ("stratified_split", 0),
+        ("vector_distances", 0),
         ("classification_metrics", 1),
         ("clean_loans", 1),
         ("default_rate_by_category", 1),
