@@ -11,7 +11,6 @@ column without looking at each id, and ``numpy.frombuffer(ids, "<u4")`` reads it
 """
 
 import base64
-import heapq
 import struct
 from collections.abc import Mapping, Sequence
 from pathlib import Path
@@ -30,6 +29,8 @@ ID_BYTES = 4
 
 _LEAF_BYTES = 8
 _LEAF_IDS = 512
+_NO_RANK = 2 ** (8 * ID_BYTES)
+_SINGLE_BYTES = [bytes([value]) for value in range(256)]
 
 Tokens = tuple[bytes, ...]
 
@@ -54,7 +55,7 @@ class Codec:
     """Encodes and decodes by a table of ranks. The pair of the lowest rank merges first."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        if any(bytes([value]) not in ranks for value in range(256)):
+        if any(byte not in ranks for byte in _SINGLE_BYTES):
             raise ValueError("A byte-level vocabulary needs a rank for every single byte.")
         self._ranks = dict(ranks)
         self._tokens = {rank: token for token, rank in ranks.items()}
@@ -86,17 +87,21 @@ class Codec:
         return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The tokens of two neighbouring stretches together. The window doubles where it must."""
-        back = ahead = 1
-        while left and right:
-            window = self._merged[b"".join(left[-back:] + right[:ahead])]
-            if back < len(left) and window[0] != left[-back]:
+        """The tokens of two neighbouring stretches together.
+
+        The mended part grows to the right a token at a time, and to the left by doubling.
+        """
+        joined = list(left)
+        for taken, following in enumerate(right, start=1):
+            back = 1
+            window = self._merged[b"".join(joined[-back:]) + following]
+            while back < len(joined) and window[0] != joined[-back]:
                 back *= 2
-            elif ahead < len(right) and window[-1] != right[ahead - 1]:
-                ahead *= 2
-            else:
-                return left[:-back] + window + right[ahead:]
-        return left + right
+                window = self._merged[b"".join(joined[-back:]) + following]
+            joined[-back:] = window
+            if window[-1] == following:
+                return (*joined, *right[taken:])
+        return tuple(joined)
 
     def _concatenate(self, ids: Sequence[int]) -> bytes:
         if len(ids) <= _LEAF_IDS:
@@ -111,21 +116,18 @@ class Codec:
 
     def _merge(self, data: bytes) -> Tokens:
         """Plain BPE for leaves and windows. Of equal ranks, the leftmost pair merges first."""
-        size, rank_of = len(data), self._ranks.get
-        end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
-        pairs = ((rank_of(data[start : start + 2]), start, start + 2) for start in range(size - 1))
-        queue = sorted(pair for pair in pairs if pair[0] is not None)
-        while queue:
-            _, start, end = heapq.heappop(queue)
-            middle = end_of[start]
-            if not start < middle < end or end_of[middle] != end:
-                continue
-            end_of[start], end_of[middle], start_before[end] = end, 0, start
-            if start and (rank := rank_of(data[start_before[start] : end])) is not None:
-                heapq.heappush(queue, (rank, start_before[start], end))
-            if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
-                heapq.heappush(queue, (rank, start, end_of[end]))
-        return tuple([data[start:end] for start, end in enumerate(end_of) if end])
+        rank_of = self._ranks.get
+        tokens = [_SINGLE_BYTES[value] for value in data]
+        ranks = [rank_of(data[start : start + 2], _NO_RANK) for start in range(len(data) - 1)]
+        while ranks and (lowest := min(ranks)) != _NO_RANK:
+            place = ranks.index(lowest)
+            del ranks[place], tokens[place]
+            tokens[place] = merged = self._tokens[lowest]
+            if place:
+                ranks[place - 1] = rank_of(tokens[place - 1] + merged, _NO_RANK)
+            if place < len(ranks):
+                ranks[place] = rank_of(merged + tokens[place + 1], _NO_RANK)
+        return tuple(tokens)
 
 
 def encode_texts(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:

@@ -22,7 +22,7 @@ from creditloom.sources import folders
 from creditloom.workspace import run_folder
 
 # Texts are handled about this many bytes at a time. A longer text is handled whole.
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 _shipped_to: set[SparkContext] = set()
 
