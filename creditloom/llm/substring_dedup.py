@@ -9,7 +9,6 @@ overlapping stretches of words are units too. They are picked by their content (
 Groot Koerkamp and Pibiri, 2024), so that all copies of a passage pick the same ones.
 """
 
-import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain
