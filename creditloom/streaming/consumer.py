@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.operators.messages import MESSAGE_ID, decode, unreadable
+from creditloom.operators.messages import decode, unreadable
 from creditloom.sources.incremental import AppendTable, IncrementalTable, UpsertTable
 from creditloom.sources.store import Store
 from creditloom.sources.topics import Topic, open_topic

@@ -24,7 +24,6 @@ from creditloom.sources.store import Store
 from creditloom.sources.tables import read_as, read_table, table_path
 from tests import brute_force, made_up
 from tests.brute_force import is_plausible_share, labelled, log_loss, logistic, pair_auc
-from tests.comparison import assert_same_table
 
 NUMBERS = list(NUMERICS)
 CONFUSION = ["true_pos", "false_pos", "false_neg", "true_neg"]
