@@ -117,6 +117,7 @@ def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
 
     Ties go as in the SentencePiece and tokenizers libraries: of equally good paths to a position,
     the one with the longest last piece wins. Scores add up in double precision, as in tokenizers.
+    SentencePiece uses single precision, and can differ where scores are of vastly different size.
 
     A null or empty text has 0 tokens, and texts of any length are counted whole. Every row,
     repeated or not, gives one row. Other columns pass through, and an ``n_tokens`` is replaced.

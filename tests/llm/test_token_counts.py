@@ -1,5 +1,7 @@
 """Token counts, against the unigram tokenizers of two libraries."""
 
+import random
+import struct
 from pathlib import Path
 
 import pytest
@@ -42,6 +44,25 @@ def test_words_count_as_in_sentencepiece(vocabulary):
     assert TokenCounter(vocabulary).count(words).tolist() == list(expected)
 
 
+def test_whole_texts_count_as_in_sentencepiece_under_a_unigram_model_full_of_ties(tmp_path):
+    def entry(piece, score, kind=1):
+        text = piece.encode()
+        body = b"\x0a%c%b\x15%b\x18%c" % (len(text), text, struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(body), body)
+
+    # The model is made up for this test, and written field by field in its protobuf form.
+    draw, source = random.Random(0), prose(150, 0).replace(" ", "▁")
+    pieces = {source[at : at + n] for at in range(len(source) - 4) for n in (1, draw.randint(2, 4))}
+    within_words = sorted(piece for piece in pieces if "▁" not in piece[1:])
+    entries = [entry(piece, -draw.randint(4, 12) / 4) for piece in within_words]
+    (tmp_path / "model").write_bytes(b"".join([entry("<unk>", 0, kind=2), *entries]))
+
+    vocabulary = UnigramVocabulary.from_sentencepiece(str(tmp_path / "model"))
+    texts = [*filter(None, ODD_TEXTS), *(prose(2000, seed) for seed in range(5))]
+    expected = map(len, vocabulary.normalizer.encode(texts, num_threads=1))
+    assert TokenCounter(vocabulary).count(texts).tolist() == list(expected)
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(
     st.dictionaries(st.text("ab ", min_size=1, max_size=3), st.integers(-3, -1), min_size=1),
