@@ -31,6 +31,9 @@ from creditloom.workspace import keep_only_result, materialize
 TILE_DOCUMENTS = 128
 TILE_BYTES = 8 * 2**20
 
+# Tiles that are compared with each other are larger, since a document is copied once per partner.
+PAIRED_TILE_DOCUMENTS = 512
+
 _CELL = ["key", "low_tile", "high_tile"]
 _CANDIDATES = (
     "key bigint, low_tile bigint, high_tile bigint, node bigint, component bigint, slot int, "
@@ -119,8 +122,8 @@ def _prefixes(nodes: DataFrame, matches: int) -> DataFrame:
     return shared.where(F.size("keys") >= matches).select("node", prefix.alias("prefix"))
 
 
-def _tile_count(documents: Column, text_bytes: Column) -> Column:
-    return F.ceil(F.greatest(documents / TILE_DOCUMENTS, text_bytes / TILE_BYTES))
+def _tile_count(documents: Column, text_bytes: Column, tile_documents: int) -> Column:
+    return F.ceil(F.greatest(documents / tile_documents, text_bytes / TILE_BYTES))
 
 
 def _own_tile(tiles: Column) -> Column:
@@ -181,7 +184,7 @@ class _InvertedJoin:
             F.count("*").alias("length"),
             F.bit_xor(F.xxhash64("node")).alias("members_digest"),
             F.min("node").alias("pivot"),
-            _tile_count(F.count("*"), F.sum("text_bytes")).alias("tiles"),
+            _tile_count(F.count("*"), F.sum("text_bytes"), TILE_DOCUMENTS).alias("tiles"),
             F.sum(F.bit_count("rarer")).alias("depth"),
         )
         alike = lists.where("length > 1").groupBy("members_digest", "length", "pivot", "tiles")
@@ -226,8 +229,8 @@ def _divided_lists(members: DataFrame) -> DataFrame:
     return lists.where(strays[0] > 0).select(
         "key",
         F.col("main.component").alias("main"),
-        _tile_count(*main).alias("main_tiles"),
-        _tile_count(*strays).alias("stray_tiles"),
+        _tile_count(*main, PAIRED_TILE_DOCUMENTS).alias("main_tiles"),
+        _tile_count(*strays, PAIRED_TILE_DOCUMENTS).alias("stray_tiles"),
     )
 
 

@@ -55,6 +55,7 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_below_is_not(spark):
 
 def test_no_link_is_lost_between_the_tiles_of_a_long_list(spark, monkeypatch, setting):
     monkeypatch.setattr(minhash_dedup, "TILE_DOCUMENTS", 16)
+    monkeypatch.setattr(minhash_dedup, "PAIRED_TILE_DOCUMENTS", 24)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     texts = [edited(prose(120, 0), 2 + seed % 2, seed) for seed in range(130)]
     assert 10 < len(set(assert_like_all_pairs(spark, texts, 3, 0.85))) < 120
