@@ -13,10 +13,12 @@ column without looking at each id, and ``numpy.frombuffer(ids, "<u4")`` reads it
 import base64
 import struct
 from collections.abc import Mapping, Sequence
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from creditloom.llm.words import Words, between_bpe_pieces
@@ -51,6 +53,24 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+@cache
+def _stand_ins() -> dict[int, str]:
+    """A plain letter, digit or sign for each character that ``regex`` classes unlike tiktoken.
+
+    The two can know different versions of Unicode. Rank files are made for tiktoken, so its view
+    of what is a letter or a digit decides where pieces end.
+    """
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    as_bytes = {"mergeable_ranks": dict(zip(_SINGLE_BYTES, range(256))), "special_tokens": {}}
+    outsiders, members = {}, {}
+    for kind, member in ((r"\p{L}", "x"), (r"\p{N}", "0")):
+        matched = tiktoken.Encoding(kind, pat_str=kind, **as_bytes).encode_ordinary(characters)
+        wanted, found = set(bytes(matched).decode()), set(regex.findall(kind, characters))
+        outsiders |= dict.fromkeys(found - wanted, "?")
+        members |= dict.fromkeys(wanted - found, member)
+    return str.maketrans(outsiders | members)
+
+
 class Codec:
     """Encodes and decodes by a table of ranks. The pair of the lowest rank merges first."""
 
@@ -60,12 +80,20 @@ class Codec:
         self._ranks = dict(ranks)
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._pattern = regex.compile(SPLIT_PATTERN)
+        self._stand_ins = _stand_ins()
         self._word_ids = Memo(self.encode)
         self._merged = Memo(self._merge)
 
+    def split(self, text: str) -> list[str]:
+        """The pieces of a text, which no token spans."""
+        plain = text if text.isascii() else text.translate(self._stand_ins)
+        if plain == text:
+            return self._pattern.findall(text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(plain)]
+
     def encode(self, text: str) -> bytes:
         """The packed ids of a text."""
-        return b"".join(map(self._encode_piece, self._pattern.findall(text)))
+        return b"".join(map(self._encode_piece, self.split(text)))
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """The packed ids of many texts, from those of their distinct words."""

@@ -1,8 +1,10 @@
 """Byte-level BPE, against the tiktoken library."""
 
 import hashlib
+import unicodedata
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,6 +52,14 @@ def test_any_ranks_and_any_seams_give_the_librarys_tokens(merges, parts):
     assert join(join(a, b), c) == join(a, join(b, c)) == encoder.reduce(text.encode())
 
 
+def test_recent_letters_and_digits_end_pieces_as_in_the_library(ranks):
+    # A contraction is a piece of its own after a letter or a digit, but not after another sign.
+    assigned = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    recent = [sign for sign in assigned if unicodedata.category(sign) == "Cn"]
+    text = " ".join(f"a{sign}'s 1{sign}'ll" for sign in [*recent, *assigned[::50]])
+    assert list(unpack_ids(Codec(ranks).encode(text))) == library(ranks)(text)
+
+
 def test_ids_that_mean_nothing_decode_to_null(spark, ranks):
     rows = [(0, None), (1, pack_ids([10**6])), (2, b"\x01"), (3, pack_ids([ranks[b"\xe2"]]))]
     decoded = decode_ids(small_table(spark, rows, "n int, token_ids binary").coalesce(1), ranks)
