@@ -29,6 +29,10 @@ from creditloom.workspace import materialize
 # A stretch starts at least once in this many words. Fewer would cut closer and shuffle more.
 STRIDE = 10
 
+# A task remembers at most so many digests that it has met this often in one slice of texts.
+_REMEMBERED_DIGESTS = 2**17
+_FREQUENT = 4
+
 _DIGEST = ["digest_head", "digest_tail"]
 _ORDER = [*IDENTITY, "first_word"]
 
@@ -102,8 +106,9 @@ def remove_repeats(documents: DataFrame, min_words: int = 20, passage_words: int
 def _repeats(units: DataFrame) -> DataFrame:
     """All but the earliest occurrence of each digest.
 
-    A slice of texts puts forward only its own earliest occurrence. Its others are known repeats and
-    are spread by document, so even a line that is in every text makes no large group.
+    A task puts a frequent unit forward only if it is the earliest that the task has met so far. The
+    others are known repeats and are spread by document, so even a line that is in every text makes
+    a group of only a few rows per task, as in an aggregation.
     """
     spread = F.when(F.col("is_repeat"), F.col("doc_version"))
     rank = F.rank().over(Window.partitionBy(*_DIGEST, spread).orderBy(*_ORDER))
@@ -111,15 +116,18 @@ def _repeats(units: DataFrame) -> DataFrame:
 
 
 def _units(passage_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    earliest: dict[bytes, int] = {}
     for batch in batches:
         for rows in slices(batch["text"]):
             names = np.rec.fromarrays([batch[name][rows].to_numpy() for name in IDENTITY])
             in_order_once_each = np.unique(names, return_index=True)[1]
-            yield _units_of(batch[rows].take(in_order_once_each), passage_words)
+            yield _units_of(batch[rows].take(in_order_once_each), passage_words, earliest)
 
 
-def _units_of(documents: pa.RecordBatch, passage_words: int) -> pa.RecordBatch:
-    """The units of distinct documents in order of rank, marked if they repeat among these."""
+def _units_of(
+    documents: pa.RecordBatch, passage_words: int, earliest: dict[bytes, int]
+) -> pa.RecordBatch:
+    """The units of distinct documents in order of rank, marked if they are known to be repeats."""
     lines = pc.split_pattern(documents["text"], "\n")
     hashes, line_bounds = word_hashes(lines.flatten(), _normalize)
     text_bounds = line_bounds[lines.offsets.to_numpy()]
@@ -136,16 +144,35 @@ def _units_of(documents: pa.RecordBatch, passage_words: int) -> pa.RecordBatch:
     words = memoryview(hashes)
     spans = zip(starts.tolist(), (starts + sizes).tolist())
     digests = b"".join([xxhash.xxh3_128_digest(words[start:end]) for start, end in spans])
-    is_repeat = np.ones(len(starts), bool)
-    is_repeat[np.unique(np.frombuffer(digests, "S16"), return_index=True)[1]] = False
 
     owners = np.searchsorted(text_bounds, starts, "right") - 1
     digest = [np.frombuffer(digests, "<i8")[::2], np.frombuffer(digests, "<i4")[2::4]]
     names = [documents[name].take(owners) for name in IDENTITY]
     places = [starts - text_bounds[owners], sizes]
+    is_repeat = _known_repeats(np.frombuffer(digests, "S16"), names[0].to_numpy(), earliest)
     return pa.record_batch([*digest, *names, *places, is_repeat], schema=_UNITS)
 
 
+def _known_repeats(
+    digests: np.ndarray, ranks: np.ndarray, earliest: dict[bytes, int]
+) -> np.ndarray:
+    """Which units, in order of rank, repeat one before them or one of an earlier slice.
+
+    ``earliest`` has the lowest rank at which each frequent digest was met, and is kept up to date.
+    A repeat that isn't known here is found after the shuffle.
+    """
+    _, firsts, counts = np.unique(digests, return_index=True, return_counts=True)
+    is_repeat = np.ones(len(digests), bool)
+    is_repeat[firsts] = False
+    frequent = firsts[counts >= _FREQUENT]
+    if len(earliest) + len(frequent) > _REMEMBERED_DIGESTS:
+        earliest.clear()
+    for unit, digest, rank in zip(frequent, digests[frequent].tolist(), ranks[frequent].tolist()):
+        earliest[digest] = min(earliest.get(digest, rank), rank)
+        is_repeat[unit] = earliest[digest] < rank
+    return is_repeat
+
+
 def _normalize(words: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.utf8_normalize(words, "NFKC"))
 

@@ -2,9 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from creditloom.llm.substring_dedup import STRIDE, remove_repeats
+from creditloom.llm.substring_dedup import STRIDE, _units, remove_repeats
 from creditloom.sources.tables import small_table
 from tests.llm.corpus import documents, in_id_order, prose
 
@@ -63,3 +64,20 @@ def test_a_repeated_row_is_one_document_and_a_missing_id_comes_last(spark, words
     table = small_table(spark, rows, "doc_id bigint, text string").coalesce(2)
     result = [(row.doc_id, row.text) for row in remove_repeats(table).collect()]
     assert sorted(result, key=str) == [*rows[1:4], (6, ""), (None, "")]
+
+
+def test_a_line_in_every_text_leaves_a_task_once_as_a_candidate():
+    ranks = list(range(100))
+    table = pa.table({"doc_rank": ranks, "doc_version": ranks, "text": ["the same line"] * 100})
+    units = pa.Table.from_batches(_units(50, table.to_batches(max_chunksize=10)))
+    assert units["is_repeat"].to_pylist() == [False] + [True] * 99
+
+
+def test_the_earliest_copy_of_a_frequent_line_stays_wherever_it_arrives(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    line, ids = prose(25, 0), [*range(50, 100), 0, *range(49, 0, -1), 0, None]
+    rows = [(n, f"own{n}\n{line}") for n in ids]
+    table = small_table(spark, rows, "doc_id bigint, text string").coalesce(1)
+    result = [(row.doc_id, row.text) for row in remove_repeats(table).collect()]
+    expected = [(n, text if n == 0 else f"own{n}") for n, text in rows]
+    assert sorted(result, key=str) == sorted(expected, key=str)
