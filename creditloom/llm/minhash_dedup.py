@@ -24,7 +24,7 @@ from creditloom.llm.components import connected_components, with_component, with
 from creditloom.llm.tables import IDENTITY, identity, wrapped_row
 from creditloom.llm.workers import with_computed
 from creditloom.operators.lookup import lookup
-from creditloom.operators.sizing import SizedTable, sized
+from creditloom.operators.sizing import SizedTable, measured, sized
 from creditloom.workspace import keep_only_result, materialize
 
 # A tile has, on average, at most this many documents and this many bytes of their text.
@@ -68,14 +68,27 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each component of ``near_duplicates``.
 
-    That is the row with the smallest id, even if it is repeated or its id is used again.
+    That is the row with the smallest id, even if it is repeated or its id is used again. Only such
+    repeated rows are grouped, and no other text moves if the list of copies can be broadcast.
     """
     assigned = _with_first_of_component(documents, shingle_words, threshold)
-    firsts = assigned.where(F.col("own") == F.col("first")).select("own.*")
-    other_columns = F.col("row").dropFields("text").cast("string")
+    judged = assigned.select("own.*", (F.col("own") == F.col("first")).alias("is_first"))
+    counted = judged.groupBy(*IDENTITY, "is_first").count()
+    copies = sized(counted.where("NOT is_first OR count > 1").drop("count"), "copies")
+    repeated = measured(copies.frame.where("is_first"))
+
     rows = documents.select(*identity(), wrapped_row())
-    once_each = rows.groupBy(*IDENTITY).agg(F.min_by("row", other_columns).alias("row"))
-    return once_each.join(firsts, IDENTITY, "semi").select("row.*")
+    kept = rows.join(_identities(copies), IDENTITY, "anti")
+    if repeated.rows:
+        other_columns = F.col("row").dropFields("text").cast("string")
+        groups = rows.join(_identities(repeated), IDENTITY, "semi").groupBy(*IDENTITY)
+        kept = kept.unionByName(groups.agg(F.min_by("row", other_columns).alias("row")))
+    return kept.select("row.*")
+
+
+def _identities(table: SizedTable) -> DataFrame:
+    """A side for a filtering join. Spark splits a merge join where one row is repeated often."""
+    return table.frame.select(IDENTITY).hint("broadcast" if table.fits_broadcast() else "merge")
 
 
 def _with_first_of_component(

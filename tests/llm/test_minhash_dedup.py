@@ -12,6 +12,7 @@ import pytest
 from creditloom.llm import minhash, minhash_dedup
 from creditloom.llm.minhash_dedup import drop_near_duplicates, near_duplicates
 from creditloom.sources.tables import small_table
+from tests.comparison import physical_plan
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_id_order, prose, smallest_reachable
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -68,7 +69,9 @@ def test_a_large_group_of_near_copies_needs_no_comparison_across_tiles(spark, mo
     assert result.groupBy("component_id").count().collect() == [(0, 2000)]
 
 
-def test_repeated_and_missing_ids_leave_exactly_one_row_of_a_group(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_repeated_and_missing_ids_leave_exactly_one_row_of_a_group(spark, setting, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     a, b, c = (prose(60, seed) for seed in range(3))
     rows = [(5, a, "y"), (5, a, "x"), (5, a, "x"), (9, a, "x"), (None, a, "x"), (5, b, "x")]
     rows += [(None, c, "x"), (None, edited(c, 0, 0).upper(), "x"), (7, None, "x"), (8, None, "x")]
@@ -81,6 +84,13 @@ def test_repeated_and_missing_ids_leave_exactly_one_row_of_a_group(spark):
     assert sorted(kept, key=str) == sorted([rows[1], *rows[5:7], *rows[8:]], key=str)
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    texts = [prose(200, 0), prose(200, 1), prose(200, 0), edited(prose(200, 1), 1, 0)]
+    remaining = drop_near_duplicates(documents(spark, texts))
+    assert "hashpartitioning" not in physical_plan(remaining)
+    assert in_id_order(remaining) == list(enumerate(texts[:2]))
+
+
 def test_signatures_agree_as_independent_draws_would():
     bases = [prose(200, seed) for seed in range(300)]
     texts = pa.array([text for base in bases for text in (base, edited(base, 5, 0))])
