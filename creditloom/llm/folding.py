@@ -1,8 +1,12 @@
 """Undoing the spellings that hide words from a lexicon: look-alike letters, digits and symbols."""
 
 import re
+import string
 import unicodedata
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # Small Cyrillic and Greek letters that look like Latin ones, as they are or as capitals.
 _HOMOGLYPHS = {
     **str.maketrans("авекмнорстухѕіјһӏԁԛԝ", "abekmhopctyxsijhldqw"),
@@ -18,6 +22,10 @@ _LETTER = re.compile(r"[^\W\d_]")
 _LAST_LATIN = "\u024f"
 _ACCENTS = re.compile("[\u0300-\u036f]")
 
+# A plain word hides nothing: it is Western European letters, with only separators around them.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖÙ-öù-ÿ]+$"
+_PLAIN_EDGES = string.whitespace + string.punctuation.translate(dict.fromkeys(_SUBSTITUTIONS))
+
 
 class _Separators(dict):
     """A table for ``str.translate`` that blanks punctuation and deletes invisible characters."""
@@ -48,7 +56,27 @@ def fold(text: str, loosely: bool = False) -> str:
     return " ".join(["", *words])
 
 
-def is_ambiguous(text: str) -> bool:
+def fold_words(words: pa.Array) -> list[pa.Array]:
+    """The strict and the loose ``fold`` of every word. Plain words are folded in bulk."""
+    bare = pc.ascii_trim(words, _PLAIN_EDGES)
+    small = pc.replace_substring(pc.utf8_lower(bare), "ß", "ss")
+    plain = pc.binary_replace_slice(small, 0, 0, " ")
+    unaccented = pc.replace_substring_regex(pc.utf8_normalize(plain, "NFD"), _ACCENTS.pattern, "")
+
+    is_odd = pc.invert(pc.match_substring_regex(bare, _PLAIN_WORD))
+    odd = words.filter(is_odd).to_pylist()
+    strict = [fold(word) for word in odd]
+    loose = [
+        fold(word, loosely=True) if _is_ambiguous(word) else folded
+        for word, folded in zip(odd, strict)
+    ]
+    return [
+        pc.replace_with_mask(in_bulk, is_odd, pa.array(one_by_one, in_bulk.type))
+        for in_bulk, one_by_one in ((plain, strict), (unaccented, loose))
+    ]
+
+
+def _is_ambiguous(text: str) -> bool:
     """Whether the two readings of the text can differ."""
     return not text.isascii() or bool(_STAND_IN.search(text))
 

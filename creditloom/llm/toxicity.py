@@ -9,7 +9,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from creditloom.llm.folding import fold, is_ambiguous
+from creditloom.llm.folding import fold, fold_words
 from creditloom.llm.words import Words
 from creditloom.llm.workers import with_computed
 
@@ -87,13 +87,7 @@ def count_words(reading: str) -> int:
 def readings_of(texts: pa.Array) -> Iterator[list[str]]:
     """Each text folded, and folded loosely if that differs, with a space at either end."""
     words = Words.of(texts)
-    spellings = words.spellings()
-    strict = [fold(word) for word in spellings]
-    loose = [
-        fold(word, loosely=True) if is_ambiguous(word) else folded
-        for word, folded in zip(spellings, strict)
-    ]
-    joined = (words.concatenate(map(str.encode, forms)).to_pylist() for forms in (strict, loose))
+    joined = (words.concatenate(forms).to_pylist() for forms in fold_words(words.distinct))
     for pair in zip(*joined):
         yield [f"{reading.decode()} " for reading in dict.fromkeys(pair)]
 

@@ -83,9 +83,11 @@ class Words:
         running = np.cumsum(np.fromiter(numbers, np.int64)[self.codes])
         return np.diff(np.append(0, running)[self.bounds])
 
-    def concatenate(self, parts: Iterable[bytes]) -> pa.Array:
+    def concatenate(self, parts: Iterable[bytes] | pa.Array) -> pa.Array:
         """For each text, the bytes given per distinct word, joined in the order of its words."""
-        data, offsets = _buffers(pa.array(list(parts), pa.large_binary()).take(self.codes))
+        if not isinstance(parts, pa.Array):
+            parts = pa.array(list(parts), pa.large_binary())
+        data, offsets = _buffers(parts.take(self.codes))
         return _from_buffers(pa.large_binary(), data, offsets[self.bounds])
 
 

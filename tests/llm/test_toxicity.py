@@ -6,15 +6,18 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from creditloom.llm.folding import fold
 from creditloom.llm.lexicon_fitting import fit_lexicon
 from creditloom.llm.queries import toxicity_scores
 from creditloom.llm.tables import in_fold, read_corpus_table
 from creditloom.llm.toxicity import Lexicon, Matcher, readings_of
 from creditloom.sources.tables import small_table, table_path
 from tests.comparison import assert_same_table
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 LEXICON = Lexicon(
     {"idiot": 2, "loser": 2, "trash": 1, "useless": 1, "moron*": 2, "go away": 1},
@@ -46,6 +49,15 @@ def test_disguised_terms_match_and_harmless_uses_do_not(text, terms):
     assert found == terms and (score > 0) == bool(terms)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.text("aZl1é!@$і.,;:?\"'()-_ \t\r\n\u200b", max_size=12), min_size=1))
+@example([text for text in ODD_TEXTS if text is not None])
+@example([f"{chr(point)}a{chr(point)} b{chr(point)}c" for point in range(0x250)])
+def test_folding_in_bulk_reads_texts_as_folding_each_whole_does(texts):
+    expected = [list(dict.fromkeys([f"{fold(it)} ", f"{fold(it, loosely=True)} "])) for it in texts]
+    assert list(readings_of(pa.array(texts))) == expected
+
+
 def test_scores_rise_with_weight_and_fall_with_length():
     filler = prose(400, 0)
     texts = ["idiot loser", "idiot idiot", "idiot", "trash", f"trash {filler}", filler]
