@@ -54,7 +54,9 @@ _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT_TEXT = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
 
 
-def remove_repeats(documents: DataFrame, min_words: int = 20, passage_words: int = 50) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_words: int = 20, passage_words: int = 50, min_documents: int = 5
+) -> DataFrame:
     """Cut the repeats from ``text``, and add ``removed`` and ``removed_chars``.
 
     Words compare regardless of case, Unicode compatibility form and the white space between them.
@@ -62,10 +64,12 @@ def remove_repeats(documents: DataFrame, min_words: int = 20, passage_words: int
     any length is found whole. A passage of ``passage_words`` or more is found wherever it starts
     and ends, but for fewer than ``STRIDE`` words at an end that lies inside a line.
 
-    Repeats that touch or overlap form one span. Spans under ``min_words`` stay, because headings
-    and stock phrases recur in unrelated texts; 1 cuts every repeated line. ``removed`` has the
-    ``start`` and ``end`` of each cut in code points of the original text, which is otherwise
-    unchanged.
+    Repeats that touch or overlap form one span. A span is cut, however short, if one of its lines
+    or stretches is in ``min_documents`` or more documents, counted exactly over the whole corpus.
+    A span of ``min_words`` or more is cut however rare. Only what is both rare and short stays,
+    because unrelated texts share a few words by chance; 1 for either cuts every repeated line.
+    ``removed`` has the ``start`` and ``end`` of each cut in code points of the original text, which
+    is otherwise unchanged.
 
     Null and empty texts stay as they are, and texts of any length are searched whole. Every row
     gives one row. Rows with equal id and text are one document and are cut alike; other ties are
@@ -78,13 +82,17 @@ def remove_repeats(documents: DataFrame, min_words: int = 20, passage_words: int
     units = texts.mapInArrow(partial(_units, passage_words), from_arrow_schema(_UNITS))
     place = F.col("first_word").cast("bigint") * _PLACE_FACTOR + F.col("n_words")
     places = F.sort_array(F.collect_set(place)).alias("places")
-    repeats = _repeats(units).groupBy(*IDENTITY).agg(places)
+    common_starts = F.collect_set(F.when(F.col("is_common"), F.col("first_word")))
+    repeats = _repeats(units, min_words, min_documents)
+    repeats = repeats.groupBy(*IDENTITY).agg(places, common_starts.alias("common_starts"))
 
     @F.arrow_udf(from_arrow_type(_CUT_TEXT))
-    def cut_texts(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+    def cut_texts(texts: pa.Array, repeats: pa.Array, common: pa.Array) -> pa.Array:
         results = []
-        for text, places in zip(texts, repeats):
-            spans = _spans(places.values.to_numpy(), min_words) if places.is_valid else []
+        for text, places, starts in zip(texts, repeats, common):
+            spans = []
+            if places.is_valid:
+                spans = _spans(places.values.to_numpy(), starts.values.to_numpy(), min_words)
             results.append(_cut(text.as_py(), spans) if spans else (None, []))
         return pa.array(results, _CUT_TEXT)
 
@@ -92,7 +100,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 20, passage_words: int
     rows = documents.select(*identity(), wrapped_row())
     rows = rows.join(materialize(repeats, "repeats"), IDENTITY, "left")
     affected_text = F.when(F.isnotnull("places"), F.col("row.text"))
-    rows = rows.withColumn("cut", cut_texts.asNondeterministic()(affected_text, "places"))
+    cut_text = cut_texts.asNondeterministic()(affected_text, "places", "common_starts")
+    rows = rows.withColumn("cut", cut_text)
     cut = F.col("cut")
     lengths = F.transform(cut["removed"], lambda span: span["end"] - span["start"])
     results = {
@@ -103,8 +112,19 @@ def remove_repeats(documents: DataFrame, min_words: int = 20, passage_words: int
     return unwrapped(rows.withColumns(results), list(results))
 
 
-def _repeats(units: DataFrame) -> DataFrame:
-    """All but the earliest occurrence of each digest.
+def _repeats(units: DataFrame, min_words: int, min_documents: int) -> DataFrame:
+    """The repeats, with ``is_common`` true for the short ones that enough documents hold."""
+    is_short = F.col("n_words") < min_words
+    units = materialize(_mark_repeats(units).where(F.col("is_repeat") | is_short), "units")
+    holders = units.where(is_short).groupBy(*_DIGEST).agg(F.count_distinct(*IDENTITY).alias("n"))
+    common = holders.where(F.col("n") >= min_documents).select(*_DIGEST)
+    # Stored first, so that Spark is free to split the join if one line is in very many texts.
+    common = materialize(common, "common").withColumn("is_common", F.lit(True))
+    return units.where("is_repeat").join(common, _DIGEST, "left")
+
+
+def _mark_repeats(units: DataFrame) -> DataFrame:
+    """Set ``is_repeat`` for all but the earliest occurrence of each digest.
 
     A task puts a frequent unit forward only if it is the earliest that the task has met so far. The
     others are known repeats and are spread by document, so even a line that is in every text makes
@@ -112,7 +132,7 @@ def _repeats(units: DataFrame) -> DataFrame:
     """
     spread = F.when(F.col("is_repeat"), F.col("doc_version"))
     rank = F.rank().over(Window.partitionBy(*_DIGEST, spread).orderBy(*_ORDER))
-    return units.withColumn("is_repeat", F.col("is_repeat") | (rank > 1)).where("is_repeat")
+    return units.withColumn("is_repeat", F.col("is_repeat") | (rank > 1))
 
 
 def _units(passage_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,13 +218,15 @@ def _stretch_starts(hashes: np.ndarray, text_bounds: np.ndarray, passage_words:
     return np.flatnonzero(is_start)
 
 
-def _spans(places: np.ndarray, min_words: int) -> list[list[int]]:
-    """Unite sorted units that touch, and give the long spans as [first word, word after it]."""
+def _spans(places: np.ndarray, common_starts: np.ndarray, min_words: int) -> list[list[int]]:
+    """Unite sorted units that touch, and give the spans to cut as [first word, word after it]."""
     starts, sizes = np.divmod(places, _PLACE_FACTOR)
     reach = np.maximum.accumulate(starts + sizes)
     is_gap = starts[1:] > reach[:-1]
     spans = np.column_stack([starts[np.append(True, is_gap)], reach[np.append(is_gap, True)]])
-    return spans[spans[:, 1] - spans[:, 0] >= min_words].tolist()
+    is_cut = spans[:, 1] - spans[:, 0] >= min_words
+    is_cut[np.searchsorted(spans[:, 0], common_starts, "right") - 1] = True
+    return spans[is_cut].tolist()
 
 
 def _cut(text: str, spans: Sequence[Sequence[int]]) -> tuple[str, list[tuple[int, int]]]:

@@ -52,6 +52,14 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     assert {n: decode(own[:-1]) for n, own in ids.items()} == clean | {400: prose(100, 400)}
 
 
+def test_short_boilerplate_stays_only_in_its_first_document(spark, tmp_path):
+    rows = [*((n, f"own{n}\nRead more", "aa") for n in range(5)), (5, "Read more", "aa")]
+    folder = write_folder(spark, tmp_path, rows, [])
+    cut = corpus_pipeline.cut_repeats(spark, read_corpus_table(spark, folder, "documents"), folder)
+    found = sorted((row.doc_id, row.text, row.n_chars) for row in cut.collect())
+    assert found == [(0, "own0\nRead more", 14), *((n, f"own{n}", 4) for n in range(1, 5))]
+
+
 def test_later_stages_take_null_and_repeated_rows_too(spark, tmp_path):
     rows = [(None, None, None), (1, "", None), (1, "", None)]
     folder = write_folder(spark, tmp_path, rows, [])

@@ -81,3 +81,37 @@ def test_the_earliest_copy_of_a_frequent_line_stays_wherever_it_arrives(spark, s
     result = [(row.doc_id, row.text) for row in remove_repeats(table).collect()]
     expected = [(n, text if n == 0 else f"own{n}") for n, text in rows]
     assert sorted(result, key=str) == sorted(expected, key=str)
+
+
+def test_a_short_line_goes_once_enough_documents_hold_it(spark):
+    texts = [f"own{n}\nAll rights reserved.\nmid{n}\nThanks{n // 4}\nend{n}" for n in range(5)]
+    result = in_id_order(remove_repeats(documents(spark, texts).repartition(5)))
+    later = [text.replace("All rights reserved.\n", "") for text in texts[1:]]
+    assert [row.text for row in result] == [texts[0], *later]
+    assert [row.removed for row in result] == [[]] + [[(5, 26)]] * 4
+
+
+def test_a_document_counts_once_however_often_it_holds_a_line(spark):
+    rows = [(n, f"Chorus\nown{n}\nChorus") for n in range(4)] * 3
+    table = small_table(spark, rows, "doc_id bigint, text string").repartition(5)
+    assert sorted((row.doc_id, row.text) for row in remove_repeats(table).collect()) == sorted(rows)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_short_lines_are_counted_over_the_whole_corpus(spark, as_if_large, partitions):
+    draw = random.Random(0)
+    lines = [prose(1 + seed % 19, seed) for seed in range(60)]
+    held = [draw.choices(lines, [1 / n for n in range(1, 61)], k=4) for _ in range(80)]
+    common = {line for line in lines if sum(line in own for own in held) >= 5}
+    seen, texts, expected = set(), [], []
+    for n, own in enumerate(held):
+        whole = [part for at, line in enumerate(own) for part in (line, f"own{n}x{at}")]
+        kept = []
+        for line in whole:
+            if line not in seen & common:
+                kept.append(line)
+            seen.add(line)
+        texts.append("\n".join(whole))
+        expected.append("\n".join(kept))
+    result = remove_repeats(documents(spark, texts).repartition(partitions))
+    assert [row.text for row in in_id_order(result)] == expected
