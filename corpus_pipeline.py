@@ -25,7 +25,8 @@ from creditloom.session import build_session
 from creditloom.workspace import keep_only_result
 
 # Below this, a text has too few n-grams in common with any learned language to be written in it.
-MIN_LANGUAGE_SCORE = 0.25
+# Sharing its alphabet alone earns 0.3 to 0.4, while even a few of its words mostly earn over 0.5.
+MIN_LANGUAGE_SCORE = 0.45
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """The pipeline, on a made-up corpus with one case planted for each stage."""
 
+import base64
+import random
+import string
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -52,6 +56,23 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     assert {n: decode(own[:-1]) for n, own in ids.items()} == clean | {400: prose(100, 400)}
 
 
+def test_latin_script_in_no_learned_language_goes_and_short_texts_stay(spark, tmp_path):
+    syllables = "th he in er an re on at en nd ti es or st ou ly ble wh com pro ver ing ful ack"
+    taught = [(n, prose(100, n, syllables.split()), "aa") for n in range(60)]
+    short = [(n, prose(1 + n % 3, n, syllables.split()), None) for n in range(100, 130)]
+    # Random letters, encoded random bytes and Finnish, all made up for the test.
+    unknown = [
+        prose(300, 0, string.ascii_lowercase),
+        base64.b64encode(random.Random(0).randbytes(1500)).decode(),
+        "Aamulla järven yllä leijui ohut sumu, ja kalastaja työnsi veneensä hiljaa vesille.",
+    ]
+    rows = [*taught, *short, *((n, text, None) for n, text in enumerate(unknown, 200))]
+    folder = write_folder(spark, tmp_path, rows, [])
+    docs = read_corpus_table(spark, folder, "documents")
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, folder).collect()
+    assert {row.doc_id for row in kept} == {n for n, _, _ in taught + short}
+
+
 def test_short_boilerplate_stays_only_in_its_first_document(spark, tmp_path):
     rows = [*((n, f"own{n}\nRead more", "aa") for n in range(5)), (5, "Read more", "aa")]
     folder = write_folder(spark, tmp_path, rows, [])
