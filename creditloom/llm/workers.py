@@ -1,51 +1,22 @@
 """Running this package's Python on the executors, in steps of bounded size."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom.llm.tables import unwrapped, wrapped_row
-from creditloom.sources import folders
-from creditloom.workspace import run_folder
+from creditloom.shipping import ship_library
 
 # Texts are handled about this many bytes at a time. A longer text is handled whole.
 SLICE_BYTES = 4 * 2**20
 
-_shipped_to: set[SparkContext] = set()
-
-
-@cache
-def _library_archive() -> bytes:
-    library = Path(__file__).resolve().parents[1]
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
-        for source in sorted(library.rglob("*.py")):
-            files.writestr(source.relative_to(library.parent).as_posix(), source.read_bytes())
-    return archive.getvalue()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import the library, even where it isn't installed on them."""
-    if spark.sparkContext in _shipped_to:
-        return
-    location = folders.join(run_folder(spark), f"library-{uuid.uuid4().hex[:12]}.zip")
-    folders.write_new(spark, location, _library_archive())
-    spark.sparkContext.addPyFile(location)
-    _shipped_to.add(spark.sparkContext)
-
 
 def slices(values: pa.Array) -> Iterator[slice]:
     """Cut an array of strings or bytes into consecutive stretches of about ``SLICE_BYTES``."""
