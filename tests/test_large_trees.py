@@ -114,3 +114,11 @@ def test_learners_with_other_settings_are_left_to_mllib(spark):
         "plain": random_forest(),
     }
     assert [list(family) for family in tree_families(learners)] == [["plain"]]
+
+
+def test_forests_of_one_grid_equal_those_grown_alone(loans):
+    grid = {"wide": random_forest(6, 2), "deep": random_forest(3, 4)}
+    assert len(tree_families(grid)) == 1
+    together = fit_in_blocks(loans, grid).models
+    for name, learner in grid.items():
+        assert shape(together[name]) == shape(fit_in_blocks(loans, {name: learner}).models[name])
