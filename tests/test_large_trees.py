@@ -122,3 +122,11 @@ def test_forests_of_one_grid_equal_those_grown_alone(loans):
     together = fit_in_blocks(loans, grid).models
     for name, learner in grid.items():
         assert shape(together[name]) == shape(fit_in_blocks(loans, {name: learner}).models[name])
+
+
+def test_a_hundred_binned_trees_rank_held_out_loans(spark, medium_dir):
+    with in_blocks():
+        scored = train_random_forest(spark, medium_dir).toPandas()
+    train, test = scored.query("split == 'train'"), scored.query("split == 'test'")
+    assert train.p_default.mean() == pytest.approx(train.defaulted.mean(), abs=0.002)
+    assert 0.72 < pair_auc(test.defaulted, test.p_default) < 0.92
