@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 
 import pytest
@@ -25,7 +26,7 @@ from creditloom.operators.vocabulary import Vocabulary
 from creditloom.schema import NUMERICS
 from creditloom.sources.tables import read_table, small_table
 from tests.brute_force import pair_auc
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, physical_plan
 
 
 def column_of(spark, values, kind):
@@ -179,6 +180,20 @@ def test_exact_and_approximate_areas_against_all_pairs(spark, as_if_large):
         assert close[model] == pytest.approx(expected, abs=0.002)
 
 
+def test_many_scores_are_ranked_exactly_in_tasks_of_bounded_size(spark, monkeypatch):
+    shapes = {"spread": lambda risk: risk, "tied": round, None: lambda risk: 0.3}
+    scored = scored_rows(spark, shapes)
+    totals = {"high": F.count_if(F.col("p_default") > 0.9)}
+    in_few_tasks = metrics.evaluate(scored, ["model"], totals=totals).collect()
+
+    monkeypatch.setattr(metrics, "SCORES_PER_TASK", 100)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    measured = metrics.evaluate(scored, ["model"], totals=totals)
+    shuffles = re.findall(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(measured))
+    assert shuffles == ["45"] * 3
+    assert set(measured.collect()) == set(in_few_tasks) and len(in_few_tasks) == 3
+
+
 def test_measures_agree_with_mllibs_evaluators(spark):
     scored = scored_rows(spark, {"only": lambda risk: risk})
     measured = metrics.evaluate(scored, by=[]).first()
