@@ -124,6 +124,13 @@ def test_forests_of_one_grid_equal_those_grown_alone(loans):
         assert shape(together[name]) == shape(fit_in_blocks(loans, {name: learner}).models[name])
 
 
+def test_binned_boosting_gives_mllibs_probabilities(loans):
+    learners = {"gbt": boosted_trees(4, 3)}
+    expected = scores(fit_models(loans, FEATURES, learners), loans).gbt_prob
+    found = scores(fit_in_blocks(loans, learners), loans).gbt_prob
+    assert list(found) == pytest.approx(list(expected), abs=1e-12)
+
+
 def test_a_hundred_binned_trees_rank_held_out_loans(spark, medium_dir):
     with in_blocks():
         scored = train_random_forest(spark, medium_dir).toPandas()
