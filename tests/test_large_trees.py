@@ -131,6 +131,20 @@ def test_binned_boosting_gives_mllibs_probabilities(loans):
     assert list(found) == pytest.approx(list(expected), abs=1e-12)
 
 
+def test_settings_that_share_their_first_trees_or_levels_give_mllibs_models(loans):
+    learners = {
+        "short": boosted_trees(2, 2),
+        "long": boosted_trees(3, 2),
+        "stumps": boosted_trees(2, 1),
+        "shallow": decision_tree(2),
+        "deep": decision_tree(4),
+    }
+    assert len(tree_families(learners)) == 3
+    expected = scores(fit_models(loans, FEATURES, learners), loans)
+    found = scores(fit_in_blocks(loans, learners), loans)
+    pd.testing.assert_frame_equal(found, expected, rtol=0, atol=1e-12)
+
+
 def test_a_hundred_binned_trees_rank_held_out_loans(spark, medium_dir):
     with in_blocks():
         scored = train_random_forest(spark, medium_dir).toPandas()
