@@ -145,6 +145,17 @@ def test_settings_that_share_their_first_trees_or_levels_give_mllibs_models(loan
     pd.testing.assert_frame_equal(found, expected, rtol=0, atol=1e-12)
 
 
+def test_a_deep_binned_tree_gives_mllibs_probabilities(loans):
+    learners = {"dt": decision_tree(10)}
+    noisy = (F.col("defaulted") + (F.xxhash64("record_id", "copy") % 5 == 0).cast("int")) % 2
+    rows = loans.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(2))))
+    rows = rows.withColumns({"defaulted": noisy, "income": F.round("income")})
+    features = FeatureSet(("income",), ("education",))
+    expected = scores(fit_models(rows, features, learners), rows).dt_prob
+    found = scores(fit_in_blocks(rows, learners, features), rows).dt_prob
+    assert list(found) == pytest.approx(list(expected), abs=1e-12)
+
+
 def test_a_hundred_binned_trees_rank_held_out_loans(spark, medium_dir):
     with in_blocks():
         scored = train_random_forest(spark, medium_dir).toPandas()
