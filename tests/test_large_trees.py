@@ -156,6 +156,19 @@ def test_a_deep_binned_tree_gives_mllibs_probabilities(loans):
     assert list(found) == pytest.approx(list(expected), abs=1e-12)
 
 
+@pytest.mark.parametrize(
+    "condition, features", [("defaulted = 0", FEATURES), ("true", FeatureSet(("loan_term",)))]
+)
+def test_rows_with_nothing_to_learn_give_bare_roots_in_every_family(loans, condition, features):
+    learners = {"dt": decision_tree(), "rf": random_forest(3), "gbt": boosted_trees(2)}
+    rows = loans.where(condition).withColumn("record_id", F.lit(None).cast("bigint"))
+    fitted = fit_in_blocks(rows, learners, features)
+    tree, forest, boosted = fitted.models.values()
+    assert (tree.numNodes, forest.totalNumNodes, boosted.totalNumNodes) == (1, 3, 2)
+    scored = fitted.score(rows).toPandas()
+    assert np.allclose(scored.dt_prob, scored.defaulted.mean())
+
+
 def test_a_hundred_binned_trees_rank_held_out_loans(spark, medium_dir):
     with in_blocks():
         scored = train_random_forest(spark, medium_dir).toPandas()
