@@ -169,6 +169,16 @@ def test_rows_with_nothing_to_learn_give_bare_roots_in_every_family(loans, condi
     assert np.allclose(scored.dt_prob, scored.defaulted.mean())
 
 
+def test_linear_and_binned_members_are_fitted_side_by_side(loans):
+    learners = {"gbt": boosted_trees(2, 2), "lr": logistic_regression(5), "rf": random_forest(9, 2)}
+    fitted = fit_in_blocks(loans, learners)
+    assert list(fitted.models) == list(learners)
+    found, expected = scores(fitted, loans), scores(fit_models(loans, FEATURES, learners), loans)
+    for column in ("lr_prob", "gbt_prob"):
+        assert list(found[column]) == pytest.approx(list(expected[column]), abs=1e-9)
+    assert found.rf_prob.mean() == pytest.approx(found.defaulted.mean(), abs=0.02)
+
+
 def test_a_hundred_binned_trees_rank_held_out_loans(spark, medium_dir):
     with in_blocks():
         scored = train_random_forest(spark, medium_dir).toPandas()
