@@ -185,3 +185,12 @@ def test_a_hundred_binned_trees_rank_held_out_loans(spark, medium_dir):
     train, test = scored.query("split == 'train'"), scored.query("split == 'test'")
     assert train.p_default.mean() == pytest.approx(train.defaulted.mean(), abs=0.002)
     assert 0.72 < pair_auc(test.defaulted, test.p_default) < 0.92
+
+
+def test_binned_importances_select_the_features_that_mllibs_do(loans):
+    expected = Importances.of(loans, FEATURES)
+    with in_blocks():
+        found = Importances.of(loans, FEATURES)
+    assert found.selected() == expected.selected() == ["income", "age", "loan_purpose", "education"]
+    assert found.shares == pytest.approx(expected.shares, abs=0.1)
+    assert sum(found.shares.values()) == pytest.approx(1)
