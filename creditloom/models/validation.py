@@ -5,6 +5,7 @@ refit the preparation within each fold, and measure all learners exactly in one
 """
 
 from collections.abc import Mapping
+from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
@@ -12,8 +13,9 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.models.binning import PackedRows
 from creditloom.models.preparation import FeatureSet, Summary
-from creditloom.models.training import fit_each, fit_models
+from creditloom.models.training import fit_each, fit_models, packed_folds
 from creditloom.operators.sampling import with_folds
 from creditloom.schema import LABEL
 from creditloom.workspace import cached
@@ -34,9 +36,10 @@ def try_on_holdout(
     learners: Mapping[str, Estimator],
     key: str = "record_id",
     summary: Summary | None = None,
+    packed: PackedRows | None = None,
 ) -> Holdout:
     """Fit on one set of labelled rows and measure on another."""
-    fitted = fit_models(fitting, features, learners, key, summary)
+    fitted = fit_models(fitting, features, learners, key, summary, packed)
     one_per_learner = fitted.evaluate(held_out).collect()
     areas = {row.model_name: row.roc_auc for row in one_per_learner}
     in_given_order = {name: areas[name] for name in learners}
@@ -53,19 +56,23 @@ def cross_validate(
     """Hold out each fold in turn. The result is in fold order.
 
     The source is read once, and a fold's preparation is added up from the other folds' summaries.
+    Many rows are also shuffled into blocks only once, but each fold scales and bins them anew.
     """
     with cached(with_folds(labelled.select(key, LABEL, *features.columns), key, folds)) as rows:
         summaries = Summary.by_part(rows, features, F.col("fold_no"))
 
-        def hold_out(fold_no: int) -> Holdout:
+        def hold_out(packed: PackedRows | None, fold_no: int) -> Holdout:
             in_fold = F.col("fold_no") == fold_no
             copies = {name: learner.copy() for name, learner in learners.items()}
             rest = sum((part for number, part in summaries.items() if number != fold_no), Summary())
             sides = rows.where(~in_fold), rows.where(in_fold)
-            return try_on_holdout(*sides, features, copies, key, rest)
+            fitting = packed.without(fold_no) if packed else None
+            return try_on_holdout(*sides, features, copies, key, rest, fitting)
 
         all_rows = sum(part.rows for part in summaries.values())
-        return fit_each(labelled.sparkSession, hold_out, range(folds), all_rows)
+        with packed_folds(rows, features, learners, key, summaries) as packed:
+            fit = partial(hold_out, packed)
+            return fit_each(rows.sparkSession, fit, range(folds), all_rows, share_rows=bool(packed))
 
 
 def mean_auc(folds: list[Holdout], learner: str) -> float | None:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 
-from creditloom.models import tree_nodes
+from creditloom.models import training, tree_nodes
 from creditloom.models.learners import (
     boosted_trees,
     decision_tree,
@@ -12,7 +12,9 @@ from creditloom.models.learners import (
     random_forest,
 )
 from creditloom.models.training import FittedModels
-from tests.test_large_trees import fit_in_blocks, made_up_loans, scores
+from creditloom.models.validation import cross_validate, try_on_holdout
+from creditloom.operators.sampling import with_folds
+from tests.test_large_trees import FEATURES, fit_in_blocks, in_blocks, made_up_loans, scores
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +69,24 @@ def test_deep_forests_score_without_vectors_exactly_as_mllib(loans, strangers, m
     expected = scores(by_mllib(fitted), strangers)
     forbid(monkeypatch, VectorAssembler, "_transform")
     assert scores(fitted, strangers).equals(expected)
+
+
+def test_folds_share_one_packing_and_equal_separate_fits(loans, monkeypatch):
+    learners = {"rf": random_forest(3, 2), "gbt": boosted_trees(2, 1)}
+    rows, packings, pack = with_folds(loans, "record_id", 3), [], training.packed_rows
+    monkeypatch.setattr(training, "packed_rows", lambda *it: packings.append(it) or pack(*it))
+    with in_blocks():
+        folds = cross_validate(loans, FEATURES, learners, 3)
+        assert len(packings) == 1
+        for number, fold in enumerate(folds):
+            sides = rows.where(f"fold_no != {number}"), rows.where(f"fold_no = {number}")
+            assert fold == try_on_holdout(*sides, FEATURES, learners)
+
+
+def test_boosted_nodes_keep_the_sums_of_their_children(loans):
+    for tree in fit_in_blocks(loans, {"gbt": boosted_trees(2, 3)}).fits["gbt"].trees:
+        inner = tree[tree["split"] >= 0]
+        children = tree["sums"][inner["left"]] + tree["sums"][inner["left"] + 1]
+        assert children == pytest.approx(inner["sums"])
+        count, total, squares = tree["sums"].T
+        assert (squares >= total**2 / count - 1e-9).all()
