@@ -2,16 +2,18 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
 from creditloom.models import training, tree_nodes
+from creditloom.models.large_logistic import is_solvable
 from creditloom.models.learners import (
     boosted_trees,
     decision_tree,
     logistic_regression,
     random_forest,
 )
-from creditloom.models.training import FittedModels
+from creditloom.models.training import FittedModels, fit_models
 from creditloom.models.validation import cross_validate, try_on_holdout
 from creditloom.operators.sampling import with_folds
 from tests.test_large_trees import FEATURES, fit_in_blocks, in_blocks, made_up_loans, scores
@@ -90,3 +92,24 @@ def test_boosted_nodes_keep_the_sums_of_their_children(loans):
         assert children == pytest.approx(inner["sums"])
         count, total, squares = tree["sums"].T
         assert (squares >= total**2 / count - 1e-9).all()
+
+
+def test_logistic_fits_from_blocks_reach_mllibs_optimum(loans, strangers, monkeypatch):
+    learners = {"free": logistic_regression(), "ridge": logistic_regression(penalty=0.1)}
+    exact = {name: learner.copy().setTol(1e-12) for name, learner in learners.items()}
+    expected = scores(fit_models(loans, FEATURES, exact), strangers)
+    forbid(monkeypatch, LogisticRegression, "_fit")
+    found = scores(fit_in_blocks(loans, learners), strangers)
+    for column in ("free_prob", "ridge_prob"):
+        assert list(found[column]) == pytest.approx(list(expected[column]), abs=1e-6)
+
+
+def test_logistic_fits_that_depend_on_the_solver_are_left_to_mllib(spark):
+    others = [
+        logistic_regression(max_iter=10),
+        logistic_regression().setTol(0.1),
+        logistic_regression().setWeightCol("copies"),
+        logistic_regression(penalty=0.1).setElasticNetParam(1.0),
+    ]
+    assert not any(is_solvable(learner, 9) for learner in others)
+    assert is_solvable(logistic_regression(), 9) and not is_solvable(logistic_regression(), 1000)
