@@ -13,8 +13,9 @@ from creditloom.models.learners import (
     logistic_regression,
     random_forest,
 )
-from creditloom.models.training import FittedModels, fit_models
+from creditloom.models.training import FittedModels, evaluate_scored, fit_models
 from creditloom.models.validation import cross_validate, try_on_holdout
+from creditloom.operators import metrics
 from creditloom.operators.sampling import with_folds
 from tests.test_large_trees import FEATURES, fit_in_blocks, in_blocks, made_up_loans, scores
 
@@ -113,3 +114,22 @@ def test_logistic_fits_that_depend_on_the_solver_are_left_to_mllib(spark):
     ]
     assert not any(is_solvable(learner, 9) for learner in others)
     assert is_solvable(logistic_regression(), 9) and not is_solvable(logistic_regression(), 1000)
+
+
+def test_many_scores_are_ranked_as_runs_with_the_same_measures(loans, monkeypatch):
+    number = F.col("record_id")
+    scored = loans.repartition(3).withColumns(
+        {
+            "fine_prob": F.when(number % 50 > 0, 1 / (1 + F.exp("income"))),
+            "tied_prob": F.round(F.col("age") / 100, 1),
+            "flat_prob": F.lit(0.5),
+            "split": F.when(number < 20, "unlabelled").when(number % 3 > 0, "train"),
+            "defaulted": F.when(number >= 30, F.col("defaulted")),
+        }
+    )
+    models = ["fine", "tied", "flat"]
+    expected = evaluate_scored(scored, models, by=["split"]).collect()
+    monkeypatch.setattr(metrics, "SCORES_PER_TASK", 800)
+    forbid(monkeypatch, metrics, "_sliced_tallies")
+    found = evaluate_scored(scored, models, by=["split"]).collect()
+    assert set(found) == set(expected) and len(found) == 9
