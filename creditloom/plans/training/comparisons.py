@@ -44,7 +44,7 @@ def compare_families(spark: SparkSession, loans: str, model: str) -> DataFrame:
     fitted.for_serving("lr").save(spark, model)
     scored = load_model(spark, model).score(fitted.score(test))
     scored = scored.withColumn(probability_column("lr"), F.col("p_default"))
-    return evaluate_scored(scored, list(fitted.models))
+    return evaluate_scored(scored, list(fitted.fits))
 
 
 def compare_balancing(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def overfitting_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better each model family ranks its training loans than loans that it hasn't seen."""
     rows = sampling.with_stratified_split(read_table(spark, data_dir, "loans"), "record_id", LABEL)
     fitted = _fit_families(sampling.train_and_test(rows)[0])
-    measured = evaluate_scored(fitted.score(rows), list(fitted.models), by=["split"])
+    measured = evaluate_scored(fitted.score(rows), list(fitted.fits), by=["split"])
     areas = measured.groupBy("model_name").agg(
         *(
             F.max(F.when(F.col("split") == side, F.col("roc_auc"))).alias(f"{side}_auc")

@@ -133,3 +133,19 @@ def test_many_scores_are_ranked_as_runs_with_the_same_measures(loans, monkeypatc
     forbid(monkeypatch, metrics, "_sliced_tallies")
     found = evaluate_scored(scored, models, by=["split"]).collect()
     assert set(found) == set(expected) and len(found) == 9
+
+
+def test_all_four_families_score_in_one_batch_pass(loans, strangers, monkeypatch):
+    learners = {
+        "lr": logistic_regression(10),
+        "dt": decision_tree(3),
+        "rf": random_forest(3, 2),
+        "gbt": boosted_trees(2, 2),
+    }
+    fitted = fit_in_blocks(loans, learners)
+    expected = scores(by_mllib(fitted), strangers)
+    forbid(monkeypatch, VectorAssembler, "_transform")
+    found = scores(fitted, strangers)
+    assert list(found.columns) == list(expected.columns)
+    for column in (f"{name}_prob" for name in learners):
+        assert list(found[column]) == pytest.approx(list(expected[column]), abs=1e-14)
