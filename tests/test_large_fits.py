@@ -13,6 +13,7 @@ from creditloom.models.learners import (
     logistic_regression,
     random_forest,
 )
+from creditloom.models.serving import load_model
 from creditloom.models.training import FittedModels, evaluate_scored, fit_models
 from creditloom.models.validation import cross_validate, try_on_holdout
 from creditloom.operators import metrics
@@ -149,3 +150,14 @@ def test_all_four_families_score_in_one_batch_pass(loans, strangers, monkeypatch
     assert list(found.columns) == list(expected.columns)
     for column in (f"{name}_prob" for name in learners):
         assert list(found[column]) == pytest.approx(list(expected[column]), abs=1e-14)
+
+
+@pytest.mark.parametrize("condition", ["true", "defaulted = 0", "defaulted = 1"])
+def test_a_logistic_member_from_blocks_can_be_saved(spark, loans, tmp_path, condition, monkeypatch):
+    forbid(monkeypatch, LogisticRegression, "_fit")
+    rows = loans.where(condition)
+    fitted = fit_in_blocks(rows, {"lr": logistic_regression()})
+    fitted.for_serving("lr").save(spark, str(tmp_path))
+    scored, served = scores(fitted, rows), scores(load_model(spark, str(tmp_path)), rows)
+    assert scored.lr_prob.mean() == pytest.approx(scored.defaulted.mean(), abs=1e-9)
+    assert list(served.p_default) == pytest.approx(list(scored.lr_prob), abs=1e-14)
