@@ -13,7 +13,7 @@ from creditloom.models.learners import (
     logistic_regression,
     random_forest,
 )
-from creditloom.models.serving import load_model
+from creditloom.models.serving import TrainedModel, load_model
 from creditloom.models.training import FittedModels, evaluate_scored, fit_models
 from creditloom.models.validation import cross_validate, try_on_holdout
 from creditloom.operators import metrics
@@ -161,3 +161,10 @@ def test_a_logistic_member_from_blocks_can_be_saved(spark, loans, tmp_path, cond
     scored, served = scores(fitted, rows), scores(load_model(spark, str(tmp_path)), rows)
     assert scored.lr_prob.mean() == pytest.approx(scored.defaulted.mean(), abs=1e-9)
     assert list(served.p_default) == pytest.approx(list(scored.lr_prob), abs=1e-14)
+
+
+def test_a_fresh_forest_serves_without_vectors_as_its_pipeline_does(loans, strangers, monkeypatch):
+    model = fit_in_blocks(loans, {"rf": random_forest(5, 3)}).for_serving("rf")
+    expected = scores(TrainedModel(model.pipeline), strangers)
+    forbid(monkeypatch, VectorAssembler, "_transform")
+    assert scores(model, strangers).equals(expected)
