@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from creditloom.models import training, tree_nodes
 from creditloom.models.large_logistic import is_solvable
@@ -17,7 +18,7 @@ from creditloom.models.serving import TrainedModel, load_model
 from creditloom.models.training import FittedModels, evaluate_scored, fit_models
 from creditloom.models.validation import cross_validate, try_on_holdout
 from creditloom.operators import metrics
-from creditloom.operators.sampling import with_folds
+from creditloom.operators.sampling import oversample, with_folds
 from tests.test_large_trees import FEATURES, fit_in_blocks, in_blocks, made_up_loans, scores
 
 
@@ -163,6 +164,14 @@ def test_a_logistic_member_from_blocks_can_be_saved(spark, loans, tmp_path, cond
     assert list(served.p_default) == pytest.approx(list(scored.lr_prob), abs=1e-14)
 
 
+def test_every_oversampled_copy_counts_in_a_logistic_fit_from_blocks(loans, monkeypatch):
+    balanced = oversample(loans, "record_id", "defaulted")
+    exact = fit_models(balanced, FEATURES, {"lr": logistic_regression().setTol(1e-12)})
+    forbid(monkeypatch, LogisticRegression, "_fit")
+    found = scores(fit_in_blocks(balanced, {"lr": logistic_regression()}), loans).lr_prob
+    assert list(found) == pytest.approx(list(scores(exact, loans).lr_prob), abs=1e-6)
+
+
 def test_a_fresh_forest_serves_without_vectors_as_its_pipeline_does(loans, strangers, monkeypatch):
     model = fit_in_blocks(loans, {"rf": random_forest(5, 3)}).for_serving("rf")
     expected = scores(TrainedModel(model.pipeline), strangers)
