@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.models.learners import random_forest
 from creditloom.models.preparation import FeatureSet, Preparation
-from creditloom.models.training import fit_models
+from creditloom.models.training import Scanned, fit_models
 from creditloom.operators.sampling import thinned
 from creditloom.schema import LABEL
 from creditloom.sources.tables import small_table
@@ -27,13 +27,16 @@ class Importances(NamedTuple):
         features: FeatureSet,
         key: str = "record_id",
         max_rows: int | None = None,
+        scanned: Scanned | None = None,
     ) -> "Importances":
         """Fit a forest of 50 trees of depth 5. A categorical gets the sum of its one-hot slots.
 
         The forest sees all rows, unless ``max_rows`` asks for a stratified sample of that size.
+        A caller that has ``scanned`` all rows saves reading them again.
         """
         train = thinned(labelled, key, LABEL, max_rows)
-        fitted = fit_models(train, features, {"rf": random_forest(50, 5)}, key)
+        summary, pack = scanned if scanned and max_rows is None else Scanned()
+        fitted = fit_models(train, features, {"rf": random_forest(50, 5)}, key, summary, pack=pack)
         per_slot = fitted.models["rf"].featureImportances.toArray()
         shares = dict.fromkeys(features.columns, 0.0)
         for column, share in zip(fitted.preparation.slot_sources, per_slot, strict=True):

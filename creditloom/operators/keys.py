@@ -5,10 +5,52 @@ shuffle and a placeholder id on a third of the table costs no more than any othe
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.workspace import materialize
+
+# From so many rows, setting aside those with a unique key saves more than it costs.
+MIN_SIFTED_ROWS = 1_000_000
+
+# The filter of repeated keys has a word of 64 bits for every so many rows, up to so many words.
+_ROWS_PER_WORD = 100
+_MAX_WORDS = 2**20
+
+
+class Sifted(NamedTuple):
+    """A table in two parts: every row whose key may repeat, and any that were proved ``unique``."""
+
+    suspects: DataFrame
+    unique: DataFrame | None = None
+
+    def reduced(self, one_per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The whole table after a step that leaves rows with a unique key as they are."""
+        chosen = one_per_key(self.suspects)
+        return chosen if self.unique is None else self.unique.unionByName(chosen)
+
+
+def sift_repeats(stored: DataFrame, keys: Sequence[str]) -> Sifted:
+    """Set aside rows with a unique key, so that only the others need a shuffle of all columns.
+
+    Only the keys' hashes are shuffled here. Those that repeat set three bits each in a Bloom filter
+    of bounded size, which is broadcast. A crowded filter gives more suspects but misses no repeat.
+    The table is read several times, so it must give the same rows each time.
+    """
+    rows = stored.count()
+    if rows < MIN_SIFTED_ROWS:
+        return Sifted(stored)
+    word = F.pmod(F.shiftright("_hash", 18), F.lit(min(rows // _ROWS_PER_WORD + 1, _MAX_WORDS)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((_hash >> {n}) & 63))" for n in (0, 6, 12)))
+    hashed = stored.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    words = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = hashed.join(F.broadcast(materialize(words, "repeats")), word == F.col("_word"), "left")
+    is_suspect = bits.bitwiseAND(F.zeroifnull("_bits")) == bits
+    return Sifted(*(probed.where(it).select(*stored.columns) for it in (is_suspect, ~is_suspect)))
+
 
 def _one_per_key(
     df: DataFrame, keys: Sequence[str], choose: Callable[[Column], Column]

@@ -1,6 +1,8 @@
-"""Reports that describe a table. Each reads a column once, however many it covers."""
+"""Reports that describe a table. Their scans are shared by all the columns that they cover."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,30 @@ from creditloom.functions.rules import Choices, Limits
 from creditloom.functions.verdicts import is_labelled
 from creditloom.operators.reshape import record, summary_rows, union_all
 
+# So many rows give the extremes that all other text is compared with.
+_FIRST_ROWS = 1000
+
+
+def _describe_texts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count and extremes of text columns.
+
+    Spark compares text far faster than it aggregates it. So only rows that go beyond the extremes
+    of the first few are aggregated; no other row can change the result.
+    """
+    first_rows = df.select(*(F.col(name).cast("binary") for name in columns)).head(_FIRST_ROWS)
+    conditions, extremes, counts, lines = [], [], [], []
+    for n, name in enumerate(columns):
+        seen = [row[n] for row in first_rows if row[n] is not None]
+        low, high = (F.lit(choose(seen, default=None)).cast("string") for choose in (min, max))
+        conditions.append(~F.col(name).between(low, high) if seen else F.isnotnull(name))
+        extremes.append(F.least(F.min(name), low).alias(f"_min{n}"))
+        extremes.append(F.greatest(F.max(name), high).alias(f"_max{n}"))
+        counts.append(F.count(name).alias(f"_count{n}"))
+        count, first, last = (F.max(f"_{part}{n}") for part in ("count", "min", "max"))
+        lines.append(record(column_name=name, value_count=count, min_text=first, max_text=last))
+    beyond = df.where(reduce(or_, conditions))
+    return summary_rows(union_all([df.agg(*counts), beyond.agg(*extremes)]), lines)
+
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation and extremes of numbers; count and extremes of text.
@@ -29,15 +55,12 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             max_value=F.max(value),
         )
 
-    def of_text(name: str) -> Column:
-        return record(
-            column_name=name, value_count=F.count(name), min_text=F.min(name), max_text=F.max(name)
-        )
-
     kinds = dict(df.dtypes)
     numbers = [of_number(name) for name in columns if kinds[name] != "string"]
-    texts = [of_text(name) for name in columns if kinds[name] == "string"]
-    return union_all(summary_rows(df, lines) for lines in (numbers, texts) if lines)
+    texts = [name for name in columns if kinds[name] == "string"]
+    parts = [summary_rows(df, numbers)] if numbers else []
+    parts += [_describe_texts(df, texts)] if texts else []
+    return union_all(parts)
 
 
 def null_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:

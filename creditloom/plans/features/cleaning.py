@@ -11,7 +11,7 @@ from creditloom.operators.cleaning import (
     fill_with_medians,
     with_mean_filled,
 )
-from creditloom.operators.keys import first_per_key
+from creditloom.operators.keys import Sifted, first_per_key, sift_repeats
 from creditloom.schema import CATEGORICALS, MAIN_NUMERICS, MEAN_FILLED_NUMERICS
 from creditloom.sources.store import Commit, Store
 from creditloom.sources.tables import read_as, read_table, small_table, table_path
@@ -19,11 +19,19 @@ from creditloom.workspace import new_folder
 
 
 def cleaned(
-    loans: DataFrame, numerics: Sequence[str] = MAIN_NUMERICS, rank_error: float = 0.0
+    loans: DataFrame,
+    numerics: Sequence[str] = MAIN_NUMERICS,
+    rank_error: float = 0.0,
+    by_id: Sifted | None = None,
 ) -> DataFrame:
-    """Each loan id's first-loaded row, with medians for missing numerics and 'Unknown' for text."""
-    filled = fill_categories(fill_with_medians(loans, numerics, rank_error), CATEGORICALS)
-    return first_per_key(filled, ["loan_id"], "record_id")
+    """Each loan id's first-loaded row, with medians for missing numerics and 'Unknown' for text.
+
+    The medians are those of all rows. A caller that has sifted the loans ``by_id`` saves that step.
+    """
+    by_id = by_id or sift_repeats(loans, ["loan_id"])
+    once_each = by_id.reduced(lambda rows: first_per_key(rows, ["loan_id"], "record_id"))
+    filled = fill_with_medians(once_each, numerics, rank_error, medians_of=loans)
+    return fill_categories(filled, CATEGORICALS)
 
 
 def screen_outliers(spark: SparkSession, loans: str, output: str) -> Commit:

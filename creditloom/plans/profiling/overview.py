@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.operators import profile
 from creditloom.operators.cleaning import fill_categories
-from creditloom.operators.keys import duplicate_keys
+from creditloom.operators.keys import duplicate_keys, sift_repeats
 from creditloom.operators.reshape import preview, union_all
 from creditloom.operators.sizing import sized
 from creditloom.schema import CATEGORICALS, FORM_CHOICES, FORM_LIMITS, LABEL, LOAN_COLUMNS
@@ -32,8 +32,8 @@ def duplicate_loan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``duplicate_ids`` is the number of such ids, not of surplus rows.
     """
-    loans = read_table(spark, data_dir, "loans")
-    repeated = sized(duplicate_keys(loans, ["loan_id"], "record_id"), "duplicates")
+    by_id = sift_repeats(read_table(spark, data_dir, "loans"), ["loan_id"])
+    repeated = sized(duplicate_keys(by_id.suspects, ["loan_id"], "record_id"), "duplicates")
     return repeated.frame.select(
         "first_record_id",
         "loan_id",

@@ -1,5 +1,8 @@
 """Selecting features by forest importance, and the whole study from raw loans to a chosen model."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,31 +12,39 @@ from creditloom.functions.verdicts import is_labelled
 from creditloom.models.importance import Importances
 from creditloom.models.learners import ensemble_members
 from creditloom.models.preparation import CANDIDATE_FEATURES, PROFILE_FEATURES, FeatureSet
-from creditloom.models.training import evaluate_scored, fit_models
+from creditloom.models.training import FittedModels, evaluate_scored, fit_models, scan_oversampled
 from creditloom.operators import profile
 from creditloom.operators.cleaning import drop_outliers
 from creditloom.operators.correlation import Correlations
 from creditloom.operators.ensemble import ENSEMBLE, MEMBERS, with_ensemble
-from creditloom.operators.keys import duplicate_keys
+from creditloom.operators.keys import Sifted, duplicate_keys, sift_repeats
 from creditloom.operators.metrics import CONFUSION
 from creditloom.operators.sampling import oversample, train_and_test, with_split
 from creditloom.plans.features.cleaning import cleaned
-from creditloom.schema import LABEL, LOAN_COLUMNS, MAIN_NUMERICS
+from creditloom.schema import CATEGORICALS, LABEL, LOAN_COLUMNS, MAIN_NUMERICS
 from creditloom.sources.store import Commit, Store
 from creditloom.sources.tables import read_as, read_table, table_path
 from creditloom.workspace import materialize, new_folder
 
 
-def _choose_features(train: DataFrame, reports: Commit, max_rows: int | None) -> FeatureSet:
-    """Drop redundant numerics, then whatever a forest hardly uses, and report both steps."""
+def _select_and_fit(
+    train: DataFrame, reports: Commit, max_rows: int | None
+) -> tuple[FeatureSet, FittedModels]:
+    """Fit the ensemble's members on balanced classes and selected features.
+
+    Redundant numerics are dropped, then whatever a forest hardly uses; both steps are reported.
+    """
     spark, candidates = train.sparkSession, CANDIDATE_FEATURES
     correlations = Correlations.of(train, candidates.numerics)
     reports.write(correlations=correlations.to_frame(spark))
     distinct = candidates.only(set(candidates.columns) - set(correlations.redundant()))
-    importances = Importances.of(train, distinct, max_rows=max_rows)
+    balanced = oversample(train, "record_id", LABEL)
+    originals, (summary, pack) = scan_oversampled(balanced, distinct)
+    importances = Importances.of(train, distinct, max_rows=max_rows, scanned=originals)
     reports.write(importances=importances.to_frame(spark))
     # A forest that never splits says nothing against any feature.
-    return distinct.only(importances.selected() or distinct.columns)
+    features = distinct.only(importances.selected() or distinct.columns)
+    return features, fit_models(balanced, features, ensemble_members(), summary=summary, pack=pack)
 
 
 def _mark_best(one_row_per_model: DataFrame) -> DataFrame:
@@ -41,6 +52,14 @@ def _mark_best(one_row_per_model: DataFrame) -> DataFrame:
     return one_row_per_model.withColumn("is_best", place == 1)
 
 
+def _report_on_input(history: DataFrame, by_id: Sifted, reports: Commit) -> None:
+    reports.write(
+        summary=profile.describe(history, LOAN_COLUMNS),
+        nulls=profile.null_shares(history, LOAN_COLUMNS),
+        duplicates=duplicate_keys(by_id.suspects, ["loan_id"], "record_id"),
+    )
+
+
 def run_study(
     spark: SparkSession,
     loans: str,
@@ -56,22 +75,23 @@ def run_study(
     from all training loans without ``max_rows``.
     """
     history = read_as(spark, loans, "loans")
-    with Store(spark, output).commit() as reports:
-        reports.write(
-            summary=profile.describe(history, LOAN_COLUMNS),
-            nulls=profile.null_shares(history, LOAN_COLUMNS),
-            duplicates=duplicate_keys(history, ["loan_id"], "record_id"),
-        )
-        filled = cleaned(history, (*MAIN_NUMERICS, "loan_term", "dti_ratio"), rank_error)
-        clean = drop_outliers(materialize(filled, "cleaned"), MAIN_NUMERICS, rank_error=rank_error)
+    by_id = sift_repeats(history, ["loan_id"])
+    with Store(spark, output).commit() as reports, ThreadPoolExecutor(1) as aside:
+        # No step waits for these reports, so they use the cores that cleaning leaves idle.
+        report = inheritable_thread_target(spark)(_report_on_input)
+        reporting = aside.submit(report, history, by_id, reports)
+        numerics = (*MAIN_NUMERICS, "loan_term", "dti_ratio")
+        filled = cleaned(history, numerics, rank_error, by_id)
+        used = materialize(filled.select("record_id", LABEL, *numerics, *CATEGORICALS), "cleaned")
+        clean = drop_outliers(used, MAIN_NUMERICS, rank_error=rank_error)
         labelled = clean.where(is_labelled()).withColumns(credit_ratios())
         train, test = train_and_test(with_split(labelled, "record_id", train_share=0.7))
 
-        features = _choose_features(train, reports, max_rows)
-        fitted = fit_models(oversample(train, "record_id", LABEL), features, ensemble_members())
+        features, fitted = _select_and_fit(train, reports, max_rows)
         measured = evaluate_scored(with_ensemble(fitted.score(test)), [*MEMBERS, ENSEMBLE])
         described = measured.withColumn("features", F.lit(list(features.columns)))
         reports.write(models=_mark_best(described))
+        reporting.result()
     return reports
 
 

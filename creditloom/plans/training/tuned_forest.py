@@ -16,7 +16,7 @@ from creditloom.models.serving import TrainedModel, load_model
 from creditloom.models.training import fit_models
 from creditloom.models.validation import best_of, try_on_holdout
 from creditloom.operators.cleaning import fill_numbers, median_bands, median_values, within
-from creditloom.operators.keys import first_per_key
+from creditloom.operators.keys import first_per_key, sift_repeats
 from creditloom.operators.metrics import roc_auc
 from creditloom.operators.sampling import oversample, thinned, with_split
 from creditloom.schema import LABEL, MAIN_NUMERICS
@@ -30,7 +30,8 @@ _SETTINGS = "num_trees int, max_depth int, validation_auc double, is_best boolea
 def _cleaned(history: DataFrame, rank_error: float) -> tuple[DataFrame, DataFrame]:
     """The labelled loans that survive cleaning, and one row with the medians that it used."""
     fills = median_values(history, MAIN_NUMERICS, rank_error)
-    once_each = first_per_key(fill_numbers(history, fills), ["loan_id"], "record_id")
+    by_id = sift_repeats(fill_numbers(history, fills), ["loan_id"])
+    once_each = by_id.reduced(lambda rows: first_per_key(rows, ["loan_id"], "record_id"))
     clean = materialize(once_each, "cleaned")
     bands = median_bands(clean, MAIN_NUMERICS, rank_error=rank_error)
     medians = small_table(
